@@ -1,0 +1,56 @@
+"""Aggregates that can be computed in pieces and merged, which is what lets a hot key be split."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from typing import Literal, NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+class Measure(NamedTuple):
+    """``combine`` applied to ``value`` over rows. Applied to partial results, it merges them."""
+
+    name: str
+    combine: Literal["sum", "min", "max"]
+    value: str
+
+    @property
+    def over_rows(self) -> str:
+        return f"{self.combine}({self.value}) AS {self.name}"
+
+    @property
+    def over_parts(self) -> str:
+        return f"{self.combine}({self.name}) AS {self.name}"
+
+
+def count_of(name: str, condition: str = "true") -> Measure:
+    """The number of rows that meet a condition."""
+    return Measure(name, "sum", f"IF({condition}, 1L, 0L)")
+
+
+def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """``groupBy(...).agg(...)`` over SQL expressions, as ``selectExpr`` is to ``select``."""
+    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
+
+
+def tally(rows: DataFrame, keys: Sequence[str], measures: Iterable[Measure]) -> DataFrame:
+    """One row of measures per key."""
+    return summarize(rows, keys, *(measure.over_rows for measure in measures))
+
+
+def merge_tallies(
+    tallies: DataFrame, keys: Sequence[str], measures: Iterable[Measure], *further_aggregates: str
+) -> DataFrame:
+    """Merge the tallies that share a key."""
+    return summarize(tallies, keys, *(measure.over_parts for measure in measures), *further_aggregates)
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 as ``place``.
+
+    Spark trims each group in every map task ahead of the shuffle, so a hot group sends few rows.
+    """
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{place} AS place").where(f"place <= {count}")

@@ -1,0 +1,82 @@
+"""The library's own stored tables: the log by day, and running tallies per wallet."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from walletlens.domain import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from walletlens.functions.numbers import or_zero
+from walletlens.functions.times import day_text, time_literal
+from walletlens.operators.features import WALLET_MEASURES, asset_tallies, features_from_totals, wallet_totals
+from walletlens.operators.joins import broadcast_if_small
+from walletlens.operators.measures import Measure, merge_tallies, summarize
+from walletlens.sources.stored import AppendTable, KeyedTable
+from walletlens.workspace import Sized, sized
+
+
+class DailyLog:
+    """The typed log, partitioned by the UTC day of each event. A late row joins its own day."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = AppendTable(spark, path, f"record_id BIGINT, {TRANSACTION_SCHEMA}, tx_day STRING")
+
+    def load(self, transactions: DataFrame, delivery: str) -> None:
+        """Store a named delivery, once however often it is loaded."""
+        rows = transactions.selectExpr("record_id", *TRANSACTION_COLUMNS, f"{day_text('tx_time')} AS tx_day")
+        self.table.append(rows, delivery, ["tx_day"])
+
+    def summary(self) -> DataFrame:
+        """The stored rows, wallets and USD volume per day."""
+        return summarize(
+            self.table.read(),
+            ["tx_day"],
+            "count(*) AS num_rows",
+            "count(DISTINCT user_wallet) AS num_wallets",
+            f"{or_zero('sum(amount_usd)')} AS total_amount_usd",
+        )
+
+
+class TallyStore:
+    """Measures per wallet, and optionally per ``split_by`` within it, into which batches are folded."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, measures: Sequence[Measure], split_by: Sequence[str] = ()
+    ) -> None:
+        self.table = KeyedTable(spark, path, ["user_wallet"])
+        self._measures, self._keys = measures, ["user_wallet", *split_by]
+
+    def fold(self, tallies: DataFrame, batch: str) -> Sized:
+        """Merge in a named batch, once however often it is given. Returns its wallets, which alone are written."""
+        new = sized(tallies)
+        merged = new.frame
+        if self.table.exists():
+            merged = merge_tallies(self.read(new).unionByName(new.frame), self._keys, self._measures)
+        self.table.merge(merged, label=batch)
+        return new.select("user_wallet")
+
+    def read(self, wallets: Sized | None = None) -> DataFrame:
+        """The tallies of all wallets, or of those that occur in a frame."""
+        if wallets is None:
+            return self.table.read()
+        return self.table.read().join(broadcast_if_small(wallets.select("user_wallet")), "user_wallet", "left_semi")
+
+
+class WalletStore:
+    """All that the wallet table needs from past transactions, so that they are never read again.
+
+    It holds no as-of time, so recency is right whenever it is asked for.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._tallies = TallyStore(spark, path, WALLET_MEASURES, ["asset_symbol"])
+
+    def add(self, transactions: DataFrame, batch: str) -> Sized:
+        """Count a named batch, once however often it is given and in any order of batches. Returns its wallets."""
+        return self._tallies.fold(asset_tallies(transactions), batch)
+
+    def wallet_table(self, as_of: datetime, wallets: Sized | None = None) -> DataFrame:
+        """The wallet table over everything added so far, for all wallets or for those that occur in a frame."""
+        return features_from_totals(wallet_totals(self._tallies.read(wallets)), time_literal(as_of))
