@@ -11,43 +11,46 @@ Two habits of Spark's parser are worked around here:
 
 from __future__ import annotations
 
-_MARKER = "end of document"
+_MARKER = "end_of_document"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# Where the value itself lies in the result of `whole_document`.
+DOCUMENT = "$[0]"
+
 
 def _without_repeated_keys(array_text: str, schema: str) -> str:
     rewritten = f"to_json(from_json({array_text}, '{schema}', {_STRICT}), map('ignoreNullFields', 'true'))"
     return f"IF(json_array_length({array_text}) = 2, {rewritten}, NULL)"
 
 
-def parse_value(text: str, fields: str) -> str:
-    """Parse text that should be one JSON value. Pass the resulting column to `whole_value`."""
-    marked = f"""concat('[', {text}, ',{{"marker":"{_MARKER}"}}]')"""
-    second_try = _without_repeated_keys(marked, f"ARRAY<STRUCT<{fields}, marker STRING>>")
+def parse_document(text: str, fields: str) -> str:
+    """Parse text that should be one JSON value. Pass the resulting column to `whole_document`."""
+    marked = f"""concat('[', {text}, ',{{"{_MARKER}":1}}]')"""
+    second_try = _without_repeated_keys(marked, f"ARRAY<STRUCT<{fields}, {_MARKER} INT>>")
     return f"coalesce(try_parse_json({marked}), try_parse_json({second_try}))"
 
 
-def whole_value(parsed: str) -> str:
-    """The value as a variant; null if the text was anything else."""
-    return f"IF({text_at(parsed, '$[1].marker')} = '{_MARKER}', {value_at(parsed, '$[0]')}, NULL)"
+def whole_document(parsed: str) -> str:
+    """A variant that has the value at the path `DOCUMENT`; null if the text was anything but one value."""
+    return f"IF({value_at(parsed, f'$[1].{_MARKER}')} IS NULL, NULL, {parsed})"
 
 
 def parse_array(text: str, fields: str) -> str:
     """Parse text that should be one JSON array of objects. Pass the resulting column to `whole_object_array`."""
-    marked = f"""concat('[', {text}, ',[{{"marker":"{_MARKER}"}}]]')"""
-    second_try = _without_repeated_keys(marked, f"ARRAY<ARRAY<STRUCT<{fields}, marker STRING>>>")
+    marked = f"""concat('[', {text}, ',[{{"{_MARKER}":1}}]]')"""
+    second_try = _without_repeated_keys(marked, f"ARRAY<ARRAY<STRUCT<{fields}, {_MARKER} INT>>>")
     attempts = (f"from_json({source}, 'ARRAY<ARRAY<VARIANT>>', {_STRICT})" for source in (marked, second_try))
     return f"coalesce({', '.join(attempts)})"
 
 
 def whole_object_array(parsed: str) -> str:
     """The objects as an array of variants; null if the text was anything else."""
-    items, marker = f"get({parsed}, 0)", text_at(f"get(get({parsed}, 1), 0)", "$.marker")
-    return f"IF({marker} = '{_MARKER}' AND forall({items}, item -> {is_object('item')}), {items}, NULL)"
+    items, marker = f"get({parsed}, 0)", value_at(f"get(get({parsed}, 1), 0)", f"$.{_MARKER}")
+    return f"IF({marker} IS NOT NULL AND forall({items}, item -> {is_object('item', '$')}), {items}, NULL)"
 
 
-def is_object(value: str) -> str:
-    return f"try_variant_get({value}, '$', 'STRUCT<marker VARIANT>') IS NOT NULL"
+def is_object(value: str, path: str) -> str:
+    return f"try_variant_get({value}, '{path}', 'STRUCT<{_MARKER} VARIANT>') IS NOT NULL"
 
 
 def value_at(value: str, path: str) -> str:

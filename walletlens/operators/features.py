@@ -134,9 +134,14 @@ def with_risk_figures(totals: DataFrame) -> DataFrame:
     return with_proxy(figures)
 
 
-def explain_proxy(wallets: DataFrame) -> DataFrame:
+def wallet_proxies(transactions: DataFrame) -> DataFrame:
+    """Each wallet's risk figures and proxy. It takes one narrow shuffle, where the wallet table takes two."""
+    return with_risk_figures(tally(transactions.where("user_wallet IS NOT NULL"), ["user_wallet"], RISK_MEASURES))
+
+
+def explain_proxy(proxies: DataFrame) -> DataFrame:
     """Each wallet's risk ratios and proxy, with the three terms that make it up."""
-    return with_proxy(wallets).selectExpr(
+    return proxies.selectExpr(
         "user_wallet",
         "repay_to_borrow_ratio_usd",
         "liquidation_ratio",

@@ -1,4 +1,8 @@
-"""The wallet table at earlier moments and over limited spans. No row from after a span's end affects it."""
+"""The wallet table at earlier moments and over limited spans. No row from after a span's end affects it.
+
+Where spans are nested, a row is tallied once, in the first span that has it, and running totals carry it into the
+later ones. So the rows multiply only after the last shuffle.
+"""
 
 from __future__ import annotations
 
@@ -10,12 +14,14 @@ from pyspark.sql import DataFrame
 from walletlens.functions.actions import is_action
 from walletlens.functions.times import as_utc, time_literal
 from walletlens.operators.features import (
+    RISK_MEASURES,
     WALLET_MEASURES,
     asset_tallies,
     features_from_totals,
     wallet_table,
+    with_risk_figures,
 )
-from walletlens.operators.measures import merge_tallies
+from walletlens.operators.measures import Measure, count_of, merge_tallies, tally
 
 
 def between(transactions: DataFrame, start: date | None, end: date) -> DataFrame:
@@ -31,47 +37,61 @@ def snapshot(transactions: DataFrame, moment: date, since: date | None = None) -
 def snapshots(transactions: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The `snapshot` at each ``snapshot_date``, all from one scan."""
     dates = sorted(set(dates))
-    tables = _nested_tables(transactions, [f"tx_time < {time_literal(day)}" for day in dates], dates)
-    names = ", ".join(f"DATE'{day.isoformat()}'" for day in dates)
-    return tables.selectExpr(f"array({names})[span] AS snapshot_date", "* EXCEPT (span)")
+    return _named_by_date(_nested_tables(_with_first_date(transactions, dates), dates), dates)
+
+
+def proxy_snapshots(transactions: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Like `snapshots`, but with just the risk figures and the proxy."""
+    dates = sorted(set(dates))
+    steps = tally(_with_first_date(transactions, dates), ["user_wallet", "span"], RISK_MEASURES)
+    return _named_by_date(with_risk_figures(_carried_forward(steps, RISK_MEASURES, len(dates))), dates)
 
 
 def trailing_windows(transactions: DataFrame, window_days: Sequence[int], as_of: datetime) -> DataFrame:
     """The wallet table over each number of ``window_days`` before ``as_of``, all from one scan."""
     lengths = sorted(set(window_days))
     spans = [f"tx_time >= {time_literal(as_utc(as_of) - timedelta(days))}" for days in lengths]
-    tables = _nested_tables(between(transactions, None, as_of), spans, [as_of] * len(spans))
+    tables = _nested_tables(_with_first_span(between(transactions, None, as_of), spans), [as_of] * len(spans))
     return tables.selectExpr(f"array({', '.join(map(str, lengths))})[span] AS window_days", "* EXCEPT (span)")
 
 
-def _nested_tables(transactions: DataFrame, spans: Sequence[str], as_ofs: Sequence[date]) -> DataFrame:
-    """One wallet table per ``span``, for conditions of which each includes the rows of the one before.
+def _with_first_span(transactions: DataFrame, spans: Sequence[str]) -> DataFrame:
+    """Number as ``span`` the first condition that a row meets. Each must include the rows of the one before."""
+    first = " ".join(f"WHEN {span} THEN {place}" for place, span in enumerate(spans))
+    return transactions.where(f"user_wallet IS NOT NULL AND {spans[-1]}").selectExpr("*", f"CASE {first} END AS span")
+
+
+def _with_first_date(transactions: DataFrame, dates: Sequence[date]) -> DataFrame:
+    return _with_first_span(transactions, [f"tx_time < {time_literal(day)}" for day in dates])
+
 
-    A row is tallied once, in the first span that has it, and running totals carry it into the later ones. So
-    the rows multiply only after the last shuffle.
-    """
-    first_span = "CASE " + " ".join(f"WHEN {span} THEN {place}" for place, span in enumerate(spans)) + " END"
-    placed = transactions.where(spans[-1]).selectExpr("*", f"{first_span} AS span")
+def _named_by_date(tables: DataFrame, dates: Sequence[date]) -> DataFrame:
+    names = ", ".join(f"DATE'{day.isoformat()}'" for day in dates)
+    return tables.selectExpr(f"array({names})[span] AS snapshot_date", "* EXCEPT (span)")
+
+
+def _nested_tables(transactions: DataFrame, as_ofs: Sequence[date]) -> DataFrame:
+    """One wallet table per ``span``. An asset is counted in the first span in which its wallet used it."""
+    new_assets = count_of("num_unique_assets", "span = first_span AND asset_symbol IS NOT NULL")
     tallies = (
-        asset_tallies(placed, ["span"])
+        asset_tallies(transactions, ["span"])
+        # The tallies of a wallet are few, and this one partitioning serves all remaining steps.
         .repartition("user_wallet")
-        .selectExpr("*", "span = min(span) OVER (PARTITION BY user_wallet, asset_symbol) AS is_new_asset")
-    )
-    steps = merge_tallies(
-        tallies,
-        ["user_wallet", "span"],
-        WALLET_MEASURES,
-        "count(IF(is_new_asset, asset_symbol, NULL)) AS new_assets",
+        .selectExpr("*", "min(span) OVER (PARTITION BY user_wallet, asset_symbol) AS first_span")
     )
+    steps = merge_tallies(tallies, ["user_wallet", "span"], WALLET_MEASURES, new_assets.over_rows)
+    totals = _carried_forward(steps, [*WALLET_MEASURES, new_assets], len(as_ofs))
+    return features_from_totals(totals, f"array({', '.join(map(time_literal, as_ofs))})[span]", ["span"])
+
+
+def _carried_forward(steps: DataFrame, measures: Sequence[Measure], spans: int) -> DataFrame:
+    """Turn what each span adds for a wallet into its totals in every span from its first on."""
     in_order = "PARTITION BY user_wallet ORDER BY span"
-    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
-    totals = steps.selectExpr(
+    return steps.selectExpr(
         "user_wallet",
-        f"sequence(span, lead(span, 1, {len(spans)}) OVER ({in_order}) - 1) AS valid_in",
-        f"sum(new_assets) {so_far} AS num_unique_assets",
-        *(f"{m.combine}({m.name}) {so_far} AS {m.name}" for m in WALLET_MEASURES),
+        f"sequence(span, lead(span, 1, {spans}) OVER ({in_order}) - 1) AS valid_in",
+        *(f"{m.combine}({m.name}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {m.name}" for m in measures),
     ).selectExpr("* EXCEPT (valid_in)", "explode(valid_in) AS span")
-    return features_from_totals(totals, f"array({', '.join(map(time_literal, as_ofs))})[span]", ["span"])
 
 
 def with_outcome(wallets: DataFrame, transactions: DataFrame, start: date, days: int) -> DataFrame:

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.domain import TRANSACTION_COLUMNS
-from walletlens.functions import json_values
+from walletlens.functions.json_values import (
+    DOCUMENT,
+    is_object,
+    parse_array,
+    parse_document,
+    strictly,
+    text_at_or,
+    value_at,
+    whole_document,
+    whole_object_array,
+)
 from walletlens.functions.numbers import lenient_number
 from walletlens.functions.times import from_epoch
 
@@ -23,51 +33,46 @@ _LAST_FEED_SECOND = 9_999_999_999
 REJECTED_FILE = "file_status IN ('missing', 'invalid')"
 
 
-def _typed(rows: DataFrame) -> DataFrame:
-    """Derive time and value from the columns ``tx_epoch`` and ``payload``."""
-    return (
-        rows.selectExpr(
-            "* EXCEPT (payload)",
-            f"{json_values.is_object('payload')} AS has_payload",
-            f"{from_epoch('tx_epoch')} AS tx_time",
-            f"{json_values.text_at_or('payload', '$.amount', '0')} AS amount_text",
-            f"{json_values.text_at_or('payload', '$.assetPriceUSD', '0')} AS price_text",
-            f"{json_values.text_at_or('payload', '$.assetSymbol', '')} AS asset_symbol",
-        )
-        .selectExpr(
-            "* EXCEPT (amount_text, price_text)",
-            f"{lenient_number('amount_text')} AS amount",
-            f"{lenient_number('price_text')} AS price_usd",
-        )
-        .selectExpr("*", "nanvl(amount * price_usd, NULL) AS amount_usd")
+def _with_document(rows: DataFrame, text: str, fields: str) -> DataFrame:
+    """Parse a column of JSON text into the variant column ``document``."""
+    parsed = rows.selectExpr("*", f"{parse_document(text, fields)} AS parsed")
+    return parsed.selectExpr("* EXCEPT (parsed)", f"{whole_document('parsed')} AS document")
+
+
+def _typed(rows: DataFrame, payload: str) -> DataFrame:
+    """Derive time and value from ``tx_epoch`` and from the payload at a path in ``document``."""
+    return rows.selectExpr(
+        "* EXCEPT (document)",
+        f"{is_object('document', payload)} AS has_payload",
+        f"{from_epoch('tx_epoch')} AS tx_time",
+        f"{text_at_or('document', f'{payload}.amount', '0')} AS amount_text",
+        f"{text_at_or('document', f'{payload}.assetPriceUSD', '0')} AS price_text",
+        f"{text_at_or('document', f'{payload}.assetSymbol', '')} AS asset_symbol",
+    ).selectExpr(
+        "* EXCEPT (amount_text, price_text)",
+        f"{lenient_number('amount_text')} AS amount",
+        f"{lenient_number('price_text')} AS price_usd",
+        "nanvl(amount * price_usd, NULL) AS amount_usd",
     )
 
 
-def _typed_records(rows: DataFrame) -> DataFrame:
-    """Turn the variant column ``record`` into the transaction columns."""
+def _typed_records(rows: DataFrame, record: str) -> DataFrame:
+    """Derive the transaction columns from the record at a path in ``document``."""
     fields = rows.selectExpr(
-        "* EXCEPT (record)",
-        f"{json_values.is_object('record')} AS has_record",
-        f"{json_values.value_at('record', '$.userWallet')} AS wallet_value",
-        f"{json_values.value_at('record', '$.txHash')} AS hash_value",
-        f"{json_values.value_at('record', '$.timestamp')} AS time_value",
-        f"{json_values.value_at('record', '$.action')} AS action_value",
-        f"{json_values.value_at('record', '$.actionData')} AS payload",
+        "*",
+        f"{is_object('document', record)} AS has_record",
+        f"{value_at('document', f'{record}.userWallet')} AS wallet_value",
+        f"{value_at('document', f'{record}.txHash')} AS hash_value",
+        f"{value_at('document', f'{record}.timestamp')} AS time_value",
+        f"{value_at('document', f'{record}.action')} AS action_value",
+    ).selectExpr(
+        "* EXCEPT (wallet_value, hash_value, time_value, action_value)",
+        f"{strictly('STRING', 'wallet_value')} AS user_wallet",
+        f"{strictly('STRING', 'hash_value')} AS tx_hash",
+        f"{strictly('BIGINT', 'time_value')} AS tx_epoch",
+        f"{strictly('STRING', 'action_value')} AS action_name",
     )
-    return _typed(
-        fields.selectExpr(
-            "* EXCEPT (wallet_value, hash_value, time_value, action_value)",
-            f"{json_values.strictly('STRING', 'wallet_value')} AS user_wallet",
-            f"{json_values.strictly('STRING', 'hash_value')} AS tx_hash",
-            f"{json_values.strictly('BIGINT', 'time_value')} AS tx_epoch",
-            f"{json_values.strictly('STRING', 'action_value')} AS action_name",
-        )
-    )
-
-
-def _with_json(rows: DataFrame, text: str, fields: str, name: str) -> DataFrame:
-    parsed = rows.selectExpr("*", f"{json_values.parse_value(text, fields)} AS parsed")
-    return parsed.selectExpr("* EXCEPT (parsed)", f"{json_values.whole_value('parsed')} AS {name}")
+    return _typed(fields, f"{record}.actionData")
 
 
 def normalize_log(log: DataFrame) -> DataFrame:
@@ -79,7 +84,7 @@ def normalize_log(log: DataFrame) -> DataFrame:
 
     A plan that uses no payload column neither reads nor parses the payload.
     """
-    return _typed(_with_json(log, "action_data", _PAYLOAD_FIELDS, "payload"))
+    return _typed(_with_document(log, "action_data", _PAYLOAD_FIELDS), DOCUMENT)
 
 
 def parse_export_files(files: DataFrame) -> DataFrame:
@@ -93,9 +98,9 @@ def parse_export_files(files: DataFrame) -> DataFrame:
         files.selectExpr(
             "file_name",
             "body IS NULL AS is_missing",
-            f"{json_values.parse_array('body', _RECORD_FIELDS)} AS parsed",
+            f"{parse_array('body', _RECORD_FIELDS)} AS parsed",
         )
-        .selectExpr("file_name", "is_missing", f"{json_values.whole_object_array('parsed')} AS records")
+        .selectExpr("file_name", "is_missing", f"{whole_object_array('parsed')} AS records")
         .selectExpr(
             "file_name",
             """CASE WHEN is_missing THEN 'missing'
@@ -104,9 +109,9 @@ def parse_export_files(files: DataFrame) -> DataFrame:
                     ELSE 'ok' END AS file_status""",
             "records",
         )
-        .selectExpr("file_name", "file_status", "explode_outer(records) AS record")
+        .selectExpr("file_name", "file_status", "explode_outer(records) AS document")
     )
-    return _typed_records(records).select("file_name", "file_status", *TRANSACTION_COLUMNS)
+    return _typed_records(records, "$").select("file_name", "file_status", *TRANSACTION_COLUMNS)
 
 
 def file_transactions(parsed_files: DataFrame) -> DataFrame:
@@ -130,7 +135,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
                  WHEN tx_epoch IS NULL OR tx_epoch < 0 OR tx_epoch > {_LAST_FEED_SECOND} THEN 'bad_time'
                  ELSE 'accepted' END AS verdict"""
     )
-    typed = _typed_records(_with_json(messages, "body", _RECORD_FIELDS, "record"))
+    typed = _typed_records(_with_document(messages, "body", _RECORD_FIELDS), DOCUMENT)
     return typed.select(*messages.columns, verdict, *TRANSACTION_COLUMNS)
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.operators import market, patterns, timelines
+from walletlens.operators.transactions import normalize_log
 from walletlens.plans.inputs import log_transactions
-from walletlens.sources.tables import RESERVE_ASSETS
+from walletlens.sources.tables import RESERVE_ASSETS, WALLET_TXS
 
 
 def wallet_debt_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def borrow_repay_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bot_activity_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signs of automated use per wallet: borrowing and repaying in one transaction, and bursts of activity."""
-    return patterns.bot_signals(log_transactions(spark, data_dir))
+    return patterns.bot_signals(normalize_log(WALLET_TXS.read(spark, data_dir)))
 
 
 def twin_wallet_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +42,4 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct active wallets per day and over the trailing 30 days: the size of the population to score."""
-    return market.active_wallets(log_transactions(spark, data_dir))
+    return market.active_wallets(normalize_log(WALLET_TXS.read(spark, data_dir)))

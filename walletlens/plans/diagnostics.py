@@ -16,9 +16,10 @@ from walletlens.plans.inputs import (
     OUTCOME_DAYS,
     THIRD_QUARTER,
     YEAR_END,
+    log_proxies,
     log_snapshot,
     log_wallets,
-    snapshot_with_outcome,
+    with_log_outcome,
 )
 
 
@@ -34,14 +35,14 @@ def feature_correlations(spark: SparkSession, data_dir: str, as_of: datetime = A
 
 def proxy_percentile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cluster-free score by each wallet's standing among all wallets, which outliers cannot squeeze."""
-    return distributions.percentile_scores(with_proxy(log_wallets(spark, data_dir)))
+    return distributions.percentile_scores(log_proxies(spark, data_dir))
 
 
 def feature_liquidation_auc(
     spark: SparkSession, data_dir: str, moment: date = FOURTH_QUARTER, outcome_days: int = OUTCOME_DAYS
 ) -> DataFrame:
     """How well each model feature, and the proxy, separated the wallets that were liquidated afterwards."""
-    wallets = with_proxy(snapshot_with_outcome(spark, data_dir, moment, outcome_days))
+    wallets = with_log_outcome(with_proxy(log_snapshot(spark, data_dir, moment)), data_dir, moment, outcome_days)
     return distributions.areas_under_curve(wallets, "liquidated", [*MODEL_FEATURES, "behavior_proxy"])
 
 
@@ -68,5 +69,5 @@ def liquidation_risk_model(
     """Each wallet's risk of liquidation in the days ahead, learned from an earlier snapshot and its outcomes."""
     if trained_at + timedelta(outcome_days) > applied_at:
         raise ValueError("The training outcomes must be known by the date at which the model is applied")
-    training = snapshot_with_outcome(spark, data_dir, trained_at, outcome_days)
+    training = with_log_outcome(log_snapshot(spark, data_dir, trained_at), data_dir, trained_at, outcome_days)
     return liquidation_risk(training, log_snapshot(spark, data_dir, applied_at))

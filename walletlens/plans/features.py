@@ -14,7 +14,7 @@ from walletlens.operators.distributions import rank_scaled
 from walletlens.operators.features import action_breakdown, explain_proxy, model_features
 from walletlens.operators.frames import small_frame
 from walletlens.operators.market import true_dollar_proxies
-from walletlens.plans.inputs import AS_OF, MONTH_STARTS, export_wallets, log_transactions, log_wallets
+from walletlens.plans.inputs import AS_OF, MONTH_STARTS, export_wallets, log_proxies, log_transactions, log_wallets
 from walletlens.sources.stored import SnapshotTable
 from walletlens.sources.tables import RESERVE_ASSETS
 from walletlens.workspace import output_folder
@@ -53,7 +53,7 @@ def action_stats(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 
 def behavior_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The proxy that places each wallet within its score band, with the terms that explain it."""
-    return explain_proxy(log_wallets(spark, data_dir))
+    return explain_proxy(log_proxies(spark, data_dir))
 
 
 def decimal_adjusted_proxy(spark: SparkSession, data_dir: str) -> DataFrame:

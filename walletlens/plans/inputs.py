@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from walletlens.clustering.population import Population
 from walletlens.functions.times import unix_seconds
 from walletlens.operators.bands import with_segments
-from walletlens.operators.features import wallet_table, with_proxy
-from walletlens.operators.snapshots import snapshot, with_outcome
+from walletlens.operators.features import wallet_proxies, wallet_table
+from walletlens.operators.frames import spread_if_narrow
+from walletlens.operators.snapshots import between, snapshot, with_outcome
 from walletlens.operators.transactions import normalize_log
 from walletlens.sources.exports import load_export
 from walletlens.sources.tables import EXPORT_FILES, WALLET_SEGMENTS, WALLET_TXS
@@ -28,16 +29,20 @@ THIRD_QUARTER, FOURTH_QUARTER, YEAR_END = date(2023, 7, 1), date(2023, 10, 1), d
 OUTCOME_DAYS = 90
 
 
-def log_transactions(
-    spark: SparkSession, data_dir: str, since: date | None = None, until: date | None = None
-) -> DataFrame:
-    """The typed log. The optional bounds, both included, reach the Parquet scan and let it skip row groups."""
+def _log_rows(spark: SparkSession, data_dir: str, since: date | None, until: date | None) -> DataFrame:
     log = WALLET_TXS.read(spark, data_dir)
     if since is not None:
         log = log.where(f"tx_epoch >= {unix_seconds(since)}")
     if until is not None:
         log = log.where(f"tx_epoch <= {unix_seconds(until)}")
-    return normalize_log(log)
+    return log
+
+
+def log_transactions(
+    spark: SparkSession, data_dir: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
+    """The typed log. The optional bounds, both included, reach the Parquet scan and let it skip row groups."""
+    return normalize_log(spread_if_narrow(_log_rows(spark, data_dir, since, until), "record_id"))
 
 
 def log_wallets(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -50,10 +55,16 @@ def log_snapshot(spark: SparkSession, data_dir: str, moment: date, since: date |
     return snapshot(log_transactions(spark, data_dir, since, moment), moment, since)
 
 
-def snapshot_with_outcome(spark: SparkSession, data_dir: str, moment: date, outcome_days: int) -> DataFrame:
-    """The wallet table at a moment, and whether each wallet was ``liquidated`` in the days that followed."""
-    future = log_transactions(spark, data_dir, moment, moment + timedelta(outcome_days))
-    return with_outcome(log_snapshot(spark, data_dir, moment), future, moment, outcome_days)
+def log_proxies(spark: SparkSession, data_dir: str, moment: date | None = None) -> DataFrame:
+    """Each wallet's risk figures and proxy, over the whole log or as they stood at a moment."""
+    transactions = log_transactions(spark, data_dir, until=moment)
+    return wallet_proxies(transactions if moment is None else between(transactions, None, moment))
+
+
+def with_log_outcome(wallets: DataFrame, data_dir: str, moment: date, days: int) -> DataFrame:
+    """Add whether each wallet was ``liquidated`` in so many days from a moment."""
+    future = _log_rows(wallets.sparkSession, data_dir, moment, moment + timedelta(days))
+    return with_outcome(wallets, normalize_log(future), moment, days)
 
 
 def log_population(spark: SparkSession, data_dir: str, as_of: datetime) -> Population:
@@ -67,6 +78,6 @@ def export_wallets(spark: SparkSession, data_dir: str, as_of: datetime, report_d
 
 
 def by_segment(wallets: DataFrame, data_dir: str, *further_columns: str) -> DataFrame:
-    """A wallet table as wallets labelled by the analysts' segments, ready to be scored."""
-    proxies = with_proxy(wallets).selectExpr("user_wallet", "behavior_proxy", *further_columns)
+    """Wallets that have a ``behavior_proxy``, labelled by the analysts' segments and so ready to be scored."""
+    proxies = wallets.selectExpr("user_wallet", "behavior_proxy", *further_columns)
     return with_segments(proxies, WALLET_SEGMENTS.read(wallets.sparkSession, data_dir))

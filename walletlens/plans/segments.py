@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from walletlens.domain import MODEL_FEATURES, SCORE_COLUMNS
 from walletlens.operators import reports
 from walletlens.operators.bands import fit_bands, with_scores
-from walletlens.operators.snapshots import snapshots
+from walletlens.operators.features import with_proxy
+from walletlens.operators.snapshots import proxy_snapshots
 from walletlens.plans.inputs import (
     FOURTH_QUARTER,
     MONTH_STARTS,
@@ -19,26 +20,27 @@ from walletlens.plans.inputs import (
     THIRD_QUARTER,
     YEAR_END,
     by_segment,
+    log_proxies,
     log_transactions,
     log_wallets,
-    snapshot_with_outcome,
+    with_log_outcome,
 )
 from walletlens.sources.stored import SnapshotTable
 from walletlens.workspace import output_folder
 
 
-def _scored(spark: SparkSession, data_dir: str, *columns: str, band_order: str = "first_seen") -> DataFrame:
-    return with_scores(by_segment(log_wallets(spark, data_dir), data_dir, *columns), band_order)
+def _scored(spark: SparkSession, data_dir: str, band_order: str = "first_seen") -> DataFrame:
+    return with_scores(by_segment(log_proxies(spark, data_dir), data_dir), band_order)
 
 
 def _scored_snapshots(spark: SparkSession, data_dir: str, dates: Sequence[date]) -> DataFrame:
-    tables = snapshots(log_transactions(spark, data_dir, until=max(dates)), dates)
-    return with_scores(by_segment(tables, data_dir, "snapshot_date"), within=["snapshot_date"])
+    proxies = proxy_snapshots(log_transactions(spark, data_dir, until=max(dates)), dates)
+    return with_scores(by_segment(proxies, data_dir, "snapshot_date"), within=["snapshot_date"])
 
 
 def score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's share of the score range, and the range of behaviour within it."""
-    return fit_bands(by_segment(log_wallets(spark, data_dir), data_dir)).frame.select(
+    return fit_bands(by_segment(log_proxies(spark, data_dir), data_dir)).frame.select(
         "cluster", "first_wallet", "band_index", "band_low", "band_high", "num_wallets", "min_proxy", "max_proxy"
     )
 
@@ -65,7 +67,8 @@ def score_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the wallets in each score range behave."""
-    return reports.range_profile(_scored(spark, data_dir, *MODEL_FEATURES))
+    labelled = by_segment(with_proxy(log_wallets(spark, data_dir)), data_dir, *MODEL_FEATURES)
+    return reports.range_profile(with_scores(labelled))
 
 
 def segment_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,5 +97,5 @@ def score_backtest(
     spark: SparkSession, data_dir: str, moment: date = FOURTH_QUARTER, outcome_days: int = OUTCOME_DAYS
 ) -> DataFrame:
     """Whether low scores at a moment foretold the liquidations that followed, under both band orders."""
-    wallets = snapshot_with_outcome(spark, data_dir, moment, outcome_days)
-    return reports.backtest(by_segment(wallets, data_dir, "liquidated"))
+    labelled = by_segment(log_proxies(spark, data_dir, moment), data_dir)
+    return reports.backtest(with_log_outcome(labelled, data_dir, moment, outcome_days))

@@ -11,7 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.operators.bands import fit_bands
-from walletlens.plans.inputs import AS_OF, FOURTH_QUARTER, by_segment, log_snapshot
+from walletlens.plans.inputs import AS_OF, FOURTH_QUARTER, by_segment, log_proxies
 from walletlens.sources.tables import EXPORT_FILES, FEED_MESSAGES, WALLET_SEGMENTS, WALLET_TXS
 from walletlens.streaming import ingest, monitoring, wallets
 from walletlens.workspace import output_folder
@@ -49,7 +49,7 @@ def stream_frozen_scores(
         WALLET_TXS.stream(spark, data_dir),
         _job_folder(spark, output_dir, "frozen_scores"),
         WALLET_SEGMENTS.read(spark, data_dir),
-        lambda: fit_bands(by_segment(log_snapshot(spark, data_dir, frozen_at), data_dir)),
+        lambda: fit_bands(by_segment(log_proxies(spark, data_dir, frozen_at), data_dir)),
     )
     return job.catch_up()
 

@@ -10,10 +10,10 @@ from walletlens.domain import SCORE_COLUMNS
 from walletlens.functions.times import time_literal
 from walletlens.operators.bands import apply_bands, fit_bands, with_scores
 from walletlens.operators.corrections import CorrectedLog, score_changes
-from walletlens.operators.features import model_features, wallet_table
+from walletlens.operators.features import model_features, wallet_proxies, wallet_table
 from walletlens.operators.joins import broadcast_if_small
 from walletlens.operators.transactions import judge_messages, normalize_log, where_parsed
-from walletlens.plans.inputs import AS_OF, FOURTH_QUARTER, by_segment, log_transactions, log_wallets
+from walletlens.plans.inputs import AS_OF, FOURTH_QUARTER, by_segment, log_proxies, log_transactions, log_wallets
 from walletlens.sources.stored import KeyedTable
 from walletlens.sources.stores import DailyLog, WalletStore
 from walletlens.sources.tables import FEED_MESSAGES, TX_CORRECTIONS, WALLET_TXS
@@ -94,12 +94,12 @@ def score_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     Only touched wallets are aggregated again. But the bands are fitted afresh, so any wallet may move.
     """
     published = KeyedTable(spark, f"{output_folder(spark, output_dir)}/scores", ["user_wallet"])
-    before = materialize(by_segment(log_wallets(spark, data_dir), data_dir))
+    before = materialize(by_segment(log_proxies(spark, data_dir), data_dir))
     published.replace(apply_bands(before, fit_bands(before)).select(*SCORE_COLUMNS))
 
     corrected = _corrected_log(spark, data_dir)
     touched = corrected.touched_wallets()
-    refreshed = by_segment(wallet_table(normalize_log(corrected.rows_of(touched)), AS_OF), data_dir)
+    refreshed = by_segment(wallet_proxies(normalize_log(corrected.rows_of(touched))), data_dir)
     after = before.join(broadcast_if_small(touched), "user_wallet", "left_anti").unionByName(refreshed)
 
     changes = materialize(score_changes(published.read(), with_scores(after)))

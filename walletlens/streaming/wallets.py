@@ -8,8 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from walletlens.operators.bands import BAND_COLUMNS, BAND_SCHEMA, apply_bands, with_segments
-from walletlens.operators.features import RISK_MEASURES, model_features, with_risk_figures
-from walletlens.operators.measures import tally
+from walletlens.operators.features import model_features, wallet_proxies
 from walletlens.operators.transactions import normalize_log
 from walletlens.sources.stored import KeyedTable, SnapshotTable
 from walletlens.sources.stores import WalletStore
@@ -47,6 +46,5 @@ def frozen_scores(log: DataFrame, folder: str, segments: DataFrame, fit_bands: C
         scored = apply_bands(with_segments(batch, segments), bands)
         scores.merge(scored.select("user_wallet", "behavior_proxy", "credit_score", "cluster"), label=label)
 
-    totals = tally(normalize_log(log).where("user_wallet IS NOT NULL"), ["user_wallet"], RISK_MEASURES)
-    proxies = with_risk_figures(totals).select("user_wallet", "behavior_proxy")
+    proxies = wallet_proxies(normalize_log(log)).select("user_wallet", "behavior_proxy")
     return StreamJob(proxies, store, folder, scores.read, stateful=True)
