@@ -33,7 +33,8 @@ def from_epoch(seconds: str) -> str:
 
 
 def seconds_between(start: str, end: str) -> str:
-    return f"timestampdiff(SECOND, {start}, {end})"
+    """Whole seconds. ``timestampdiff`` would shift any time that the session's zone skips in spring."""
+    return f"CAST({end} - {start} AS BIGINT)"
 
 
 def to_epoch(moment: str) -> str:
