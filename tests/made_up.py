@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.domain import ACTIONS
 from walletlens.functions.times import unix_seconds
+from walletlens.operators.frames import small_frame
 from walletlens.operators.transactions import normalize_log
 from walletlens.sources.tables import INPUT_TABLES, WALLET_TXS, InputTable
 
@@ -64,6 +65,12 @@ def transactions(spark: SparkSession, *rows: tuple) -> DataFrame:
     return normalize_log(spark.createDataFrame(arrow_table(WALLET_TXS, log_rows(*rows))))
 
 
+def vector_wallets(spark: SparkSession, vectors: Sequence[Sequence[float]]) -> DataFrame:
+    """One ``(user_wallet, vector)`` per vector, named so that wallet order is the given order."""
+    rows = [(f"w{number:05d}", vector) for number, vector in enumerate(vectors)]
+    return small_frame(spark, rows, "user_wallet STRING, vector ARRAY<DOUBLE>").coalesce(2)
+
+
 class _Market:
     """Draws records with every kind of dirt, and times that cluster on the edges of windows and periods.
 

@@ -11,6 +11,7 @@ from walletlens import limits
 TIGHT_LIMITS = {
     limits.BROADCAST_ROWS.key: 2,
     limits.TASK_ROWS.key: 100,
+    limits.PIECE_BYTES.key: 700,
     limits.SEEDING_POINTS.key: 40,
     limits.COLLECTED_PARTS.key: 1,
     limits.TABLE_CHANGE_SETS.key: 2,

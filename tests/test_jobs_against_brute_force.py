@@ -172,6 +172,23 @@ def test_kmeans_scores_come_from_a_good_fit(job, data_dir, result):
     assert_good_kmeans(by_wallet(result, wallets), wallets)
 
 
+@checks(models.kmeans_score_distribution)
+def test_kmeans_distribution_has_every_wallet(job, data_dir, result):
+    rows = result.to_pandas()
+    assert list(rows.bin) == list(range(10))
+    assert rows.num_wallets_closed.sum() == len(log_wallets(data_dir).names)
+    assert (rows.num_wallets > 0).all()
+
+
+@checks(models.ranked_kmeans_scores)
+def test_ranked_kmeans_bands_rise_with_the_mean_proxy(job, data_dir, result):
+    wallets = log_wallets(data_dir)
+    rows = by_wallet(result, wallets).assign(proxy=wallets.proxies)
+    band = rows.cluster.map(rows.groupby("cluster").proxy.mean().rank() - 1)
+    assert rows.credit_score.between(100 * band, 100 * band + 100).all()
+    assert rows.assign(band=band).sort_values(["band", "proxy"]).credit_score.is_monotonic_increasing
+
+
 @checks(models.custom_feature_scores)
 def test_custom_features_are_clustered_without_the_unknown_one(job, data_dir, result):
     known = tuple(name for name in models.CONDUCT_FEATURES if name != "flashloan_num_actions")

@@ -24,7 +24,7 @@ from walletlens.clustering.visits import Comparison, visit
 from walletlens.functions.numbers import unit_hash
 from walletlens.operators.joins import lookup_join
 from walletlens.operators.measures import summarize
-from walletlens.workspace import Sized, materialize, sized
+from walletlens.workspace import Sized, materialize, sized, write_out
 
 # Cuts are chosen from a sample with this many points per intended block.
 _SAMPLE_PER_BLOCK = 32
@@ -62,7 +62,7 @@ class BlockIndex:
                 .where(f"{unit_hash(f'point_id, {depth}')} < {rate}")
                 .selectExpr("node", "point_id", "vector", f"{rate} * {intended} AS per_block")
             )
-            placed = materialize(visit(placed, sized(sample), split, points.frame.columns))
+            placed = write_out(visit(placed, sized(sample), split, points.frame.columns))
             sizes = summarize(placed, ["node"], "count(*) AS size")
             blocks, largest = sizes.selectExpr("count(*)", "max(size)").first()
             depth += 1

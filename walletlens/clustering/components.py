@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from walletlens import limits
 from walletlens.operators.joins import lookup_join
 from walletlens.operators.measures import summarize
-from walletlens.workspace import Sized, sized
+from walletlens.workspace import Sized, counted, materialize, sized, write_out
 
 
 def component_roots(edges: DataFrame) -> Sized:
@@ -22,7 +22,7 @@ def component_roots(edges: DataFrame) -> Sized:
     """
     links = sized(_downward(edges))
     while links.rows > limits.TASK_ROWS.of(edges.sparkSession):
-        contracted = _small_star(_large_star(links))
+        contracted = counted(write_out(_small_star(materialize(_large_star(links.frame)))))
         if contracted.rows == links.rows and contracted.frame.subtract(links.frame).isEmpty():
             return contracted
         links = contracted
@@ -41,17 +41,15 @@ def _with_smallest_neighbour(edges: DataFrame, links: DataFrame) -> DataFrame:
     return lookup_join(edges, smallest, ["node"], "root")
 
 
-def _large_star(links: Sized) -> Sized:
+def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to the smallest node in its neighbourhood."""
-    upward = links.frame.selectExpr("root AS node", "node AS root")
-    moved = _with_smallest_neighbour(upward, links.frame).selectExpr("root", "coalesce(smallest, node)")
-    return sized(_downward(moved))
+    upward = links.selectExpr("root AS node", "node AS root")
+    return _downward(_with_smallest_neighbour(upward, links).selectExpr("root", "coalesce(smallest, node)"))
 
 
-def _small_star(links: Sized) -> Sized:
+def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node, and its smaller neighbours, over to the smallest of them."""
-    moved = _with_smallest_neighbour(links.frame, links.frame)
-    return sized(_downward(moved.selectExpr("IF(root = smallest, node, root)", "smallest")))
+    return _downward(_with_smallest_neighbour(links, links).selectExpr("IF(root = smallest, node, root)", "smallest"))
 
 
 def _roots(links: pa.Table) -> pa.Table:

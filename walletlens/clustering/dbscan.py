@@ -30,7 +30,7 @@ from walletlens.functions.numbers import double_literal
 from walletlens.operators.joins import lookup_join
 from walletlens.operators.measures import count_of, first_per_group, summarize
 from walletlens.operators.running import with_running
-from walletlens.workspace import materialize, sized
+from walletlens.workspace import materialize, sized, write_out
 
 # The standard density: the radius of a neighbourhood, and the wallets it must hold, its own included.
 RADIUS = 0.5
@@ -211,7 +211,7 @@ def _merge_fragments(points: DataFrame, links: DataFrame) -> DataFrame:
     if not roots.rows:
         return points
     renamed = lookup_join(points, roots.select("node AS fragment", "root"), ["fragment"], "point_id")
-    return materialize(renamed.withColumn("fragment", F.coalesce("root", "fragment")).drop("root"))
+    return write_out(renamed.withColumn("fragment", F.coalesce("root", "fragment")).drop("root"))
 
 
 def _lower_ranks_in_reach(

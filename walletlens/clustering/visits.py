@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from walletlens import limits
 from walletlens.operators.joins import broadcast_if_small, fits_broadcast, lookup_join
 from walletlens.operators.measures import summarize
-from walletlens.workspace import Sized, materialize, sized
+from walletlens.workspace import Sized, sized, write_out
 
 _VISITORS_PER_CALL = 10_000
 
@@ -77,7 +77,7 @@ def _meet_by_broadcast(
 def _meet_by_shuffle(
     visitors: DataFrame, residents: Sized, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
 ) -> DataFrame:
-    visitors = materialize(visitors)
+    visitors = write_out(visitors)
     slice_rows = limits.TASK_ROWS.of(visitors.sparkSession)
     visited = sized(summarize(visitors, ["node"], f"ceil(count(*) / {slice_rows}) AS slices"))
     busy = visited if fits_broadcast(visited) else sized(visited.frame.where("slices > 1"))

@@ -33,6 +33,9 @@ BROADCAST_ROWS = Limit("broadcastRows", 50_000)
 # Rows that one task may have to order or hold together; more than that are split.
 TASK_ROWS = Limit("taskRows", 200_000)
 
+# A JSON file of more bytes than this is parsed in pieces of about this size.
+PIECE_BYTES = Limit("pieceBytes", 8 * 1024**2)
+
 # Points per block of the spatial index, and children per node of its tree.
 BLOCK_POINTS = Limit("blockPoints", 1024)
 BLOCK_FAN_OUT = Limit("blockFanOut", 256)

@@ -14,7 +14,7 @@ from walletlens.operators.joins import lookup_join
 from walletlens.operators.measures import count_of, summarize, tally
 from walletlens.operators.timelines import on_timeline
 from walletlens.operators.transactions import where_parsed
-from walletlens.workspace import Sized
+from walletlens.workspace import counted
 
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
@@ -26,7 +26,7 @@ _SKETCH_BITS = 14
 def in_true_dollars(transactions: DataFrame, assets: DataFrame) -> DataFrame:
     """Apply each token's decimals to ``amount_usd``, and add its ``asset_kind``. Unlisted tokens get nulls."""
     units = assets.selectExpr("asset_symbol", "asset_kind", "pow(10, token_decimals) AS units_per_token")
-    listed = lookup_join(transactions, Sized(units, assets.count()), ["asset_symbol"], "user_wallet, tx_time")
+    listed = lookup_join(transactions, counted(units), ["asset_symbol"], "user_wallet, tx_time")
     return listed.withColumn("amount_usd", F.try_divide("amount_usd", "units_per_token")).drop("units_per_token")
 
 

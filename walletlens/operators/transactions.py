@@ -30,8 +30,6 @@ _RECORD_FIELDS = (
 # The feed's timestamps have at most ten digits; more means that the sender used milliseconds.
 _LAST_FEED_SECOND = 9_999_999_999
 
-REJECTED_FILE = "file_status IN ('missing', 'invalid')"
-
 
 def _with_document(rows: DataFrame, text: str, fields: str) -> DataFrame:
     """Parse a column of JSON text into the variant column ``document``."""
@@ -94,24 +92,21 @@ def parse_export_files(files: DataFrame) -> DataFrame:
     objects, ``empty`` for an array without elements, and otherwise ``ok``. A damaged file yields none of its
     records, since there is no telling how many it lost.
     """
+    kept = [name for name in files.columns if name != "body"]
     records = (
-        files.selectExpr(
-            "file_name",
-            "body IS NULL AS is_missing",
-            f"{parse_array('body', _RECORD_FIELDS)} AS parsed",
-        )
-        .selectExpr("file_name", "is_missing", f"{whole_object_array('parsed')} AS records")
+        files.selectExpr(*kept, "body IS NULL AS is_missing", f"{parse_array('body', _RECORD_FIELDS)} AS parsed")
+        .selectExpr(*kept, "is_missing", f"{whole_object_array('parsed')} AS records")
         .selectExpr(
-            "file_name",
+            *kept,
             """CASE WHEN is_missing THEN 'missing'
                     WHEN records IS NULL THEN 'invalid'
                     WHEN size(records) = 0 THEN 'empty'
                     ELSE 'ok' END AS file_status""",
             "records",
         )
-        .selectExpr("file_name", "file_status", "explode_outer(records) AS document")
+        .selectExpr(*kept, "file_status", "explode_outer(records) AS document")
     )
-    return _typed_records(records, "$").select("file_name", "file_status", *TRANSACTION_COLUMNS)
+    return _typed_records(records, "$").selectExpr(*kept, "file_status", *TRANSACTION_COLUMNS)
 
 
 def file_transactions(parsed_files: DataFrame) -> DataFrame:
@@ -121,7 +116,7 @@ def file_transactions(parsed_files: DataFrame) -> DataFrame:
 
 def rejected_files(parsed_files: DataFrame) -> DataFrame:
     """The missing and invalid files among the rows of `parse_export_files`."""
-    return parsed_files.where(REJECTED_FILE).select("file_name", "file_status")
+    return parsed_files.where("file_status IN ('missing', 'invalid')").select("file_name", "file_status")
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:

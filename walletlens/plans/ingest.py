@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from walletlens.domain import TRANSACTION_COLUMNS
 from walletlens.operators import quality
 from walletlens.operators.timelines import fill_prices
-from walletlens.operators.transactions import parse_export_files
 from walletlens.plans.inputs import AS_OF, log_transactions
-from walletlens.sources.exports import load_export, read_export_files
+from walletlens.sources.exports import load_export, parse_export
 from walletlens.sources.stored import SnapshotTable
 from walletlens.sources.tables import EXPORT_FILES, WALLET_TXS
 from walletlens.workspace import output_folder
@@ -24,7 +23,7 @@ def load_transaction_files(spark: SparkSession, data_dir: str, output_dir: str |
 
 def transaction_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each export file is missing, invalid, empty or usable, and what it holds: a check ahead of a run."""
-    return quality.audit_files(parse_export_files(read_export_files(spark, EXPORT_FILES.path(data_dir))))
+    return quality.audit_files(parse_export(spark, EXPORT_FILES.path(data_dir)))
 
 
 def tx_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

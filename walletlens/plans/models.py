@@ -20,6 +20,7 @@ from walletlens.clustering.scoring import (
 )
 from walletlens.operators.bands import with_segments
 from walletlens.operators.frames import stacked
+from walletlens.operators.reports import histogram
 from walletlens.plans.inputs import AS_OF, export_wallets, log_population, log_wallets
 from walletlens.plans.run import NUM_CLUSTERS, export_scores
 from walletlens.sources.tables import WALLET_SEGMENTS
@@ -43,6 +44,16 @@ def kmeans_scores(
     return export_scores(log_population(spark, data_dir, as_of), "kmeans", output_folder(spark, output_dir))
 
 
+def kmeans_score_distribution(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The wallets in each of ten ranges of the K-Means score."""
+    return histogram(credit_scores(log_wallets(spark, data_dir, as_of), num_clusters=NUM_CLUSTERS))
+
+
+def ranked_kmeans_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """K-Means scores whose bands follow behaviour, so that they can be compared across clusters."""
+    return credit_scores(log_wallets(spark, data_dir, as_of), num_clusters=NUM_CLUSTERS, band_order="proxy_mean")
+
+
 def gmm_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:

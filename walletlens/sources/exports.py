@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens import limits
 from walletlens.operators.frames import small_frame
-from walletlens.operators.transactions import file_transactions, parse_export_files, rejected_files
+from walletlens.operators.large_files import CHUNK_SCHEMA, parse_bodies, parse_chunks
+from walletlens.operators.measures import summarize
+from walletlens.operators.transactions import file_transactions, rejected_files
 from walletlens.sources.filesystem import matching_paths
 from walletlens.sources.score_csv import write_csv
 from walletlens.sources.tables import EXPORT_FILES
@@ -19,7 +25,7 @@ from walletlens.workspace import materialize
 _LOG = logging.getLogger(__name__)
 
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_AS_EXPORT_FILE = ("_metadata.file_path AS file_name", "CAST(content AS STRING) AS body")
+_FILE_NAME, _BODY = "_metadata.file_path AS file_name", "CAST(content AS STRING) AS body"
 
 # A message names this many rejected files. The written report has them all.
 _NAMED_IN_MESSAGE = 10
@@ -36,42 +42,10 @@ class Export(NamedTuple):
     rejected_files: DataFrame
 
 
-def read_export_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One ``(file_name, body)`` per file, with a null body for a path that names nothing.
-
-    A path is a JSON file, a folder of them or a glob pattern. One that ends in ``.parquet`` is an archive that
-    already has such rows.
-    """
-    paths = [paths] if isinstance(paths, str) else list(dict.fromkeys(paths))
-    present = [path for path in paths if matching_paths(spark, path)]
-    archives = [path for path in present if path.rstrip("/").endswith(".parquet")]
-    files = spark.read.schema(EXPORT_FILES.schema).parquet(*archives)
-    if loose := [path for path in present if path not in archives]:
-        files = files.unionByName(_read_loose_files(spark, loose))
-    if missing := [(path, None) for path in paths if path not in present]:
-        files = files.unionByName(small_frame(spark, missing, EXPORT_FILES.schema))
-    return files
-
-
-def _read_loose_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    files = found.selectExpr(*_AS_EXPORT_FILE)
-    # A scan passes over files of no bytes, but they must be reported like any other invalid file.
-    listed = small_frame(spark, ((name, "") for name in found.inputFiles()), EXPORT_FILES.schema)
-    return files.unionByName(listed.join(files.select("file_name"), "file_name", "left_anti"))
-
-
-def stream_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``(file_name, body)`` of each JSON file that appears in a folder. Files must be moved in complete."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    arrivals = reader.option("maxBytesPerTrigger", limits.BATCH_BYTES.of(spark)).load(folder)
-    return arrivals.selectExpr(*_AS_EXPORT_FILE)
-
-
 def load_export(
     spark: SparkSession, paths: str | Sequence[str], report_dir: str | None = None, strict: bool = False
 ) -> Export:
-    """Parse an export once, and report its missing and invalid files.
+    """Load the export at the paths of `parse_export`, and report its missing and invalid files.
 
     They are logged, and listed in the CSV output ``rejected_files`` if there is a ``report_dir``. The load goes on
     without them, unless it is ``strict``.
@@ -79,7 +53,7 @@ def load_export(
     Raises:
         InvalidExportError: if the load is strict and any file is rejected.
     """
-    parsed = materialize(parse_export_files(read_export_files(spark, paths)))
+    parsed = parse_export(spark, paths)
     rejected = rejected_files(parsed)
     if report_dir:
         write_csv(rejected.hint("rebalance"), report_dir, "rejected_files")
@@ -89,3 +63,63 @@ def load_export(
             raise InvalidExportError(message)
         _LOG.warning(message)
     return Export(file_transactions(parsed), rejected)
+
+
+def parse_export(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The rows of `parse_export_files` for the files at some paths, parsed once and materialized.
+
+    A path is a JSON file of any size, a folder of them or a glob pattern. One that ends in ``.parquet`` is an
+    archive of ``(file_name, body)`` rows, and one that names nothing counts as a missing file.
+    """
+    paths = [paths] if isinstance(paths, str) else list(dict.fromkeys(paths))
+    present = [path for path in paths if matching_paths(spark, path)]
+    archives = [path for path in present if path.rstrip("/").endswith(".parquet")]
+    files = spark.read.schema(EXPORT_FILES.schema).parquet(*archives)
+    if missing := [(path, None) for path in paths if path not in present]:
+        files = files.unionByName(small_frame(spark, missing, EXPORT_FILES.schema))
+    loose = [path for path in present if path not in archives]
+    if not loose:
+        return parse_bodies(files)
+
+    piece_bytes = limits.PIECE_BYTES.of(spark)
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(loose)
+    small = found.where(f"length <= {piece_bytes}").selectExpr(_FILE_NAME, _BODY)
+    # A scan passes over files of no bytes, but they must be reported like any other invalid file.
+    listed = small_frame(spark, ((name, "") for name in found.inputFiles()), EXPORT_FILES.schema)
+    blank = listed.join(found.selectExpr(_FILE_NAME), "file_name", "left_anti")
+    parsed = parse_bodies(files.unionByName(small).unionByName(blank))
+    if found.where(f"length > {piece_bytes}").isEmpty():
+        return parsed
+    return parsed.unionByName(parse_chunks(_read_chunks(spark, loose, piece_bytes)))
+
+
+def stream_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``(file_name, body)`` of each JSON file that appears in a folder. Files must be moved in complete."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return reader.option("maxBytesPerTrigger", limits.BATCH_BYTES.of(spark)).load(folder).selectExpr(_FILE_NAME, _BODY)
+
+
+def _read_chunks(spark: SparkSession, paths: Sequence[str], piece_bytes: int) -> DataFrame:
+    """The large files in chunks. Read as lines that end at a closing brace, a file splits like any text file."""
+    lines = (
+        spark.read.text(list(paths), lineSep="}", recursiveFileLookup=True)
+        .where(f"_metadata.file_size > {piece_bytes}")
+        .selectExpr(_FILE_NAME, "_metadata.file_size", "_metadata.file_block_start", "CAST(value AS BINARY)")
+    )
+    chunks = materialize(lines.mapInArrow(partial(_join_lines, piece_bytes), f"{CHUNK_SCHEMA}, size BIGINT"))
+    # A brace at the very end of a file starts no line, and shows only as a missing byte.
+    ends = summarize(chunks, ["file_name", "size"], "sum(length(chunk)) AS found", "max(place) + 1 AS place")
+    last_braces = ends.where("found < size").selectExpr("file_name", "place", "binary('}') AS chunk")
+    return chunks.drop("size").unionByName(last_braces)
+
+
+def _join_lines(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the braces back between the lines of each split, which arrive in order, and pack them into chunks."""
+    lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
+    for (name, size, split_start), split in groupby(lines, itemgetter(0, 1, 2)):
+        texts = (b"}" + text if split_start or number else text for number, (*_, text) in enumerate(split))
+        for place, first in enumerate(texts, split_start):
+            chunk = bytearray(first)
+            while len(chunk) < piece_bytes and (text := next(texts, None)):
+                chunk += text
+            yield pa.record_batch({"file_name": [name], "place": [place], "chunk": [bytes(chunk)], "size": [size]})

@@ -13,7 +13,7 @@ from walletlens.operators.transactions import normalize_log
 from walletlens.sources.stored import KeyedTable, SnapshotTable
 from walletlens.sources.stores import WalletStore
 from walletlens.streaming.job import StreamJob
-from walletlens.workspace import Sized
+from walletlens.workspace import Sized, counted
 
 
 def live_features(log: DataFrame, folder: str, as_of: datetime) -> StreamJob:
@@ -37,8 +37,7 @@ def frozen_scores(log: DataFrame, folder: str, segments: DataFrame, fit_bands: C
     frozen = SnapshotTable(spark, f"{folder}/bands", BAND_SCHEMA)
     if not frozen.exists():
         frozen.replace(fit_bands().frame.select(*BAND_COLUMNS))
-    stored_bands = frozen.read()
-    bands = Sized(stored_bands, stored_bands.count())
+    bands = counted(frozen.read())
     schema = "user_wallet STRING, behavior_proxy DOUBLE, credit_score INT, cluster INT"
     scores = KeyedTable(spark, f"{folder}/scores", ["user_wallet"], schema)
 

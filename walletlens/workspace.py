@@ -52,10 +52,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_out(frame: DataFrame) -> DataFrame:
+    """`materialize` through a Parquet table, for a frame that a loop joins again and again.
+
+    A checkpoint keeps the size estimate of its plan, and each join multiplies the estimates of its sides. After a
+    few iterations they have millions of digits and planning stalls. A written table has its true size.
+    """
+    path = output_folder(frame.sparkSession, None)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def counted(stored: DataFrame) -> Sized:
+    """Count a frame that is cheap to read already."""
+    return Sized(stored, stored.count())
+
+
 def sized(frame: DataFrame) -> Sized:
     """Materialize a frame and count it."""
-    stored = materialize(frame)
-    return Sized(stored, stored.count())
+    return counted(materialize(frame))
 
 
 def side_by_side(
