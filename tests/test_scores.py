@@ -132,9 +132,11 @@ def test_the_command_line_writes_all_outputs_and_a_rerun_replaces_them(spark, tm
     output = tmp_path / "out"
     cli.main(["score", str(tmp_path / "export.json"), "--output", str(output), "--as-of", "2024-01-11"])
     assert "900-1000" in capsys.readouterr().out
-    for algorithm in ALGORITHMS:
+    # The three groups lie exactly one radius apart, so DBSCAN joins them.
+    apart, joined = ["166", "500", "833"], ["500"] * 3
+    for algorithm, scores in {"kmeans": apart, "dbscan": joined, "gmm": apart}.items():
         _, rows = csv_rows(output / f"scored_wallets_{algorithm}")
-        assert [row[:2] for row in rows] == sorted([f"w{n}", ["166", "500", "833"][n % 3]] for n in range(30))
+        assert [row[:2] for row in rows] == sorted([f"w{n}", scores[n % 3]] for n in range(30))
     assert len(csv_rows(output / "score_preview")[1]) == 15
     assert [int(row[2]) for row in csv_rows(output / "score_distribution")[1]] == [0, 10, 0, 0, 0, 10, 0, 0, 10, 0]
 

@@ -84,10 +84,7 @@ def parse_export(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     piece_bytes = limits.PIECE_BYTES.of(spark)
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(loose)
     small = found.where(f"length <= {piece_bytes}").selectExpr(_FILE_NAME, _BODY)
-    # A scan passes over files of no bytes, but they must be reported like any other invalid file.
-    listed = small_frame(spark, ((name, "") for name in found.inputFiles()), EXPORT_FILES.schema)
-    blank = listed.join(found.selectExpr(_FILE_NAME), "file_name", "left_anti")
-    parsed = parse_bodies(files.unionByName(small).unionByName(blank))
+    parsed = parse_bodies(files.unionByName(small).unionByName(_files_of_no_bytes(found)))
     if found.where(f"length > {piece_bytes}").isEmpty():
         return parsed
     return parsed.unionByName(parse_chunks(_read_chunks(spark, loose, piece_bytes)))
@@ -99,6 +96,13 @@ def stream_export_files(spark: SparkSession, folder: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", limits.BATCH_BYTES.of(spark)).load(folder).selectExpr(_FILE_NAME, _BODY)
 
 
+def _files_of_no_bytes(found: DataFrame) -> DataFrame:
+    """A scan lists these but passes over them, and they must be reported like any other invalid file."""
+    names = (uri.replace(":///", ":/", 1) for uri in found.inputFiles())
+    listed = small_frame(found.sparkSession, ((name, "") for name in names), EXPORT_FILES.schema)
+    return listed.join(found.selectExpr(_FILE_NAME), "file_name", "left_anti")
+
+
 def _read_chunks(spark: SparkSession, paths: Sequence[str], piece_bytes: int) -> DataFrame:
     """The large files in chunks. Read as lines that end at a closing brace, a file splits like any text file."""
     lines = (
