@@ -13,6 +13,7 @@ import pyarrow as pa
 
 _CELLS_PER_CHUNK = 1 << 18
 _RELATIVE_ERROR = 1e-13
+_TELLING_AXES = 3
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -93,12 +94,26 @@ def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return labels
 
 
-def box_gaps(queries: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-    """For each query and box, a distance that no point inside the box can fall short of."""
-    total = np.zeros((len(queries), len(lows)))
-    for values, low, high in zip(queries.T, lows.T, highs.T):
-        gap = np.minimum(np.maximum(values[:, None], low), high)
-        gap -= values[:, None]
-        gap *= gap
-        total += gap
-    return np.sqrt(total) * (1 - _RELATIVE_ERROR)
+def boxes_in_reach(
+    queries: np.ndarray, reach: np.ndarray, lows: np.ndarray, highs: np.ndarray, allowed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The allowed pairs of a query and a box that comes within its reach: both positions, and the squared gap.
+
+    The few axes along which the boxes differ most rule out most pairs, before all axes are looked at.
+    """
+    limits = (reach * (1 + _RELATIVE_ERROR)) ** 2
+    telling_axes = np.argsort(-(lows + highs).var(axis=0))[:_TELLING_AXES]
+    found = []
+    for chunk in row_chunks(len(queries), _TELLING_AXES * len(lows)):
+        sides = ((queries[chunk, axis, None], lows[:, axis], highs[:, axis]) for axis in telling_axes)
+        at_least = sum(_offsets_from_box(*side) ** 2 for side in sides)
+        rows, boxes = np.nonzero(allowed[chunk] & (at_least <= limits[chunk, None]))
+        rows += chunk.start
+        gaps = squared_norms(_offsets_from_box(queries[rows], lows[boxes], highs[boxes]))
+        reached = gaps <= limits[rows]
+        found.append((rows[reached], boxes[reached], gaps[reached]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _offsets_from_box(values: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    return np.minimum(np.maximum(values, lows), highs) - values

@@ -16,11 +16,10 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from walletlens import limits
-from walletlens.clustering.arrays import box_gaps, row_chunks, to_matrix
-from walletlens.clustering.visits import Comparison, visit
+from walletlens.clustering.arrays import boxes_in_reach, to_matrix
+from walletlens.clustering.visits import Comparison, Matches, visit
 from walletlens.functions.numbers import unit_hash
 from walletlens.operators.joins import lookup_join
 from walletlens.operators.measures import summarize
@@ -51,20 +50,16 @@ class BlockIndex:
         """Index points among which no vector occurs more than a few times."""
         spark = points.frame.sparkSession
         intended, fan_out = limits.BLOCK_POINTS.of(spark), max(2, limits.BLOCK_FAN_OUT.of(spark))
-        split = Comparison(partial(_assign_children, fan_out), "node BIGINT")
-        placed = points.frame.withColumn("node", F.lit(0).cast("bigint"))
-        sizes = spark.range(1, numPartitions=1).selectExpr("id AS node", f"{points.rows}L AS size")
+        placed = points.frame.selectExpr("*", "0L AS node")
+        with_node_size = placed.selectExpr("*", f"{points.rows}L AS size")
         blocks, largest, depth = 1, points.rows, 0
         while largest > _OVERSIZE * intended and fan_out ** (depth + 1) < 2**63:
-            rate = f"least(1D, {_SAMPLE_PER_BLOCK / intended}D, {_SAMPLE_PER_BLOCK * fan_out} / size)"
-            sample = (
-                lookup_join(placed, Sized(sizes, blocks), ["node"], "point_id")
-                .where(f"{unit_hash(f'point_id, {depth}')} < {rate}")
-                .selectExpr("node", "point_id", "vector", f"{rate} * {intended} AS per_block")
-            )
-            placed = write_out(visit(placed, sized(sample), split, points.frame.columns))
+            sample = _sample_per_node(with_node_size, intended, fan_out, seed=depth)
+            split = Comparison(partial(_assign_children, fan_out), "node BIGINT")
+            placed = write_out(visit(placed, sample, split, points.frame.columns))
             sizes = summarize(placed, ["node"], "count(*) AS size")
             blocks, largest = sizes.selectExpr("count(*)", "max(size)").first()
+            with_node_size = lookup_join(placed, Sized(sizes, blocks), ["node"], "point_id")
             depth += 1
         return cls(Sized(placed, points.rows), dimensions, blocks, depth, fan_out)
 
@@ -81,7 +76,7 @@ class BlockIndex:
         With a ``width``, it follows only that many nearest children per node: a cheap first look, which callers
         use to narrow down the full search.
         """
-        probes = probes.withColumn("node", F.lit(0).cast("bigint"))
+        probes = probes.selectExpr("*", "0L AS node")
         descend = Comparison(partial(_children_in_reach, width), "node BIGINT")
         for boxes in self._boxes:
             probes = visit(probes, boxes, descend, [name for name in probes.columns if name != "node"])
@@ -108,24 +103,28 @@ class BlockIndex:
         return levels
 
 
-def _children_in_reach(
-    width: int | None, probes: pa.Table, boxes: pa.Table
-) -> tuple[np.ndarray, dict[str, pa.ChunkedArray]]:
-    vectors, reach = to_matrix(probes["vector"]), probes["reach"].to_numpy()
-    lows, highs = to_matrix(boxes["low"]), to_matrix(boxes["high"])
-    wanted = np.ones((probes.num_rows, boxes.num_rows), dtype=bool)
+def _children_in_reach(width: int | None, probes: pa.Table, boxes: pa.Table) -> Matches:
+    """Send each probe of a node on to the children that it has to look into."""
+    allowed = np.ones((probes.num_rows, boxes.num_rows), dtype=bool)
     if "below_rank" in probes.column_names:
-        wanted = boxes["rank"].to_numpy() < probes["below_rank"].to_numpy()[:, None]
-    for chunk in row_chunks(len(vectors), lows.size):
-        gaps = np.where(wanted[chunk], box_gaps(vectors[chunk], lows, highs), np.nan)
-        wanted[chunk] = gaps <= reach[chunk, None]
-        if width is not None:
-            np.put_along_axis(wanted[chunk], np.argsort(gaps, axis=1)[:, width:], False, axis=1)
-    rows, children = np.nonzero(wanted)
+        allowed = boxes["rank"].to_numpy() < probes["below_rank"].to_numpy()[:, None]
+    vectors, reach = to_matrix(probes["vector"]), probes["reach"].to_numpy()
+    rows, children, gaps = boxes_in_reach(vectors, reach, to_matrix(boxes["low"]), to_matrix(boxes["high"]), allowed)
+    if width is not None:
+        nearest = np.lexsort((gaps, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < width]
+        rows, children = rows[nearest], children[nearest]
     return rows, {"node": boxes["child"].take(children)}
 
 
-def _assign_children(fan_out: int, points: pa.Table, sample: pa.Table) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+def _sample_per_node(points: DataFrame, intended: int, fan_out: int, seed: int) -> Sized:
+    """A bounded sample of each node, whatever its ``size``. ``per_block`` of its points stand for one block."""
+    rate = f"least(1D, {_SAMPLE_PER_BLOCK} / {intended}, {_SAMPLE_PER_BLOCK * fan_out} / size)"
+    drawn = points.where(f"{unit_hash(f'point_id, {seed}')} < {rate}")
+    return sized(drawn.selectExpr("node", "point_id", "vector", f"{rate} * {intended} AS per_block"))
+
+
+def _assign_children(fan_out: int, points: pa.Table, sample: pa.Table) -> Matches:
+    """Move each point of a node to one of its children."""
     nodes = points["node"].to_numpy() * fan_out
     if sample.num_rows:
         drawn = to_matrix(sample.sort_by("point_id")["vector"])

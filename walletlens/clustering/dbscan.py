@@ -24,7 +24,7 @@ from walletlens import limits
 from walletlens.clustering.arrays import to_matrix, within_radius
 from walletlens.clustering.blocks import BlockIndex
 from walletlens.clustering.components import component_roots
-from walletlens.clustering.visits import Comparison
+from walletlens.clustering.visits import Comparison, Matches
 from walletlens.domain import NOISE
 from walletlens.functions.numbers import double_literal
 from walletlens.operators.joins import lookup_join
@@ -165,9 +165,7 @@ def _with_neighbours(doubtful: DataFrame, index: BlockIndex, radius: float, min_
     return first_look.where("is_core").unionByName(look(first_look.where("NOT is_core"), None))
 
 
-def _some_neighbours(
-    radius: float, enough: int, probes: pa.Table, block: pa.Table
-) -> tuple[np.ndarray, dict[str, pa.ChunkedArray]]:
+def _some_neighbours(radius: float, enough: int, probes: pa.Table, block: pa.Table) -> Matches:
     """Each probe's neighbours in a block, up to the number that makes it a core point."""
     near = within_radius(to_matrix(probes["vector"]), to_matrix(block["vector"]), radius)
     rows, columns = np.nonzero(near & (near.cumsum(axis=1, dtype=np.int32) <= enough))
@@ -214,9 +212,7 @@ def _merge_fragments(points: DataFrame, links: DataFrame) -> DataFrame:
     return write_out(renamed.withColumn("fragment", F.coalesce("root", "fragment")).drop("root"))
 
 
-def _lower_ranks_in_reach(
-    radius: float, label: str, probes: pa.Table, block: pa.Table
-) -> tuple[np.ndarray, dict[str, pa.ChunkedArray]]:
+def _lower_ranks_in_reach(radius: float, label: str, probes: pa.Table, block: pa.Table) -> Matches:
     """For each probe and each rank below its own that has a point within the radius, that rank's ``label``."""
     block = block.sort_by("rank")
     ranks, starts = np.unique(block["rank"].to_numpy(), return_index=True)

@@ -77,7 +77,7 @@ def silhouettes(labelled: DataFrame) -> DataFrame:
     numbers, sizes, means, variances = cluster_shapes(labelled)
 
     @F.arrow_udf("silhouette DOUBLE, cost DOUBLE")
-    def judge(vectors: pa.Array, clusters: pa.Array) -> pa.Array:
+    def wallet_silhouette(vectors: pa.Array, clusters: pa.Array) -> pa.Array:
         points, own = to_matrix(vectors), np.searchsorted(numbers, clusters.to_numpy())
         cost = squared_norms(points - means[own])
         inside = (cost + variances[own]) * sizes[own] / np.maximum(sizes[own] - 1, 1)
@@ -90,7 +90,7 @@ def silhouettes(labelled: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([silhouette, cost], ["silhouette", "cost"])
 
     return summarize(
-        _members(labelled).select("cluster", judge("vector", "cluster").alias("wallet")),
+        _members(labelled).select("cluster", wallet_silhouette("vector", "cluster").alias("wallet")),
         ["cluster"],
         "count(*) AS num_wallets",
         "avg(wallet.silhouette) AS mean_silhouette",

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from walletlens.clustering.arrays import nearest_targets, to_matrix
 from walletlens.clustering.blocks import BlockIndex
-from walletlens.clustering.visits import Comparison
+from walletlens.clustering.population import BY_VECTOR
+from walletlens.clustering.visits import Comparison, Matches
 from walletlens.functions.numbers import double_literal
 from walletlens.operators.measures import first_per_group, summarize
 from walletlens.workspace import sized
@@ -27,10 +28,10 @@ def nearest_wallets(wallets: DataFrame, dimensions: int, count: int, slack: floa
         raise ValueError("The number of neighbours must be positive, and the slack must not be negative")
     points = wallets.selectExpr("user_wallet AS point_id", "vector")
     # Of any number of wallets with equal vectors, no list has room for more than `count`.
-    candidates = first_per_group(points, ["vector"], ["point_id"], count).drop("place")
+    candidates = first_per_group(points, BY_VECTOR, ["point_id"], count).drop("place")
     index = BlockIndex.build(sized(candidates), dimensions)
     bounded = index.search(
-        points.selectExpr("*", "double('inf') AS reach"),
+        points.selectExpr("*", "0D AS reach"),
         Comparison(partial(_enclosing_distance, count), "bound DOUBLE"),
         points.columns,
         width=1,
@@ -56,7 +57,7 @@ def similar_wallets(wallets: DataFrame, dimensions: int, count: int, slack: floa
     return ranked.selectExpr("user_wallet", "place", "neighbour AS similar_wallet", "distance")
 
 
-def _enclosing_distance(count: int, probes: pa.Table, block: pa.Table) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+def _enclosing_distance(count: int, probes: pa.Table, block: pa.Table) -> Matches:
     bounds = np.full(probes.num_rows, np.inf)
     if block.num_rows >= count:
         bounds = nearest_targets(to_matrix(probes["vector"]), to_matrix(block["vector"]), count)[1][:, -1]
@@ -64,7 +65,7 @@ def _enclosing_distance(count: int, probes: pa.Table, block: pa.Table) -> tuple[
     return np.arange(probes.num_rows), {"bound": bounds * (1 + 1e-12)}
 
 
-def _nearest_within_bound(count: int, probes: pa.Table, block: pa.Table) -> tuple[np.ndarray, dict[str, object]]:
+def _nearest_within_bound(count: int, probes: pa.Table, block: pa.Table) -> Matches:
     block = block.sort_by("point_id")
     positions, distances = nearest_targets(to_matrix(probes["vector"]), to_matrix(block["vector"]), count)
     inside = distances <= probes["bound"].to_numpy()[:, None]

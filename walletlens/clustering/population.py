@@ -17,6 +17,9 @@ from walletlens.operators.measures import summarize
 from walletlens.operators.scaling import Scaler
 from walletlens.workspace import Sized, materialize, sized
 
+# Keys for grouping by vector. With the hash in front, a sort compares one number and not two arrays.
+BY_VECTOR = ("xxhash64(vector)", "vector")
+
 
 def scale_wallets(wallets: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> tuple[DataFrame, Scaler]:
     """Each wallet with its unscaled features, ``behavior_proxy`` and scaled ``vector``, and the scaler used.
@@ -36,7 +39,8 @@ def distinct_points(wallets: DataFrame) -> Sized:
 
     The models work on points, so any number of wallets that copy each other cost as much as one.
     """
-    return sized(summarize(wallets, ["vector"], "min(user_wallet) AS point_id", "count(*) AS weight"))
+    points = summarize(wallets, BY_VECTOR, "min(user_wallet) AS point_id", "count(*) AS weight")
+    return sized(points.select("point_id", "vector", "weight"))
 
 
 @dataclass(frozen=True)

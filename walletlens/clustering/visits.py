@@ -18,15 +18,17 @@ from walletlens.workspace import Sized, sized, write_out
 
 _VISITORS_PER_CALL = 10_000
 
+# The position of the visitor behind each output row, and the rows' new columns by name.
+Matches = tuple[np.ndarray, Mapping[str, Any]]
+
 
 class Comparison(NamedTuple):
-    """What happens when visitors meet the residents of a node.
+    """What happens when visitors meet the residents of a node. A visitor may give any number of rows.
 
-    ``run(visitors, residents)`` returns the position of the visitor behind each output row, and the new columns
-    that ``adds`` declares. A visitor may give any number of rows.
+    ``run`` takes the visitors and the residents, and ``adds`` declares the new columns that it returns.
     """
 
-    run: Callable[[pa.Table, pa.Table], tuple[np.ndarray, Mapping[str, Any]]]
+    run: Callable[[pa.Table, pa.Table], Matches]
     adds: str
 
 

@@ -1,5 +1,11 @@
 """The vocabulary that every part of the library shares."""
 
+
+def column_names(schema: str) -> tuple[str, ...]:
+    """The names in a DDL schema without nested types."""
+    return tuple(field.split()[0] for field in schema.split(","))
+
+
 # The lending actions that get features of their own.
 ACTIONS = ("deposit", "borrow", "repay", "redeemunderlying", "liquidationcall")
 
@@ -23,7 +29,7 @@ TRANSACTION_SCHEMA = (
     "user_wallet STRING, tx_hash STRING, tx_time TIMESTAMP_NTZ, action_name STRING, "
     "amount DOUBLE, price_usd DOUBLE, asset_symbol STRING, amount_usd DOUBLE"
 )
-TRANSACTION_COLUMNS = tuple(field.split()[0] for field in TRANSACTION_SCHEMA.split(", "))
+TRANSACTION_COLUMNS = column_names(TRANSACTION_SCHEMA)
 
 # The columns of a score table.
 SCORE_COLUMNS = ("user_wallet", "credit_score", "cluster")

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from walletlens.domain import MAX_SCORE, NOISE
+from walletlens.domain import MAX_SCORE, NOISE, column_names
 from walletlens.functions.scores import band_score
 from walletlens.operators.joins import lookup_join
 from walletlens.operators.measures import count_of, summarize
@@ -30,7 +30,7 @@ BAND_ORDERS = {"first_seen": ("first_wallet",), "proxy_mean": ("mean_proxy", "fi
 
 # What scoring needs to know about a cluster.
 BAND_SCHEMA = "cluster INT, band_index INT, num_bands BIGINT, min_proxy DOUBLE, max_proxy DOUBLE"
-BAND_COLUMNS = tuple(field.split()[0] for field in BAND_SCHEMA.split(", "))
+BAND_COLUMNS = column_names(BAND_SCHEMA)
 
 
 def check_band_order(band_order: str) -> None:

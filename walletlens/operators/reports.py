@@ -28,7 +28,7 @@ def histogram(scores: DataFrame) -> DataFrame:
     )
     label = f"concat(bin * {BIN_WIDTH}, '-', (bin + 1) * {BIN_WIDTH}) AS score_range"
     every_bin = with_every_key(counts, zip(range(SCORE_BINS)), "bin INT").fillna(0)
-    return every_bin.selectExpr("bin", label, "num_wallets", "num_wallets_closed").orderBy("bin").limit(SCORE_BINS)
+    return every_bin.selectExpr("bin", label, "num_wallets", "num_wallets_closed").orderBy("bin")
 
 
 def preview(scores: DataFrame, count: int = 5) -> DataFrame:

@@ -11,7 +11,6 @@ from walletlens.plans.inputs_sql import (
     WALLETS,
     action_columns,
     days,
-    seconds,
     wallets,
 )
 

@@ -35,6 +35,7 @@ class _CommittedFolder:
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
         self.spark, self.path, self.schema = spark, path, schema
+        self._known_to_writer: list[_Commit] = []
 
     def exists(self) -> bool:
         """Whether anything is committed."""
@@ -45,6 +46,9 @@ class _CommittedFolder:
         return label is not None and any(commit.label == label for commit in self._commits())
 
     def _commits(self) -> list[_Commit]:
+        """All commits, oldest first. The table's one writer knows them without listing the folder again."""
+        if self._known_to_writer:
+            return self._known_to_writer
         commits = []
         for marker in matching_paths(self.spark, f"{self.path}/commit=*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
@@ -55,10 +59,12 @@ class _CommittedFolder:
     def _commit(self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()) -> None:
         if label is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-', unlike {label!r}")
-        number = max((commit.number for commit in self._commits()), default=0) + 1
-        name = f"{number:010d}.{kind}.{label or ''}.{uuid.uuid4().hex[:12]}"
+        earlier = self._commits()
+        number = earlier[-1].number + 1 if earlier else 1
+        folder = f"{self.path}/commit={number:010d}.{kind}.{label or ''}.{uuid.uuid4().hex[:12]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*partition_by).parquet(f"{self.path}/commit={name}")
+        writer.partitionBy(*partition_by).parquet(folder)
+        self._known_to_writer = [*earlier, _Commit(number, kind, label or "", folder)]
         self.schema = self.schema or rows.drop("_deleted").schema.toNullable().toDDL()
 
     def _load(self, commits: Sequence[_Commit]) -> DataFrame:

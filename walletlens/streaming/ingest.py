@@ -10,18 +10,13 @@ from pyspark.sql import DataFrame
 
 from walletlens.domain import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from walletlens.operators.features import RISK_MEASURES, wallet_measures, with_risk_figures
+from walletlens.operators.large_files import parse_bodies
 from walletlens.operators.measures import count_of, merge_tallies, tally
-from walletlens.operators.transactions import (
-    file_transactions,
-    judge_messages,
-    parse_export_files,
-    rejected_files,
-)
+from walletlens.operators.transactions import file_transactions, judge_messages, rejected_files
 from walletlens.sources.stored import AppendTable
 from walletlens.sources.stores import TallyStore
 from walletlens.sources.tables import FEED_MESSAGES
 from walletlens.streaming.job import StreamJob
-from walletlens.workspace import materialize
 
 
 def feed_ingest(messages: DataFrame, folder: str) -> StreamJob:
@@ -64,7 +59,7 @@ def file_arrivals(files: DataFrame, folder: str) -> StreamJob:
     rejected = AppendTable(spark, f"{folder}/rejected_files", "file_name STRING, file_status STRING")
 
     def store(batch: DataFrame, label: str) -> None:
-        parsed = materialize(parse_export_files(batch))
+        parsed = parse_bodies(batch)
         rejected.append(rejected_files(parsed), label)
         records = file_transactions(parsed).where("user_wallet IS NOT NULL")
         per_file = tally(records, ["user_wallet", "file_name"], measures)

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from walletlens.workspace import is_local
+
 # Without a watermark, state only grows, so it belongs on disk. A session's own choice takes precedence.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,7 +42,7 @@ class StreamJob:
             .foreachBatch(self._take_batch)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _defaults(self.changes.sparkSession, _STATE_SETTINGS):
+        with _state_defaults(self.changes.sparkSession):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -63,8 +65,12 @@ class StreamJob:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves open. A query copies them when it starts."""
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition has a state store of its own, and they are never coalesced.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     open_keys = [key for key in settings if spark.conf.get(key, None) is None]
     for key in open_keys:
         spark.conf.set(key, settings[key])

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
+from walletlens.domain import column_names
 from walletlens.functions.actions import action_group, is_action
 from walletlens.functions.numbers import or_zero
-from walletlens.functions.times import HOUR_SECONDS, from_epoch, seconds_between, time_slot
-from walletlens.operators.joins import broadcast_if_small, lookup_join
+from walletlens.functions.times import HOUR_SECONDS, from_epoch, time_slot, to_epoch
+from walletlens.operators.joins import lookup_join
 from walletlens.operators.measures import summarize
 from walletlens.operators.patterns import (
     ALERT_WINDOW_SECONDS,
@@ -20,15 +23,25 @@ from walletlens.operators.timelines import on_timeline
 from walletlens.operators.transactions import normalize_log
 from walletlens.sources.stored import AppendTable, KeyedTable
 from walletlens.streaming.job import StreamJob
-from walletlens.workspace import Sized, materialize, sized
+from walletlens.workspace import Sized, materialize
+
+_VOLUME_SCHEMA = (
+    "hour_start TIMESTAMP_NTZ, action_group STRING, num_rows BIGINT, total_amount_usd DOUBLE, late_rows BIGINT"
+)
+_EVENT_SCHEMA = "record_id BIGINT, user_wallet STRING, tx_epoch BIGINT, tx_time TIMESTAMP_NTZ, action_name STRING"
+_ALERT_SCHEMA = (
+    "record_id BIGINT, user_wallet STRING, liquidation_time TIMESTAMP_NTZ, recent_borrows BIGINT, "
+    "last_borrow_time TIMESTAMP_NTZ"
+)
+_SESSION_SCHEMA = (
+    "user_wallet STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, num_rows BIGINT, "
+    "num_borrows BIGINT, num_repays BIGINT, end_epoch BIGINT"
+)
 
 
 def hourly_volume(log: DataFrame, folder: str, late_after_seconds: int = HOUR_SECONDS) -> StreamJob:
     """Keep the table ``volume`` at the rows, USD and late rows per action and hour of the event."""
-    schema = (
-        "hour_start TIMESTAMP_NTZ, action_group STRING, num_rows BIGINT, total_amount_usd DOUBLE, late_rows BIGINT"
-    )
-    volume = KeyedTable(log.sparkSession, f"{folder}/volume", ["hour_start", "action_group"], schema)
+    volume = KeyedTable(log.sparkSession, f"{folder}/volume", ["hour_start", "action_group"], _VOLUME_SCHEMA)
     hours = summarize(
         normalize_log(log).where("tx_time IS NOT NULL"),
         [f"{time_slot('tx_time', HOUR_SECONDS)} * {HOUR_SECONDS} AS hour", f"{action_group()} AS action_group"],
@@ -46,32 +59,20 @@ def liquidation_alerts(log: DataFrame, folder: str, window_seconds: int = ALERT_
     wallets, from their first new event to one window after their last. A join of two streams would instead need a
     watermark, and would emit every pair of a borrow and a liquidation.
     """
-    spark = log.sparkSession
-    event_schema = "record_id BIGINT, user_wallet STRING, tx_time TIMESTAMP_NTZ, action_name STRING"
-    alert_schema = (
-        "record_id BIGINT, user_wallet STRING, liquidation_time TIMESTAMP_NTZ, recent_borrows BIGINT, "
-        "last_borrow_time TIMESTAMP_NTZ"
-    )
-    events = AppendTable(spark, f"{folder}/events", event_schema)
-    alerts = KeyedTable(spark, f"{folder}/alerts", ["record_id"], alert_schema)
-
-    def near_batch(rows: DataFrame, spans: Sized, time: str, seconds_before: int) -> DataFrame:
-        return (
-            lookup_join(rows, spans, ["user_wallet"], "record_id", "inner")
-            .where(f"{seconds_between(time, 'first_new')} <= {seconds_before}")
-            .where(f"{seconds_between('last_new', time)} <= {window_seconds}")
-            .select(*rows.columns)
-        )
+    events = AppendTable(log.sparkSession, f"{folder}/events", _EVENT_SCHEMA)
+    alerts = KeyedTable(log.sparkSession, f"{folder}/alerts", ["record_id"], _ALERT_SCHEMA)
 
     def store(batch: DataFrame, label: str) -> None:
         new = materialize(batch.distinct())
         events.append(new, label)
-        spans = _spans_of_new(new, "tx_time", "tx_time")
-        found = quick_liquidations(near_batch(events.read(), spans, "tx_time", window_seconds), window_seconds)
-        alerts.merge(near_batch(found, spans, "liquidation_time", 0), label=label)
+        spans = _NewSpans.of(new, "tx_epoch", "tx_epoch")
+        found = quick_liquidations(spans.near(events.read(), "tx_epoch", "tx_epoch", window_seconds), window_seconds)
+        # An earlier liquidation is unaffected, and was counted here over only a part of its window.
+        second = to_epoch("liquidation_time")
+        alerts.merge(spans.near(found, f"{second} - {window_seconds}", second, 0), label=label)
 
     loans = on_timeline(normalize_log(log)).where(is_action("borrow", "liquidationcall"))
-    return StreamJob(loans.select("record_id", "user_wallet", "tx_time", "action_name"), store, folder, alerts.read)
+    return StreamJob(loans.select(*column_names(_EVENT_SCHEMA)), store, folder, alerts.read)
 
 
 def wallet_sessions(log: DataFrame, folder: str, gap_seconds: int = SESSION_GAP_SECONDS) -> StreamJob:
@@ -80,27 +81,36 @@ def wallet_sessions(log: DataFrame, folder: str, gap_seconds: int = SESSION_GAP_
     A batch is merged with the stored sessions that it may touch, so a late row can extend a session or join two.
     Spark's session window would need a watermark, and would hold a session back until the watermark passes it.
     """
-    schema = (
-        "user_wallet STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, "
-        "num_rows BIGINT, num_borrows BIGINT, num_repays BIGINT"
-    )
-    sessions = KeyedTable(log.sparkSession, f"{folder}/sessions", ["user_wallet", "session_start"], schema)
+    sessions = KeyedTable(log.sparkSession, f"{folder}/sessions", ["user_wallet", "session_start"], _SESSION_SCHEMA)
+    start, end = to_epoch("session_start"), to_epoch("session_end")
 
     def store(batch: DataFrame, label: str) -> None:
-        pieces = materialize(session_pieces(batch, gap_seconds))
-        touched = materialize(
-            sessions.read()
-            .join(broadcast_if_small(_spans_of_new(pieces, "session_start", "session_end")), "user_wallet")
-            .where(f"{seconds_between('session_end', 'first_new')} <= {gap_seconds}")
-            .where(f"{seconds_between('last_new', 'session_start')} <= {gap_seconds}")
-            .select(*pieces.columns)
-        )
-        sessions.merge(merge_sessions(pieces.unionByName(touched), gap_seconds), deletes=touched, label=label)
+        pieces, touched = session_pieces(batch, gap_seconds), None
+        if sessions.exists():
+            pieces = materialize(pieces)
+            touched = _NewSpans.of(pieces, start, end).near(sessions.read(), start, "end_epoch", gap_seconds)
+            touched = materialize(touched.drop("end_epoch"))
+            pieces = pieces.unionByName(touched)
+        sessions.merge(merge_sessions(pieces, gap_seconds).selectExpr("*", f"{end} AS end_epoch"), touched, label)
 
     rows = on_timeline(normalize_log(log)).select("user_wallet", "tx_time", "action_name")
-    return StreamJob(rows, store, folder, sessions.read)
+    return StreamJob(rows, store, folder, lambda: sessions.read().drop("end_epoch"))
+
+
+class _NewSpans(NamedTuple):
+    """For each wallet of a batch, the Unix seconds between which its rows lie; and the earliest of them all."""
+
+    wallets: Sized
+    earliest: int
 
+    @classmethod
+    def of(cls, batch: DataFrame, start: str, end: str) -> _NewSpans:
+        wallets = materialize(summarize(batch, ["user_wallet"], f"min({start}) AS opens", f"max({end}) AS closes"))
+        count, earliest = wallets.selectExpr("count(*)", "coalesce(min(opens), 0)").first()
+        return cls(Sized(wallets, count), earliest)
 
-def _spans_of_new(rows: DataFrame, start: str, end: str) -> Sized:
-    """For each wallet of a batch, the times ``first_new`` and ``last_new`` between which its rows lie."""
-    return sized(summarize(rows, ["user_wallet"], f"min({start}) AS first_new", f"max({end}) AS last_new"))
+    def near(self, rows: DataFrame, start: str, end: str, margin: int) -> DataFrame:
+        """The rows that come within a margin of their wallet's span. The first filter lets a scan skip old files."""
+        recent = rows.where(f"{end} >= {self.earliest - margin}")
+        own = lookup_join(recent, self.wallets, ["user_wallet"], end, "inner")
+        return own.where(f"{end} >= opens - {margin} AND {start} <= closes + {margin}").select(*rows.columns)
