@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from walletlens.sources.tables import INPUT_TABLES
 
@@ -21,21 +22,24 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def _sorted_rows(table: pa.Table) -> list[dict]:
+def _in_row_order(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def _same(found: object, expected: object) -> bool:
-    if isinstance(found, float) and isinstance(expected, float):
-        return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-12)
-    return found == expected
+def _equal_values(found: pa.ChunkedArray, expected: pa.ChunkedArray) -> np.ndarray:
+    both_null = pc.and_(found.is_null(), expected.is_null()).to_numpy()
+    if pa.types.is_floating(found.type):
+        return both_null | np.isclose(found.to_numpy(), expected.to_numpy(), rtol=1e-9, atol=1e-12)
+    return both_null | pc.equal(found, expected).fill_null(False).to_numpy()
 
 
 def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any row order. Doubles may differ by floating-point error."""
-    assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
-    assert found.num_rows == expected.num_rows
-    for row, wanted in zip(_sorted_rows(found), _sorted_rows(expected)):
-        differences = {name: (row[name], wanted[name]) for name in row if not _same(row[name], wanted[name])}
-        assert not differences, f"(found, expected) {differences} in {row}"
+    columns, wanted = ([(field.name, field.type) for field in table.schema] for table in (found, expected))
+    assert columns == wanted, f"columns {columns}, expected {wanted}"
+    assert found.num_rows == expected.num_rows, f"{found.num_rows} rows, expected {expected.num_rows}"
+    found, expected = _in_row_order(found), _in_row_order(expected)
+    for name in found.column_names:
+        first = np.flatnonzero(~_equal_values(found[name], expected[name]))[:1]
+        assert not len(first), f"{name} differs: {found.take(first).to_pylist()} != {expected.take(first).to_pylist()}"

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.made_up import DAY, payload, transactions
 from tests.sessions import TIGHT_LIMITS, session_with
 from walletlens.operators.frames import small_frame
+from walletlens.operators.grouping import Measure, count_of
 from walletlens.operators.joins import lookup_join
-from walletlens.operators.measures import Measure, count_of
 from walletlens.operators.patterns import bot_signals, quick_liquidations
 from walletlens.operators.running import with_running
 from walletlens.operators.timelines import debt_positions, transaction_gaps

@@ -361,5 +361,7 @@ def test_empty_tables_give_an_empty_result(job, result):
         assert sorted(tuple(row.values()) for row in result.to_pylist()) == [
             (radius, 0, 0, 0, 0, 0) for radius in (10, 20, 30, 50)
         ]
+    elif job is models.kmeans_score_distribution:
+        assert result["num_wallets_closed"].to_pylist() == [0] * 10
     else:
         assert result.num_rows == 0

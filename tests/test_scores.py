@@ -109,6 +109,11 @@ def test_at_least_one_feature_must_exist(four_wallets):
         credit_scores(four_wallets, ["flashloan_num_actions"])
 
 
+def test_features_must_be_numbers(four_wallets):
+    with pytest.raises(ValueError, match="not numbers: first_tx_time"):
+        credit_scores(four_wallets, ["wallet_age_days", "first_tx_time"])
+
+
 @pytest.mark.parametrize("algorithm", ALGORITHMS)
 def test_fewer_wallets_than_clusters(four_wallets, algorithm):
     expected = [0, 0, 0, 0] if algorithm == "dbscan" else [166, 166, 500, 833]

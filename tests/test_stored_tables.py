@@ -9,8 +9,9 @@ from tests.comparing import assert_same_table
 from tests.made_up import DAY, payload, transactions
 from walletlens import wallet_table
 from walletlens.operators.frames import small_frame
+from walletlens.sources.daily_log import DailyLog
 from walletlens.sources.stored import AppendTable, KeyedTable
-from walletlens.sources.stores import DailyLog, WalletStore
+from walletlens.sources.wallet_state import WalletStore
 
 SCHEMA = "name STRING, value INT"
 
@@ -54,9 +55,10 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_files_without_a_success_marker_do_not_count(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), SCHEMA)
-    table.append(frame(spark, a=1), "first")
+    AppendTable(spark, str(tmp_path)).append(frame(spark, a=1), "first")
+    # As if the writer had been stopped just before its last step.
     next(tmp_path.glob("*/_SUCCESS")).unlink()
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
     assert content(table) == []
     for _ in range(2):
         table.append(frame(spark, a=1), "first")

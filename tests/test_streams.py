@@ -1,6 +1,7 @@
 """Each stream ends at the batch result, though its input comes shuffled and in parts, and it is stopped mid-batch."""
 
 import json
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -81,9 +82,11 @@ def test_a_running_stream_takes_files_as_they_appear(spark, tmp_path):
     job = file_arrivals(stream_export_files(spark, str(inbox)), str(output))
     query = job.start(every="100 milliseconds")
     try:
-        # The second file is cut off on purpose.
+        # The second file is cut off on purpose, and the last was written long before the others.
         for name, body in (("first.json", export), ("cut.json", export[:-1]), ("last.json", export)):
             (tmp_path / name).write_text(body)
+            if name == "last.json":
+                os.utime(tmp_path / name, (made_up.NEW_YEAR, made_up.NEW_YEAR))
             (tmp_path / name).rename(inbox / name)
             query.processAllAvailable()
     finally:

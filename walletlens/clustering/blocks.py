@@ -21,8 +21,8 @@ from walletlens import limits
 from walletlens.clustering.arrays import boxes_in_reach, to_matrix
 from walletlens.clustering.visits import Comparison, Matches, visit
 from walletlens.functions.numbers import unit_hash
+from walletlens.operators.grouping import summarize
 from walletlens.operators.joins import lookup_join
-from walletlens.operators.measures import summarize
 from walletlens.workspace import Sized, materialize, sized, write_out
 
 # Cuts are chosen from a sample with this many points per intended block.

@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from walletlens import limits
+from walletlens.operators.grouping import summarize
 from walletlens.operators.joins import lookup_join
-from walletlens.operators.measures import summarize
 from walletlens.workspace import Sized, counted, materialize, sized, write_out
 
 

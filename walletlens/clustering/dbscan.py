@@ -9,6 +9,9 @@ of the wallets. But the labels need far less than that:
 3. Fragments are joined through *leaders*, a thinned-out set of core points that is clustered in the same way.
 4. What may still be missing is found by searching from each fragment towards larger ones only. The bulk of a
    cluster therefore never searches, and no link can be overlooked.
+
+The work grows about linearly with the points. The exception is two dense clusters whose gap is very close to the
+radius: along that gap, step 4 compares every point with every block in its reach.
 """
 
 from __future__ import annotations
@@ -27,8 +30,8 @@ from walletlens.clustering.components import component_roots
 from walletlens.clustering.visits import Comparison, Matches
 from walletlens.domain import NOISE
 from walletlens.functions.numbers import double_literal
+from walletlens.operators.grouping import count_of, first_per_group, summarize
 from walletlens.operators.joins import lookup_join
-from walletlens.operators.measures import count_of, first_per_group, summarize
 from walletlens.operators.running import with_running
 from walletlens.workspace import materialize, sized, write_out
 

@@ -15,7 +15,7 @@ from walletlens.clustering.kmeans import refine_kmeans
 from walletlens.clustering.mixture import refine_mixture
 from walletlens.domain import NOISE
 from walletlens.operators.frames import small_frame
-from walletlens.operators.measures import summarize
+from walletlens.operators.grouping import summarize
 from walletlens.workspace import Sized
 
 

@@ -13,7 +13,7 @@ from walletlens.clustering.blocks import BlockIndex
 from walletlens.clustering.population import BY_VECTOR
 from walletlens.clustering.visits import Comparison, Matches
 from walletlens.functions.numbers import double_literal
-from walletlens.operators.measures import first_per_group, summarize
+from walletlens.operators.grouping import first_per_group, summarize
 from walletlens.workspace import sized
 
 

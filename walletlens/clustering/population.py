@@ -13,7 +13,7 @@ from walletlens.clustering.blocks import BlockIndex
 from walletlens.domain import MODEL_FEATURES
 from walletlens.functions.numbers import double_literal
 from walletlens.operators.features import present_features, with_proxy
-from walletlens.operators.measures import summarize
+from walletlens.operators.grouping import summarize
 from walletlens.operators.scaling import Scaler
 from walletlens.workspace import Sized, materialize, sized
 
@@ -29,7 +29,8 @@ def scale_wallets(wallets: DataFrame, features: Sequence[str] = MODEL_FEATURES)
     chosen = present_features(wallets, features)
     if not chosen:
         raise ValueError(f"None of the features {list(features)} is a column of the wallet table")
-    stored = materialize(with_proxy(wallets).select("user_wallet", *chosen, "behavior_proxy"))
+    columns = (f"`{name}`" for name in ("user_wallet", *chosen, "behavior_proxy"))
+    stored = materialize(with_proxy(wallets).selectExpr(*dict.fromkeys(columns)))
     scaler = Scaler.fit(stored, chosen)
     return scaler.with_vector(stored), scaler
 

@@ -13,14 +13,7 @@ from walletlens.clustering.kmeans import KMeans, fit_kmeans
 from walletlens.clustering.mixture import fit_mixture
 from walletlens.clustering.population import Population
 from walletlens.domain import MODEL_FEATURES, SCORE_COLUMNS
-from walletlens.operators.bands import (
-    BAND_COLUMNS,
-    BAND_SCHEMA,
-    apply_bands,
-    check_band_order,
-    fit_bands,
-    with_scores,
-)
+from walletlens.operators.bands import BAND_COLUMNS, BAND_SCHEMA, apply_bands, check_band_order, fit_bands, with_scores
 from walletlens.operators.features import with_proxy
 from walletlens.operators.frames import small_frame
 from walletlens.operators.scaling import FeatureRange, Scaler

@@ -16,7 +16,7 @@ from walletlens.clustering.mixture import fit_mixtures, log_likelihoods
 from walletlens.clustering.population import Population
 from walletlens.operators.bands import with_scores
 from walletlens.operators.frames import small_frame, stacked
-from walletlens.operators.measures import summarize
+from walletlens.operators.grouping import summarize
 from walletlens.workspace import materialize, side_by_side
 
 

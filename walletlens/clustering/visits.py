@@ -12,15 +12,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from walletlens import limits
+from walletlens.operators.grouping import summarize
 from walletlens.operators.joins import broadcast_if_small, fits_broadcast, lookup_join
-from walletlens.operators.measures import summarize
 from walletlens.workspace import Sized, sized, write_out
 
-_VISITORS_PER_CALL = 10_000
+# A task holds one slice of visitors and their results at a time, and a visitor may give hundreds of rows.
+_SLICE_ROWS = 20_000
 
 # The position of the visitor behind each output row, and the rows' new columns by name.
 Matches = tuple[np.ndarray, Mapping[str, Any]]
 
+_Compare = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 class Comparison(NamedTuple):
     """What happens when visitors meet the residents of a node. A visitor may give any number of rows.
@@ -43,13 +46,11 @@ def visit(visitors: DataFrame, residents: Sized, comparison: Comparison, keep: S
     arrow_schema, run = to_arrow_schema(schema), comparison.run
 
     def compare(guests: pa.Table, hosts: pa.Table) -> pa.Table:
-        results = [arrow_schema.empty_table()]
-        for start in range(0, guests.num_rows, _VISITORS_PER_CALL):
-            some = guests.slice(start, _VISITORS_PER_CALL)
-            positions, added = run(some, hosts)
-            kept = {name: some[name].take(positions) for name in keep}
-            results.append(pa.table({**kept, **added}, schema=arrow_schema))
-        return pa.concat_tables(results)
+        if not guests.num_rows:
+            return arrow_schema.empty_table()
+        positions, added = run(guests, hosts)
+        kept = {name: guests[name].take(positions) for name in keep}
+        return pa.table({**kept, **added}, schema=arrow_schema)
 
     meet = _meet_by_broadcast if fits_broadcast(residents) else _meet_by_shuffle
     return meet(visitors, residents, compare, schema)
@@ -62,9 +63,7 @@ def _by_node(table: pa.Table) -> dict[int, pa.Table]:
     return {int(name): table.take(rows) for name, rows in zip(names, np.split(order, starts[1:]))}
 
 
-def _meet_by_broadcast(
-    visitors: DataFrame, residents: Sized, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
-) -> DataFrame:
+def _meet_by_broadcast(visitors: DataFrame, residents: Sized, compare: _Compare, schema: StructType) -> DataFrame:
     table = residents.frame.toArrow()
     hosts, nobody = visitors.sparkSession.sparkContext.broadcast(_by_node(table)), table.schema.empty_table()
 
@@ -76,11 +75,9 @@ def _meet_by_broadcast(
     return visitors.mapInArrow(meet, schema)
 
 
-def _meet_by_shuffle(
-    visitors: DataFrame, residents: Sized, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
-) -> DataFrame:
+def _meet_by_shuffle(visitors: DataFrame, residents: Sized, compare: _Compare, schema: StructType) -> DataFrame:
     visitors = write_out(visitors)
-    slice_rows = limits.TASK_ROWS.of(visitors.sparkSession)
+    slice_rows = min(limits.TASK_ROWS.of(visitors.sparkSession), _SLICE_ROWS)
     visited = sized(summarize(visitors, ["node"], f"ceil(count(*) / {slice_rows}) AS slices"))
     busy = visited if fits_broadcast(visited) else sized(visited.frame.where("slices > 1"))
     guests = lookup_join(visitors, busy, ["node"], "point_id").selectExpr(

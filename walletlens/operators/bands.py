@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 
 from walletlens.domain import MAX_SCORE, NOISE, column_names
 from walletlens.functions.scores import band_score
+from walletlens.operators.grouping import count_of, summarize
 from walletlens.operators.joins import lookup_join
-from walletlens.operators.measures import count_of, summarize
 from walletlens.operators.running import with_running
 from walletlens.workspace import Sized, materialize, sized
 

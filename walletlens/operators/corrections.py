@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from walletlens.operators.joins import broadcast_if_small, lookup_join
-from walletlens.operators.measures import first_per_group
+from walletlens.operators.grouping import first_per_group
+from walletlens.operators.joins import broadcast_if_small, fits_broadcast, lookup_join
 from walletlens.workspace import Sized, sized
 
 
@@ -33,23 +33,28 @@ class CorrectedLog:
         """The rows that stand for the corrected records that still exist."""
         return self.latest.frame.where("change_kind != 'delete'").drop("change_kind")
 
-    def _log_rows(self, how: str) -> DataFrame:
-        return self.log.join(broadcast_if_small(self.latest.select("record_id")), "record_id", how)
+    def _superseded(self) -> DataFrame:
+        """The number and wallet of each log record that has a correction."""
+        records = self.log.select("record_id", "user_wallet")
+        if not fits_broadcast(self.latest):
+            # The copies of one record would all be shuffled to one task.
+            records = records.distinct()
+        return records.join(broadcast_if_small(self.latest.select("record_id")), "record_id")
 
     def upserts_with_origin(self) -> DataFrame:
         """The upserts, each with the ``origin`` ``updated`` if the log had its record, or else ``inserted``."""
-        known = self._log_rows("left_semi").selectExpr("record_id", "'updated' AS origin").distinct()
+        known = self._superseded().selectExpr("record_id", "'updated' AS origin").distinct()
         return self.upserts.join(known, "record_id", "left").fillna({"origin": "inserted"})
 
     def touched_wallets(self) -> Sized:
         """The wallets that lose or gain a corrected record."""
-        wallets = self._log_rows("left_semi").unionByName(self.upserts).select("user_wallet")
+        wallets = self._superseded().select("user_wallet").union(self.upserts.select("user_wallet"))
         return sized(wallets.where("user_wallet IS NOT NULL").distinct())
 
     def rows_of(self, wallets: Sized) -> DataFrame:
         """All rows that some wallets have once the corrections are applied."""
         theirs = lookup_join(self.log, wallets, ["user_wallet"], "record_id", "inner")
-        kept = CorrectedLog(theirs, self.latest)._log_rows("left_anti")
+        kept = theirs.join(broadcast_if_small(self.latest.select("record_id")), "record_id", "left_anti")
         return kept.unionByName(lookup_join(self.upserts, wallets, ["user_wallet"], "record_id", "inner"))
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 
 from walletlens.domain import MAX_SCORE, MODEL_FEATURES
 from walletlens.operators.frames import stacked, with_every_key
+from walletlens.operators.grouping import Measure, count_of, summarize, tally
 from walletlens.operators.joins import lookup_join
-from walletlens.operators.measures import Measure, count_of, summarize, tally
 from walletlens.operators.running import with_running
 from walletlens.workspace import Sized, materialize, sized
 

@@ -11,13 +11,14 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from walletlens.domain import ACTIONS, MODEL_FEATURES
 from walletlens.functions import scores
 from walletlens.functions.actions import action_group, is_action
 from walletlens.functions.numbers import finite_ratio, or_zero
 from walletlens.functions.times import time_literal, whole_days
-from walletlens.operators.measures import Measure, count_of, merge_tallies, tally
+from walletlens.operators.grouping import Measure, count_of, merge_tallies, tally
 
 TALLY_KEYS = ("user_wallet", "asset_symbol")
 
@@ -120,7 +121,7 @@ def present_features(wallets: DataFrame, names: Iterable[str]) -> tuple[str, ...
 
 def with_proxy(wallets: DataFrame) -> DataFrame:
     """Add ``behavior_proxy`` to a wallet table."""
-    return wallets.selectExpr("*", f"{scores.proxy()} AS behavior_proxy")
+    return wallets.withColumn("behavior_proxy", F.expr(scores.proxy()))
 
 
 def with_risk_figures(totals: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def fits_broadcast(table: Sized) -> bool:
 
 
 def broadcast_if_small(table: Sized) -> DataFrame:
-    """The frame as one side of a join whose other side has no hot key."""
+    """The frame as one side of a plain join. If it is large, any hot key is left to Spark's adaptive skew join."""
     return F.broadcast(table.frame) if fits_broadcast(table) else table.frame
 
 
@@ -29,7 +29,8 @@ def lookup_join(
 
     A small lookup table is broadcast. Otherwise the rows are salted by the expression ``spread_by``, which
     should vary within a key, and each lookup row is repeated for just those salts that occur with its key. A
-    rare key therefore costs one copy, and a hot key is spread over thousands of tasks.
+    rare key therefore costs one copy, and a hot key is spread over thousands of tasks. Rows that are exact
+    copies share a salt; Spark's adaptive skew join splits those.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.frame), list(keys), how)

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlens import limits
+from walletlens.operators.grouping import summarize
 from walletlens.operators.joins import broadcast_if_small
-from walletlens.operators.measures import summarize
 from walletlens.operators.transactions import parse_export_files, rejected_files
 from walletlens.workspace import Sized, materialize, sized
 

@@ -10,8 +10,8 @@ from walletlens.functions.actions import action_group, is_action
 from walletlens.functions.numbers import is_finite, or_zero
 from walletlens.functions.times import month_text
 from walletlens.operators.features import RISK_MEASURES, with_risk_figures
+from walletlens.operators.grouping import count_of, summarize, tally
 from walletlens.operators.joins import lookup_join
-from walletlens.operators.measures import count_of, summarize, tally
 from walletlens.operators.timelines import on_timeline
 from walletlens.operators.transactions import where_parsed
 from walletlens.workspace import counted

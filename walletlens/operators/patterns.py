@@ -4,17 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from walletlens.functions.actions import for_action, is_action
-from walletlens.functions.times import (
-    DAY_SECONDS,
-    HOUR_SECONDS,
-    from_epoch,
-    seconds_between,
-    time_slot,
-    to_epoch,
-)
+from walletlens.functions.actions import is_action
+from walletlens.functions.times import DAY_SECONDS, HOUR_SECONDS, from_epoch, seconds_between, time_slot, to_epoch
+from walletlens.operators.grouping import Measure, count_of, merge_tallies, summarize, tally
 from walletlens.operators.joins import lookup_join
-from walletlens.operators.measures import Measure, count_of, merge_tallies, summarize, tally
 from walletlens.operators.timelines import on_timeline
 from walletlens.operators.transactions import where_parsed
 from walletlens.workspace import materialize, sized
@@ -82,24 +75,22 @@ def quick_liquidations(transactions: DataFrame, window_seconds: int = ALERT_WIND
 
     The borrows are counted by running sums. They are never paired with the liquidations.
     """
-    events = (
+    events = materialize(
         on_timeline(transactions)
         .where(is_action("borrow", "liquidationcall"))
         .selectExpr("record_id", "user_wallet", "action_name", f"{to_epoch('tx_time')} AS second")
         .distinct()
     )
-    entries = summarize(
-        events,
-        ["user_wallet", "second", f"{for_action('liquidationcall', 'record_id')} AS liquidation"],
-        f"count_if({is_action('borrow')}) AS borrows",
-    )
-    counted = _in_overlapping_slots(entries, window_seconds, -window_seconds).selectExpr(
+    moment = ["user_wallet", "second"]
+    seconds = tally(events, moment, [count_of("records"), count_of("borrows", is_action("borrow"))])
+    windows = _in_overlapping_slots(seconds, window_seconds, -window_seconds).selectExpr(
         "*",
         f"sum(borrows) {_up_to(0)} - coalesce(sum(borrows) {_up_to(-window_seconds - 1)}, 0) AS recent_borrows",
         f"max(IF(borrows > 0, second, NULL)) {_up_to(0)} AS last_borrow",
     )
-    return counted.where("is_own AND liquidation IS NOT NULL AND recent_borrows > 0").selectExpr(
-        "liquidation AS record_id",
+    alarming = sized(windows.where("is_own AND records > borrows AND recent_borrows > 0"))
+    return lookup_join(events.where(is_action("liquidationcall")), alarming, moment, "record_id", "inner").selectExpr(
+        "record_id",
         "user_wallet",
         f"{from_epoch('second')} AS liquidation_time",
         "recent_borrows",

@@ -10,7 +10,7 @@ from walletlens.domain import ACTIONS
 from walletlens.functions.actions import is_action
 from walletlens.functions.times import time_literal
 from walletlens.operators.frames import with_every_key
-from walletlens.operators.measures import summarize
+from walletlens.operators.grouping import summarize
 from walletlens.operators.transactions import normalize_log, where_parsed
 
 # Ways in which a log row would be silently dropped, zeroed or misread.

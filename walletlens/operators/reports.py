@@ -10,7 +10,7 @@ from walletlens.domain import MAX_SCORE, MODEL_FEATURES, NOISE, SCORE_BINS
 from walletlens.functions.scores import BIN_WIDTH, score_bin
 from walletlens.operators.bands import BAND_ORDERS, apply_bands, fit_bands
 from walletlens.operators.frames import stacked, with_every_key
-from walletlens.operators.measures import first_per_group, summarize
+from walletlens.operators.grouping import first_per_group, summarize
 from walletlens.workspace import materialize
 
 

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlens import limits
+from walletlens.operators.grouping import Measure, tally
 from walletlens.operators.joins import broadcast_if_small
-from walletlens.operators.measures import Measure, tally
 from walletlens.workspace import Sized, materialize
 
+# Beyond this, the ranges grow instead of their number. They stay equal in size, and their sorts can spill.
+_MOST_RANGES = 20_000
+
 _COMBINE_TWO = {
     "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
     "min": "least({0}, {1})",
@@ -38,7 +41,7 @@ def with_running(
     ``keys`` name columns without nulls. ``order`` holds expressions that sort ascending, nulls first, and that
     are unique within a group.
     """
-    ranges = math.ceil(rows.rows / limits.TASK_ROWS.of(rows.frame.sparkSession))
+    ranges = min(math.ceil(rows.rows / limits.TASK_ROWS.of(rows.frame.sparkSession)), _MOST_RANGES)
     if ranges <= 1:
         scanned = rows.frame.selectExpr(
             "*",

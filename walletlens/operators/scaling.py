@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 from walletlens.functions.numbers import double_literal
 
@@ -41,6 +42,10 @@ class Scaler:
 
     @classmethod
     def fit(cls, wallets: DataFrame, features: Sequence[str]) -> Scaler:
+        """Find the range of each feature in one pass."""
+        schema = wallets.schema
+        if others := [name for name in features if not isinstance(schema[name].dataType, NumericType)]:
+            raise ValueError(f"Cannot scale features that are not numbers: {', '.join(others)}")
         values = [f"coalesce(CAST(`{feature}` AS DOUBLE), 0D)" for feature in features]
         extremes = wallets.selectExpr(*(f"array(min({value}), max({value}))" for value in values)).first()
         ranges = tuple(

@@ -21,7 +21,7 @@ from walletlens.operators.features import (
     wallet_table,
     with_risk_figures,
 )
-from walletlens.operators.measures import Measure, count_of, merge_tallies, tally
+from walletlens.operators.grouping import Measure, count_of, merge_tallies, tally
 
 
 def between(transactions: DataFrame, start: date | None, end: date) -> DataFrame:

@@ -13,16 +13,9 @@ from pyspark.sql import DataFrame
 
 from walletlens.functions.actions import for_action, is_action
 from walletlens.functions.numbers import is_finite
-from walletlens.functions.times import (
-    DAY_SECONDS,
-    seconds_between,
-    time_literal,
-    time_slot,
-    to_epoch,
-    whole_days,
-)
+from walletlens.functions.times import DAY_SECONDS, seconds_between, time_literal, time_slot, to_epoch, whole_days
 from walletlens.operators.features import RISK_MEASURES, wallet_measures, wallet_table, with_risk_figures
-from walletlens.operators.measures import Measure, summarize, tally
+from walletlens.operators.grouping import Measure, summarize, tally
 from walletlens.operators.running import with_running
 from walletlens.operators.transactions import where_parsed
 from walletlens.workspace import sized

@@ -11,13 +11,7 @@ from walletlens.clustering import existing, selection
 from walletlens.clustering.kmeans import SEED
 from walletlens.clustering.mixture import fit_mixture
 from walletlens.clustering.population import scale_wallets
-from walletlens.clustering.scoring import (
-    ALGORITHMS,
-    ScoringModel,
-    cluster_wallets,
-    credit_scores,
-    scores_from_labels,
-)
+from walletlens.clustering.scoring import ALGORITHMS, ScoringModel, cluster_wallets, credit_scores, scores_from_labels
 from walletlens.operators.bands import with_segments
 from walletlens.operators.frames import stacked
 from walletlens.operators.reports import histogram

@@ -14,9 +14,10 @@ from walletlens.operators.features import model_features, wallet_proxies, wallet
 from walletlens.operators.joins import broadcast_if_small
 from walletlens.operators.transactions import judge_messages, normalize_log, where_parsed
 from walletlens.plans.inputs import AS_OF, FOURTH_QUARTER, by_segment, log_proxies, log_transactions, log_wallets
+from walletlens.sources.daily_log import DailyLog
 from walletlens.sources.stored import KeyedTable
-from walletlens.sources.stores import DailyLog, WalletStore
 from walletlens.sources.tables import FEED_MESSAGES, TX_CORRECTIONS, WALLET_TXS
+from walletlens.sources.wallet_state import WalletStore
 from walletlens.workspace import materialize, output_folder
 
 # The day on which the feed's second batch begins.

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletlens import limits
 from walletlens.operators.frames import small_frame
+from walletlens.operators.grouping import summarize
 from walletlens.operators.large_files import CHUNK_SCHEMA, parse_bodies, parse_chunks
-from walletlens.operators.measures import summarize
 from walletlens.operators.transactions import file_transactions, rejected_files
 from walletlens.sources.filesystem import matching_paths
 from walletlens.sources.score_csv import write_csv
-from walletlens.sources.tables import EXPORT_FILES
+from walletlens.sources.tables import EXPORT_FILES, arriving_files
 from walletlens.workspace import materialize
 
 _LOG = logging.getLogger(__name__)
@@ -91,9 +91,11 @@ def parse_export(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def stream_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``(file_name, body)`` of each JSON file that appears in a folder. Files must be moved in complete."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return reader.option("maxBytesPerTrigger", limits.BATCH_BYTES.of(spark)).load(folder).selectExpr(_FILE_NAME, _BODY)
+    """The ``(file_name, body)`` of each JSON file that appears in a folder.
+
+    Files must be moved in complete, and be under 2 GB. A file of no bytes goes unnoticed.
+    """
+    return arriving_files(spark, _BINARY_FILE_SCHEMA).format("binaryFile").load(folder).selectExpr(_FILE_NAME, _BODY)
 
 
 def _files_of_no_bytes(found: DataFrame) -> DataFrame:

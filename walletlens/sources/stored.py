@@ -82,11 +82,16 @@ class AppendTable(_CommittedFolder):
 
     def append(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> None:
         """Add the rows, once per label. A partitioned write makes few files per value and splits a hot one."""
-        if not self.has(label):
-            self._commit(rows.hint("rebalance", *partition_by) if partition_by else rows, _CHANGES, label, partition_by)
-
-    def read(self) -> DataFrame:
-        return self._load(self._commits()).drop("commit", "_deleted")
+        if self.has(label):
+            return
+        if partition_by:
+            rows = rows.hint("rebalance", *partition_by)
+        self._commit(rows, _CHANGES, label, partition_by)
+
+    def read(self, label: str | None = None) -> DataFrame:
+        """All rows, or those that were added under a label."""
+        commits = [commit for commit in self._commits() if label in (None, commit.label)]
+        return self._load(commits).drop("commit", "_deleted")
 
 
 class SnapshotTable(_CommittedFolder):

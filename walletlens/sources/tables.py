@@ -5,10 +5,16 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from walletlens import limits
 
 
+def arriving_files(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader that takes files in batches of bounded size, and does not skip one for an old modification time."""
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=limits.BATCH_BYTES.of(spark), maxFileAge="36500d")
+
+
 class InputTable(NamedTuple):
     name: str
     schema: str
@@ -20,10 +26,9 @@ class InputTable(NamedTuple):
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table's files as they arrive, in batches of bounded size."""
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", limits.BATCH_BYTES.of(spark))
+        """The table's rows as its files arrive."""
         # A plain path must be a folder. As a pattern, it may be a single file too.
-        return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
+        return arriving_files(spark, self.schema).parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
 
 # The transaction log. Rows that share a record_id are copies.

@@ -1,4 +1,4 @@
-"""The library's own stored tables: the log by day, and running tallies per wallet."""
+"""Running tallies per wallet, stored so that new transactions can be folded in without the old ones."""
 
 from __future__ import annotations
 
@@ -7,38 +7,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletlens.domain import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
-from walletlens.functions.numbers import or_zero
-from walletlens.functions.times import day_text, time_literal
+from walletlens.functions.times import time_literal
 from walletlens.operators.features import WALLET_MEASURES, asset_tallies, features_from_totals, wallet_totals
+from walletlens.operators.grouping import Measure, merge_tallies
 from walletlens.operators.joins import broadcast_if_small
-from walletlens.operators.measures import Measure, merge_tallies, summarize
-from walletlens.sources.stored import AppendTable, KeyedTable
+from walletlens.sources.stored import KeyedTable
 from walletlens.workspace import Sized, sized
 
 
-class DailyLog:
-    """The typed log, partitioned by the UTC day of each event. A late row joins its own day."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = AppendTable(spark, path, f"record_id BIGINT, {TRANSACTION_SCHEMA}, tx_day STRING")
-
-    def load(self, transactions: DataFrame, delivery: str) -> None:
-        """Store a named delivery, once however often it is loaded."""
-        rows = transactions.selectExpr("record_id", *TRANSACTION_COLUMNS, f"{day_text('tx_time')} AS tx_day")
-        self.table.append(rows, delivery, ["tx_day"])
-
-    def summary(self) -> DataFrame:
-        """The stored rows, wallets and USD volume per day."""
-        return summarize(
-            self.table.read(),
-            ["tx_day"],
-            "count(*) AS num_rows",
-            "count(DISTINCT user_wallet) AS num_wallets",
-            f"{or_zero('sum(amount_usd)')} AS total_amount_usd",
-        )
-
-
 class TallyStore:
     """Measures per wallet, and optionally per ``split_by`` within it, into which batches are folded."""
 

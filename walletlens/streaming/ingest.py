@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 
 from walletlens.domain import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from walletlens.operators.features import RISK_MEASURES, wallet_measures, with_risk_figures
+from walletlens.operators.grouping import count_of, merge_tallies, tally
 from walletlens.operators.large_files import parse_bodies
-from walletlens.operators.measures import count_of, merge_tallies, tally
 from walletlens.operators.transactions import file_transactions, judge_messages, rejected_files
 from walletlens.sources.stored import AppendTable
-from walletlens.sources.stores import TallyStore
 from walletlens.sources.tables import FEED_MESSAGES
+from walletlens.sources.wallet_state import TallyStore
 from walletlens.streaming.job import StreamJob
 
 

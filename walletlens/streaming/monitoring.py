@@ -10,8 +10,8 @@ from walletlens.domain import column_names
 from walletlens.functions.actions import action_group, is_action
 from walletlens.functions.numbers import or_zero
 from walletlens.functions.times import HOUR_SECONDS, from_epoch, time_slot, to_epoch
+from walletlens.operators.grouping import summarize
 from walletlens.operators.joins import lookup_join
-from walletlens.operators.measures import summarize
 from walletlens.operators.patterns import (
     ALERT_WINDOW_SECONDS,
     SESSION_GAP_SECONDS,
@@ -63,9 +63,8 @@ def liquidation_alerts(log: DataFrame, folder: str, window_seconds: int = ALERT_
     alerts = KeyedTable(log.sparkSession, f"{folder}/alerts", ["record_id"], _ALERT_SCHEMA)
 
     def store(batch: DataFrame, label: str) -> None:
-        new = materialize(batch.distinct())
-        events.append(new, label)
-        spans = _NewSpans.of(new, "tx_epoch", "tx_epoch")
+        events.append(batch.distinct(), label)
+        spans = _NewSpans.of(events.read(label), "tx_epoch", "tx_epoch")
         found = quick_liquidations(spans.near(events.read(), "tx_epoch", "tx_epoch", window_seconds), window_seconds)
         # An earlier liquidation is unaffected, and was counted here over only a part of its window.
         second = to_epoch("liquidation_time")

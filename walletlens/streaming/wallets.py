@@ -11,7 +11,7 @@ from walletlens.operators.bands import BAND_COLUMNS, BAND_SCHEMA, apply_bands, w
 from walletlens.operators.features import model_features, wallet_proxies
 from walletlens.operators.transactions import normalize_log
 from walletlens.sources.stored import KeyedTable, SnapshotTable
-from walletlens.sources.stores import WalletStore
+from walletlens.sources.wallet_state import WalletStore
 from walletlens.streaming.job import StreamJob
 from walletlens.workspace import Sized, counted
 
