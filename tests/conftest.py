@@ -14,8 +14,8 @@ from tests import made_up
 from tests.sessions import TIGHT_LIMITS, UNUSUAL_SETTINGS, session_with
 from walletlens import build_session
 
-# The sample data; made-up odd rows, run with the layouts meant for huge inputs; and tables without rows.
-_DATASET_SETTINGS = {"sample": {}, "odd": {**TIGHT_LIMITS, **UNUSUAL_SETTINGS}, "empty": {}}
+# The odd rows run with the layouts meant for huge inputs.
+_DATASET_SETTINGS = {"odd": {**TIGHT_LIMITS, **UNUSUAL_SETTINGS}}
 
 
 @pytest.fixture(scope="session")
@@ -51,11 +51,12 @@ def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     return {
         "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
         "odd": made_up.write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables()),
+        "lone": made_up.write_tables(tmp_path_factory.mktemp("lone"), **made_up.lone_wallet_tables()),
         "empty": made_up.write_tables(tmp_path_factory.mktemp("empty")),
     }
 
 
-@pytest.fixture(params=list(_DATASET_SETTINGS))
+@pytest.fixture(params=["sample", "odd", "empty"])
 def dataset(request: pytest.FixtureRequest) -> str:
     return request.param
 
@@ -72,7 +73,7 @@ def job_runs(
     """Runs the jobs of the module's selected tests a few at a time, since one small job leaves most cores idle."""
 
     def run(job, dataset: str) -> pa.Table:
-        return job(session_with(spark, _DATASET_SETTINGS[dataset]), data_dirs[dataset]).toArrow()
+        return job(session_with(spark, _DATASET_SETTINGS.get(dataset, {})), data_dirs[dataset]).toArrow()
 
     wanted = dict.fromkeys(
         (item.callspec.params["job"], item.callspec.params["dataset"])

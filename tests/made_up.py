@@ -203,3 +203,12 @@ def odd_tables() -> dict[str, list[dict]]:
         "wallet_segments": [{"user_wallet": wallet, "segment_no": number} for wallet, number in segments.items()],
         "reserve_assets": [dict(zip(("asset_symbol", "token_decimals", "asset_kind"), row)) for row in assets],
     }
+
+
+def lone_wallet_tables() -> dict[str, list[dict]]:
+    """Tables with a single wallet, whose name is empty."""
+    return {
+        "wallet_txs": log_rows(("", NEW_YEAR - 300 * DAY, "borrow")),
+        "export_files": [{"file_name": "export.json", "body": '[{"userWallet": ""}]'}],
+        "wallet_segments": [{"user_wallet": "", "segment_no": 3}],
+    }

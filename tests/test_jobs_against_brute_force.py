@@ -365,3 +365,23 @@ def test_empty_tables_give_an_empty_result(job, result):
         assert result["num_wallets_closed"].to_pylist() == [0] * 10
     else:
         assert result.num_rows == 0
+
+
+@pytest.mark.parametrize("dataset", ["lone"])
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (run.credit_scoring_run, [("dbscan", "", 0, -1), ("gmm", "", 500, 0), ("kmeans", "", 500, 0)]),
+        (density.dbscan_place_new_wallets, [("", 0, -1)]),
+        (density.core_distances, [("", None)]),
+        (density.approx_similar_wallets, []),
+        (models.saved_model_scores, [("new", "", 500, 0), ("train", "", 500, 0)]),
+        (models.kmeans_from_segments, [("", 500, 3)]),
+        (models.gmm_memberships, [("", 0, 1)]),
+        (models.segment_silhouette, [(3, 1, 0, 0)]),
+        (diagnostics.proxy_percentile_scores, [("", 0, 0, 500)]),
+        (diagnostics.liquidation_risk_model, [("", 0)]),
+    ],
+)
+def test_a_lone_wallet(job, expected, result):
+    assert sorted(tuple(row.values()) for row in result.to_pylist()) == expected

@@ -93,6 +93,7 @@ def test_csv_keeps_odd_wallets_in_wallet_order(spark, tmp_path):
     header, written = csv_rows(tmp_path / "scored_wallets_gmm")
     assert header == ["userWallet", "credit_score", "cluster"]
     assert written == [list(map(str, row)) for row in sorted(rows)]
+    assert csv_rows(next((tmp_path / "_superseded").iterdir()))[1] == [["replaced", "1", "1"]]
     read_back = read_scores(spark, str(tmp_path), "gmm")
     assert sorted(map(tuple, read_back.collect())) == sorted(rows)
     assert list(map(tuple, preview(read_back).collect())) == sorted(rows)[:5]

@@ -6,11 +6,15 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.comparing import assert_same_table
-from tests.made_up import DAY, payload, transactions
+from tests.made_up import DAY, arrow_table, log_rows, payload, transactions
 from walletlens import wallet_table
+from walletlens.operators.corrections import CorrectedLog
 from walletlens.operators.frames import small_frame
+from walletlens.operators.transactions import normalize_log
 from walletlens.sources.daily_log import DailyLog
+from walletlens.sources.merges import publish_scores, refresh_wallets
 from walletlens.sources.stored import AppendTable, KeyedTable
+from walletlens.sources.tables import TX_CORRECTIONS, WALLET_TXS
 from walletlens.sources.wallet_state import WalletStore
 
 SCHEMA = "name STRING, value INT"
@@ -90,3 +94,27 @@ def test_wallet_batches_count_once_and_in_any_order(spark, tmp_path):
         store.add(transactions(spark, *rows), name)
     expected = wallet_table(transactions(spark, *early, *late), as_of)
     assert_same_table(store.wallet_table(as_of).toArrow(), expected.toArrow())
+
+
+def test_a_refresh_moves_a_record_and_can_be_repeated(spark, tmp_path):
+    log = spark.createDataFrame(arrow_table(WALLET_TXS, log_rows(("a", 0, "deposit"), ("c", 0, "deposit"))))
+    move = {**log_rows(("b", DAY, "borrow"))[0], "correction_id": 1, "change_kind": "upsert"}
+    corrected = CorrectedLog.of(log, spark.createDataFrame(arrow_table(TX_CORRECTIONS, [move])))
+    table, as_of = KeyedTable(spark, str(tmp_path), ["user_wallet"]), datetime(1970, 2, 1)
+    table.replace(wallet_table(normalize_log(log), as_of))
+    expected = wallet_table(transactions(spark, ("b", DAY, "borrow"), ("c", 0, "deposit")), as_of).toArrow()
+    for _ in range(2):
+        touched = refresh_wallets(table, corrected, as_of)
+        assert {row.user_wallet for row in touched.frame.collect()} == {"a", "b"}
+        assert_same_table(table.read().toArrow(), expected)
+
+
+def test_publishing_leaves_exactly_the_new_scores(spark, tmp_path):
+    schema = "user_wallet STRING, credit_score INT, cluster INT"
+    old = [("dropped", 1, 0), ("moved", 2, 0), ("relabelled", 3, 0), ("same", 4, 0)]
+    new = [("added", 5, 0), ("moved", 9, 0), ("relabelled", 3, 1), ("same", 4, 0)]
+    table = KeyedTable(spark, str(tmp_path), ["user_wallet"])
+    table.replace(small_frame(spark, old, schema))
+    changes = publish_scores(table, small_frame(spark, new, schema)).orderBy("user_wallet")
+    assert [row.outcome for row in changes.collect()] == ["inserted", "deleted", "updated", "unchanged", "unchanged"]
+    assert content(table) == new

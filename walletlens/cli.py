@@ -82,6 +82,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "jobs":
         for name, job in available_jobs().items():

@@ -55,7 +55,7 @@ class BlockIndex:
         blocks, largest, depth = 1, points.rows, 0
         while largest > _OVERSIZE * intended and fan_out ** (depth + 1) < 2**63:
             sample = _sample_per_node(with_node_size, intended, fan_out, seed=depth)
-            split = Comparison(partial(_assign_children, fan_out), "node BIGINT")
+            split = Comparison(partial(_assign_children, fan_out), "node BIGINT", runs_alone=True)
             placed = write_out(visit(placed, sample, split, points.frame.columns))
             sizes = summarize(placed, ["node"], "count(*) AS size")
             blocks, largest = sizes.selectExpr("count(*)", "max(size)").first()

@@ -105,6 +105,7 @@ class Mixture:
         return np.sum(parts, axis=0)
 
     def improved(self, statistics: np.ndarray) -> Mixture:
+        """Estimate the components again from the points' probabilities: one step of expectation-maximisation."""
         components, dimensions = self.means.shape
         moments = statistics[1:].reshape(components, dimensions + 1, dimensions + 1)
         log_likelihood = float(statistics[0] / moments[:, 0, 0].sum())
@@ -135,6 +136,7 @@ class Mixture:
         return likeliest_component("vector")
 
     def cluster(self) -> Column:
+        """The number of the likeliest component for the column ``vector``."""
         return self.assignment()["cluster"]
 
     def probabilities(self) -> Column:

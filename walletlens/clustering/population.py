@@ -54,6 +54,7 @@ class Population:
 
     @classmethod
     def of(cls, wallets: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Population:
+        """Scale a wallet table's features and collapse equal vectors."""
         scaled, scaler = scale_wallets(wallets, features)
         return cls(scaled, scaler, distinct_points(scaled))
 

@@ -24,6 +24,7 @@ ALGORITHMS = ("kmeans", "dbscan", "gmm")
 
 
 def check_algorithm(algorithm: str) -> None:
+    """Raise `ValueError` unless the name is one of `ALGORITHMS`."""
     if algorithm not in ALGORITHMS:
         raise ValueError(f"Unknown algorithm {algorithm!r}; expected one of {', '.join(ALGORITHMS)}")
 
@@ -78,6 +79,7 @@ class ScoringModel:
 
     @classmethod
     def fit(cls, population: Population, num_clusters: int, band_order: str = "first_seen") -> ScoringModel:
+        """Fit K-Means to a population, and bands to its clusters."""
         check_band_order(band_order)
         kmeans = fit_kmeans(population.points, num_clusters)
         bands = fit_bands(population.wallets.withColumn("cluster", kmeans.cluster()), band_order)
@@ -91,6 +93,7 @@ class ScoringModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ScoringModel:
+        """The model that was last saved at a path."""
         ranges, centres, bands = SnapshotTable(spark, path, cls._SCHEMA).read().first()
         return cls(
             Scaler(tuple(FeatureRange(*fields) for fields in ranges)),

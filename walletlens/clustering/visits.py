@@ -28,11 +28,13 @@ _Compare = Callable[[pa.Table, pa.Table], pa.Table]
 class Comparison(NamedTuple):
     """What happens when visitors meet the residents of a node. A visitor may give any number of rows.
 
-    ``run`` takes the visitors and the residents, and ``adds`` declares the new columns that it returns.
+    ``run`` takes the visitors and the residents, and ``adds`` declares the new columns that it returns. Visitors
+    who find no residents give no rows, unless the comparison ``runs_alone``.
     """
 
     run: Callable[[pa.Table, pa.Table], Matches]
     adds: str
+    runs_alone: bool = False
 
 
 def visit(visitors: DataFrame, residents: Sized, comparison: Comparison, keep: Sequence[str]) -> DataFrame:
@@ -43,10 +45,11 @@ def visit(visitors: DataFrame, residents: Sized, comparison: Comparison, keep: S
     each get a copy of its residents.
     """
     schema = StructType([*(visitors.schema[name] for name in keep), *StructType.fromDDL(comparison.adds)])
-    arrow_schema, run = to_arrow_schema(schema), comparison.run
+    arrow_schema = to_arrow_schema(schema)
+    run, _, runs_alone = comparison
 
     def compare(guests: pa.Table, hosts: pa.Table) -> pa.Table:
-        if not guests.num_rows:
+        if not guests.num_rows or not (hosts.num_rows or runs_alone):
             return arrow_schema.empty_table()
         positions, added = run(guests, hosts)
         kept = {name: guests[name].take(positions) for name in keep}

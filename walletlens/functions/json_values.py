@@ -50,6 +50,7 @@ def whole_object_array(parsed: str) -> str:
 
 
 def is_object(value: str, path: str) -> str:
+    """Whether there is a JSON object at a path: nothing else can be read as a struct."""
     return f"try_variant_get({value}, '{path}', 'STRUCT<{_MARKER} VARIANT>') IS NOT NULL"
 
 

@@ -34,6 +34,7 @@ BAND_COLUMNS = column_names(BAND_SCHEMA)
 
 
 def check_band_order(band_order: str) -> None:
+    """Raise `ValueError` unless the name is one of `BAND_ORDERS`."""
     if band_order not in BAND_ORDERS:
         raise ValueError(f"Unknown band order {band_order!r}; expected one of {', '.join(BAND_ORDERS)}")
 

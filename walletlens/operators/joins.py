@@ -14,6 +14,7 @@ _SALTS = 4096
 
 
 def fits_broadcast(table: Sized) -> bool:
+    """Whether the table's bound is within the broadcast limit."""
     return table.rows <= limits.BROADCAST_ROWS.of(table.frame.sparkSession)
 
 

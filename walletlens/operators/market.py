@@ -47,7 +47,8 @@ def true_dollar_proxies(transactions: DataFrame, assets: DataFrame) -> DataFrame
 def volume_cube(transactions: DataFrame, assets: DataFrame) -> DataFrame:
     """Rows, wallets and true dollars by month, action and kind of asset, with ``all`` marking a subtotal.
 
-    The log is reduced to one row per cell and wallet first, because a cube repeats its input eight times.
+    The log is first reduced to one row per cell and wallet, which leaves even the busiest wallet few rows. With
+    each wallet's rows in one place, the subtotals can count it there; ``cube`` would shuffle it eight times over.
     """
     axes = {
         "tx_month": month_text("tx_time"),
@@ -60,12 +61,17 @@ def volume_cube(transactions: DataFrame, assets: DataFrame) -> DataFrame:
         "count(*) AS num_rows",
         "sum(amount_usd) AS volume_usd",
     )
-    cube = cells.cube(*axes).agg(
-        F.sum("num_rows").alias("num_rows"),
-        F.count_distinct("user_wallet").alias("num_wallets"),
-        F.expr(or_zero("sum(volume_usd)")).alias("volume_usd"),
+    cube = cells.repartition("user_wallet")
+    for axis in axes:
+        cube = cube.withColumn(axis, F.explode(F.array(axis, F.lit("all"))))
+    sums = ["sum(num_rows) AS num_rows", "sum(volume_usd) AS volume_usd"]
+    return summarize(
+        summarize(cube, [*axes, "user_wallet"], *sums),
+        list(axes),
+        "sum(num_rows) AS num_rows",
+        "count(user_wallet) AS num_wallets",
+        f"{or_zero('sum(volume_usd)')} AS volume_usd",
     )
-    return cube.fillna("all", list(axes))
 
 
 def amount_quantiles(transactions: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ class NonFiniteFeatureError(ValueError):
 
 
 class FeatureRange(NamedTuple):
+    """A feature's lowest and highest value among the fitted wallets."""
+
     feature: str
     low: float
     high: float

@@ -20,7 +20,7 @@ from walletlens.functions.json_values import (
 from walletlens.functions.numbers import lenient_number
 from walletlens.functions.times import from_epoch
 
-# The keys of a raw record and of its payload that matter. All others are ignored.
+# The declared schema of a raw record and of its payload. Nothing is inferred, and other keys are ignored.
 _PAYLOAD_FIELDS = "amount VARIANT, assetPriceUSD VARIANT, assetSymbol VARIANT"
 _RECORD_FIELDS = (
     "userWallet VARIANT, txHash VARIANT, timestamp VARIANT, action VARIANT, "

@@ -11,35 +11,62 @@ from walletlens.sources.tables import RESERVE_ASSETS, WALLET_TXS
 
 
 def wallet_debt_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wallet's borrowed, peak and open debt per asset, in base units and without interest."""
+    """Find how much each wallet still owes, and the most it ever did.
+
+    One row per wallet and asset, in base units and without interest. Repayments and liquidations lower the debt,
+    but not below 0; within a second, borrows come first.
+    """
     return timelines.debt_positions(log_transactions(spark, data_dir))
 
 
 def borrow_repay_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How soon each wallet starts repaying after it borrows, and how many of its borrows saw no repayment."""
+    """Measure how long each wallet leaves a borrow before it repays anything.
+
+    One row per wallet that borrowed. A borrow is answered by the next repayment in the same asset, of whatever
+    size; those never answered are counted apart.
+    """
     return timelines.repayment_delays(log_transactions(spark, data_dir))
 
 
 def bot_activity_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signs of automated use per wallet: borrowing and repaying in one transaction, and bursts of activity."""
+    """Look for signs that a wallet is run by a program.
+
+    One row per wallet: the transactions in which it both borrowed and repaid, and the most records it made in any
+    60 minutes, with the earliest time at which it did so.
+    """
     return patterns.bot_signals(normalize_log(WALLET_TXS.read(spark, data_dir)))
 
 
 def twin_wallet_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of wallets with identical histories, which suggest one operator farming scores."""
+    """Find wallets that did exactly the same things, as when one operator farms scores.
+
+    One row per wallet that shares its whole set of (action, asset, amount), of at least two entries, with another.
+    Times and prices are ignored. A group is named after its smallest wallet.
+    """
     return patterns.twin_groups(log_transactions(spark, data_dir))
 
 
 def action_volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity by month, action and kind of asset, with all subtotals, in true dollars."""
+    """Total the market's rows, wallets and true dollars by month, action and kind of asset.
+
+    Every subtotal is included, with ``all`` in the columns that it sums over. Wallet counts are exact.
+    """
     return market.volume_cube(log_transactions(spark, data_dir), RESERVE_ASSETS.read(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme transaction values for each action and asset."""
+    """Show what counts as a normal and as a very large transaction.
+
+    One row per known action and asset, with the median, 90th and 99th percentile of its finite USD values. Each is
+    off by at most 0.05% in rank.
+    """
     return market.amount_quantiles(log_transactions(spark, data_dir))
 
 
 def approx_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct active wallets per day and over the trailing 30 days: the size of the population to score."""
+    """Track how many wallets there are to score.
+
+    One row per day with activity: its exact rows, and its distinct wallets and those of the last 30 days, estimated
+    to about 1%.
+    """
     return market.active_wallets(normalize_log(WALLET_TXS.read(spark, data_dir)))

@@ -24,19 +24,29 @@ def _density_labels(population: Population, radius: float = dbscan.RADIUS) -> Da
 
 
 def dbscan_clusters(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Exact density clusters, telling core, border and noise wallets apart."""
+    """Label every wallet by exact DBSCAN.
+
+    A wallet with five wallets within 0.5 of its vector, itself included, is ``core``; another within 0.5 of a core
+    wallet is ``border``; the rest are ``noise``, in cluster -1.
+    """
     return _density_labels(log_population(spark, data_dir, as_of)).select("user_wallet", "cluster", "point_kind")
 
 
 def dbscan_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Score every wallet through its density cluster, noise at 0, and write ``scored_wallets_dbscan``."""
+    """Score every wallet by DBSCAN, and write the CSV output ``scored_wallets_dbscan``.
+
+    One row per wallet. Noise scores 0 even if it is unusually good; its cluster of -1 tells it from a bad wallet.
+    """
     return export_scores(log_population(spark, data_dir, as_of), "dbscan", output_folder(spark, output_dir))
 
 
 def dbscan_cluster_profiles(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Each density cluster, and the noise, explained by its size, score range and typical behaviour."""
+    """Show what sets each density cluster apart.
+
+    One row per cluster and one for the noise, with its wallets, score range, mean unscaled features and mean proxy.
+    """
     labelled = _density_labels(log_population(spark, data_dir, as_of))
     return reports.cluster_profiles(with_scores(labelled.drop("vector")))
 
@@ -44,12 +54,20 @@ def dbscan_cluster_profiles(spark: SparkSession, data_dir: str, as_of: datetime
 def dbscan_radius_sweep(
     spark: SparkSession, data_dir: str, radius_hundredths: Sequence[int] = (10, 20, 30, 50), as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Density clusterings at several radii, to find one that neither merges all wallets nor leaves most as noise."""
+    """Help to choose the DBSCAN radius.
+
+    One row per radius, with its clusters and its core, border and noise wallets. Too small a radius leaves mostly
+    noise, and too large a one gives a single cluster.
+    """
     return selection.radius_sweep(log_population(spark, data_dir, as_of), radius_hundredths)
 
 
 def dbscan_place_new_wallets(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Score the export's wallets against the log's density clusters, scale and bands, without clustering again."""
+    """Score a new export against the log's density clusters, leaving those as they are.
+
+    One row per wallet of the export, scaled like the log. It joins the lowest cluster that has a core wallet within
+    the radius, and is otherwise noise.
+    """
     population = log_population(spark, data_dir, as_of)
     labels = dbscan.label_points(population.index())
     bands = fit_bands(dbscan.label_wallets(population.wallets, labels))
@@ -70,7 +88,11 @@ def approx_dbscan_scores(spark: SparkSession, data_dir: str, slack: float = 0.1,
 
 
 def core_distances(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The smallest radius at which each wallet is a core wallet: a guide to the radius, and an outlier measure."""
+    """Measure how isolated each wallet is.
+
+    One row per wallet, with the smallest radius at which DBSCAN would make it a core wallet. Sorted, these
+    distances show which radius leaves how much noise.
+    """
     wallets, _ = scale_wallets(log_wallets(spark, data_dir, as_of))
     return neighbours.core_distances(wallets, len(MODEL_FEATURES), dbscan.MIN_WALLETS)
 
@@ -78,6 +100,10 @@ def core_distances(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def approx_similar_wallets(
     spark: SparkSession, data_dir: str, count: int = 5, slack: float = 0.2, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Each wallet's most similar wallets, as peers for its score. No distance exceeds the best by over ``slack``."""
+    """Find the peers against which a wallet's score can be checked.
+
+    One row per wallet and ``place``, with another wallet and its true distance. That distance exceeds the best
+    possible for the place by at most the share ``slack``.
+    """
     wallets, _ = scale_wallets(log_wallets(spark, data_dir, as_of))
     return neighbours.similar_wallets(wallets, len(MODEL_FEATURES), count, slack)

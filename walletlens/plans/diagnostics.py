@@ -24,24 +24,41 @@ from walletlens.plans.inputs import (
 
 
 def feature_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """A profile of each model feature, naming the wallet that sets the top of its scale."""
+    """Profile each model feature over all wallets.
+
+    One row per feature, with exact percentiles. ``max_wallet`` is the wallet that sets the top of the feature's
+    scale; if it lies far above the 99th percentile, scaling leaves the feature little say in the clusters.
+    """
     return distributions.feature_profiles(log_wallets(spark, data_dir, as_of))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Which model features say the same thing, and so weigh twice in the clustering."""
+    """Find features that repeat each other, and so count double in a distance.
+
+    One row for each two model features, with their Pearson correlation over all wallets, or null if either is
+    constant.
+    """
     return distributions.correlations(log_wallets(spark, data_dir, as_of))
 
 
 def proxy_percentile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cluster-free score by each wallet's standing among all wallets, which outliers cannot squeeze."""
+    """Score wallets by rank alone, without clusters.
+
+    One row per wallet. Its score is the share of the other wallets that have a lower proxy, in thousandths, so an
+    outlier moves nobody by more than one place. A lone wallet scores 500.
+    """
     return distributions.percentile_scores(log_proxies(spark, data_dir))
 
 
 def feature_liquidation_auc(
     spark: SparkSession, data_dir: str, moment: date = FOURTH_QUARTER, outcome_days: int = OUTCOME_DAYS
 ) -> DataFrame:
-    """How well each model feature, and the proxy, separated the wallets that were liquidated afterwards."""
+    """Measure which features foretell a liquidation.
+
+    One row per model feature and one for the proxy: the area under the ROC curve of its value at ``moment``, for a
+    liquidation within ``outcome_days``. 0.5 means no signal, and less than that means low values are the risky
+    ones.
+    """
     wallets = with_log_outcome(with_proxy(log_snapshot(spark, data_dir, moment)), data_dir, moment, outcome_days)
     return distributions.areas_under_curve(wallets, "liquidated", [*MODEL_FEATURES, "behavior_proxy"])
 
@@ -53,7 +70,11 @@ def feature_drift(
     middle: date = FOURTH_QUARTER,
     end: date = YEAR_END,
 ) -> DataFrame:
-    """How far each model feature shifted between two adjoining periods: the sign that clusters need refitting."""
+    """Measure how much each feature's distribution moved from one period to the next.
+
+    One row per model feature, with its population stability index, or null if a period has no wallets. A large
+    index means that clusters fitted on the earlier period are out of date.
+    """
     return distributions.stability_indexes(
         log_snapshot(spark, data_dir, middle, since=start), log_snapshot(spark, data_dir, end, since=middle)
     )
@@ -66,7 +87,11 @@ def liquidation_risk_model(
     applied_at: date = FOURTH_QUARTER,
     outcome_days: int = OUTCOME_DAYS,
 ) -> DataFrame:
-    """Each wallet's risk of liquidation in the days ahead, learned from an earlier snapshot and its outcomes."""
+    """Predict each wallet's chance of a liquidation, as a yardstick for the hand-weighted proxy.
+
+    A model learns from the snapshot at ``trained_at`` and the ``outcome_days`` after it. One row per wallet of the
+    snapshot at ``applied_at``; nothing from that date on is used.
+    """
     if trained_at + timedelta(outcome_days) > applied_at:
         raise ValueError("The training outcomes must be known by the date at which the model is applied")
     training = with_log_outcome(log_snapshot(spark, data_dir, trained_at), data_dir, trained_at, outcome_days)

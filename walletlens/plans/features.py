@@ -21,7 +21,10 @@ from walletlens.workspace import output_folder
 
 
 def wallet_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The 43-column wallet table: activity, per-action amounts, cadence, recency and risk ratios."""
+    """Build the wallet table, on which all scores rest.
+
+    One row of 43 columns per wallet: overall activity, seven figures for each known action, and two risk ratios.
+    """
     return log_wallets(spark, data_dir, as_of)
 
 
@@ -42,38 +45,66 @@ def files_to_model_features(
 
 
 def wallet_activity(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Each wallet's size, age, asset diversity and recency, and how regularly it transacts."""
+    """Describe each wallet's overall activity, whatever the action.
+
+    One row per wallet: its transactions, age, assets and idle days, and the mean and spread of the pauses between
+    its rows. A spread near 0 points to a machine. With fewer than two timed rows there are no pauses, and both are
+    null.
+    """
     return timelines.activity(log_transactions(spark, data_dir), as_of)
 
 
 def action_stats(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """One row per wallet and known action: count, share, USD total and mean, cadence and recency."""
+    """Show what each wallet spends its activity on.
+
+    One row per wallet and known action that it took: the wallet table's figures for that action, and the action's
+    share of all the wallet's rows, unknown actions included.
+    """
     return action_breakdown(log_transactions(spark, data_dir), as_of)
 
 
 def behavior_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The proxy that places each wallet within its score band, with the terms that explain it."""
+    """Explain the number that orders wallets within a score band.
+
+    One row per wallet, with its two risk ratios and the repay, liquidation and deposit terms of the proxy. A ratio
+    without borrows is 0, so liquidations cost such a wallet nothing.
+    """
     return explain_proxy(log_proxies(spark, data_dir))
 
 
 def decimal_adjusted_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wallet totals and proxy in true dollars, so that tokens with many decimals do not dominate."""
+    """Restate wallet totals and the proxy in true dollars.
+
+    The standard figures ignore token decimals, so an 18-decimal token outweighs all others. One row per wallet;
+    ``unvalued_rows`` counts its deposits, borrows and repayments that have no value or an unlisted token.
+    """
     return true_dollar_proxies(log_transactions(spark, data_dir), RESERVE_ASSETS.read(spark, data_dir))
 
 
 def scaled_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The model input: each feature scaled to the range 0 to 1 over all wallets."""
+    """Show the vectors that the models see.
+
+    One row per wallet, with each model feature mapped from its range over all wallets onto 0 to 1. A constant
+    feature becomes 0, and an infinite one raises `NonFiniteFeatureError`.
+    """
     wallets, scaler = scale_wallets(log_wallets(spark, data_dir, as_of))
     return scaler.columns(wallets)
 
 
 def approx_rank_scaled_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The model features scaled by rank, so that one giant wallet does not squeeze all others toward 0."""
+    """Scale the model features by rank, which a single giant wallet cannot distort.
+
+    One row per wallet. Each feature becomes the share of wallets with a lower value, to within 0.003.
+    """
     return rank_scaled(log_wallets(spark, data_dir, as_of))
 
 
 def monthly_feature_snapshots(spark: SparkSession, data_dir: str, dates: Sequence[date] = MONTH_STARTS) -> DataFrame:
-    """The model features as they stood at each date, without looking ahead."""
+    """Rebuild the model features as they were known at earlier dates.
+
+    One row per date and wallet with a transaction before that date's midnight, up to which recency is counted.
+    Later and untimed rows play no part, so the snapshots are safe to train on.
+    """
     transactions = log_transactions(spark, data_dir, until=max(dates))
     return model_features(snapshots.snapshots(transactions, dates), "snapshot_date")
 
@@ -81,11 +112,18 @@ def monthly_feature_snapshots(spark: SparkSession, data_dir: str, dates: Sequenc
 def trailing_window_features(
     spark: SparkSession, data_dir: str, window_days: Sequence[int] = (30, 90, 180), as_of: datetime = AS_OF
 ) -> DataFrame:
-    """The model features over the last so many days, to judge recent conduct apart from old history."""
+    """Compute the model features from recent transactions alone, so that old history does not mask a change.
+
+    One row per window length and wallet that was active in the window, which ends just before ``as_of``.
+    """
     transactions = log_transactions(spark, data_dir, as_of - timedelta(max(window_days)), as_of)
     return model_features(snapshots.trailing_windows(transactions, window_days, as_of), "window_days")
 
 
 def features_at_borrow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wallet's record and proxy just before each of its borrows, the moment when a lender would ask."""
+    """Show what a lender could have known at each borrow.
+
+    One row per borrow record, with the wallet's totals and proxy over its rows from earlier seconds. A first
+    transaction has all zeros.
+    """
     return timelines.history_at_borrows(log_transactions(spark, data_dir))

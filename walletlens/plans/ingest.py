@@ -17,34 +17,57 @@ from walletlens.workspace import output_folder
 
 
 def load_transaction_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The typed records of all valid export files. The others are listed in the output ``rejected_files``."""
+    """Load the export files as typed transactions.
+
+    One row per record of a valid file, repeats included. A file that is missing, or is not one whole JSON array of
+    objects, gives no rows and is named in the output ``rejected_files``.
+    """
     return load_export(spark, EXPORT_FILES.path(data_dir), output_folder(spark, output_dir)).transactions
 
 
 def transaction_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each export file is missing, invalid, empty or usable, and what it holds: a check ahead of a run."""
+    """Check an export before spending a run on it.
+
+    One row per file: whether it is ``missing``, ``invalid``, ``empty`` or ``ok``, with its records, wallets and
+    time span.
+    """
     return quality.audit_files(parse_export(spark, EXPORT_FILES.path(data_dir)))
 
 
 def tx_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every log row with its event time, payload fields and USD value."""
+    """Give every log row its event time, payload fields and USD value.
+
+    No row is dropped or merged. See `normalize_log` for how damaged payloads are read.
+    """
     return log_transactions(spark, data_dir).select("record_id", *TRANSACTION_COLUMNS)
 
 
 def tx_quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """How many rows scoring would silently drop, zero or misread. The rows go to the table ``flagged_rows``."""
+    """Count the log rows that scoring would drop, zero or misread without a word.
+
+    One row for each of ten checks, with the rows and wallets that meet it. The rows themselves, with the names of
+    their checks, go to the table ``flagged_rows``.
+    """
     flagged = SnapshotTable(spark, f"{output_folder(spark, output_dir)}/flagged_rows")
     flagged.replace(quality.flagged_rows(WALLET_TXS.read(spark, data_dir), as_of))
     return quality.check_counts(flagged.read())
 
 
 def tx_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log with each event once, so that repeated reports do not inflate wallet features."""
+    """Reduce the log to one row per event, since a repeated report inflates its wallet's features.
+
+    Rows are one event if wallet, hash, time, action and payload text are all equal. The event keeps its lowest
+    record number and first arrival, and counts its copies.
+    """
     return quality.distinct_events(WALLET_TXS.read(spark, data_dir))
 
 
 def tx_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records without a price, valued at the latest price that the log had seen for their asset."""
+    """Estimate the value of records whose price is null or 0.
+
+    One row per such record that has an asset and a time. It borrows the asset's latest positive price up to that
+    second, from any wallet, and says how old that price was. Without an earlier price the estimates are null.
+    """
     return fill_prices(log_transactions(spark, data_dir))

@@ -45,6 +45,7 @@ def _typed(rows: str) -> str:
 
 
 def typed_log(log: str) -> str:
+    """Log rows with the transaction columns."""
     return _typed(f"(SELECT *, TRY_CAST(action_data AS JSON) AS payload FROM {log})")
 
 
@@ -148,12 +149,14 @@ OCTOBER_OUTCOMES = f"""(
 
 
 def segmented(wallet_rows: str) -> str:
+    """Wallets with their segment as ``cluster``."""
     return f"""(
         SELECT * EXCLUDE (segment_no), CASE WHEN segment_no >= 0 THEN segment_no ELSE -1 END AS cluster
         FROM {wallet_rows} LEFT JOIN wallet_segments USING (user_wallet))"""
 
 
 def bands(wallet_rows: str, order: str = "min(user_wallet)") -> str:
+    """One row per segment, numbered by an aggregate ``order``."""
     return f"""(
         SELECT part, cluster, min(user_wallet) AS first_wallet, count(*) AS num_wallets,
                min(behavior_proxy) AS min_proxy, max(behavior_proxy) AS max_proxy,

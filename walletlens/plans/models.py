@@ -1,4 +1,4 @@
-"""Jobs that cluster the log's wallets by K-Means or a Gaussian mixture, and that judge or compare clusterings."""
+"""Jobs that cluster the log's wallets by K-Means or a Gaussian mixture, and that assess or compare clusterings."""
 
 from __future__ import annotations
 
@@ -34,7 +34,10 @@ CONDUCT_FEATURES = (
 def kmeans_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Score every wallet through its K-Means cluster, and write ``scored_wallets_kmeans``."""
+    """Score every wallet by K-Means, and write the CSV output ``scored_wallets_kmeans``.
+
+    One row per wallet, with its score and one of ten clusters, from the cheapest of ten starts.
+    """
     return export_scores(log_population(spark, data_dir, as_of), "kmeans", output_folder(spark, output_dir))
 
 
@@ -51,7 +54,11 @@ def ranked_kmeans_scores(spark: SparkSession, data_dir: str, as_of: datetime = A
 def gmm_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Score every wallet through its likeliest mixture component, and write ``scored_wallets_gmm``."""
+    """Score every wallet by a Gaussian mixture, and write the CSV output ``scored_wallets_gmm``.
+
+    One row per wallet, whose cluster is the likeliest of ten components. Only components that win a wallet get a
+    band.
+    """
     return export_scores(log_population(spark, data_dir, as_of), "gmm", output_folder(spark, output_dir))
 
 
@@ -63,14 +70,22 @@ def custom_feature_scores(
     num_clusters: int = 5,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Score every wallet by the caller's own features, algorithm and number of clusters."""
+    """Score every wallet by features, an algorithm and a number of clusters of the caller's choice.
+
+    Any numeric column of the wallet table may be a feature, and unknown names are dropped. The features decide the
+    clusters only; the proxy is always the same.
+    """
     return credit_scores(log_wallets(spark, data_dir, as_of), features, algorithm, num_clusters)
 
 
 def saved_model_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Fit K-Means to the log and save it as ``model``. The loaded copy scores the log and the export alike."""
+    """Score a new export on the scale of a K-Means model that was fitted to the log.
+
+    The model is saved as ``model`` and loaded again. One row per ``population`` (``train`` for the log, ``new`` for
+    the export) and wallet.
+    """
     path = f"{output_folder(spark, output_dir)}/model"
     population = log_population(spark, data_dir, as_of)
     ScoringModel.fit(population, NUM_CLUSTERS).save(spark, path)
@@ -80,7 +95,11 @@ def saved_model_scores(
 
 
 def gmm_memberships(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Each wallet's probability for each mixture component, showing which scores rest on an uncertain cluster."""
+    """Show how sure the mixture is of each wallet's cluster.
+
+    One row per wallet and component, with probabilities that add up to 1. A wallet split between components could
+    as well have scored in another band.
+    """
     population = log_population(spark, data_dir, as_of)
     probabilities = fit_mixture(population.points, NUM_CLUSTERS).probabilities()
     return population.wallets.withColumn("probabilities", probabilities).selectExpr(
@@ -89,21 +108,33 @@ def gmm_memberships(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 
 def kmeans_from_segments(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Refine the analysts' segments by K-Means from their own means, which gives repeatable labels and scores."""
+    """Let K-Means improve on the analysts' segments, and score by the result.
+
+    It starts from each segment's mean and keeps the segments' numbers, so no seed is involved. One row per wallet;
+    without any segment, all are noise.
+    """
     population = log_population(spark, data_dir, as_of)
     labelled = with_segments(population.wallets, WALLET_SEGMENTS.read(spark, data_dir))
     return scores_from_labels(existing.kmeans_from_labels(labelled, population.points))
 
 
 def gmm_from_segments(spark: SparkSession, data_dir: str, iterations: int = 10, as_of: datetime = AS_OF) -> DataFrame:
-    """Refine the analysts' segments as a Gaussian mixture. A low ``log_density`` marks an unusual wallet."""
+    """Let a Gaussian mixture improve on the analysts' segments, and rate how typical each wallet is.
+
+    It starts from one Gaussian per segment, so no seed is involved. One row per wallet, or none without any
+    segment. A low ``log_density`` marks an unusual wallet.
+    """
     population = log_population(spark, data_dir, as_of)
     labelled = with_segments(population.wallets, WALLET_SEGMENTS.read(spark, data_dir))
     return existing.mixture_from_labels(labelled, population.points, iterations)
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """How compact and well separated the analysts' segments are, before score bands are built on them."""
+    """Check whether the analysts' segments are real groups in feature space.
+
+    One row per segment. A mean silhouette near 1 means tight and apart; near 0 or below, its wallets are as close
+    to another segment.
+    """
     wallets, _ = scale_wallets(log_wallets(spark, data_dir, as_of))
     return existing.silhouettes(with_segments(wallets, WALLET_SEGMENTS.read(spark, data_dir)))
 
@@ -111,26 +142,40 @@ def segment_silhouette(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 def kmeans_k_sweep(
     spark: SparkSession, data_dir: str, cluster_counts: Sequence[int] = (2, 5, 8, 10, 12), as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Centres and costs for several cluster counts, to choose the number of score bands."""
+    """Help to choose the number of clusters, and so of score bands.
+
+    One row per ``k`` and cluster, with its wallets, cost and scaled centre. Look for the ``k`` beyond which the
+    summed cost barely falls.
+    """
     return selection.kmeans_sweep(log_population(spark, data_dir, as_of), cluster_counts)
 
 
 def gmm_component_sweep(
     spark: SparkSession, data_dir: str, component_counts: Sequence[int] = range(2, 13), as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Likelihood and information criteria for several mixture sizes, to choose the number of components."""
+    """Help to choose the number of mixture components.
+
+    One row per count, with the fit's mean log-likelihood, AIC and BIC. The lowest BIC is marked ``is_best``.
+    """
     return selection.mixture_sweep(log_population(spark, data_dir, as_of), component_counts)
 
 
 def kmeans_seed_stability(
     spark: SparkSession, data_dir: str, seeds: Sequence[int] = range(SEED, SEED + 5), as_of: datetime = AS_OF
 ) -> DataFrame:
-    """How much each wallet's K-Means score owes to the seed."""
+    """Show how much of each wallet's K-Means score is down to the seed.
+
+    The whole best-of-ten fit is repeated per seed. One row per wallet, with the range, mean and spread of its
+    scores.
+    """
     return selection.seed_stability(log_population(spark, data_dir, as_of), NUM_CLUSTERS, seeds)
 
 
 def model_agreement(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """How far the K-Means, density and mixture results agree, in clusters and in score order."""
+    """Show how much the choice of algorithm matters.
+
+    One row for each two of K-Means, DBSCAN and the mixture, comparing their clusters and their scores.
+    """
     population = log_population(spark, data_dir, as_of)
 
     def score(algorithm: str) -> DataFrame:

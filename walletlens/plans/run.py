@@ -80,6 +80,9 @@ def run_scoring(
 def credit_scoring_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """The whole run over the export files, with its three score tables told apart by ``algorithm``."""
+    """Run everything from the export files to the CSV outputs.
+
+    Returns the three score outputs of `run_scoring`, read back: one row per ``algorithm`` and wallet.
+    """
     run = run_scoring(spark, EXPORT_FILES.path(data_dir), output_folder(spark, output_dir), as_of)
     return stacked(run.scores, "algorithm")

@@ -39,47 +39,72 @@ def _scored_snapshots(spark: SparkSession, data_dir: str, dates: Sequence[date])
 
 
 def score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each segment's share of the score range, and the range of behaviour within it."""
+    """Show how the score range is shared out among the segments.
+
+    One row per segment that has an active wallet: its band, its wallets, and the lowest and highest proxy, which
+    mark the band's ends.
+    """
     return fit_bands(by_segment(log_proxies(spark, data_dir), data_dir)).frame.select(
         "cluster", "first_wallet", "band_index", "band_low", "band_high", "num_wallets", "min_proxy", "max_proxy"
     )
 
 
 def segment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit scores with one band per segment, in order of each segment's smallest wallet."""
+    """Score wallets by the analysts' segments, without fitting a model.
+
+    One row per wallet. Segments take bands in order of their smallest wallet, and a wallet without a segment is
+    noise and scores 0.
+    """
     return _scored(spark, data_dir).select(*SCORE_COLUMNS)
 
 
 def ranked_segment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit scores whose bands follow behaviour, so that a more responsible segment always scores higher."""
+    """Score wallets by segments that are ranked by their mean proxy.
+
+    Otherwise like `segment_scores`. No wallet of a better-behaved segment scores below one of a worse segment.
+    """
     return _scored(spark, data_dir, band_order="proxy_mean").select(*SCORE_COLUMNS)
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wallets in each of ten score ranges."""
+    """Count the segment scores in ten ranges of 100 points.
+
+    Always ten rows. A score of exactly 1000 is missing from ``num_wallets`` and included in ``num_wallets_closed``.
+    """
     return reports.histogram(_scored(spark, data_dir))
 
 
 def score_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five scored wallets in wallet order, as a quick look at a run."""
+    """Take a quick look at the segment scores: the five wallets that come first by address."""
     return reports.preview(segment_scores(spark, data_dir))
 
 
 def score_range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the wallets in each score range behave."""
+    """Check what kind of wallet lands in each score range.
+
+    One row per occupied range, with its noise wallets, borrowers and liquidated wallets, and the means of five
+    features.
+    """
     labelled = by_segment(with_proxy(log_wallets(spark, data_dir)), data_dir, *MODEL_FEATURES)
     return reports.range_profile(with_scores(labelled))
 
 
 def segment_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best and the ten worst behaved wallets of each segment, for an analyst to look at."""
+    """Pick out wallets for an analyst to inspect.
+
+    For each segment and for the noise, the ten highest proxies (side ``best``) and the ten lowest (side ``worst``).
+    """
     return reports.cluster_extremes(_scored(spark, data_dir))
 
 
 def score_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Sequence[date] = MONTH_STARTS
 ) -> DataFrame:
-    """Each wallet's score at each date, kept as periods of validity in the table ``score_history``."""
+    """Backfill scores month by month, and store them as the table ``score_history``.
+
+    Each date is scored from its own snapshot. One row per wallet and run of dates with the same score; ``valid_to``
+    is the date of the next change, or null for the current score.
+    """
     history = SnapshotTable(spark, f"{output_folder(spark, output_dir)}/score_history")
     history.replace(reports.validity_periods(_scored_snapshots(spark, data_dir, dates)))
     return history.read()
@@ -88,7 +113,10 @@ def score_history(
 def score_migration(
     spark: SparkSession, data_dir: str, earlier: date = THIRD_QUARTER, later: date = YEAR_END
 ) -> DataFrame:
-    """How wallets moved between score ranges from one date to another."""
+    """Count the wallets that went from each score range to each other between two dates.
+
+    Each date is scored from its own snapshot. A wallet that is new at the later date comes from range -1.
+    """
     scores = _scored_snapshots(spark, data_dir, [earlier, later])
     return reports.migration(*(scores.where(F.col("snapshot_date") == day) for day in (earlier, later)))
 
@@ -96,6 +124,10 @@ def score_migration(
 def score_backtest(
     spark: SparkSession, data_dir: str, moment: date = FOURTH_QUARTER, outcome_days: int = OUTCOME_DAYS
 ) -> DataFrame:
-    """Whether low scores at a moment foretold the liquidations that followed, under both band orders."""
+    """Check past scores against the liquidations that followed them.
+
+    One row for each band order and score range, with the share of its wallets that were liquidated within
+    ``outcome_days``. A useful score shows that share falling as the range rises.
+    """
     labelled = by_segment(log_proxies(spark, data_dir, moment), data_dir)
     return reports.backtest(with_log_outcome(labelled, data_dir, moment, outcome_days))

@@ -22,13 +22,21 @@ def _job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest the feed: drop redeliveries, type each record, and quarantine what cannot be scored."""
+    """Sort the live feed into typed records and a quarantine.
+
+    One row per message, however often it was delivered, with its verdict. Only accepted messages have transaction
+    columns.
+    """
     folder = _job_folder(spark, output_dir, "feed_ingest")
     return ingest.feed_ingest(FEED_MESSAGES.stream(spark, data_dir), folder).catch_up()
 
 
 def stream_file_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each wallet's risk figures current as export files arrive."""
+    """Keep each wallet's risk figures current as export files arrive.
+
+    One row per wallet, with its ratios, its proxy and the number of files that it occurs in. Bad files are recorded
+    and skipped.
+    """
     folder = _job_folder(spark, output_dir, "file_arrivals")
     return ingest.file_arrivals(EXPORT_FILES.stream(spark, data_dir), folder).catch_up()
 
@@ -36,7 +44,10 @@ def stream_file_arrivals(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_wallet_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Keep the model features of every wallet up to date as log rows arrive."""
+    """Keep every wallet's model features current as log rows arrive.
+
+    The table always equals the batch result over the rows so far, however late or out of order they came.
+    """
     folder = _job_folder(spark, output_dir, "live_features")
     return wallets.live_features(WALLET_TXS.stream(spark, data_dir), folder, as_of).catch_up()
 
@@ -44,7 +55,11 @@ def stream_wallet_features(
 def stream_frozen_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, frozen_at: date = FOURTH_QUARTER
 ) -> DataFrame:
-    """Update credit scores as log rows arrive, against the segments' bands as they stood at one date."""
+    """Keep every wallet's segment score current, against the bands of one date.
+
+    With the bands fixed, a wallet's score moves only by its own rows and stops at its band's ends. A segment
+    without a band at that date scores 0.
+    """
     job = wallets.frozen_scores(
         WALLET_TXS.stream(spark, data_dir),
         _job_folder(spark, output_dir, "frozen_scores"),
@@ -55,18 +70,29 @@ def stream_frozen_scores(
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Monitor hourly counts and USD volume per action, and how many rows arrive late."""
+    """Watch the volume of each action by the hour, and the delay of the log.
+
+    One row per hour and action. A row that arrives over an hour after its event counts in the event's hour, and as
+    late.
+    """
     folder = _job_folder(spark, output_dir, "hourly_volume")
     return monitoring.hourly_volume(WALLET_TXS.stream(spark, data_dir), folder).catch_up()
 
 
 def stream_liquidation_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Raise an alert when a wallet is liquidated within seven days of borrowing."""
+    """Raise an alert when a wallet is liquidated soon after borrowing.
+
+    One row per liquidation with borrows in the seven days up to it, also if those are reported after the
+    liquidation.
+    """
     folder = _job_folder(spark, output_dir, "liquidation_alerts")
     return monitoring.liquidation_alerts(WALLET_TXS.stream(spark, data_dir), folder).catch_up()
 
 
 def stream_wallet_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Group each wallet's rows into sessions, to tell occasional use from continuous automated use."""
+    """Cut each wallet's activity into sessions, whose length tells a person from a program.
+
+    One row per session, which ends at a pause of over 30 minutes, with its rows, borrows and repayments.
+    """
     folder = _job_folder(spark, output_dir, "wallet_sessions")
     return monitoring.wallet_sessions(WALLET_TXS.stream(spark, data_dir), folder).catch_up()

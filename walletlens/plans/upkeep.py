@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from walletlens.domain import SCORE_COLUMNS
 from walletlens.functions.times import time_literal
 from walletlens.operators.bands import apply_bands, fit_bands, with_scores
-from walletlens.operators.corrections import CorrectedLog, score_changes
-from walletlens.operators.features import model_features, wallet_proxies, wallet_table
+from walletlens.operators.corrections import CorrectedLog
+from walletlens.operators.features import model_features, wallet_proxies
 from walletlens.operators.joins import broadcast_if_small
 from walletlens.operators.transactions import judge_messages, normalize_log, where_parsed
 from walletlens.plans.inputs import AS_OF, FOURTH_QUARTER, by_segment, log_proxies, log_transactions, log_wallets
 from walletlens.sources.daily_log import DailyLog
+from walletlens.sources.merges import merge_corrections, publish_scores, refresh_wallets
 from walletlens.sources.stored import KeyedTable
 from walletlens.sources.tables import FEED_MESSAGES, TX_CORRECTIONS, WALLET_TXS
 from walletlens.sources.wallet_state import WalletStore
@@ -52,23 +53,29 @@ def daily_log_store(
 
 
 def apply_tx_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the corrections into ``corrected_log``, a stored copy of the log, noting each row's ``origin``."""
+    """Merge the corrections into ``corrected_log``, a stored copy of the log, and return it.
+
+    Only a record's newest correction counts: a delete removes all its rows, and anything else replaces them by one.
+    ``origin`` says whether a row was ``kept``, ``updated`` or ``inserted``.
+    """
     corrected = _corrected_log(spark, data_dir)
     stored = KeyedTable(spark, f"{output_folder(spark, output_dir)}/corrected_log", ["record_id"])
     stored.replace(corrected.log.selectExpr("*", "'kept' AS origin"))
-    stored.merge(corrected.upserts_with_origin(), deletes=corrected.corrected_ids)
+    merge_corrections(stored, corrected)
     return stored.read()
 
 
 def corrected_feature_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Store the table ``wallets``, then work out again only the wallets that corrections have ``touched``."""
+    """Store the table ``wallets``, then repair it for the corrections without rebuilding it.
+
+    Returns every wallet's model features. Only wallets that lost or gained a corrected record were worked out
+    again, and are marked ``touched``.
+    """
     stored = KeyedTable(spark, f"{output_folder(spark, output_dir)}/wallets", ["user_wallet"])
     stored.replace(log_wallets(spark, data_dir, as_of))
-    corrected = _corrected_log(spark, data_dir)
-    touched = corrected.touched_wallets()
-    stored.merge(wallet_table(normalize_log(corrected.rows_of(touched)), as_of), deletes=touched.frame)
+    touched = refresh_wallets(stored, _corrected_log(spark, data_dir), as_of)
     marks = broadcast_if_small(touched.select("user_wallet", "true AS touched"))
     return model_features(stored.read()).join(marks, "user_wallet", "left").fillna({"touched": False})
 
@@ -80,7 +87,11 @@ def incremental_feature_merge(
     as_of: datetime = AS_OF,
     cut_off: date = SECOND_FEED_BATCH,
 ) -> DataFrame:
-    """The model features after folding two batches of accepted feed records into the log's stored tallies."""
+    """Add the live feed to the log's wallet features, reading the log only once.
+
+    The log's tallies are stored as ``tallies``, and the accepted messages are folded in as two batches. Returns the
+    model features of every wallet of either source.
+    """
     state = WalletStore(spark, f"{output_folder(spark, output_dir)}/tallies")
     state.add(log_transactions(spark, data_dir), "log")
     messages = judge_messages(FEED_MESSAGES.read(spark, data_dir).distinct()).drop("body")
@@ -102,11 +113,4 @@ def score_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     touched = corrected.touched_wallets()
     refreshed = by_segment(wallet_proxies(normalize_log(corrected.rows_of(touched))), data_dir)
     after = before.join(broadcast_if_small(touched), "user_wallet", "left_anti").unionByName(refreshed)
-
-    changes = materialize(score_changes(published.read(), with_scores(after)))
-    upserts = changes.where("outcome IN ('inserted', 'updated') OR old_cluster != new_cluster")
-    published.merge(
-        upserts.selectExpr("user_wallet", "new_score AS credit_score", "new_cluster AS cluster"),
-        deletes=changes.where("outcome = 'deleted'"),
-    )
-    return changes.select("user_wallet", "old_score", "new_score", "outcome")
+    return publish_scores(published, with_scores(after)).select("user_wallet", "old_score", "new_score", "outcome")

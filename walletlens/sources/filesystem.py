@@ -1,12 +1,24 @@
-"""Listing files through Hadoop's file system layer, so that any storage Spark can read will do."""
+"""File operations through Hadoop's file system layer, so that any storage Spark can read will do."""
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a path or glob pattern names."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
+    filesystem, path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
+
+
+def move_if_present(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder, if there is one, a new path on the same file system."""
+    (filesystem, old), (_, new) = _resolve(spark, source), _resolve(spark, destination)
+    if filesystem.exists(old) and not (filesystem.mkdirs(new.getParent()) and filesystem.rename(old, new)):
+        raise OSError(f"Could not move {source} to {destination}")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
+from walletlens.sources.filesystem import move_if_present
+
 # The header and column order of an exported score table.
 _SCHEMA = "userWallet STRING, credit_score INT, cluster INT"
 
@@ -18,8 +22,13 @@ _FORMAT = {
 
 
 def write_csv(rows: DataFrame, output_dir: str, name: str) -> None:
-    """Write the output of this name, a folder of CSV parts, in place of the one from an earlier run."""
-    rows.write.mode("overwrite").options(**_FORMAT).csv(f"{output_dir}/{name}")
+    """Write the output of this name, a folder of CSV parts, in place of whatever is there.
+
+    The folder is the caller's, so nothing in it is deleted: an earlier output is kept under ``_superseded``.
+    """
+    path, now = f"{output_dir}/{name}", datetime.now(timezone.utc)
+    move_if_present(rows.sparkSession, path, f"{output_dir}/_superseded/{name}-{now:%Y%m%dT%H%M%S%f}")
+    rows.write.options(**_FORMAT).csv(path)
 
 
 def write_scores(scores: DataFrame, output_dir: str, algorithm: str) -> None:

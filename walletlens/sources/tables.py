@@ -16,6 +16,8 @@ def arriving_files(spark: SparkSession, schema: str) -> DataStreamReader:
 
 
 class InputTable(NamedTuple):
+    """A table's name and DDL schema."""
+
     name: str
     schema: str
 
