@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 
 import pyarrow as pa
 import pytest
@@ -67,25 +68,28 @@ def data_dir(data_dirs: dict[str, str], dataset: str) -> str:
 
 
 @pytest.fixture(scope="module")
-def job_runs(
+def run_job(
     request: pytest.FixtureRequest, spark: SparkSession, data_dirs: dict[str, str]
-) -> Iterator[dict[tuple, Future]]:
-    """Runs the jobs of the module's selected tests a few at a time, since one small job leaves most cores idle."""
+) -> Iterator[Callable[..., pa.Table]]:
+    """Gives a job's result on a dataset, running it once per module.
 
-    def run(job, dataset: str) -> pa.Table:
-        return job(session_with(spark, _DATASET_SETTINGS.get(dataset, {})), data_dirs[dataset]).toArrow()
-
-    wanted = dict.fromkeys(
-        (item.callspec.params["job"], item.callspec.params["dataset"])
-        for item in request.session.items
-        if item.module is request.module and "result" in item.fixturenames
-    )
+    One small job leaves most cores idle, so those that the selected tests need are started ahead, a few at a time.
+    """
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {key: pool.submit(run, *key) for key in wanted}
+
+    @cache
+    def start(job, dataset: str) -> Future:
+        settings = _DATASET_SETTINGS.get(dataset, {})
+        return pool.submit(lambda: job(session_with(spark, settings), data_dirs[dataset]).toArrow())
+
+    for item in request.session.items:
+        if item.module is request.module and "result" in item.fixturenames:
+            start(item.callspec.params["job"], item.callspec.params["dataset"])
+    yield lambda job, dataset: start(job, dataset).result()
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def result(job_runs: dict[tuple, Future], job, dataset: str) -> pa.Table:
+def result(run_job: Callable[..., pa.Table], job, dataset: str) -> pa.Table:
     """What the test's ``job`` returns for its ``dataset``."""
-    return job_runs[job, dataset].result()
+    return run_job(job, dataset)

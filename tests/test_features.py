@@ -1,5 +1,7 @@
 """The wallet table and its scaling, on made-up transactions worked out by hand."""
 
+import math
+import random
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -83,6 +85,19 @@ def test_opposite_infinities_and_infinite_ratios_become_zero(spark):
     assert (row.deposit_total_amount_usd, row.deposit_avg_amount_usd, row.repay_to_borrow_ratio_usd) == (0, 0, 0)
 
 
+@pytest.mark.parametrize("magnitude", [1e6, 1e12, 1e24])
+def test_the_same_amounts_in_any_order_give_the_same_total_to_the_last_bit(spark, magnitude):
+    chance = random.Random(0)
+    amounts = [chance.uniform(0.01, 1) * magnitude for _ in range(40)]
+    rows = [
+        (f"w{wallet}", 0, "deposit", payload(amount, 1, chance.choice("ABCD")))
+        for wallet in range(20)
+        for amount in chance.sample(amounts, len(amounts))
+    ]
+    wallets = wallet_table(transactions(spark, *rows), AS_OF).collect()
+    assert {row.deposit_total_amount_usd for row in wallets} == {math.fsum(amounts)}
+
+
 def test_snapshots_from_one_scan_equal_separate_ones(spark):
     rows, dates = transactions(spark, *ROWS), [date(2024, 1, day) for day in (1, 2, 6, 30)]
     together = snapshots(rows, dates).toArrow()

@@ -94,12 +94,17 @@ def test_new_wallets_take_the_lowest_cluster_in_reach(job, data_dir, result):
 
 
 @checks(models.model_agreement)
-def test_agreement_compares_every_two_algorithms(job, data_dir, result):
+def test_agreement_compares_every_two_algorithms(job, dataset, data_dir, result, run_job):
     rows = result.to_pandas().set_index(["algorithm_a", "algorithm_b"])
     assert set(rows.index) == set(combinations(("kmeans", "dbscan", "gmm"), 2))
     assert (rows.num_wallets == len(log_wallets(data_dir).names)).all()
     assert rows.normalized_mutual_information.between(0, 1).all()
     assert rows.adjusted_rand_index["kmeans", "gmm"] > 0.2
+    jobs = {"kmeans": models.kmeans_scores, "dbscan": density.dbscan_scores, "gmm": models.gmm_scores}
+    for pair, row in rows.iterrows():
+        a, b = (by_wallet(run_job(jobs[name], dataset), log_wallets(data_dir)).credit_score for name in pair)
+        assert row.score_rank_correlation == pytest.approx(a.rank().corr(b.rank()))
+        assert row.mean_score_difference == pytest.approx((a - b).abs().mean())
 
 
 @checks(density.dbscan_clusters)
@@ -173,11 +178,13 @@ def test_kmeans_scores_come_from_a_good_fit(job, data_dir, result):
 
 
 @checks(models.kmeans_score_distribution)
-def test_kmeans_distribution_has_every_wallet(job, data_dir, result):
+def test_kmeans_distribution_bins_the_kmeans_scores(job, dataset, data_dir, result, run_job):
+    scores = run_job(models.kmeans_scores, dataset)["credit_score"].to_numpy()
     rows = result.to_pandas()
     assert list(rows.bin) == list(range(10))
     assert rows.num_wallets_closed.sum() == len(log_wallets(data_dir).names)
     assert (rows.num_wallets > 0).all()
+    assert list(rows.num_wallets) == list(np.bincount(scores // 100)[:10])
 
 
 @checks(models.ranked_kmeans_scores)
@@ -223,9 +230,10 @@ def test_k_sweep_reports_the_true_size_and_cost_of_each_centre(job, data_dir, re
 
 
 @checks(models.kmeans_seed_stability)
-def test_seed_stability_brackets_the_standard_score(job, data_dir, result):
+def test_seed_stability_brackets_the_standard_score(job, dataset, data_dir, result, run_job):
     wallets = log_wallets(data_dir)
     rows = by_wallet(result, wallets)
+    assert list(rows.first_seed_score) == list(by_wallet(run_job(models.kmeans_scores, dataset), wallets).credit_score)
     assert (rows.num_seeds == 5).all()
     assert rows.first_seed_score.between(rows.min_score, rows.max_score).all()
     assert rows.mean_score.between(rows.min_score, rows.max_score).all()

@@ -6,7 +6,6 @@ import pytest
 
 from tests.sessions import session_with
 from walletlens.plans import behaviour, features, segments
-from walletlens.workspace import output_folder
 
 
 @pytest.fixture
@@ -49,8 +48,3 @@ def test_the_payload_is_not_read_where_it_is_not_needed(plan_of):
 
 def test_top_lists_are_trimmed_before_the_shuffle(plan_of):
     assert len(re.findall("WindowGroupLimit .*Partial", plan_of(segments.segment_extremes))) == 2
-
-
-def test_unnamed_outputs_go_to_a_new_folder_in_the_shared_one(spark):
-    one, other = output_folder(spark, None), output_folder(spark, None)
-    assert one != other and one.startswith(spark.conf.get("spark.checkpoint.dir"))

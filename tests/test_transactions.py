@@ -7,7 +7,7 @@ import pytest
 
 from tests.made_up import arrow_table, payload, transactions
 from tests.sessions import session_with
-from walletlens.operators.transactions import judge_messages
+from walletlens.operators.transactions import validate_messages
 from walletlens.sources.tables import FEED_MESSAGES
 
 
@@ -63,4 +63,4 @@ def test_a_message_gets_the_first_verdict_that_applies(spark):
         **{f'{{"userWallet": "", "timestamp": {t}, "actionData": 1}}': "accepted" for t in (0, 9999999999)},
     }
     messages = spark.createDataFrame(arrow_table(FEED_MESSAGES, [{"body": body} for body in expected]))
-    assert dict(judge_messages(messages).select("body", "verdict").collect()) == expected
+    assert dict(validate_messages(messages).select("body", "verdict").collect()) == expected

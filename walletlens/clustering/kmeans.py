@@ -1,4 +1,7 @@
-"""K-Means: the cheapest of several starts, or a refinement of given centres."""
+"""K-Means: the cheapest of several starts, or a refinement of given centres.
+
+MLlib's estimator offers neither. Ten starts would be ten separate fits there, each with its own passes over the data.
+"""
 
 from __future__ import annotations
 

@@ -32,6 +32,22 @@ def finite_ratio(dividend: str, divisor: str) -> str:
     return f"IF({is_finite(quotient)}, {quotient} + 0D, 0D)"
 
 
+def summable_parts(value: str) -> dict[str, str]:
+    """A double cut into its multiples of 2^40, its remaining whole units and its fraction.
+
+    A plain sum loses low bits at each step, so it depends on the order of its terms. These parts leave bits to
+    spare: thousands of terms from 1e4 up, with a total below 1e27, add up exactly and so in any order. Outside
+    that range they are no less accurate than a plain sum.
+    """
+    step = double_literal(2**40)
+    high = f"rint({value} / {step}) * {step}"
+    return {
+        "high": high,
+        "units": f"nanvl(rint({value}) - {high}, 0D)",
+        "fraction": f"nanvl({value} - rint({value}), 0D)",
+    }
+
+
 def unit_hash(values: str) -> str:
     """A number spread evenly over [0, 1) that depends on the values alone, so a retried task draws the same."""
     return f"(shiftrightunsigned(xxhash64({values}), 11) / {double_literal(2**53)})"

@@ -81,11 +81,7 @@ def apply_bands(labelled: DataFrame, bands: Sized, within: Sequence[str] = ()) -
 
 
 def with_scores(labelled: DataFrame, band_order: str = "first_seen", within: Sequence[str] = ()) -> DataFrame:
-    """Add ``credit_score`` from bands fitted to these very wallets.
-
-    The wallets are materialized first. A second evaluation could add up their amounts in another order, and a
-    cluster's best wallet would then no longer equal the cluster's highest proxy.
-    """
+    """Add ``credit_score`` from bands fitted to these very wallets, which are computed only once."""
     check_band_order(band_order)
     stored = materialize(labelled)
     return apply_bands(stored, fit_bands(stored, band_order, within), within)

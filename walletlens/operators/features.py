@@ -3,6 +3,9 @@
 Every feature follows from sums, minima and maxima. These are tallied per wallet and asset in one scan, with
 partial aggregation ahead of the shuffle, and then merged per wallet. Counting a wallet's tallies gives its exact
 number of assets without gathering them in a set, and the tallies can be stored and merged with later ones.
+
+USD is summed in parts that add up exactly. Wallets that copy each other then get equal totals however their rows
+are partitioned; otherwise a cluster of such wallets would be spread over its whole band by last bits alone.
 """
 
 from __future__ import annotations
@@ -16,33 +19,43 @@ from pyspark.sql import functions as F
 from walletlens.domain import ACTIONS, MODEL_FEATURES
 from walletlens.functions import scores
 from walletlens.functions.actions import action_group, is_action
-from walletlens.functions.numbers import finite_ratio, or_zero
+from walletlens.functions.numbers import finite_ratio, or_zero, summable_parts
 from walletlens.functions.times import time_literal, whole_days
 from walletlens.operators.grouping import Measure, count_of, merge_tallies, tally
 
 TALLY_KEYS = ("user_wallet", "asset_symbol")
 
 
+def _usd_measures(prefix: str, condition: str) -> list[Measure]:
+    parts = summable_parts("amount_usd")
+    return [Measure(f"{prefix}usd_{name}", "sum", f"IF({condition}, {part}, NULL)") for name, part in parts.items()]
+
+
+def _usd_total(prefix: str) -> str:
+    total = f"{prefix}usd_high + {prefix}usd_units + {prefix}usd_fraction"
+    return f"{or_zero(total)} AS {prefix}total_amount_usd"
+
+
 def _action_measures(prefix: str, condition: str) -> list[Measure]:
     return [
-        Measure(f"{prefix}usd", "sum", f"IF({condition}, amount_usd, NULL)"),
-        count_of(f"{prefix}count", condition),
-        count_of(f"{prefix}valued", f"{condition} AND amount_usd IS NOT NULL"),
-        Measure(f"{prefix}earliest", "min", f"IF({condition}, tx_time, NULL)"),
-        Measure(f"{prefix}latest", "max", f"IF({condition}, tx_time, NULL)"),
+        *_usd_measures(prefix, condition),
+        count_of(f"{prefix}num_actions", condition),
+        count_of(f"{prefix}num_valued", f"{condition} AND amount_usd IS NOT NULL"),
+        Measure(f"{prefix}first_action_time", "min", f"IF({condition}, tx_time, NULL)"),
+        Measure(f"{prefix}last_action_time", "max", f"IF({condition}, tx_time, NULL)"),
     ]
 
 
 def _action_features(prefix: str, as_of: str) -> list[str]:
-    usd, count, valued, earliest, latest = (measure.name for measure in _action_measures(prefix, "true"))
+    count, first, last = f"{prefix}num_actions", f"{prefix}first_action_time", f"{prefix}last_action_time"
     return [
-        f"{or_zero(usd)} AS {prefix}total_amount_usd",
-        f"{count} AS {prefix}num_actions",
-        f"{or_zero(f'try_divide({usd}, {valued})')} AS {prefix}avg_amount_usd",
-        f"{earliest} AS {prefix}first_action_time",
-        f"{latest} AS {prefix}last_action_time",
-        f"coalesce(try_divide({whole_days(earliest, latest)}, {count}), 0D) AS {prefix}frequency_days",
-        f"coalesce({whole_days(latest, as_of)}, 0L) AS {prefix}last_action_age_days",
+        _usd_total(prefix),
+        count,
+        f"coalesce(try_divide({prefix}total_amount_usd, {prefix}num_valued), 0D) AS {prefix}avg_amount_usd",
+        first,
+        last,
+        f"coalesce(try_divide({whole_days(first, last)}, {count}), 0D) AS {prefix}frequency_days",
+        f"coalesce({whole_days(last, as_of)}, 0L) AS {prefix}last_action_age_days",
     ]
 
 
@@ -61,13 +74,15 @@ def wallet_measures(*names: str) -> list[Measure]:
 
 
 # All that the risk ratios and the behaviour proxy depend on.
-RISK_MEASURES = wallet_measures(
-    "deposit_usd", "borrow_usd", "repay_usd", "borrow_count", "liquidationcall_count"
+_PROXY_ACTIONS = ("deposit", "borrow", "repay")
+RISK_MEASURES = (
+    *(measure for action in _PROXY_ACTIONS for measure in _usd_measures(f"{action}_", is_action(action))),
+    *wallet_measures("borrow_num_actions", "liquidationcall_num_actions"),
 )
 
 _RISK_RATIOS = (
-    f"{finite_ratio('repay_usd', 'borrow_usd')} AS repay_to_borrow_ratio_usd",
-    f"{finite_ratio('liquidationcall_count', 'borrow_count')} AS liquidation_ratio",
+    f"{finite_ratio('repay_total_amount_usd', 'borrow_total_amount_usd')} AS repay_to_borrow_ratio_usd",
+    f"{finite_ratio('liquidationcall_num_actions', 'borrow_num_actions')} AS liquidation_ratio",
 )
 
 
@@ -125,14 +140,8 @@ def with_proxy(wallets: DataFrame) -> DataFrame:
 
 
 def with_risk_figures(totals: DataFrame) -> DataFrame:
-    """Add the USD totals, counts, ratios and proxy that follow from the `RISK_MEASURES` alone."""
-    figures = totals.selectExpr(
-        "*",
-        *(f"{or_zero(f'{a}_usd')} AS {a}_total_amount_usd" for a in ("deposit", "borrow", "repay")),
-        *(f"{a}_count AS {a}_num_actions" for a in ("borrow", "liquidationcall")),
-        *_RISK_RATIOS,
-    )
-    return with_proxy(figures)
+    """Add the USD totals, ratios and proxy that follow from the `RISK_MEASURES` alone."""
+    return with_proxy(totals.selectExpr("*", *(_usd_total(f"{action}_") for action in _PROXY_ACTIONS), *_RISK_RATIOS))
 
 
 def wallet_proxies(transactions: DataFrame) -> DataFrame:
@@ -159,10 +168,7 @@ def action_breakdown(transactions: DataFrame, as_of: datetime) -> DataFrame:
         _action_measures("", "true"),
     )
     features = tallies.selectExpr(
-        "user_wallet",
-        "action_name",
-        "count / sum(count) OVER (PARTITION BY user_wallet) AS action_share",
-        *_action_features("", time_literal(as_of)),
-    )
+        "*", "num_actions / sum(num_actions) OVER (PARTITION BY user_wallet) AS action_share"
+    ).selectExpr("user_wallet", "action_name", "action_share", *_action_features("", time_literal(as_of)))
     leading = ["user_wallet", "action_name", "num_actions"]
     return features.where(is_action(*ACTIONS)).selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")

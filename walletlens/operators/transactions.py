@@ -119,7 +119,7 @@ def rejected_files(parsed_files: DataFrame) -> DataFrame:
     return parsed_files.where("file_status IN ('missing', 'invalid')").select("file_name", "file_status")
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
+def validate_messages(messages: DataFrame) -> DataFrame:
     """Add a ``verdict`` and the transaction columns to feed messages, each of which holds one record.
 
     The verdict is ``malformed``, ``no_wallet``, ``bad_time`` or ``accepted``, whichever applies first.

@@ -12,7 +12,7 @@ from walletlens.operators.bands import apply_bands, fit_bands, with_scores
 from walletlens.operators.corrections import CorrectedLog
 from walletlens.operators.features import model_features, wallet_proxies
 from walletlens.operators.joins import broadcast_if_small
-from walletlens.operators.transactions import judge_messages, normalize_log, where_parsed
+from walletlens.operators.transactions import normalize_log, validate_messages, where_parsed
 from walletlens.plans.inputs import AS_OF, FOURTH_QUARTER, by_segment, log_proxies, log_transactions, log_wallets
 from walletlens.sources.daily_log import DailyLog
 from walletlens.sources.merges import merge_corrections, publish_scores, refresh_wallets
@@ -94,7 +94,7 @@ def incremental_feature_merge(
     """
     state = WalletStore(spark, f"{output_folder(spark, output_dir)}/tallies")
     state.add(log_transactions(spark, data_dir), "log")
-    messages = judge_messages(FEED_MESSAGES.read(spark, data_dir).distinct()).drop("body")
+    messages = validate_messages(FEED_MESSAGES.read(spark, data_dir).distinct()).drop("body")
     for rows, name in _deliveries(materialize(where_parsed(messages, "verdict = 'accepted'")), cut_off):
         state.add(rows, name)
     return model_features(state.wallet_table(as_of))

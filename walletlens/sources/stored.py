@@ -4,7 +4,8 @@ Each write goes to a new ``commit=...`` subfolder, and counts only once Spark ha
 there. So a reader sees a write entirely or not at all, and nothing is ever overwritten or removed. A write may
 carry a label, such as a batch number; one whose label is already committed is skipped.
 
-A table expects one writer at a time.
+A table expects one writer at a time. With a table format such as Delta Lake or Iceberg at hand, the three writes
+here are its append, overwrite and ``MERGE``.
 """
 
 from __future__ import annotations

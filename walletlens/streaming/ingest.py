@@ -12,7 +12,7 @@ from walletlens.domain import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from walletlens.operators.features import RISK_MEASURES, wallet_measures, with_risk_figures
 from walletlens.operators.grouping import count_of, merge_tallies, tally
 from walletlens.operators.large_files import parse_bodies
-from walletlens.operators.transactions import file_transactions, judge_messages, rejected_files
+from walletlens.operators.transactions import file_transactions, rejected_files, validate_messages
 from walletlens.sources.stored import AppendTable
 from walletlens.sources.tables import FEED_MESSAGES
 from walletlens.sources.wallet_state import TallyStore
@@ -38,7 +38,7 @@ def feed_ingest(messages: DataFrame, folder: str) -> StreamJob:
         return typed.unionByName(quarantine.read().select("message_id", "verdict"), allowMissingColumns=True)
 
     first_deliveries = messages.mapInArrow(_drop_nearby_copies, messages.schema).dropDuplicates(["message_id"])
-    return StreamJob(judge_messages(first_deliveries), store, folder, all_messages, stateful=True)
+    return StreamJob(validate_messages(first_deliveries), store, folder, all_messages, stateful=True)
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
