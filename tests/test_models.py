@@ -12,7 +12,7 @@ from tests.made_up import vector_wallets
 from walletlens import limits
 from walletlens.clustering import existing
 from walletlens.clustering.kmeans import fit_kmeans, refine_kmeans
-from walletlens.clustering.mixture import RIDGE, fit_mixture, log_likelihoods
+from walletlens.clustering.mixture import RIDGE, Mixture, fit_mixture, log_likelihoods
 from walletlens.clustering.population import distinct_points
 from walletlens.clustering.selection import agreement
 from walletlens.operators.frames import small_frame
@@ -75,6 +75,13 @@ def test_one_component_is_the_gaussian_of_all_wallets(tight_spark):
     assert log_likelihoods(points, [mixture]) == pytest.approx([log_densities.sum()])
 
 
+def test_a_vector_gets_the_same_probabilities_in_any_batch():
+    vectors = np.random.default_rng(3).random((400, 18))
+    mixture = Mixture.seeded(3, 0, vectors, np.ones(len(vectors)))
+    found = np.hstack([mixture.posterior(np.tile(vectors[0], (size, 1)))[0] for size in (1, 2, 7, 101)])
+    assert np.unique(found, axis=1).shape == (3, 1)
+
+
 def test_without_any_label_there_is_nothing_to_refine(spark):
     wallets = vector_wallets(spark, GROUPS).selectExpr("*", "-1 AS cluster")
     points = distinct_points(wallets)

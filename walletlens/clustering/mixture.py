@@ -83,11 +83,15 @@ class Mixture:
         components, dimensions = self.means.shape
         return components * (1 + dimensions + dimensions * (dimensions + 1) // 2) - 1
 
-    def posterior(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each component (rows) for each vector (columns), and each vector's log density."""
+    def posterior(self, vectors: np.ndarray, fast: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each component (rows) for each vector (columns), and each vector's log density.
+
+        Equal vectors get equal results, unless ``fast`` lets the last bits depend on a vector's place in its batch.
+        """
+        product = np.inner if fast else partial(np.einsum, "ij,kj->ik")
         factors = np.linalg.cholesky(self.covariances)
         log_volumes = np.log(np.diagonal(factors, axis1=1, axis2=2) * math.sqrt(2 * math.pi)).sum(axis=1)
-        whitened = ((vectors - mean) @ inverse.T for mean, inverse in zip(self.means, np.linalg.inv(factors)))
+        whitened = (product(vectors - mean, inverse) for mean, inverse in zip(self.means, np.linalg.inv(factors)))
         joint = (np.log(self.shares) - log_volumes)[:, None] - np.array(list(map(squared_norms, whitened))) / 2
         peak = joint.max(axis=0)
         relative = np.exp(joint - peak)
@@ -98,7 +102,7 @@ class Mixture:
         """The summed log density, then each component's `_moments` about its current mean."""
         parts = []
         for chunk in row_chunks(len(vectors), self.means.size):
-            probabilities, log_densities = self.posterior(vectors[chunk])
+            probabilities, log_densities = self.posterior(vectors[chunk], fast=True)
             shares = probabilities * weights[chunk]
             moments = [_moments(vectors[chunk] - mean, share) for mean, share in zip(self.means, shares)]
             parts.append(np.append(weights[chunk] @ log_densities, moments))
