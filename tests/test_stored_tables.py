@@ -1,20 +1,21 @@
 """Stored tables change in whole steps, and take a repeated write once."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.comparing import assert_same_table
-from tests.made_up import DAY, arrow_table, log_rows, payload, transactions
+from tests.comparing import assert_same_table, run_sql
+from tests.made_up import DAY, add_file, arrow_table, log_rows, payload, transactions, write_tables
 from walletlens import wallet_table
 from walletlens.operators.corrections import CorrectedLog
 from walletlens.operators.frames import small_frame
 from walletlens.operators.transactions import normalize_log
+from walletlens.plans import upkeep, upkeep_sql
 from walletlens.sources.daily_log import DailyLog
 from walletlens.sources.merges import publish_scores, refresh_wallets
 from walletlens.sources.stored import AppendTable, KeyedTable
-from walletlens.sources.tables import TX_CORRECTIONS, WALLET_TXS
+from walletlens.sources.tables import FEED_MESSAGES, TX_CORRECTIONS, WALLET_TXS
 from walletlens.sources.wallet_state import WalletStore
 
 SCHEMA = "name STRING, value INT"
@@ -118,3 +119,24 @@ def test_publishing_leaves_exactly_the_new_scores(spark, tmp_path):
     changes = publish_scores(table, small_frame(spark, new, schema)).orderBy("user_wallet")
     assert [row.outcome for row in changes.collect()] == ["inserted", "deleted", "updated", "unchanged", "unchanged"]
     assert content(table) == new
+
+
+@pytest.mark.parametrize(
+    ("job", "sql", "source"),
+    [
+        (upkeep.daily_log_store, upkeep_sql.DAILY_LOG_STORE, WALLET_TXS),
+        (upkeep.incremental_feature_merge, upkeep_sql.INCREMENTAL_FEATURE_MERGE, FEED_MESSAGES),
+    ],
+    ids=["log", "feed"],
+)
+def test_a_rerun_loads_just_what_has_arrived_since(spark, tmp_path, job, sql, source):
+    def arrivals(*days):
+        body = '{"userWallet": "a", "txHash": "h", "timestamp": 5}'
+        row = {**log_rows(("a", 5, "deposit"))[0], "body": body}
+        return [{**row, "message_id": day, "received_at": datetime(2024, 1, day)} for day in days]
+
+    data, output = write_tables(tmp_path / "data", **{source.name: arrivals(1, 3, 4)}), str(tmp_path / "out")
+    job(spark, data, output, cut_off=date(2024, 1, 3))
+    add_file(tmp_path / "data", source, arrivals(5, 9))
+    for cut_off in (date(2024, 1, 2), date(2024, 1, 7)):
+        assert_same_table(job(spark, data, output, cut_off=cut_off).toArrow(), run_sql(sql, data))

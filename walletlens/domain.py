@@ -14,11 +14,18 @@ MODEL_FEATURES = (
     "total_transactions",
     "wallet_age_days",
     "num_unique_assets",
-    *(
-        f"{action}_{measure}"
-        for action in ("deposit", "borrow", "repay")
-        for measure in ("total_amount_usd", "num_actions", "frequency_days", "last_action_age_days")
-    ),
+    "deposit_total_amount_usd",
+    "deposit_num_actions",
+    "deposit_frequency_days",
+    "deposit_last_action_age_days",
+    "borrow_total_amount_usd",
+    "borrow_num_actions",
+    "borrow_frequency_days",
+    "borrow_last_action_age_days",
+    "repay_total_amount_usd",
+    "repay_num_actions",
+    "repay_frequency_days",
+    "repay_last_action_age_days",
     "repay_to_borrow_ratio_usd",
     "liquidationcall_num_actions",
     "liquidation_ratio",

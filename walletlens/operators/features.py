@@ -23,8 +23,6 @@ from walletlens.functions.numbers import finite_ratio, or_zero, summable_parts
 from walletlens.functions.times import time_literal, whole_days
 from walletlens.operators.grouping import Measure, count_of, merge_tallies, tally
 
-TALLY_KEYS = ("user_wallet", "asset_symbol")
-
 
 def _usd_measures(prefix: str, condition: str) -> list[Measure]:
     parts = summable_parts("amount_usd")
@@ -88,14 +86,13 @@ _RISK_RATIOS = (
 
 def asset_tallies(transactions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The wallet measures per wallet and asset. Rows without a wallet are left out."""
-    return tally(transactions.where("user_wallet IS NOT NULL"), [*within, *TALLY_KEYS], WALLET_MEASURES)
+    keys = [*within, "user_wallet", "asset_symbol"]
+    return tally(transactions.where("user_wallet IS NOT NULL"), keys, WALLET_MEASURES)
 
 
-def wallet_totals(tallies: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def wallet_totals(tallies: DataFrame) -> DataFrame:
     """Merge the rows of `asset_tallies` per wallet, and count its assets."""
-    return merge_tallies(
-        tallies, [*within, "user_wallet"], WALLET_MEASURES, "count(asset_symbol) AS num_unique_assets"
-    )
+    return merge_tallies(tallies, ["user_wallet"], WALLET_MEASURES, "count(asset_symbol) AS num_unique_assets")
 
 
 def features_from_totals(totals: DataFrame, as_of: str, within: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.domain import SCORE_COLUMNS
-from walletlens.functions.times import time_literal
 from walletlens.operators.bands import apply_bands, fit_bands, with_scores
 from walletlens.operators.corrections import CorrectedLog
 from walletlens.operators.features import model_features, wallet_proxies
@@ -15,6 +14,7 @@ from walletlens.operators.joins import broadcast_if_small
 from walletlens.operators.transactions import normalize_log, validate_messages, where_parsed
 from walletlens.plans.inputs import AS_OF, FOURTH_QUARTER, by_segment, log_proxies, log_transactions, log_wallets
 from walletlens.sources.daily_log import DailyLog
+from walletlens.sources.deliveries import new_deliveries
 from walletlens.sources.merges import merge_corrections, publish_scores, refresh_wallets
 from walletlens.sources.stored import KeyedTable
 from walletlens.sources.tables import FEED_MESSAGES, TX_CORRECTIONS, WALLET_TXS
@@ -25,15 +25,6 @@ from walletlens.workspace import materialize, output_folder
 SECOND_FEED_BATCH = date(2024, 1, 6)
 
 
-def _deliveries(rows: DataFrame, cut_off: date) -> list[tuple[DataFrame, str]]:
-    """The rows received before a date and those received from then on, each with a name."""
-    is_early = f"received_at < {time_literal(cut_off)}"
-    return [
-        (rows.where(is_early), f"before-{cut_off:%Y-%m-%d}"),
-        (rows.where(f"NOT {is_early}"), f"from-{cut_off:%Y-%m-%d}"),
-    ]
-
-
 def _corrected_log(spark: SparkSession, data_dir: str) -> CorrectedLog:
     return CorrectedLog.of(WALLET_TXS.read(spark, data_dir), TX_CORRECTIONS.read(spark, data_dir))
 
@@ -43,11 +34,12 @@ def daily_log_store(
 ) -> DataFrame:
     """Load the log into the table ``daily_log``, split by event day, and summarise each stored day.
 
-    It goes in as two deliveries. The latest is then offered again, as after a stop, which changes nothing.
+    Rows go in as deliveries by arrival time, split at ``cut_off``, and a rerun loads only what has arrived since.
+    The last delivery is offered twice, as after a stop, and stored once.
     """
     stored = DailyLog(spark, f"{output_folder(spark, output_dir)}/daily_log")
-    first, latest = _deliveries(log_transactions(spark, data_dir), cut_off)
-    for rows, name in (first, latest, latest):
+    deliveries = new_deliveries(log_transactions(spark, data_dir), stored.table.labels(), [cut_off])
+    for rows, name in deliveries + deliveries[-1:]:
         stored.load(rows, name)
     return stored.summary()
 
@@ -89,14 +81,14 @@ def incremental_feature_merge(
 ) -> DataFrame:
     """Add the live feed to the log's wallet features, reading the log only once.
 
-    The log's tallies are stored as ``tallies``, and the accepted messages are folded in as two batches. Returns the
-    model features of every wallet of either source.
+    The log's tallies are stored as ``tallies``. Accepted messages are folded in by arrival time, split at
+    ``cut_off``, and a rerun takes only those that have arrived since. Returns every wallet's model features.
     """
     state = WalletStore(spark, f"{output_folder(spark, output_dir)}/tallies")
-    state.add(log_transactions(spark, data_dir), "log")
-    messages = validate_messages(FEED_MESSAGES.read(spark, data_dir).distinct()).drop("body")
-    for rows, name in _deliveries(materialize(where_parsed(messages, "verdict = 'accepted'")), cut_off):
-        state.add(rows, name)
+    if "log" not in state.batches():
+        state.add(log_transactions(spark, data_dir), "log")
+    for messages, name in new_deliveries(FEED_MESSAGES.read(spark, data_dir), state.batches(), [cut_off]):
+        state.add(where_parsed(validate_messages(messages.distinct()).drop("body"), "verdict = 'accepted'"), name)
     return model_features(state.wallet_table(as_of))
 
 

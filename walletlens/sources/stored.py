@@ -42,9 +42,9 @@ class _CommittedFolder:
         """Whether anything is committed."""
         return bool(self._commits())
 
-    def has(self, label: str | None) -> bool:
-        """Whether a write with this label is committed."""
-        return label is not None and any(commit.label == label for commit in self._commits())
+    def labels(self) -> set[str]:
+        """The labels of the committed writes."""
+        return {commit.label for commit in self._commits() if commit.label}
 
     def _commits(self) -> list[_Commit]:
         """All commits, oldest first. The table's one writer knows them without listing the folder again."""
@@ -83,7 +83,7 @@ class AppendTable(_CommittedFolder):
 
     def append(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> None:
         """Add the rows, once per label. A partitioned write makes few files per value and splits a hot one."""
-        if self.has(label):
+        if label in self.labels():
             return
         if partition_by:
             rows = rows.hint("rebalance", *partition_by)
@@ -118,7 +118,7 @@ class KeyedTable(SnapshotTable):
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, label: str | None = None) -> None:
         """In one step, remove all rows of the keys in either frame and add the ``upserts``."""
-        if self.has(label):
+        if label in self.labels():
             return
         live = self._live_commits()
         if not live:

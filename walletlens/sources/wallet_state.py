@@ -49,6 +49,10 @@ class WalletStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._tallies = TallyStore(spark, path, WALLET_MEASURES, ["asset_symbol"])
 
+    def batches(self) -> set[str]:
+        """The names of the batches added so far."""
+        return self._tallies.table.labels()
+
     def add(self, transactions: DataFrame, batch: str) -> Sized:
         """Count a named batch, once however often it is given and in any order of batches. Returns its wallets."""
         return self._tallies.fold(asset_tallies(transactions), batch)
