@@ -144,7 +144,7 @@ def _cluster_agreement(compared: DataFrame, keys: list[str]) -> DataFrame:
         *keys,
         "num_wallets",
         f"coalesce({rand_index}, 1D) AS adjusted_rand_index",
-        f"coalesce({information}, 1D) AS normalized_mutual_information",
+        f"least(greatest(coalesce({information}, 1D), 0D), 1D) AS normalized_mutual_information",
     )
 
 
