@@ -191,12 +191,12 @@ def _join_fragments(cores: BlockIndex, radius: float) -> DataFrame:
     ranks = sized(by_size.select("fragment", F.monotonically_increasing_id().alias("rank")))
     if ranks.rows <= 1:
         return points
-    ranked = materialize(lookup_join(points, ranks, ["fragment"], "point_id"))
+    ranked = write_out(lookup_join(points, ranks, ["fragment"], "point_id"))
     probes = ranked.where("rank > 0").selectExpr(
         "point_id", "vector", "fragment", f"{double_literal(radius)} AS reach", "rank AS below_rank"
     )
     larger_fragments = Comparison(partial(_lower_ranks_in_reach, radius, "fragment"), "found STRING")
-    return _merge_fragments(points, cores.over(ranked).search(probes, larger_fragments, ["fragment"]))
+    return _merge_fragments(ranked.drop("rank"), cores.over(ranked).search(probes, larger_fragments, ["fragment"]))
 
 
 def _has_crowded_block(points: DataFrame) -> bool:
@@ -212,7 +212,7 @@ def _merge_fragments(points: DataFrame, links: DataFrame) -> DataFrame:
     if not roots.rows:
         return points
     renamed = lookup_join(points, roots.select("node AS fragment", "root"), ["fragment"], "point_id")
-    return write_out(renamed.withColumn("fragment", F.coalesce("root", "fragment")).drop("root"))
+    return renamed.withColumn("fragment", F.coalesce("root", "fragment")).drop("root")
 
 
 def _lower_ranks_in_reach(radius: float, label: str, probes: pa.Table, block: pa.Table) -> Matches:
