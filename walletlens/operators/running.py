@@ -34,14 +34,16 @@ def with_running(
     order: Sequence[str],
     earlier: Sequence[Measure],
     overall: Sequence[Measure] = (),
+    least_ranges: int = 1,
 ) -> Sized:
     """Add to each row the ``earlier`` measures over the rows before it in its group, and the ``overall`` ones
     over the whole group. Over no rows, a sum is 0 and an extreme is null.
 
     ``keys`` name columns without nulls. ``order`` holds expressions that sort ascending, nulls first, and that
-    are unique within a group.
+    are unique within a group. ``least_ranges`` spreads even an input that one task could hold.
     """
-    ranges = min(math.ceil(rows.rows / limits.TASK_ROWS.of(rows.frame.sparkSession)), _MOST_RANGES)
+    needed = math.ceil(rows.rows / limits.TASK_ROWS.of(rows.frame.sparkSession))
+    ranges = min(max(needed, least_ranges), _MOST_RANGES)
     if ranges <= 1:
         scanned = rows.frame.selectExpr(
             "*",

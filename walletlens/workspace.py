@@ -78,6 +78,16 @@ def sized(frame: DataFrame) -> Sized:
     return counted(materialize(frame))
 
 
+def written(frame: DataFrame) -> Sized:
+    """Write a frame out and count it."""
+    return counted(write_out(frame))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[_Item], _Result], items: Iterable[_Item]
 ) -> list[_Result]:
