@@ -34,6 +34,7 @@ def test_an_absent_key_is_a_default_but_a_null_is_null(spark):
         '{"amount": "inf"}': (math.inf, 0, "", None),
         '{"assetSymbol": [1, "a"]}': (0, 0, '[1,"a"]', 0),
         '{"amount": 1, "amount": 2, "assetSymbol": null}': (2, 0, None, 0),
+        '{"amount":5,"assetPriceUSD":2},{"end_of_document":1}': defaults,
         '{"Amount": 5, "debt": {"amount": 5}}': defaults,
         **dict.fromkeys([None, "", "null", "5", '"{\\"amount\\": 5}"', '[{"amount": 5}]'], defaults),
         **dict.fromkeys(['{"amount": 5', '{"amount": 5} x', '{"amount": 5},{}]', "{'amount': 5}"], defaults),
@@ -60,6 +61,8 @@ def test_a_message_gets_the_first_verdict_that_applies(spark):
         **dict.fromkeys([None, "", "[]", "null", '{"userWallet": "w"', '{"userWallet": "w"}{}'], "malformed"),
         **dict.fromkeys(["{}", '{"userWallet": 5, "timestamp": 5}', '{"userwallet": "w"}'], "no_wallet"),
         **{f'{{"userWallet": "w", "timestamp": {t}}}': "bad_time" for t in ("null", '"5"', 5.0, -1, 10**10, "1e3")},
+        '{"userWallet":"a","timestamp":5.0,"x":1,"x":2}': "bad_time",
+        '{"userWallet":"a","timestamp":5,"x":1,"x":2}': "accepted",
         **{f'{{"userWallet": "", "timestamp": {t}, "actionData": 1}}': "accepted" for t in (0, 9999999999)},
     }
     messages = spark.createDataFrame(arrow_table(FEED_MESSAGES, [{"body": body} for body in expected]))

@@ -4,49 +4,76 @@ Text is read as a variant, which tells an absent key from an explicit null, and
 Two habits of Spark's parser are worked around here:
 
 * It stops after the first value and ignores whatever follows. So the text is parsed as the first element of an
-  array whose second is a marker; the marker comes second only if the text was one whole value.
+  array whose second is a marker; the marker comes second only if the text was one whole value. It holds a random
+  token, so that no text can bring a marker of its own.
 * It rejects an object that repeats a key, though that is legal JSON. Such text gets a second try through a
-  struct of the fields that matter, where the last value of a key wins.
+  struct of the fields that matter, where the last value of a key wins. Their values are taken over as they are.
 """
 
 from __future__ import annotations
 
-_MARKER = "end_of_document"
+import secrets
+from collections.abc import Mapping
+
+# The keys of an object that matter, each with those of its own that matter if it is an object too.
+Fields = Mapping[str, "Fields | None"]
+
+_MARKER, _TOKEN = "end_of_document", secrets.token_hex(12)
+_MARKER_OBJECT = f'{{"{_MARKER}":"{_TOKEN}"}}'
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # Where the value itself lies in the result of `whole_document`.
 DOCUMENT = "$[0]"
 
 
-def _without_repeated_keys(array_text: str, schema: str) -> str:
-    rewritten = f"to_json(from_json({array_text}, '{schema}', {_STRICT}), map('ignoreNullFields', 'true'))"
-    return f"IF(json_array_length({array_text}) = 2, {rewritten}, NULL)"
+def _struct_type(fields: Fields) -> str:
+    members = (f"{name} {_struct_type(inner) if inner else 'VARIANT'}" for name, inner in fields.items())
+    return f"STRUCT<{', '.join(members)}>"
+
+
+def _as_variant(struct: str, fields: Fields) -> str:
+    """A struct of `_struct_type` as a variant object, without the keys that were absent."""
+    entries = (
+        f"'{name}', {_as_variant(f'{struct}.{name}', inner) if inner else f'{struct}.{name}'}"
+        for name, inner in fields.items()
+    )
+    present = f"map_filter(map({', '.join(entries)}), (key, value) -> value IS NOT NULL)"
+    return f"IF({struct} IS NULL, NULL, to_variant_object({present}))"
+
+
+def _through_structs(marked: str, schema: str) -> str:
+    return f"IF(json_array_length({marked}) = 2, from_json({marked}, '{schema}', {_STRICT}), NULL)"
+
+
+def _is_marker(value: str, path: str) -> str:
+    return f"{text_at(value, f'{path}.{_MARKER}')} = '{_TOKEN}'"
 
 
-def parse_document(text: str, fields: str) -> str:
+def parse_document(text: str, fields: Fields) -> str:
     """Parse text that should be one JSON value. Pass the resulting column to `whole_document`."""
-    marked = f"""concat('[', {text}, ',{{"{_MARKER}":1}}]')"""
-    second_try = _without_repeated_keys(marked, f"ARRAY<STRUCT<{fields}, {_MARKER} INT>>")
-    return f"coalesce(try_parse_json({marked}), try_parse_json({second_try}))"
+    marked, wanted = f"concat('[', {text}, ',{_MARKER_OBJECT}]')", {**fields, _MARKER: None}
+    structs = _through_structs(marked, f"ARRAY<{_struct_type(wanted)}>")
+    second_try = f"to_variant_object(transform({structs}, item -> {_as_variant('item', wanted)}))"
+    return f"coalesce(try_parse_json({marked}), {second_try})"
 
 
 def whole_document(parsed: str) -> str:
     """A variant that has the value at the path `DOCUMENT`; null if the text was anything but one value."""
-    return f"IF({value_at(parsed, f'$[1].{_MARKER}')} IS NULL, NULL, {parsed})"
+    return f"IF({_is_marker(parsed, '$[1]')}, {parsed}, NULL)"
 
 
-def parse_array(text: str, fields: str) -> str:
+def parse_array(text: str, fields: Fields) -> str:
     """Parse text that should be one JSON array of objects. Pass the resulting column to `whole_object_array`."""
-    marked = f"""concat('[', {text}, ',[{{"{_MARKER}":1}}]]')"""
-    second_try = _without_repeated_keys(marked, f"ARRAY<ARRAY<STRUCT<{fields}, {_MARKER} INT>>>")
-    attempts = (f"from_json({source}, 'ARRAY<ARRAY<VARIANT>>', {_STRICT})" for source in (marked, second_try))
-    return f"coalesce({', '.join(attempts)})"
+    marked, wanted = f"concat('[', {text}, ',[{_MARKER_OBJECT}]]')", {**fields, _MARKER: None}
+    structs = _through_structs(marked, f"ARRAY<ARRAY<{_struct_type(wanted)}>>")
+    second_try = f"transform({structs}, items -> transform(items, item -> {_as_variant('item', wanted)}))"
+    return f"coalesce(from_json({marked}, 'ARRAY<ARRAY<VARIANT>>', {_STRICT}), {second_try})"
 
 
 def whole_object_array(parsed: str) -> str:
     """The objects as an array of variants; null if the text was anything else."""
-    items, marker = f"get({parsed}, 0)", value_at(f"get(get({parsed}, 1), 0)", f"$.{_MARKER}")
-    return f"IF({marker} IS NOT NULL AND forall({items}, item -> {is_object('item', '$')}), {items}, NULL)"
+    items, is_whole = f"get({parsed}, 0)", _is_marker(f"get(get({parsed}, 1), 0)", "$")
+    return f"IF({is_whole} AND forall({items}, item -> {is_object('item', '$')}), {items}, NULL)"
 
 
 def is_object(value: str, path: str) -> str:

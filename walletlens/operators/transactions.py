@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from walletlens.domain import TRANSACTION_COLUMNS
 from walletlens.functions.json_values import (
     DOCUMENT,
+    Fields,
     is_object,
     parse_array,
     parse_document,
@@ -21,17 +22,14 @@ from walletlens.functions.numbers import lenient_number
 from walletlens.functions.times import from_epoch
 
 # The declared schema of a raw record and of its payload. Nothing is inferred, and other keys are ignored.
-_PAYLOAD_FIELDS = "amount VARIANT, assetPriceUSD VARIANT, assetSymbol VARIANT"
-_RECORD_FIELDS = (
-    "userWallet VARIANT, txHash VARIANT, timestamp VARIANT, action VARIANT, "
-    f"actionData STRUCT<{_PAYLOAD_FIELDS}>"
-)
+_PAYLOAD_FIELDS = dict.fromkeys(["amount", "assetPriceUSD", "assetSymbol"])
+_RECORD_FIELDS = {**dict.fromkeys(["userWallet", "txHash", "timestamp", "action"]), "actionData": _PAYLOAD_FIELDS}
 
 # The feed's timestamps have at most ten digits; more means that the sender used milliseconds.
 _LAST_FEED_SECOND = 9_999_999_999
 
 
-def _with_document(rows: DataFrame, text: str, fields: str) -> DataFrame:
+def _with_document(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
     """Parse a column of JSON text into the variant column ``document``."""
     parsed = rows.selectExpr("*", f"{parse_document(text, fields)} AS parsed")
     return parsed.selectExpr("* EXCEPT (parsed)", f"{whole_document('parsed')} AS document")
