@@ -7,8 +7,7 @@ import pytest
 
 from tests.sessions import session_with
 from walletlens import limits
-from walletlens.operators.frames import spread_if_narrow
-from walletlens.workspace import materialize, output_folder, shared_folder, write_out
+from walletlens.workspace import materialize, output_folder, shared_folder, sized, write_out
 
 
 def session_without_shared_folder(master):
@@ -45,12 +44,11 @@ def test_stored_rows_need_neither_their_source_nor_an_executors_memory(spark, tm
     assert set(Path(shared_folder(spark)).rglob("part-*")) - files_before
 
 
-@pytest.mark.parametrize(("splits", "is_spread"), [(1, False), (2, True), (25, True), (26, False), (5000, False)])
-def test_only_a_scan_of_few_splits_is_spread(splits, is_spread):
-    scan = Mock()
-    scan.sparkSession.sparkContext.defaultParallelism = 100
-    scan.rdd.getNumPartitions.return_value = splits
-    assert (spread_if_narrow(scan, "key") is not scan) == is_spread
+@pytest.mark.parametrize("rows", [0, 1000])
+def test_a_frame_is_counted_while_it_is_stored(spark, rows):
+    stored = sized(spark.range(1000).where(f"id < {rows}").repartition(3))
+    assert stored.rows == stored.frame.count() == rows
+    assert sized(spark.range(1).where("false")).rows == 0
 
 
 def test_a_limit_comes_from_the_session_and_must_be_positive(spark):

@@ -29,12 +29,3 @@ def with_every_key(found: DataFrame, keys: Iterable[Sequence[Any]], key_schema:
 def stacked(parts: Mapping[Any, DataFrame], name: str) -> DataFrame:
     """The union of the parts, with each part's key in a leading column."""
     return reduce(DataFrame.unionByName, (part.select(F.lit(key).alias(name), "*") for key, part in parts.items()))
-
-
-def spread_if_narrow(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan over all cores if its few splits would leave most of them idle during the parsing that follows.
-
-    A large table has splits enough and is not shuffled, and a table of a single split is too small to gain.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 1 < scan.rdd.getNumPartitions() <= cores // 4 else scan

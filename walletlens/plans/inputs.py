@@ -10,7 +10,6 @@ from walletlens.clustering.population import Population
 from walletlens.functions.times import unix_seconds
 from walletlens.operators.bands import with_segments
 from walletlens.operators.features import wallet_proxies, wallet_table
-from walletlens.operators.frames import spread_if_narrow
 from walletlens.operators.snapshots import between, snapshot, with_outcome
 from walletlens.operators.transactions import normalize_log
 from walletlens.sources.exports import load_export
@@ -42,7 +41,7 @@ def log_transactions(
     spark: SparkSession, data_dir: str, since: date | None = None, until: date | None = None
 ) -> DataFrame:
     """The typed log. The optional bounds, both included, reach the Parquet scan and let it skip row groups."""
-    return normalize_log(spread_if_narrow(_log_rows(spark, data_dir, since, until), "record_id"))
+    return normalize_log(_log_rows(spark, data_dir, since, until))
 
 
 def log_wallets(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -10,7 +10,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
@@ -73,9 +74,18 @@ def counted(stored: DataFrame) -> Sized:
     return Sized(stored, stored.count())
 
 
+def measured(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """Materialize a frame, and work out aggregates of its rows in the same pass."""
+    observation = Observation()
+    metrics = (F.expr(aggregate).alias(str(place)) for place, aggregate in enumerate(aggregates))
+    stored = materialize(frame.observe(observation, *metrics))
+    return stored, [observation.get[str(place)] for place in range(len(aggregates))]
+
+
 def sized(frame: DataFrame) -> Sized:
     """Materialize a frame and count it."""
-    return counted(materialize(frame))
+    stored, (rows,) = measured(frame, "count(*)")
+    return Sized(stored, rows)
 
 
 def written(frame: DataFrame) -> Sized:
