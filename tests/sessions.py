@@ -12,10 +12,11 @@ TIGHT_LIMITS = {
     limits.BROADCAST_ROWS.key: 2,
     limits.TASK_ROWS.key: 100,
     limits.PIECE_BYTES.key: 700,
-    limits.SEEDING_POINTS.key: 40,
+    limits.BLOCK_POINTS.key: 16,
     limits.COLLECTED_PARTS.key: 1,
     limits.TABLE_CHANGE_SETS.key: 2,
     "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 # No result may depend on these.

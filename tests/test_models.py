@@ -8,13 +8,16 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
+from tests.comparing import assert_same_table
 from tests.made_up import vector_wallets
+from tests.sessions import session_with
 from walletlens import limits
 from walletlens.clustering import existing
 from walletlens.clustering.kmeans import fit_kmeans, refine_kmeans
 from walletlens.clustering.mixture import RIDGE, Mixture, fit_mixture, log_likelihoods
 from walletlens.clustering.population import distinct_points
 from walletlens.clustering.selection import agreement
+from walletlens.operators.distributions import correlations
 from walletlens.operators.frames import small_frame
 from walletlens.operators.risk import liquidation_risk
 from walletlens.workspace import Sized
@@ -34,7 +37,7 @@ def labels_of(wallets, cluster):
 
 
 @pytest.mark.parametrize("fit", [fit_kmeans, fit_mixture])
-def test_separate_groups_are_recovered_from_a_small_seeding_sample(tight_spark, fit):
+def test_separate_groups_are_recovered(tight_spark, fit):
     wallets = vector_wallets(tight_spark, GROUPS)
     labels = labels_of(wallets, fit(points_in_three_partitions(wallets), 3).cluster()).reshape(3, 100)
     assert sorted(map(set, labels.tolist()), key=min) == [{0}, {1}, {2}]
@@ -48,13 +51,17 @@ def test_kmeans_keeps_the_cheapest_start_and_reports_its_true_cost(spark):
     assert best.sizes.sum() == len(CLOUD)
 
 
-def test_a_fit_does_not_depend_on_the_partitioning(spark):
-    wallets = vector_wallets(spark, CLOUD)
-    one, other = (fit_kmeans(points(wallets), 5) for points in (distinct_points, points_in_three_partitions))
-    assert one.centres == pytest.approx(other.centres, abs=1e-12)
+@pytest.mark.parametrize("fit", [fit_kmeans, fit_mixture])
+def test_a_fit_depends_on_neither_the_partitioning_nor_the_size_limits(spark, tight_spark, fit):
+    usual, tight = vector_wallets(spark, CLOUD), vector_wallets(tight_spark, CLOUD)
+    one, other = fit(distinct_points(usual), 5), fit(points_in_three_partitions(tight), 5)
+    assert one.iterations == other.iterations
+    assert list(labels_of(usual, one.cluster())) == list(labels_of(tight, other.cluster()))
+    centres = "centres" if fit is fit_kmeans else "means"
+    assert getattr(one, centres) == pytest.approx(getattr(other, centres), abs=1e-12)
 
 
-def test_a_lone_giant_is_not_missed_by_the_seeding_sample(tight_spark):
+def test_a_lone_giant_is_not_missed_by_the_seeding(tight_spark):
     vectors = np.vstack([np.random.default_rng(1).random((2000, 2)) / 1000, [[1.0, 1.0]]])
     assert sorted(fit_kmeans(distinct_points(vector_wallets(tight_spark, vectors)), 2).sizes) == [1, 2000]
 
@@ -77,7 +84,9 @@ def test_one_component_is_the_gaussian_of_all_wallets(tight_spark):
 
 def test_a_vector_gets_the_same_probabilities_in_any_batch():
     vectors = np.random.default_rng(3).random((400, 18))
-    mixture = Mixture.seeded(3, 0, vectors, np.ones(len(vectors)))
+    thirds = np.array_split(vectors, 3)
+    means, covariances = [part.mean(axis=0) for part in thirds], [np.cov(part.T) for part in thirds]
+    mixture = Mixture(np.arange(3), np.full(3, 1 / 3), np.array(means), np.array(covariances))
     found = np.hstack([mixture.posterior(np.tile(vectors[0], (size, 1)))[0] for size in (1, 2, 7, 101)])
     assert np.unique(found, axis=1).shape == (3, 1)
 
@@ -95,11 +104,26 @@ def test_silhouettes_are_zero_with_one_cluster_or_no_distances(spark, cluster):
     assert {(row.mean_silhouette, row.within_cost) for row in existing.silhouettes(wallets).collect()} == {(0, 0)}
 
 
-def test_too_many_labels_for_one_model_are_refused(tight_spark):
-    tight_spark.conf.set(limits.MODEL_CLUSTERS.key, 5)
-    wallets = vector_wallets(tight_spark, GROUPS).selectExpr("*", "CAST(right(user_wallet, 1) AS INT) AS cluster")
-    with pytest.raises(ValueError, match=limits.MODEL_CLUSTERS.key):
-        existing.cluster_shapes(wallets)
+def test_constant_features_in_several_partitions_show_no_spread(spark):
+    rows = spark.range(0, 196, 1, 4).selectExpr("0.1D AS a", "0.7D AS b", "id / 7 AS c", "INT(id % 3 % 2) AS cluster")
+    assert [row.correlation for row in correlations(rows, "abc").collect()] == [None] * 3
+    found = existing.silhouettes(rows.selectExpr("cluster", "array(a, b) AS vector"))
+    assert [row.mean_silhouette for row in found.collect()] == [0, 0]
+
+
+def test_clusters_in_several_blocks_give_the_results_of_one_block(spark):
+    def results(block_clusters):
+        session = session_with(spark, {limits.BLOCK_CLUSTERS.key: block_clusters})
+        number = "INT(right(user_wallet, 5))"
+        label = f"CASE WHEN {number} = 0 THEN 40 WHEN {number} % 9 = 0 THEN -1 ELSE INT({number} div 6) * 3 END"
+        wallets = vector_wallets(session, GROUPS[::10]).selectExpr("*", f"{label} AS cluster")
+        points = distinct_points(wallets)
+        refined = existing.kmeans_from_labels(wallets, points).drop("vector")
+        tables = (refined, existing.mixture_from_labels(wallets, points, 2), existing.silhouettes(wallets))
+        return [table.toArrow() for table in tables]
+
+    for in_blocks, at_once in zip(results(2), results(100)):
+        assert_same_table(in_blocks, at_once)
 
 
 def test_agreement_equals_the_textbook_formulas(spark):

@@ -1,22 +1,34 @@
-"""Work that starts from ready-made cluster labels: judging them, and refining them without any randomness."""
+"""Work that starts from ready-made cluster labels: judging them, and refining them without any randomness.
+
+Nothing bounds the number of such clusters. Their summaries therefore stay in a table, and the wallets are compared
+with one block of clusters after the other. Only one block is in memory at a time, here or in a task.
+"""
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import math
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
+from typing import Generic, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlens import limits
-from walletlens.clustering.arrays import squared_norms, to_matrix
-from walletlens.clustering.kmeans import refine_kmeans
-from walletlens.clustering.mixture import refine_mixture
+from walletlens.clustering.arrays import nearest_centre, squared_norms, to_matrix
+from walletlens.clustering.fitting import Passes, on_points
+from walletlens.clustering.kmeans import KMeans, refine_kmeans
+from walletlens.clustering.mixture import Mixture, mixture_of_clusters, refine_mixture
 from walletlens.domain import NOISE
 from walletlens.operators.frames import small_frame
-from walletlens.operators.grouping import summarize
-from walletlens.workspace import Sized
+from walletlens.operators.grouping import count_of, summarize
+from walletlens.operators.running import with_running
+from walletlens.workspace import Sized, sized, write_out
+
+_Block = TypeVar("_Block")
 
 
 class ClusterShapes(NamedTuple):
@@ -28,44 +40,159 @@ class ClusterShapes(NamedTuple):
     variances: np.ndarray
 
 
+class _Blocks(Generic[_Block]):
+    """The blocks of a model. All but the first wait in the shared folder until their turn comes."""
+
+    def __init__(self, spark: SparkSession, blocks: Iterable[_Block]) -> None:
+        self._kept = [
+            write_out(small_frame(spark, [(cloudpickle.dumps(block),)], "block BINARY")) if place else block
+            for place, block in enumerate(blocks)
+        ]
+
+    def __len__(self) -> int:
+        return len(self._kept)
+
+    def __iter__(self) -> Iterator[_Block]:
+        return (cloudpickle.loads(kept.first()[0]) if place else kept for place, kept in enumerate(self._kept))
+
+    def fold(self, rows: DataFrame, measure: Callable[[_Block], Column], merge: str) -> DataFrame:
+        """Add the column ``found``: the blocks' measures, merged by an expression over ``found`` and ``next``."""
+        for place, block in enumerate(self):
+            measured = (write_out(rows) if place else rows).withColumn("next", measure(block))
+            rows = measured.withColumn("found", F.expr(merge if place else "next")).drop("next")
+        return rows
+
+
 def _members(labelled: DataFrame) -> DataFrame:
     return labelled.where(f"cluster != {NOISE}")
 
 
-def cluster_shapes(labelled: DataFrame) -> ClusterShapes:
-    """Summarise the ``vector`` of each ``cluster`` other than noise."""
+def _in_block(rows: DataFrame, cluster: str, numbers: np.ndarray) -> DataFrame:
+    return rows.where(f"{cluster} BETWEEN {numbers[0]} AND {numbers[-1]}")
+
+
+def cluster_shapes(labelled: DataFrame) -> Iterator[ClusterShapes]:
+    """Summarise the ``vector`` of each ``cluster`` other than noise, in blocks of ascending numbers."""
+    # Merging partial aggregates leaves rounding noise, which must not make equal values seem to differ.
     axes = summarize(
         _members(labelled).selectExpr("cluster", "posexplode(vector) AS (axis, value)"),
         ["cluster", "axis"],
         "count(*) AS size",
-        # Held within the range, so that equal values have exactly that value as their mean.
         "least(greatest(avg(value), min(value)), max(value)) AS mean",
-        "var_pop(value) AS variance",
+        "IF(min(value) = max(value), 0D, var_pop(value)) AS variance",
     )
     clusters = summarize(
-        axes, ["cluster"], "max(size)", "sort_array(collect_list(struct(axis, mean))).mean", "sum(variance)"
+        axes,
+        ["cluster"],
+        "max(size) AS size",
+        "sort_array(collect_list(struct(axis, mean))).mean AS mean",
+        "sum(variance) AS variance",
     )
-    most = limits.MODEL_CLUSTERS.of(labelled.sparkSession)
-    rows = clusters.orderBy("cluster").limit(most + 1).collect()
-    if len(rows) > most:
-        raise ValueError(f"More than {most} clusters do not fit one model; raise {limits.MODEL_CLUSTERS.key}")
-    return ClusterShapes(*(np.array([row[field] for row in rows]) for field in range(len(ClusterShapes._fields))))
+    numbered = with_running(sized(clusters), [], ["cluster"], [count_of("place")])
+    most = limits.BLOCK_CLUSTERS.of(labelled.sparkSession)
+    for block in range(math.ceil(numbered.rows / most)):
+        own = numbered.frame.where(f"place div {most} = {block}").toArrow().sort_by("cluster")
+        numbers, sizes, variances = (own[name].to_numpy() for name in ("cluster", "size", "variance"))
+        yield ClusterShapes(numbers, sizes, to_matrix(own["mean"]), variances)
 
 
 def kmeans_from_labels(labelled: DataFrame, points: Sized) -> DataFrame:
     """Replace ``cluster`` by the result of K-Means started from each cluster's mean. Noise takes part too."""
-    shapes = cluster_shapes(labelled)
-    return labelled.withColumn("cluster", refine_kmeans(points, shapes.means, shapes.numbers).cluster())
+    spark = labelled.sparkSession
+    blocks = _Blocks(spark, (KMeans(shapes.means, shapes.numbers) for shapes in cluster_shapes(labelled)))
+    if len(blocks) <= 1:
+        only = next(iter(blocks), KMeans(np.empty((0, 0)), np.arange(0)))
+        return labelled.withColumn("cluster", refine_kmeans(points, only.centres, only.numbers).cluster())
+
+    while not all(block.settled for block in blocks):
+        assigned = write_out(blocks.fold(points.frame, _nearest_in_block, "least(found, next)"))
+        blocks = _Blocks(spark, (_moved_centres(block, assigned) for block in blocks))
+    assigned = blocks.fold(labelled, _nearest_in_block, "least(found, next)")
+    return assigned.withColumn("cluster", F.col("found.cluster")).drop("found")
+
+
+def _nearest_in_block(block: KMeans) -> Column:
+    @F.arrow_udf("cost DOUBLE, cluster INT")
+    def nearest_cluster(vectors: pa.Array) -> pa.Array:
+        points = to_matrix(vectors)
+        nearest = nearest_centre(points, block.centres)
+        found = [squared_norms(points - block.centres[nearest]), block.numbers[nearest].astype(np.int32)]
+        return pa.StructArray.from_arrays(found, ["cost", "cluster"])
+
+    return nearest_cluster("vector")
+
+
+def _moved_centres(block: KMeans, assigned: DataFrame) -> KMeans:
+    own = _in_block(assigned, "found.cluster", block.numbers).select("vector", "weight")
+    totals = Passes.over(own).totals([on_points(block.statistics)])
+    return block.improved(totals[0] if totals else block.statistics(block.centres, np.zeros(len(block.centres))))
+
+
+class _Components(NamedTuple):
+    """Some components of a mixture, with shares that add up to 1, and their joint share of the whole mixture."""
+
+    mixture: Mixture
+    share: float
+
+    def measure(self) -> Column:
+        """The log of their density at the column ``vector``, and the likeliest with the negated log of its own."""
+        mixture, log_share = self.mixture, math.log(self.share)
+
+        @F.arrow_udf("log_density DOUBLE, best STRUCT<surprise: DOUBLE, cluster: INT>")
+        def density(vectors: pa.Array) -> pa.Array:
+            clusters, probabilities, log_densities = mixture.likeliest(to_matrix(vectors))
+            surprises = -(log_densities + log_share + np.log(probabilities))
+            best = pa.StructArray.from_arrays([surprises, clusters], ["surprise", "cluster"])
+            return pa.StructArray.from_arrays([log_densities + log_share, best], ["log_density", "best"])
+
+        return density("vector")
+
+    def improved(self, measured: Passes, wallets: int) -> _Components:
+        """One step, in which each point counts with the part of its whole ``log_density`` that lies here."""
+
+        def statistics(batch: pa.RecordBatch) -> np.ndarray:
+            vectors = to_matrix(batch["vector"])
+            own = np.exp(self.mixture.likeliest(vectors)[2] + math.log(self.share) - batch["log_density"].to_numpy())
+            weights = own * batch["weight"].to_numpy()
+            return np.append(weights.sum(), self.mixture.statistics(vectors, weights))
+
+        (totals,) = measured.totals([statistics])
+        return _Components(self.mixture.improved(totals[1:]), totals[0] / wallets)
+
+
+_ADD_DENSITIES = """struct(
+    greatest(found.log_density, next.log_density) + log1p(exp(-abs(found.log_density - next.log_density)))
+        AS log_density,
+    least(found.best, next.best) AS best)"""
 
 
 def mixture_from_labels(labelled: DataFrame, points: Sized, iterations: int) -> DataFrame:
     """Each wallet's ``cluster``, ``probability`` and ``log_density`` under a mixture started from the clusters."""
-    shapes = cluster_shapes(labelled)
-    if not len(shapes.numbers):
-        schema = "user_wallet STRING, cluster INT, probability DOUBLE, log_density DOUBLE"
-        return small_frame(labelled.sparkSession, [], schema)
-    mixture = refine_mixture(points, _members(labelled), shapes.means, shapes.numbers, iterations)
-    return labelled.select("user_wallet", mixture.assignment().alias("found")).select("user_wallet", "found.*")
+    spark, members = labelled.sparkSession, sized(_members(labelled).select("cluster", "vector"))
+    if not members.rows:
+        return small_frame(spark, [], "user_wallet STRING, cluster INT, probability DOUBLE, log_density DOUBLE")
+
+    def started(shapes: ClusterShapes) -> _Components:
+        own = _in_block(members.frame, "cluster", shapes.numbers)
+        return _Components(mixture_of_clusters(own, shapes.means, shapes.numbers), shapes.sizes.sum() / members.rows)
+
+    blocks = _Blocks(spark, map(started, cluster_shapes(members.frame)))
+    if len(blocks) == 1:
+        mixture = refine_mixture(points, next(iter(blocks)).mixture, iterations)
+        return labelled.select("user_wallet", mixture.assignment().alias("found")).select("user_wallet", "found.*")
+
+    wallets = labelled.count()
+    for _ in range(iterations):
+        folded = blocks.fold(points.frame, _Components.measure, _ADD_DENSITIES)
+        measured = Passes.over(write_out(folded.select("vector", "weight", "found.log_density")))
+        improved = (block.improved(measured, wallets) for block in blocks)
+        blocks = _Blocks(spark, (block for block in improved if len(block.mixture.numbers)))
+    return blocks.fold(labelled.select("user_wallet", "vector"), _Components.measure, _ADD_DENSITIES).selectExpr(
+        "user_wallet",
+        "found.best.cluster",
+        "exp(-found.best.surprise - found.log_density) AS probability",
+        "found.log_density",
+    )
 
 
 def silhouettes(labelled: DataFrame) -> DataFrame:
@@ -74,25 +201,34 @@ def silhouettes(labelled: DataFrame) -> DataFrame:
     A wallet's mean squared distance to a cluster's wallets is its squared distance to their mean plus their
     variance, so no pairs of wallets are formed.
     """
-    numbers, sizes, means, variances = cluster_shapes(labelled)
-
-    @F.arrow_udf("silhouette DOUBLE, cost DOUBLE")
-    def wallet_silhouette(vectors: pa.Array, clusters: pa.Array) -> pa.Array:
-        points, own = to_matrix(vectors), np.searchsorted(numbers, clusters.to_numpy())
-        cost = squared_norms(points - means[own])
-        inside = (cost + variances[own]) * sizes[own] / np.maximum(sizes[own] - 1, 1)
-        outside = np.full(len(points), np.inf)
-        for other, (mean, variance) in enumerate(zip(means, variances)):
-            np.minimum(outside, squared_norms(points - mean) + variance, out=outside, where=own != other)
-        larger = np.maximum(inside, outside)
-        defined = (sizes[own] > 1) & (larger > 0) & np.isfinite(larger)
-        silhouette = np.divide(outside - inside, larger, out=np.zeros(len(points)), where=defined)
-        return pa.StructArray.from_arrays([silhouette, cost], ["silhouette", "cost"])
-
+    spark = labelled.sparkSession
+    blocks = _Blocks(spark, cluster_shapes(labelled))
+    if not len(blocks):
+        return small_frame(spark, [], "cluster INT, num_wallets BIGINT, mean_silhouette DOUBLE, within_cost DOUBLE")
+    least = ", ".join(f"least(found.{name}, next.{name}) AS {name}" for name in ("cost", "inside", "outside"))
+    measured = blocks.fold(_members(labelled).select("cluster", "vector"), _mean_distances, f"struct({least})")
     return summarize(
-        _members(labelled).select("cluster", wallet_silhouette("vector", "cluster").alias("wallet")),
+        measured.selectExpr("cluster", "found.*", "greatest(found.inside, found.outside) AS larger"),
         ["cluster"],
         "count(*) AS num_wallets",
-        "avg(wallet.silhouette) AS mean_silhouette",
-        "sum(wallet.cost) AS within_cost",
+        "avg(IF(larger > 0 AND larger < double('inf'), (outside - inside) / larger, 0D)) AS mean_silhouette",
+        "sum(cost) AS within_cost",
     )
+
+
+def _mean_distances(block: ClusterShapes) -> Column:
+    """A wallet's distance to its own mean, to its peers and to the nearest other cluster; infinite if not here."""
+    numbers, sizes, means, variances = block
+
+    @F.arrow_udf("cost DOUBLE, inside DOUBLE, outside DOUBLE")
+    def mean_distances(vectors: pa.Array, clusters: pa.Array) -> pa.Array:
+        points, labels = to_matrix(vectors), clusters.to_numpy()
+        own = np.searchsorted(numbers, labels).clip(max=len(numbers) - 1)
+        cost = np.where(numbers[own] == labels, squared_norms(points - means[own]), np.inf)
+        inside = np.where(sizes[own] > 1, (cost + variances[own]) * sizes[own] / np.maximum(sizes[own] - 1, 1), np.inf)
+        outside = np.full(len(points), np.inf)
+        for number, mean, variance in zip(numbers, means, variances):
+            np.minimum(outside, squared_norms(points - mean) + variance, out=outside, where=labels != number)
+        return pa.StructArray.from_arrays([cost, inside, outside], ["cost", "inside", "outside"])
+
+    return mean_distances("vector", "cluster")

@@ -1,26 +1,26 @@
 """The fitting loop that K-Means and the Gaussian mixture share.
 
-One iteration is one pass over the points: every task sums a model's statistics over its partition, and only
-those sums come back. Several models, such as the ten starts of a K-Means fit, advance in the same pass, so the
+One iteration is one pass over all points, at every size: each task sums a model's statistics over its partition, and
+only those sums come back. Several models, such as the ten starts of a K-Means fit, advance in the same pass, so the
 points are read as often as the slowest model needs and not once per model and iteration.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from typing import Protocol, TypeVar
+from contextlib import contextmanager
+from functools import reduce
+from typing import NamedTuple, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from walletlens import limits
-from walletlens.clustering.arrays import squared_norms, to_matrix
-from walletlens.functions.numbers import double_literal, unit_hash
-from walletlens.workspace import Sized
+from walletlens.clustering.arrays import to_matrix
 
 Statistic = Callable[[pa.RecordBatch], np.ndarray]
+Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Model(Protocol):
@@ -36,115 +36,63 @@ class Model(Protocol):
     def improved(self: _Model, statistics: np.ndarray) -> _Model:
         """The model one step further, given the flattened statistics of all points."""
 
-    def restarted(self: _Model) -> _Model:
-        """The same parameters as the start of a new fit."""
-
 
 _Model = TypeVar("_Model", bound=Model)
 
 
-def sum_over(rows: DataFrame, statistics: Sequence[Statistic], partitions: int | None = None) -> list[np.ndarray]:
-    """The flattened sum of each statistic over all batches of a non-empty frame, in one pass."""
+def on_points(statistics: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Statistic:
+    """A function of vectors and weights as a statistic of a batch of points."""
+    return lambda batch: statistics(to_matrix(batch["vector"]), batch["weight"].to_numpy().astype(float))
 
-    def add_up(parts: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        totals = next(parts, None)
-        for part in parts:
-            totals = [total + term for total, term in zip(totals, part)]
-        if totals is not None:
-            yield pa.record_batch([pa.array([[total.tobytes() for total in totals]])], ["sums"])
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return add_up([statistic(batch) for statistic in statistics] for batch in batches if batch.num_rows)
+class Passes(NamedTuple):
+    """Rows that are cheap to read again, and the number of tasks that read them."""
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return add_up(list(map(np.frombuffer, sums)) for batch in batches for sums in batch["sums"].to_pylist())
+    rows: DataFrame
+    partitions: int
 
-    partials = rows.mapInArrow(measure, "sums ARRAY<BINARY>")
-    most = limits.COLLECTED_PARTS.of(rows.sparkSession)
-    if (partitions or rows.rdd.getNumPartitions()) > most:
-        partials = partials.repartition(most).mapInArrow(merge, partials.schema)
-    collected = [row.sums for row in partials.collect()]
-    return [np.sum([np.frombuffer(part) for part in parts], axis=0) for parts in zip(*collected)]
+    @classmethod
+    def over(cls, rows: DataFrame) -> Passes:
+        return cls(rows, rows.rdd.getNumPartitions())
 
+    def totals(self, statistics: Sequence[Statistic], combine: Combine = np.add) -> list[np.ndarray]:
+        """Each statistic, flattened and combined over all batches in one pass. Without rows the list is empty."""
 
-def _arrays(points: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return to_matrix(points["vector"]), points["weight"].to_numpy().astype(float)
+        def fold(parts: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+            totals = next(parts, None)
+            for part in parts:
+                totals = list(map(combine, totals, part))
+            if totals is not None:
+                yield pa.record_batch([pa.array([[total.tobytes() for total in totals]])], ["sums"])
 
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return fold([statistic(batch).ravel() for statistic in statistics] for batch in batches if batch.num_rows)
 
-def on_points(statistics: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Statistic:
-    """A function of vectors and weights as a statistic of a batch of points."""
-    return lambda batch: statistics(*_arrays(batch))
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return fold(list(map(np.frombuffer, sums)) for batch in batches for sums in batch["sums"].to_pylist())
 
+        partials = self.rows.mapInArrow(measure, "sums ARRAY<BINARY>")
+        most = limits.COLLECTED_PARTS.of(self.rows.sparkSession)
+        if self.partitions > most:
+            partials = partials.repartition(most).mapInArrow(merge, partials.schema)
+        collected = [row.sums for row in partials.collect()]
+        return [reduce(combine, map(np.frombuffer, parts)) for parts in zip(*collected)]
 
-def refine(points: DataFrame, models: Sequence[_Model]) -> list[_Model]:
-    """Improve the models over all ``(vector, weight)`` points until each has settled."""
-    models = list(models)
-    cached = points.select("vector", "weight").persist()
-    try:
-        partitions = cached.rdd.getNumPartitions()
+    def refine(self, models: Sequence[_Model]) -> list[_Model]:
+        """Improve the models over all ``(vector, weight)`` points until each has settled."""
+        models = list(models)
         while moving := [place for place, model in enumerate(models) if not model.settled]:
-            totals = sum_over(cached, [on_points(models[place].statistics) for place in moving], partitions)
+            totals = self.totals([on_points(models[place].statistics) for place in moving])
             for place, statistics in zip(moving, totals):
                 models[place] = models[place].improved(statistics)
+        return models
+
+
+@contextmanager
+def cached_points(points: DataFrame) -> Iterator[Passes]:
+    """Hold each point's ``vector``, ``weight`` and a hash ``draw`` on the executors for the time of a fit."""
+    cached = points.selectExpr("vector", "weight", "xxhash64(point_id) AS draw").persist()
+    try:
+        yield Passes.over(cached)
     finally:
         cached.unpersist()
-    return models
-
-
-def refine_on_sample(model: _Model, vectors: np.ndarray, weights: np.ndarray) -> _Model:
-    """`refine` for a seeding sample, inside the task that holds it."""
-    while not model.settled:
-        model = model.improved(model.statistics(vectors, weights).ravel())
-    return model
-
-
-def fit(points: Sized, starts: Sequence[Callable[[np.ndarray, np.ndarray], _Model]]) -> list[_Model]:
-    """Fit one model per start to at least one point.
-
-    Each start makes a first model from a sample of bounded size and improves it there, in a task of its own.
-    That leaves few steps to be taken by the passes over all points, which decide the result.
-    """
-
-    def warm_up(sample: pa.Table) -> pa.Table:
-        start = sample["start"][0].as_py()
-        vectors, weights = _arrays(sample.sort_by("point_id"))
-        model = refine_on_sample(starts[start](vectors, weights), vectors, weights)
-        return pa.table({"start": [start], "model": [cloudpickle.dumps(model.restarted())]})
-
-    warmed = (
-        _seeding_sample(points)
-        .selectExpr("*", f"explode(sequence(0, {len(starts) - 1})) AS start")
-        .repartitionById(min(len(starts), points.frame.sparkSession.sparkContext.defaultParallelism), "start")
-        .groupBy("start")
-        .applyInArrow(warm_up, "start BIGINT, model BINARY")
-    )
-    return refine(points.frame, [cloudpickle.loads(row.model) for row in sorted(warmed.collect())])
-
-
-def _seeding_sample(points: Sized) -> DataFrame:
-    """A weighted sample of at most about three times the seeding limit, whatever the number of points.
-
-    Heavy and far-out points are likelier to be drawn and weigh less in return, so a few giant wallets are not
-    missed (Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets", 2018).
-    """
-    size = limits.SEEDING_POINTS.of(points.frame.sparkSession)
-    if points.rows <= size:
-        return points.frame
-
-    def moments(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return np.r_[weights.sum(), weights @ squared_norms(vectors), weights @ vectors]
-
-    (sums,) = sum_over(points.frame.select("vector", "weight"), [on_points(moments)])
-    total_weight, mean = sums[0], sums[2:] / sums[0]
-    # The floor covers the cancellation error of the difference, which could otherwise inflate the sample.
-    total_spread = max(sums[1] - total_weight * (mean @ mean), 1e-14 * sums[1])
-    spread = " + ".join(f"pow(vector[{axis}] - {double_literal(m)}, 2)" for axis, m in enumerate(mean))
-    importance = (
-        f"greatest({double_literal(1 / points.rows)}, weight / {double_literal(total_weight)}, "
-        f"weight * ({spread}) / {double_literal(total_spread)})"
-    )
-    return (
-        points.frame.selectExpr("*", f"least({size} * {importance}, 1D) AS chance")
-        .where(f"{unit_hash('vector')} < chance")
-        .selectExpr("point_id", "vector", "weight / chance AS weight")
-    )

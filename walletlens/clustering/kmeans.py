@@ -5,10 +5,8 @@ MLlib's estimator offers neither. Ten starts would be ten separate fits there, e
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from walletlens.clustering.arrays import nearest_centre, squared_norms, to_matrix
-from walletlens.clustering.fitting import fit, refine
+from walletlens.clustering.fitting import Passes, cached_points
+from walletlens.clustering.seeding import Start, greedy_centres, weighted_candidates
 from walletlens.domain import NOISE
 from walletlens.workspace import Sized
 
@@ -38,30 +37,20 @@ class KMeans:
 
     centres: np.ndarray
     numbers: np.ndarray
-    tolerance: float = _STANDSTILL
+    tolerance: float = 0.0
     iterations: int = 0
     settled: bool = False
     sizes: np.ndarray = field(default_factory=lambda: np.empty(0))
     costs: np.ndarray = field(default_factory=lambda: np.empty(0))
 
     @classmethod
-    def seeded(cls, k: int, seed: Sequence[int], vectors: np.ndarray, weights: np.ndarray) -> KMeans:
-        """Greedy k-means++: each further centre is the best of a few points drawn by their squared distance.
-
-        It stops short of ``k`` centres once every point has its own.
-        """
-        random = np.random.default_rng(seed)
-        chosen = [random.choice(len(vectors), p=weights / weights.sum())]
-        distances = squared_norms(vectors - vectors[chosen[0]])
-        while len(chosen) < k and (potential := weights @ distances) > 0:
-            candidates = random.choice(len(vectors), 2 + int(math.log(k)), p=weights * distances / potential)
-            outcomes = np.minimum(distances, [squared_norms(vectors - vectors[c]) for c in candidates])
-            best = np.argmin(outcomes @ weights)
-            chosen.append(candidates[best])
-            distances = outcomes[best]
-        mean = np.average(vectors, axis=0, weights=weights)
-        variance = np.average(squared_norms(vectors - mean), weights=weights) / vectors.shape[1]
-        return cls(vectors[chosen], np.arange(len(chosen)), max(_TOLERANCE * variance, _STANDSTILL))
+    def seeded(cls, start: Start, candidates: np.ndarray, weights: np.ndarray) -> KMeans:
+        """A first model: the clustering of a start's weighted candidates."""
+        centres = greedy_centres(start, candidates, weights)
+        model = cls(centres, np.arange(len(centres)))
+        while not model.settled:
+            model = model.improved(model.statistics(candidates, weights))
+        return cls(model.centres, model.numbers, _TOLERANCE)
 
     def statistics(self, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Per centre: the weight, the cost and the summed offsets of the points nearest to it."""
@@ -79,13 +68,14 @@ class KMeans:
         sizes, costs = table[:, 0], table[:, 1]
         moves = table[:, 2:] / np.where(sizes > 0, sizes, 1)[:, None]
         iterations = self.iterations + 1
-        settled = bool(squared_norms(moves).sum() <= self.tolerance) or iterations >= MAX_ITERATIONS
+        means = self.centres + moves
+        between = sizes @ squared_norms(means - sizes @ means / max(sizes.sum(), 1))
+        variance = (costs.sum() - sizes @ squared_norms(moves) + between) / max(sizes.sum(), 1) / means.shape[1]
+        at_rest = squared_norms(moves).sum() <= max(self.tolerance * variance, _STANDSTILL)
+        settled = bool(at_rest) or iterations >= MAX_ITERATIONS
         centres = self.centres if settled else self.centres + moves
         return replace(self, centres=centres, iterations=iterations, settled=settled, sizes=sizes, costs=costs)
 
-    def restarted(self) -> KMeans:
-        return KMeans(self.centres, self.numbers, self.tolerance)
-
     def without_empty_clusters(self) -> KMeans:
         """The settled model, numbered from 0 without gaps."""
         used = self.sizes > 0
@@ -107,15 +97,20 @@ class KMeans:
         return nearest_cluster("vector")
 
 
+def seed_kmeans(points: Passes, starts: Sequence[Start]) -> list[KMeans]:
+    """A first model for each start, drawn from all points."""
+    return [KMeans.seeded(start, *drawn) for start, drawn in zip(starts, weighted_candidates(points, starts))]
+
+
 def fit_kmeans_grid(points: Sized, settings: Sequence[tuple[int, int]], starts: int = STARTS) -> list[KMeans]:
     """For each ``(k, seed)``, the cheapest of ``starts`` fits. All of them share the passes over the points."""
     if starts < 1 or any(k < 1 for k, _ in settings):
         raise ValueError("K-Means needs at least one cluster and one start")
     if not points.rows:
         return [KMeans(np.empty((0, 0)), np.arange(0), settled=True) for _ in settings]
-    fits = fit(
-        points, [partial(KMeans.seeded, k, (seed, start)) for k, seed in settings for start in range(starts)]
-    )
+    every_start = [Start(k, (seed, start)) for k, seed in settings for start in range(starts)]
+    with cached_points(points.frame) as passes:
+        fits = passes.refine(seed_kmeans(passes, every_start))
     return [
         min(fits[first : first + starts], key=lambda model: model.costs.sum()).without_empty_clusters()
         for first in range(0, len(fits), starts)
@@ -130,4 +125,7 @@ def fit_kmeans(points: Sized, k: int, seed: int = SEED, starts: int = STARTS) ->
 def refine_kmeans(points: Sized, centres: np.ndarray, numbers: np.ndarray) -> KMeans:
     """Iterate from given centres until no point changes its cluster. Nothing about it is random."""
     model = KMeans(centres, numbers)
-    return refine(points.frame, [model])[0] if len(centres) and points.rows else model
+    if not (len(centres) and points.rows):
+        return model
+    with cached_points(points.frame) as passes:
+        return passes.refine([model])[0]

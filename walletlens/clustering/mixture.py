@@ -7,7 +7,7 @@ A small ridge on the diagonal keeps its density defined. MLlib's mixture offers
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -16,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.clustering.arrays import nearest_centre, row_chunks, squared_norms, to_matrix
-from walletlens.clustering.fitting import fit, on_points, refine, refine_on_sample, sum_over
-from walletlens.clustering.kmeans import SEED, KMeans
+from walletlens.clustering.arrays import nearest_centre, squared_norms, to_matrix
+from walletlens.clustering.fitting import Passes, cached_points, on_points
+from walletlens.clustering.kmeans import SEED, seed_kmeans
+from walletlens.clustering.seeding import Start
+from walletlens.domain import NOISE
 from walletlens.workspace import Sized
 
 # The standard fit: the ridge, the change in mean log-likelihood at which it settles, and its most iterations.
@@ -29,6 +31,13 @@ MAX_ITERATIONS = 100
 # A component whose points weigh less than this in total is dropped.
 _LEAST_WEIGHT = 1e-9
 
+# A task holds one number per component for so many points at a time.
+_POINTS_AT_ONCE = 1024
+
+
+def _chunks(vectors: np.ndarray) -> Iterator[slice]:
+    return (slice(start, start + _POINTS_AT_ONCE) for start in range(0, len(vectors), _POINTS_AT_ONCE))
+
 
 def _moments(offsets: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Weighted sums of 1, of the offsets and of their products, as one symmetric matrix."""
@@ -42,6 +51,10 @@ def _group_moments(vectors: np.ndarray, weights: np.ndarray, groups: np.ndarray,
     return np.array([_moments(vectors[own] - mean, weights[own]) for own, mean in zip(members, means)])
 
 
+def _moments_near(centres: np.ndarray, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return _group_moments(vectors, weights, nearest_centre(vectors, centres), centres)
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Components with their cluster numbers. ``log_likelihood`` is the mean per wallet before the last step."""
@@ -59,6 +72,7 @@ class Mixture:
     @classmethod
     def from_moments(cls, numbers: np.ndarray, origins: np.ndarray, moments: np.ndarray) -> Mixture:
         """One component per matrix of `_moments`, each taken about its own origin."""
+        moments = moments.reshape(len(origins), origins.shape[1] + 1, -1)
         alive = moments[:, 0, 0] >= _LEAST_WEIGHT
         weights = moments[alive, 0, 0]
         averages = moments[alive] / weights[:, None, None]
@@ -67,13 +81,6 @@ class Mixture:
         ridge = RIDGE * np.eye(origins.shape[1])
         return cls(numbers[alive], weights / weights.sum(), origins[alive] + shifts, covariances + ridge)
 
-    @classmethod
-    def seeded(cls, components: int, seed: int, vectors: np.ndarray, weights: np.ndarray) -> Mixture:
-        """One component per cluster of a single K-Means fit."""
-        start = refine_on_sample(KMeans.seeded(components, [seed], vectors, weights), vectors, weights)
-        moments = _group_moments(vectors, weights, nearest_centre(vectors, start.centres), start.centres)
-        return cls.from_moments(start.numbers, start.centres, moments)
-
     @property
     def settled(self) -> bool:
         return self.converged or self.iterations >= self.max_iterations
@@ -98,21 +105,30 @@ class Mixture:
         total = relative.sum(axis=0)
         return relative / total, peak + np.log(total)
 
+    def likeliest(self, vectors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each vector: the number of its likeliest component, that one's probability, and the log density."""
+        found = []
+        for chunk in _chunks(vectors):
+            probabilities, log_densities = self.posterior(vectors[chunk])
+            clusters = self.numbers[probabilities.argmax(axis=0)].astype(np.int32)
+            found.append((clusters, probabilities.max(axis=0), log_densities))
+        return tuple(map(np.concatenate, zip(*found)))
+
     def statistics(self, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The summed log density, then each component's `_moments` about its current mean."""
-        parts = []
-        for chunk in row_chunks(len(vectors), self.means.size):
+        total = 0
+        for chunk in _chunks(vectors):
             probabilities, log_densities = self.posterior(vectors[chunk], fast=True)
             shares = probabilities * weights[chunk]
             moments = [_moments(vectors[chunk] - mean, share) for mean, share in zip(self.means, shares)]
-            parts.append(np.append(weights[chunk] @ log_densities, moments))
-        return np.sum(parts, axis=0)
+            total += np.append(weights[chunk] @ log_densities, moments)
+        return total
 
     def improved(self, statistics: np.ndarray) -> Mixture:
         """Estimate the components again from the points' probabilities: one step of expectation-maximisation."""
         components, dimensions = self.means.shape
         moments = statistics[1:].reshape(components, dimensions + 1, dimensions + 1)
-        log_likelihood = float(statistics[0] / moments[:, 0, 0].sum())
+        log_likelihood = float(statistics[0] / max(moments[:, 0, 0].sum(), _LEAST_WEIGHT))
         return replace(
             Mixture.from_moments(self.numbers, self.means, moments),
             tolerance=self.tolerance,
@@ -122,8 +138,11 @@ class Mixture:
             converged=abs(log_likelihood - self.log_likelihood) < self.tolerance,
         )
 
-    def restarted(self) -> Mixture:
-        return replace(self, iterations=0, log_likelihood=-math.inf, converged=False)
+    def only(self, numbers: Sequence[int]) -> Mixture:
+        """The mixture of just the components with these numbers."""
+        kept = np.isin(self.numbers, numbers)
+        shares = self.shares[kept]
+        return Mixture(self.numbers[kept], shares / shares.sum(), self.means[kept], self.covariances[kept])
 
     def assignment(self) -> Column:
         """For the column ``vector``: a struct of its likeliest ``cluster``, that cluster's ``probability`` and
@@ -131,17 +150,14 @@ class Mixture:
 
         @F.arrow_udf("cluster INT, probability DOUBLE, log_density DOUBLE")
         def likeliest_component(vectors: pa.Array) -> pa.Array:
-            probabilities, log_densities = self.posterior(to_matrix(vectors))
-            clusters = self.numbers[probabilities.argmax(axis=0)].astype(np.int32)
-            return pa.StructArray.from_arrays(
-                [clusters, probabilities.max(axis=0), log_densities], ["cluster", "probability", "log_density"]
-            )
+            found = self.likeliest(to_matrix(vectors))
+            return pa.StructArray.from_arrays(found, ["cluster", "probability", "log_density"])
 
         return likeliest_component("vector")
 
     def cluster(self) -> Column:
-        """The number of the likeliest component for the column ``vector``."""
-        return self.assignment()["cluster"]
+        """The number of the likeliest component for the column ``vector``; noise if there is no component."""
+        return self.assignment()["cluster"] if len(self.numbers) else F.lit(NOISE)
 
     def probabilities(self) -> Column:
         """For the column ``vector``: an array of every component's probability."""
@@ -159,12 +175,15 @@ _NO_COMPONENTS = Mixture(np.arange(0), np.empty(0), np.empty((0, 0)), np.empty((
 
 
 def fit_mixtures(points: Sized, component_counts: Sequence[int], seed: int = SEED) -> list[Mixture]:
-    """One mixture per component count. All of them share the passes over the points."""
+    """One mixture per component count, begun from k-means|| cells. All share the passes over the points."""
     if any(count < 1 for count in component_counts):
         raise ValueError("A mixture needs at least one component")
     if not points.rows:
         return [_NO_COMPONENTS for _ in component_counts]
-    return fit(points, [partial(Mixture.seeded, count, seed) for count in component_counts])
+    with cached_points(points.frame) as passes:
+        cells = seed_kmeans(passes, [Start(count, (seed,)) for count in component_counts])
+        moments = passes.totals([on_points(partial(_moments_near, own.centres)) for own in cells])
+        return passes.refine([Mixture.from_moments(own.numbers, own.centres, sums) for own, sums in zip(cells, moments)])
 
 
 def fit_mixture(points: Sized, components: int, seed: int = SEED) -> Mixture:
@@ -174,14 +193,12 @@ def fit_mixture(points: Sized, components: int, seed: int = SEED) -> Mixture:
 
 def log_likelihoods(points: Sized, mixtures: Sequence[Mixture]) -> list[float]:
     """The summed log density of all wallets under each mixture, in one pass."""
-    totals = sum_over(points.frame.select("vector", "weight"), [on_points(m.statistics) for m in mixtures])
+    totals = Passes.over(points.frame.select("vector", "weight")).totals([on_points(m.statistics) for m in mixtures])
     return [float(statistics[0]) for statistics in totals]
 
 
-def refine_mixture(
-    points: Sized, members: DataFrame, means: np.ndarray, numbers: np.ndarray, iterations: int
-) -> Mixture:
-    """Take exactly so many steps from one Gaussian per existing cluster. Nothing about it is random.
+def mixture_of_clusters(members: DataFrame, means: np.ndarray, numbers: np.ndarray) -> Mixture:
+    """One Gaussian per existing cluster.
 
     ``members`` holds the ``(vector, cluster)`` of the clustered wallets, and ``numbers`` their clusters in
     ascending order, beside their ``means``.
@@ -191,7 +208,11 @@ def refine_mixture(
         groups = np.searchsorted(numbers, batch["cluster"].to_numpy())
         return _group_moments(to_matrix(batch["vector"]), np.ones(batch.num_rows), groups, means)
 
-    (moments,) = sum_over(members.select("vector", "cluster"), [cluster_moments])
-    side = means.shape[1] + 1
-    start = Mixture.from_moments(numbers, means, moments.reshape(-1, side, side))
-    return refine(points.frame, [replace(start, tolerance=0.0, max_iterations=iterations)])[0]
+    (moments,) = Passes.over(members.select("vector", "cluster")).totals([cluster_moments])
+    return Mixture.from_moments(numbers, means, moments)
+
+
+def refine_mixture(points: Sized, start: Mixture, iterations: int) -> Mixture:
+    """Take exactly so many steps from a given mixture. Nothing about it is random."""
+    with cached_points(points.frame) as passes:
+        return passes.refine([replace(start, tolerance=0.0, max_iterations=iterations)])[0]

@@ -1,4 +1,4 @@
-"""Size limits that decide how work is laid out. None of them drops a row.
+"""Size limits that decide how work is laid out. None of them drops a row or changes a method.
 
 Each can be set per session, as ``spark.walletlens.<name>``.
 """
@@ -40,14 +40,11 @@ PIECE_BYTES = Limit("pieceBytes", 8 * 1024**2)
 BLOCK_POINTS = Limit("blockPoints", 1024)
 BLOCK_FAN_OUT = Limit("blockFanOut", 256)
 
-# Points drawn to choose where a model fit starts. The fit itself runs over all points.
-SEEDING_POINTS = Limit("seedingPoints", 10_000)
-
 # Partial results that are collected directly; more than that are first added up on the executors.
 COLLECTED_PARTS = Limit("collectedParts", 64)
 
-# Clusters that a model may have. Every task holds the whole model.
-MODEL_CLUSTERS = Limit("modelClusters", 10_000)
+# Ready-made clusters that a task holds at once; more than that are compared block by block.
+BLOCK_CLUSTERS = Limit("blockClusters", 1000)
 
 # Change sets that a stored table gathers before they are folded into a new snapshot.
 TABLE_CHANGE_SETS = Limit("tableChangeSets", 16)

@@ -72,10 +72,12 @@ def correlations(wallets: DataFrame, features: Sequence[str] = MODEL_FEATURES) -
         wallets.selectExpr(f"array({values}) AS v").selectExpr("v", f"inline(array({places})) AS (a, b)"),
         ["a", "b"],
         "nanvl(try_divide(covar_pop(v[a], v[b]), stddev_pop(v[a]) * stddev_pop(v[b])), NULL) AS estimate",
+        # Merging partial aggregates leaves rounding noise in the deviation of a constant.
+        "min(v[a]) = max(v[a]) OR min(v[b]) = max(v[b]) AS has_constant",
     ).selectExpr(
         f"{names}[a] AS feature_a",
         f"{names}[b] AS feature_b",
-        "IF(abs(estimate) > 1, sign(estimate), estimate) AS correlation",
+        "IF(has_constant, NULL, IF(abs(estimate) > 1, sign(estimate), estimate)) AS correlation",
     )
     return with_every_key(found, combinations(features, 2), "feature_a STRING, feature_b STRING")
 
