@@ -1,5 +1,6 @@
 """Reading JSON export files, whole and in pieces. The damaged files are made up for these tests."""
 
+import gzip
 import json
 import random
 from collections import Counter
@@ -10,7 +11,7 @@ from tests.made_up import arrow_table
 from tests.sessions import session_with
 from walletlens import InvalidExportError, limits, load_export
 from walletlens.domain import TRANSACTION_COLUMNS
-from walletlens.operators.large_files import parse_bodies
+from walletlens.operators.large_files import numbered_records, parse_bodies
 from walletlens.sources.exports import parse_export
 from walletlens.sources.tables import EXPORT_FILES
 
@@ -32,6 +33,7 @@ def damaged_bodies(count):
         place, skipped = chance.randrange(len(body) + 1), chance.choice([0, 0, 1, 1, 30])
         yield body[:place] + chance.choice(["", *'{}[]",:\\ 0x\t']) + body[place + skipped :]
     yield from ["[{},]", "[,{}]", "[{},,{}]", "[{},{}]}", "[{}],[{}]", '{"a":{},"b":{}}', "[" + " " * 99 + "]"]
+    yield '[{"userWallet":"a"}],[{"end_of_document":1}]'
 
 
 def expected_rows(name, body):
@@ -68,6 +70,39 @@ def test_large_files_are_read_in_splits(spark, tmp_path, piece_bytes, split_byte
     assert_parsed_like_the_standard_library(parse_export(session, str(tmp_path)), bodies)
 
 
+@pytest.mark.parametrize("piece_bytes", [40, 10**6])
+def test_a_repeated_key_changes_no_other_record(spark, piece_bytes):
+    records = '{"timestamp":1700000000.0,"actionData":{"amount":null,"assetSymbol":5.0}},{"timestamp":7},{"actionData":1}'
+    bodies = {"plain": f"[{records}]", "repeated": f'[{records},{{"x":1,"x":2}}]'}
+    files = arrow_table(EXPORT_FILES, [{"file_name": name, "body": body} for name, body in bodies.items()])
+    parsed = parse_bodies(session_with(spark, {limits.PIECE_BYTES.key: piece_bytes}).createDataFrame(files))
+    rows = numbered_records(parsed).orderBy("file_name", "record_no").drop("file_name").collect()
+    assert len(rows) == 7 and rows[:3] == rows[3:6]
+    assert [row.tx_time is None for row in rows[:2]] == [True, False]
+
+
+@pytest.mark.parametrize("piece_bytes", [50, 10**6])
+def test_statuses_and_record_numbers_do_not_depend_on_the_piece_size(spark, tmp_path, piece_bytes):
+    body = json.dumps([{**RECORDS[number % 4], "txHash": str(number)} for number in range(60)]).encode()
+    (tmp_path / "deep" / "er").mkdir(parents=True)
+    files = {
+        "plain.json": (body, "ok"),
+        "packed.json.gz": (gzip.compress(body), "ok"),
+        "cut.json.gz": (gzip.compress(body)[:-40], "invalid"),
+        "fake.json.gz": (body, "invalid"),
+        "_part.json": (body, "skipped"),
+        "deep/er/.hidden.json": (body, "skipped"),
+    }
+    for name, (content, _) in {**files, "_SUCCESS": (b"", None)}.items():
+        (tmp_path / name).write_bytes(content)
+    settings = {limits.PIECE_BYTES.key: piece_bytes, "spark.sql.files.maxPartitionBytes": 1500}
+    parsed = parse_export(session_with(spark, settings), str(tmp_path))
+    statuses = {(name.split(f"{tmp_path.name}/")[1], status) for name, status, *_ in parsed.collect()}
+    assert statuses == {(name, status) for name, (_, status) in files.items()}
+    numbers = Counter((row.record_no, row.tx_hash) for row in numbered_records(parsed).collect())
+    assert numbers == {(number, str(number)): 2 for number in range(60)}
+
+
 @pytest.fixture
 def paths(tmp_path):
     folder = tmp_path / "exports"

@@ -7,16 +7,20 @@ from pyspark.errors import PySparkException
 
 from tests.comparing import assert_same_table, run_sql
 from tests.made_up import DAY, add_file, arrow_table, log_rows, payload, transactions, write_tables
+from tests.sessions import session_with
 from walletlens import wallet_table
 from walletlens.operators.corrections import CorrectedLog
 from walletlens.operators.frames import small_frame
 from walletlens.operators.transactions import normalize_log
 from walletlens.plans import upkeep, upkeep_sql
 from walletlens.sources.daily_log import DailyLog
+from walletlens.sources.deliveries import new_deliveries
 from walletlens.sources.merges import publish_scores, refresh_wallets
+from walletlens.sources.score_csv import write_csv
 from walletlens.sources.stored import AppendTable, KeyedTable
 from walletlens.sources.tables import FEED_MESSAGES, TX_CORRECTIONS, WALLET_TXS
 from walletlens.sources.wallet_state import WalletStore
+from walletlens.workspace import sized
 
 SCHEMA = "name STRING, value INT"
 
@@ -48,6 +52,43 @@ def test_changes_are_folded_into_a_snapshot(tight_spark, tmp_path):
     assert content(table) == [("a", 2)]
 
 
+def test_small_changes_are_rolled_up_without_rewriting_a_large_table(tight_spark, tmp_path):
+    table = KeyedTable(tight_spark, str(tmp_path), ["name"])
+    table.replace(tight_spark.range(0, 20_000, 1, 1).selectExpr("string(id) AS name", "0 AS value"))
+    for value in range(1, 5):
+        table.merge(frame(tight_spark, a=value), deletes=frame(tight_spark, **{str(value): 0}))
+    reopened = KeyedTable(tight_spark, str(tmp_path), ["name"])
+    assert len(list(tmp_path.glob("*.snapshot.*"))) == 1
+    assert len({name.split("/")[-2] for name in reopened.read().inputFiles()}) == 2
+    assert content(reopened) == sorted([("a", 4), *((str(n), 0) for n in range(20_000) if not 1 <= n <= 4)])
+
+
+def test_appends_are_rolled_up_and_keep_their_labels(tight_spark, tmp_path):
+    for value in [*range(5), 0]:
+        AppendTable(tight_spark, str(tmp_path)).append(frame(tight_spark, a=value), f"batch-{value}")
+    table = AppendTable(tight_spark, str(tmp_path))
+    assert len({name.split("/")[-2] for name in table.read().inputFiles()}) == 2
+    assert content(table) == [("a", value) for value in range(5)]
+    assert table.written_as("batch-1").collect() == [("a", 1)]
+
+
+def test_one_key_is_read_from_a_small_part_of_the_table(spark, tmp_path):
+    rows = spark.range(600_000).selectExpr("string(id) AS name", "int(id) AS value")
+    KeyedTable(spark, str(tmp_path), ["name"], found_by="name").replace(rows)
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    found = KeyedTable(session, str(tmp_path), ["name"], found_by="name").read(sized(frame(session, **{"77": 0})))
+    assert found.collect() == [("77", 77)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 600_000 / 10
+
+
+def test_a_failed_rerun_leaves_the_earlier_csv_in_place(spark, tmp_path):
+    write_csv(frame(spark, a=1), str(tmp_path), "report")
+    with pytest.raises(PySparkException):
+        write_csv(spark.range(4).selectExpr("IF(id = 3, raise_error('stop'), id) AS id"), str(tmp_path), "report")
+    assert spark.read.csv(str(tmp_path / "report"), header=True).collect() == [("a", "1")]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["name"])
     table.replace(frame(spark, a=1))
@@ -137,6 +178,55 @@ def test_a_rerun_loads_just_what_has_arrived_since(spark, tmp_path, job, sql, so
 
     data, output = write_tables(tmp_path / "data", **{source.name: arrivals(1, 3, 4)}), str(tmp_path / "out")
     job(spark, data, output, cut_off=date(2024, 1, 3))
-    add_file(tmp_path / "data", source, arrivals(5, 9))
+    earlier_repeated_and_later, tied = arrivals(2, 3, 5, 9), {**arrivals(4)[0], "message_id": 40}
+    add_file(tmp_path / "data", source, [*earlier_repeated_and_later, tied])
     for cut_off in (date(2024, 1, 2), date(2024, 1, 7)):
         assert_same_table(job(spark, data, output, cut_off=cut_off).toArrow(), run_sql(sql, data))
+
+
+def test_a_stopped_load_is_finished_with_its_own_files_and_cut_off(spark, tmp_path):
+    def rows(*days):
+        return [{"record_id": day, "received_at": datetime(2024, 1, day)} for day in days]
+
+    def pending(loaded, day):
+        deliveries = new_deliveries(WALLET_TXS.read(spark, data), str(tmp_path / "files"), loaded, [date(2024, 1, day)])
+        return {name: sorted(row.record_id for row in own.collect()) for own, name in deliveries}
+
+    data = write_tables(tmp_path / "data", wallet_txs=rows(1, 3, 5))
+    first = pending([], 3)
+    add_file(tmp_path / "data", WALLET_TXS, rows(2, 9))
+    assert [*first.values(), *pending([min(first)], 6).values()] == [[1], [3, 5], [3, 5], [2], [9]]
+
+    loaded, other = sorted((tmp_path / "data" / "wallet_txs.parquet").iterdir())
+    loaded.write_bytes(other.read_bytes())
+    with pytest.raises(ValueError, match="has changed"):
+        pending([], 3)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (upkeep.apply_tx_corrections, "corrected_log"),
+        (upkeep.corrected_feature_refresh, "wallets"),
+        (upkeep.score_table_upsert, "scores"),
+    ],
+)
+def test_a_rerun_with_more_corrections_writes_no_second_base(spark, tmp_path, job, table):
+    def deletion(record):
+        return [{"correction_id": record, "record_id": record, "change_kind": "delete"}]
+
+    log = log_rows(("a", 0, "deposit"), ("b", 0, "deposit"), ("c", 0, "deposit"))
+    data, output = write_tables(tmp_path / "data", wallet_txs=log, tx_corrections=deletion(0)), tmp_path / "out"
+    job(spark, data, str(output))
+    add_file(tmp_path / "data", TX_CORRECTIONS, deletion(1))
+    assert_same_table(job(spark, data, str(output)).toArrow(), run_sql(getattr(upkeep_sql, job.__name__.upper()), data))
+    assert [".changes." in commit.name for commit in sorted((output / table).iterdir())] == [False, True, True]
+
+
+def test_a_new_base_shows_only_together_with_its_changes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["name"])
+    table.merge(frame(spark), frame(spark, a=0), table.rebase(frame(spark, a=1, b=1), "first"))
+    second = table.rebase(frame(spark, a=1, b=1, c=1), "second")
+    assert content(table) == [("b", 1)]
+    table.merge(frame(spark), frame(spark, a=0), second)
+    assert content(table) == [("b", 1), ("c", 1)]

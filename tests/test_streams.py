@@ -11,10 +11,11 @@ from tests.comparing import assert_same_table, run_sql
 from tests.sessions import session_with
 from walletlens import limits
 from walletlens.plans import streams, streams_sql
-from walletlens.sources.exports import stream_export_files
+from walletlens.plans.inputs import AS_OF
 from walletlens.sources.stored import AppendTable
 from walletlens.sources.tables import EXPORT_FILES, FEED_MESSAGES, WALLET_TXS
-from walletlens.streaming.ingest import file_arrivals
+from walletlens.streaming.ingest import watch_exports
+from walletlens.streaming.wallets import live_features
 
 SOURCES = {
     streams.stream_feed_ingest: FEED_MESSAGES,
@@ -75,15 +76,25 @@ def test_quarantine_keeps_the_raw_body(spark, resumed):
     assert (verdicts['{"a":'], verdicts["{}"]) == ("malformed", "no_wallet")
 
 
-def test_a_running_stream_takes_files_as_they_appear(spark, tmp_path):
+def test_an_empty_inbox_gives_an_empty_table(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    log = spark.readStream.schema(WALLET_TXS.schema).parquet(str(inbox))
+    for job in (watch_exports(spark, str(inbox), str(tmp_path / "a")), live_features(log, str(tmp_path / "b"), AS_OF)):
+        table = job.catch_up()
+        assert table.isEmpty() and "liquidation_ratio" in table.columns
+
+
+@pytest.mark.parametrize("piece_bytes", [20, 10**6])
+def test_a_running_stream_takes_files_as_they_appear(spark, tmp_path, piece_bytes):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()
     export = json.dumps([{"userWallet": "w", "txHash": "h"}] * 2)
-    job = file_arrivals(stream_export_files(spark, str(inbox)), str(output))
+    job = watch_exports(session_with(spark, {limits.PIECE_BYTES.key: piece_bytes}), str(inbox), str(output))
     query = job.start(every="100 milliseconds")
     try:
-        # The second file is cut off on purpose, and the last was written long before the others.
-        for name, body in (("first.json", export), ("cut.json", export[:-1]), ("last.json", export)):
+        # Two files are damaged on purpose, and the last was written long before the others.
+        for name, body in {"[1].json": export, "blank.json": "", "cut.json": export[:-1], "last.json": export}.items():
             (tmp_path / name).write_text(body)
             if name == "last.json":
                 os.utime(tmp_path / name, (made_up.NEW_YEAR, made_up.NEW_YEAR))
@@ -92,5 +103,8 @@ def test_a_running_stream_takes_files_as_they_appear(spark, tmp_path):
     finally:
         query.stop()
     assert tuple(job.result().first())[:3] == ("w", 2, 4)
-    ((name, status),) = AppendTable(spark, str(output / "rejected_files")).read().collect()
-    assert name.endswith("cut.json") and status == "invalid"
+    rejected = AppendTable(spark, str(output / "rejected_files")).read().collect()
+    assert sorted((name.split("/")[-1], status) for name, status in rejected) == [
+        ("blank.json", "invalid"),
+        ("cut.json", "invalid"),
+    ]

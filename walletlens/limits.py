@@ -46,8 +46,11 @@ COLLECTED_PARTS = Limit("collectedParts", 64)
 # Ready-made clusters that a task holds at once; more than that are compared block by block.
 BLOCK_CLUSTERS = Limit("blockClusters", 1000)
 
-# Change sets that a stored table gathers before they are folded into a new snapshot.
+# Writes that a stored table gathers before it rolls them up into one.
 TABLE_CHANGE_SETS = Limit("tableChangeSets", 16)
 
+# Appended rows are rolled up only while that rewrites at most this many bytes.
+ROLLUP_BYTES = Limit("rollupBytes", 16 * 1024**3)
+
 # Bytes of input files that one streaming batch takes in.
 BATCH_BYTES = Limit("batchBytes", 16 * 1024**3)

@@ -15,9 +15,9 @@ from pyspark.sql.types import StructType
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Rows as a frame of known size. Unlike a list given to ``createDataFrame``, it needs no Python workers."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(arrow_schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def with_every_key(found: DataFrame, keys: Iterable[Sequence[Any]], key_schema: str) -> DataFrame:

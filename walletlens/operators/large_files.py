@@ -17,20 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlens import limits
+from walletlens.domain import TRANSACTION_COLUMNS
 from walletlens.operators.grouping import summarize
-from walletlens.operators.joins import broadcast_if_small
+from walletlens.operators.joins import broadcast_if_small, lookup_join
 from walletlens.operators.transactions import parse_export_files, rejected_files
-from walletlens.workspace import Sized, materialize, sized
+from walletlens.workspace import Sized, sized, write_out
 
 # A chunk is a stretch of a file's bytes. Chunks sort by `place`, and none ends in the middle of an escape.
-CHUNK_SCHEMA = "file_name STRING, place BIGINT, chunk BINARY"
+# A file is invalid if its chunks fall short of its `size`, where that is known.
+CHUNK_SCHEMA = "file_name STRING, place BIGINT, chunk BINARY, size BIGINT"
 
 
 def parse_bodies(files: DataFrame) -> DataFrame:
-    """`parse_export_files`, materialized, with each large body shared out among tasks."""
+    """`parse_export_files`, stored as Parquet. A large body is shared out among tasks, one ``piece`` each."""
     piece_bytes = limits.PIECE_BYTES.of(files.sparkSession)
-    marked = files.selectExpr("*", f"coalesce(octet_length(body), 0) > {piece_bytes} AS is_large")
-    parsed = materialize(parse_export_files(marked.withColumn("body", F.expr("IF(is_large, NULL, body)"))))
+    marked = files.selectExpr("*", "0L AS piece", f"coalesce(octet_length(body), 0) > {piece_bytes} AS is_large")
+    parsed = write_out(parse_export_files(marked.withColumn("body", F.expr("IF(is_large, NULL, body)"))))
     whole = parsed.where("NOT is_large").drop("is_large")
     if parsed.where("is_large").isEmpty():
         return whole
@@ -42,23 +44,35 @@ def parse_bodies(files: DataFrame) -> DataFrame:
                 while start < len(body):
                     brace = body.find(b"}", start + piece_bytes)
                     end = len(body) if brace < 0 else brace
-                    yield pa.record_batch({"file_name": [name], "place": [start], "chunk": [body[start:end]]})
+                    chunk = {"file_name": [name], "place": [start], "chunk": [body[start:end]], "size": [len(body)]}
+                    yield pa.record_batch(chunk)
                     start = end
 
     large = marked.where("is_large").selectExpr("file_name", "CAST(body AS BINARY) AS body")
-    return whole.unionByName(parse_chunks(large.mapInArrow(cut_before_braces, CHUNK_SCHEMA)))
+    chunks = large.mapInArrow(cut_before_braces, CHUNK_SCHEMA).repartition("file_name", "place")
+    return whole.unionByName(parse_chunks(chunks))
 
 
 def parse_chunks(chunks: DataFrame) -> DataFrame:
-    """`parse_export_files`, materialized, for files that are given in chunks."""
-    parsed = materialize(parse_export_files(_pieces(chunks)))
+    """`parse_bodies` for files that are given in chunks."""
+    parsed = write_out(parse_export_files(_pieces(chunks)))
     rejected = sized(rejected_files(parsed).distinct())
     valid = parsed.join(broadcast_if_small(rejected), "file_name", "left_anti")
     return valid.unionByName(rejected.frame, allowMissingColumns=True)
 
 
+def numbered_records(parsed: DataFrame) -> DataFrame:
+    """The records among the rows of `parse_bodies`, each with its place in its file as ``record_no``, from 0."""
+    records, piece = parsed.where("file_status = 'ok'"), ["file_name", "piece"]
+    before = "sum(count) OVER (PARTITION BY file_name ORDER BY piece) - count AS records_before"
+    offsets = sized(records.groupBy(*piece).count().selectExpr(*piece, before))
+    return lookup_join(records, offsets, piece, "position").selectExpr(
+        "file_name", "records_before + position AS record_no", *TRANSACTION_COLUMNS
+    )
+
+
 def _pieces(chunks: DataFrame) -> DataFrame:
-    """Arrays of whole records as ``(file_name, body)``: a comma between records is replaced by two brackets."""
+    """Arrays of whole records as ``(file_name, piece, body)``: a comma between records is replaced by two brackets."""
     outline_type = "quotes BIGINT, readings ARRAY<STRUCT<rise BIGINT, comma BIGINT, comma_rise BIGINT>>"
 
     @F.arrow_udf(outline_type)
@@ -71,28 +85,33 @@ def _pieces(chunks: DataFrame) -> DataFrame:
     chunk = ["file_name", "place"]
     cuts = (
         outlined.frame.selectExpr(
-            *chunk, f"outline.readings[CAST(coalesce(sum(outline.quotes) {before}, 0) % 2 AS INT)] AS seen"
+            *chunk,
+            "sum(length(chunk)) OVER (PARTITION BY file_name) < size AS is_short",
+            f"outline.readings[CAST(coalesce(sum(outline.quotes) {before}, 0) % 2 AS INT)] AS seen",
         )
-        .selectExpr(*chunk, "seen.comma", f"coalesce(sum(seen.rise) {before}, 0) + seen.comma_rise AS depth")
-        .selectExpr(*chunk, "IF(comma >= 0 AND depth = 1, CAST(comma AS INT), NULL) AS cut")
+        .selectExpr("*", "seen.comma", f"coalesce(sum(seen.rise) {before}, 0) + seen.comma_rise AS depth")
+        .selectExpr(*chunk, "is_short", "IF(comma >= 0 AND depth = 1, CAST(comma AS INT), NULL) AS cut")
         .selectExpr("*", f"count(cut) {before} AS piece")
     )
     sides = outlined.frame.join(broadcast_if_small(Sized(cuts, outlined.rows)), chunk).selectExpr(
         *chunk,
         "piece",
         "cut",
+        "is_short",
         """posexplode(IF(cut IS NULL, array(chunk), array(
                concat(substr(chunk, 1, cut), binary(']')), concat(binary('['), substr(chunk, cut + 2))
            ))) AS (side, text)""",
     )
     pieces = summarize(
         sides,
-        ["file_name", "piece + side"],
+        ["file_name", "piece + side AS piece"],
         "concat_ws('', sort_array(collect_list(struct(place, CAST(text AS STRING) AS text))).text) AS body",
         "count(cut) > 0 AS was_cut",
+        "any(is_short) AS is_short",
     )
     # Nothing on one side of a comma is damage, though it would now read as an empty array.
-    return pieces.selectExpr("file_name", r"IF(was_cut AND body RLIKE r'^\s*\[\s*\]', '', body) AS body")
+    is_damaged = r"is_short OR was_cut AND body RLIKE r'^\s*\[\s*\]'"
+    return pieces.selectExpr("file_name", "piece", f"IF({is_damaged}, '', body) AS body")
 
 
 def _outline(chunk: bytes) -> dict:

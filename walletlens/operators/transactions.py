@@ -25,6 +25,8 @@ from walletlens.functions.times import from_epoch
 _PAYLOAD_FIELDS = dict.fromkeys(["amount", "assetPriceUSD", "assetSymbol"])
 _RECORD_FIELDS = {**dict.fromkeys(["userWallet", "txHash", "timestamp", "action"]), "actionData": _PAYLOAD_FIELDS}
 
+REJECTED_SCHEMA = "file_name STRING, file_status STRING"
+
 # The feed's timestamps have at most ten digits; more means that the sender used milliseconds.
 _LAST_FEED_SECOND = 9_999_999_999
 
@@ -88,9 +90,9 @@ def parse_export_files(files: DataFrame) -> DataFrame:
 
     ``file_status`` is ``missing`` for a null body, ``invalid`` unless the whole body is one JSON array of
     objects, ``empty`` for an array without elements, and otherwise ``ok``. A damaged file yields none of its
-    records, since there is no telling how many it lost.
+    records, since there is no telling how many it lost. ``position`` is a record's place in its body, from 0.
     """
-    kept = [name for name in files.columns if name != "body"]
+    kept = ["file_name", *files.drop("file_name", "body").columns]
     records = (
         files.selectExpr(*kept, "body IS NULL AS is_missing", f"{parse_array('body', _RECORD_FIELDS)} AS parsed")
         .selectExpr(*kept, "is_missing", f"{whole_object_array('parsed')} AS records")
@@ -102,19 +104,19 @@ def parse_export_files(files: DataFrame) -> DataFrame:
                     ELSE 'ok' END AS file_status""",
             "records",
         )
-        .selectExpr(*kept, "file_status", "explode_outer(records) AS document")
+        .selectExpr(*kept, "file_status", "posexplode_outer(records) AS (position, document)")
     )
-    return _typed_records(records, "$").selectExpr(*kept, "file_status", *TRANSACTION_COLUMNS)
+    return _typed_records(records, "$").select("file_name", "file_status", *TRANSACTION_COLUMNS, *kept[1:], "position")
 
 
 def file_transactions(parsed_files: DataFrame) -> DataFrame:
     """The records among the rows of `parse_export_files`."""
-    return parsed_files.where("file_status = 'ok'").drop("file_status")
+    return parsed_files.where("file_status = 'ok'").select("file_name", *TRANSACTION_COLUMNS)
 
 
 def rejected_files(parsed_files: DataFrame) -> DataFrame:
-    """The missing and invalid files among the rows of `parse_export_files`."""
-    return parsed_files.where("file_status IN ('missing', 'invalid')").select("file_name", "file_status")
+    """The missing, invalid and skipped files among the rows of `parse_export_files`."""
+    return parsed_files.where("file_status IN ('missing', 'invalid', 'skipped')").select("file_name", "file_status")
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:

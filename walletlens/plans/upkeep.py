@@ -7,16 +7,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.domain import SCORE_COLUMNS
+from walletlens.functions.times import unix_seconds
 from walletlens.operators.bands import apply_bands, fit_bands, with_scores
-from walletlens.operators.corrections import CorrectedLog
+from walletlens.operators.corrections import CorrectedLog, score_changes
 from walletlens.operators.features import model_features, wallet_proxies
 from walletlens.operators.joins import broadcast_if_small
 from walletlens.operators.transactions import normalize_log, validate_messages, where_parsed
-from walletlens.plans.inputs import AS_OF, FOURTH_QUARTER, by_segment, log_proxies, log_transactions, log_wallets
+from walletlens.plans.inputs import AS_OF, FOURTH_QUARTER, by_segment, log_proxies, log_wallets
 from walletlens.sources.daily_log import DailyLog
-from walletlens.sources.deliveries import new_deliveries
+from walletlens.sources.deliveries import fingerprint, first_deliveries, new_deliveries
 from walletlens.sources.merges import merge_corrections, publish_scores, refresh_wallets
-from walletlens.sources.stored import KeyedTable
+from walletlens.sources.stored import AppendTable, KeyedTable
 from walletlens.sources.tables import FEED_MESSAGES, TX_CORRECTIONS, WALLET_TXS
 from walletlens.sources.wallet_state import WalletStore
 from walletlens.workspace import materialize, output_folder
@@ -29,18 +30,27 @@ def _corrected_log(spark: SparkSession, data_dir: str) -> CorrectedLog:
     return CorrectedLog.of(WALLET_TXS.read(spark, data_dir), TX_CORRECTIONS.read(spark, data_dir))
 
 
+def _log_version(spark: SparkSession, data_dir: str) -> str:
+    return f"log-{fingerprint(WALLET_TXS.read(spark, data_dir))}"
+
+
+def _corrections_version(spark: SparkSession, data_dir: str, base: str) -> str:
+    return f"corrections-{fingerprint(TX_CORRECTIONS.read(spark, data_dir))}-{base}"
+
+
 def daily_log_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_off: date = FOURTH_QUARTER
 ) -> DataFrame:
     """Load the log into the table ``daily_log``, split by event day, and summarise each stored day.
 
-    Rows go in as deliveries by arrival time, split at ``cut_off``, and a rerun loads only what has arrived since.
-    The last delivery is offered twice, as after a stop, and stored once.
+    The log's new files go in as two deliveries, split at ``cut_off`` by arrival time. A rerun reads only the files
+    that have come since, however old their rows are. Each delivery is offered twice, as after a stop, and stored once.
     """
-    stored = DailyLog(spark, f"{output_folder(spark, output_dir)}/daily_log")
-    deliveries = new_deliveries(log_transactions(spark, data_dir), stored.table.labels(), [cut_off])
-    for rows, name in deliveries + deliveries[-1:]:
-        stored.load(rows, name)
+    folder = output_folder(spark, output_dir)
+    stored, log = DailyLog(spark, f"{folder}/daily_log"), WALLET_TXS.read(spark, data_dir)
+    for rows, name in new_deliveries(log, f"{folder}/daily_log_files", stored.table.labels(), [cut_off]):
+        for _ in range(2):
+            stored.load(normalize_log(rows), name)
     return stored.summary()
 
 
@@ -48,12 +58,13 @@ def apply_tx_corrections(spark: SparkSession, data_dir: str, output_dir: str | N
     """Merge the corrections into ``corrected_log``, a stored copy of the log, and return it.
 
     Only a record's newest correction counts: a delete removes all its rows, and anything else replaces them by one.
-    ``origin`` says whether a row was ``kept``, ``updated`` or ``inserted``.
+    ``origin`` says whether a row was ``kept``, ``updated`` or ``inserted``. The copy is written once per version of
+    the log, so a rerun writes only the corrections, and nothing if there are no new ones.
     """
     corrected = _corrected_log(spark, data_dir)
     stored = KeyedTable(spark, f"{output_folder(spark, output_dir)}/corrected_log", ["record_id"])
-    stored.replace(corrected.log.selectExpr("*", "'kept' AS origin"))
-    merge_corrections(stored, corrected)
+    base = stored.rebase(corrected.log.selectExpr("*", "'kept' AS origin"), _log_version(spark, data_dir))
+    merge_corrections(stored, corrected, _corrections_version(spark, data_dir, base))
     return stored.read()
 
 
@@ -63,11 +74,12 @@ def corrected_feature_refresh(
     """Store the table ``wallets``, then repair it for the corrections without rebuilding it.
 
     Returns every wallet's model features. Only wallets that lost or gained a corrected record were worked out
-    again, and are marked ``touched``.
+    again, and are marked ``touched``. The whole table is written once per version of the log and as-of time.
     """
     stored = KeyedTable(spark, f"{output_folder(spark, output_dir)}/wallets", ["user_wallet"])
-    stored.replace(log_wallets(spark, data_dir, as_of))
-    touched = refresh_wallets(stored, _corrected_log(spark, data_dir), as_of)
+    base = stored.rebase(log_wallets(spark, data_dir, as_of), f"{_log_version(spark, data_dir)}-{unix_seconds(as_of)}")
+    label = _corrections_version(spark, data_dir, base)
+    touched = refresh_wallets(stored, _corrected_log(spark, data_dir), as_of, label)
     marks = broadcast_if_small(touched.select("user_wallet", "true AS touched"))
     return model_features(stored.read()).join(marks, "user_wallet", "left").fillna({"touched": False})
 
@@ -81,28 +93,39 @@ def incremental_feature_merge(
 ) -> DataFrame:
     """Add the live feed to the log's wallet features, reading the log only once.
 
-    The log's tallies are stored as ``tallies``. Accepted messages are folded in by arrival time, split at
-    ``cut_off``, and a rerun takes only those that have arrived since. Returns every wallet's model features.
+    The log's tallies are stored as ``tallies``. Accepted messages are folded in, in two batches split at ``cut_off``.
+    A rerun reads only the files that have come since, and of those the messages that it has not seen. Returns every
+    wallet's model features.
     """
-    state = WalletStore(spark, f"{output_folder(spark, output_dir)}/tallies")
-    if "log" not in state.batches():
-        state.add(log_transactions(spark, data_dir), "log")
-    for messages, name in new_deliveries(FEED_MESSAGES.read(spark, data_dir), state.batches(), [cut_off]):
-        state.add(where_parsed(validate_messages(messages.distinct()).drop("body"), "verdict = 'accepted'"), name)
+    folder = output_folder(spark, output_dir)
+    state, seen = WalletStore(spark, f"{folder}/tallies"), AppendTable(spark, f"{folder}/seen", "message_id BIGINT")
+    for rows, name in new_deliveries(WALLET_TXS.read(spark, data_dir), f"{folder}/log_files", state.table.labels()):
+        state.add(normalize_log(rows), name)
+    feed, loaded = FEED_MESSAGES.read(spark, data_dir), state.table.labels()
+    for delivery in new_deliveries(feed, f"{folder}/feed_files", loaded, [cut_off], repeats_are_harmless=True):
+        messages = validate_messages(first_deliveries(delivery, seen)).drop("body")
+        state.add(where_parsed(messages, "verdict = 'accepted'"), delivery.name)
     return model_features(state.wallet_table(as_of))
 
 
 def score_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the table ``scores``, rescore after the corrections, merge in one step and report each change.
 
-    Only touched wallets are aggregated again. But the bands are fitted afresh, so any wallet may move.
+    Only touched wallets are aggregated again. But the bands are fitted afresh, so any wallet may move. A rerun
+    reports the same changes, but never puts the uncorrected scores back.
     """
     published = KeyedTable(spark, f"{output_folder(spark, output_dir)}/scores", ["user_wallet"])
     before = materialize(by_segment(log_proxies(spark, data_dir), data_dir))
-    published.replace(apply_bands(before, fit_bands(before)).select(*SCORE_COLUMNS))
+    first_scores = apply_bands(before, fit_bands(before)).select(*SCORE_COLUMNS)
+    is_first_run = not published.exists()
+    if is_first_run:
+        published.replace(first_scores)
 
     corrected = _corrected_log(spark, data_dir)
     touched = corrected.touched_wallets()
     refreshed = by_segment(wallet_proxies(normalize_log(corrected.rows_of(touched))), data_dir)
     after = before.join(broadcast_if_small(touched), "user_wallet", "left_anti").unionByName(refreshed)
-    return publish_scores(published, with_scores(after)).select("user_wallet", "old_score", "new_score", "outcome")
+    new_scores = with_scores(after)
+    written = publish_scores(published, new_scores)
+    changes = written if is_first_run else score_changes(first_scores, new_scores)
+    return changes.select("user_wallet", "old_score", "new_score", "outcome")

@@ -1,41 +1,86 @@
-"""Cutting a growing table into deliveries by arrival time, so that each row is loaded exactly once."""
+"""Cutting a growing table into deliveries by its files, so that each row is loaded exactly once, however late."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date, datetime, timedelta
+import math
+from collections.abc import Collection, Iterable, Iterator
+from datetime import date
 from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from walletlens.functions.times import as_utc, time_literal
+from walletlens.sources.stored import AppendTable
+from walletlens.workspace import sized
 
-_PREFIX = "received-before-"
-_NAME = _PREFIX + "%Y%m%dT%H%M%S%f"
+_REGISTER_SCHEMA = "file STRING, size BIGINT, shipment STRING, cut_offs ARRAY<TIMESTAMP_NTZ>"
+
+# The names of a shipment's files become a filter that spares the scan all other files.
+_FILES_PER_SHIPMENT = 10_000
 
 
 class Delivery(NamedTuple):
-    """The rows received in a span of time, named after the span's end."""
+    """Some rows, and a name that stands for just these rows in every run."""
 
     rows: DataFrame
     name: str
 
 
-def new_deliveries(rows: DataFrame, loaded: Iterable[str], cut_offs: Iterable[date] = ()) -> list[Delivery]:
-    """What has been received since the deliveries that are already ``loaded``, split at the cut-offs.
+def new_deliveries(
+    source: DataFrame,
+    register_path: str,
+    loaded: Collection[str],
+    cut_offs: Iterable[date] = (),
+    repeats_are_harmless: bool = False,
+) -> Iterator[Delivery]:
+    """The deliveries of a file scan that are not ``loaded`` yet: its new files, split at cut-offs of ``received_at``.
+
+    Files are entered in the table at ``register_path`` before they are handed out. After a stop, a delivery thus
+    has the same rows again, whatever files have come since and whatever the cut-offs are now.
 
-    It relies on ``received_at``: a row added to the table later must have a later one. Load them in order.
+    Raises:
+        ValueError: if a registered file has changed its size, unless its rows may be delivered again.
     """
-    ends = (datetime.strptime(name, _NAME) for name in loaded if name.startswith(_PREFIX))
-    start, latest = max(ends, default=datetime.min), rows.selectExpr("max(received_at)").first()[0]
-    if latest is None or latest < start:
-        return []
-    inner = sorted({moment for moment in map(as_utc, cut_offs) if start < moment <= latest})
-    return [
-        Delivery(
-            rows.where(f"received_at >= {time_literal(since)} AND received_at < {time_literal(before)}"),
-            before.strftime(_NAME),
+    register = AppendTable(source.sparkSession, register_path, _REGISTER_SCHEMA)
+    files = source.selectExpr("_metadata.file_path AS file", "_metadata.file_size AS size").distinct()
+    unseen = sized(files.join(register.read(), ["file", "size"], "left_anti"))
+    if unseen.rows:
+        if not repeats_are_harmless and (changed := unseen.frame.join(register.read(), "file", "left_semi").first()):
+            raise ValueError(f"{changed.file} has changed since it was loaded; deliver further rows as new files")
+        run = f"{register_path.rpartition('/')[2]}-{len(register.labels()):06d}"
+        shipments = math.ceil(unseen.rows / _FILES_PER_SHIPMENT)
+        moments = ", ".join(map(time_literal, sorted(set(map(as_utc, cut_offs)))))
+        entries = unseen.frame.selectExpr(
+            "*",
+            f"concat('{run}-', pmod(xxhash64(file), {shipments})) AS shipment",
+            f"CAST(array({moments}) AS ARRAY<TIMESTAMP_NTZ>) AS cut_offs",
         )
-        for since, before in pairwise([start, *inner, latest + timedelta(microseconds=1)])
-    ]
+        register.append(entries, run)
+
+    for shipment in register.read().select("shipment", "cut_offs").distinct().toArrow().sort_by("shipment").to_pylist():
+        names = [f"{shipment['shipment']}-{part}" for part in range(len(shipment["cut_offs"]) + 1)]
+        if all(name in loaded for name in names):
+            continue
+        own_files = register.read().where(F.col("shipment") == shipment["shipment"]).select("file").toArrow()
+        rows = source.where(F.col("_metadata.file_path").isin(own_files["file"].to_pylist()))
+        earlier = ["false", *(f"received_at < {time_literal(moment)}" for moment in shipment["cut_offs"]), "true"]
+        for name, (too_early, in_time) in zip(names, pairwise(earlier)):
+            if name not in loaded:
+                yield Delivery(rows.where(f"NOT {too_early} AND {in_time}"), name)
+
+
+def fingerprint(source: DataFrame) -> str:
+    """A name for the present files of a scan. It changes whenever one of them is added, removed or written again."""
+    files = source.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0]
+
+
+def first_deliveries(messages: Delivery, seen: AppendTable) -> DataFrame:
+    """Each message of a delivery once, unless an earlier one had it. ``seen`` keeps the ids, by delivery."""
+    ids = messages.rows.select("message_id")
+    lowest, highest = ids.selectExpr("min(message_id)", "max(message_id)").first()
+    known = seen.read().where(F.col("message_id").between(lowest, highest))
+    seen.append(ids.distinct().join(known, "message_id", "left_anti"), messages.name)
+    return messages.rows.distinct().join(seen.written_as(messages.name), "message_id", "left_semi")

@@ -1,78 +1,93 @@
-"""Raw exports: files that each hold one JSON array of transaction records."""
+"""Raw exports: files that each hold one JSON array of transaction records.
+
+A file's status and records do not depend on its size. A small one is parsed whole, and a large or compressed one in
+pieces. Files and folders whose names start with an underscore or a dot are not read, and are reported as ``skipped``.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens import limits
 from walletlens.operators.frames import small_frame
-from walletlens.operators.grouping import summarize
 from walletlens.operators.large_files import CHUNK_SCHEMA, parse_bodies, parse_chunks
-from walletlens.operators.transactions import file_transactions, rejected_files
-from walletlens.sources.filesystem import matching_paths
+from walletlens.operators.transactions import REJECTED_SCHEMA, file_transactions, rejected_files
+from walletlens.sources.filesystem import as_pattern, hidden_paths, listed_files, matching_paths
 from walletlens.sources.score_csv import write_csv
 from walletlens.sources.tables import EXPORT_FILES, arriving_files
-from walletlens.workspace import materialize
+from walletlens.workspace import output_folder
 
 _LOG = logging.getLogger(__name__)
 
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FILE_NAME, _BODY = "_metadata.file_path AS file_name", "CAST(content AS STRING) AS body"
 
-# A message names this many rejected files. The written report has them all.
+# The endings by which Spark's text source decompresses a file.
+_IS_COMPRESSED = r"_metadata.file_name RLIKE r'\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$'"
+
+# A message names this many rejected files, and the report that has them all.
 _NAMED_IN_MESSAGE = 10
 
 
 class InvalidExportError(ValueError):
-    """An export has missing or invalid files, and the caller asked for all or nothing."""
+    """An export has rejected files, and the caller asked for all or nothing."""
 
 
 class Export(NamedTuple):
-    """The typed records of the valid files, and the ``(file_name, file_status)`` of the others."""
+    """The stored rows of `parse_export`."""
+
+    parsed: DataFrame
+
+    @property
+    def transactions(self) -> DataFrame:
+        """The typed records of the valid files."""
+        return file_transactions(self.parsed)
 
-    transactions: DataFrame
-    rejected_files: DataFrame
+    @property
+    def rejected_files(self) -> DataFrame:
+        """The ``(file_name, file_status)`` of all other files."""
+        return rejected_files(self.parsed)
 
 
 def load_export(
     spark: SparkSession, paths: str | Sequence[str], report_dir: str | None = None, strict: bool = False
 ) -> Export:
-    """Load the export at the paths of `parse_export`, and report its missing and invalid files.
+    """Load the export at the paths of `parse_export`, and report its missing, invalid and skipped files.
 
-    They are logged, and listed in the CSV output ``rejected_files`` if there is a ``report_dir``. The load goes on
-    without them, unless it is ``strict``.
+    All of them are listed in the CSV output ``rejected_files``, in ``report_dir`` or else in the shared folder, and a
+    warning says where. The load goes on without them, unless it is ``strict``.
 
     Raises:
         InvalidExportError: if the load is strict and any file is rejected.
     """
-    parsed = parse_export(spark, paths)
-    rejected = rejected_files(parsed)
-    if report_dir:
-        write_csv(rejected.hint("rebalance"), report_dir, "rejected_files")
-    if examples := rejected.orderBy("file_name").take(_NAMED_IN_MESSAGE):
-        message = "Rejected files include " + ", ".join(f"{name} ({status})" for name, status in examples)
+    export, report_dir = Export(parse_export(spark, paths)), output_folder(spark, report_dir)
+    write_csv(export.rejected_files.hint("rebalance"), report_dir, "rejected_files")
+    if examples := export.rejected_files.orderBy("file_name").take(_NAMED_IN_MESSAGE):
+        named = ", ".join(f"{name} ({status})" for name, status in examples)
+        message = f"Rejected files include {named}. All are listed in {report_dir}/rejected_files"
         if strict:
             raise InvalidExportError(message)
         _LOG.warning(message)
-    return Export(file_transactions(parsed), rejected)
+    return export
 
 
 def parse_export(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The rows of `parse_export_files` for the files at some paths, parsed once and materialized.
+    """The rows of `parse_export_files` for the files at some paths, parsed once and stored.
 
     A path is a JSON file of any size, a folder of them or a glob pattern. One that ends in ``.parquet`` is an
     archive of ``(file_name, body)`` rows, and one that names nothing counts as a missing file.
     """
     paths = [paths] if isinstance(paths, str) else list(dict.fromkeys(paths))
-    present = [path for path in paths if matching_paths(spark, path)]
+    present = [path for path in paths if any(matching_paths(spark, path))]
     archives = [path for path in present if path.rstrip("/").endswith(".parquet")]
     files = spark.read.schema(EXPORT_FILES.schema).parquet(*archives)
     if missing := [(path, None) for path in paths if path not in present]:
@@ -81,51 +96,87 @@ def parse_export(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     if not loose:
         return parse_bodies(files)
 
-    piece_bytes = limits.PIECE_BYTES.of(spark)
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(loose)
-    small = found.where(f"length <= {piece_bytes}").selectExpr(_FILE_NAME, _BODY)
-    parsed = parse_bodies(files.unionByName(small).unionByName(_files_of_no_bytes(found)))
-    if found.where(f"length > {piece_bytes}").isEmpty():
-        return parsed
-    return parsed.unionByName(parse_chunks(_read_chunks(spark, loose, piece_bytes)))
+    found = _binary_files(spark, loose)
+    parsed = parse_bodies(files.unionByName(found.where(_is_small(spark)).selectExpr(_FILE_NAME, _BODY)))
+    if not found.where(f"NOT {_is_small(spark)}").isEmpty():
+        parsed = parsed.unionByName(_parse_in_pieces(spark, loose))
+    return parsed.unionByName(_passed_over(found, loose), allowMissingColumns=True)
 
 
 def stream_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``(file_name, body)`` of each JSON file that appears in a folder.
+    """Each file that is moved into a folder: ``(file_name, body)`` if it is small, and otherwise its ``path``."""
 
-    Files must be moved in complete, and be under 2 GB. A file of no bytes goes unnoticed.
-    """
-    return arriving_files(spark, _BINARY_FILE_SCHEMA).format("binaryFile").load(folder).selectExpr(_FILE_NAME, _BODY)
+    def arriving() -> DataFrame:
+        return arriving_files(spark, _BINARY_FILE_SCHEMA).format("binaryFile").load(folder, recursiveFileLookup=True)
+
+    small = arriving().where(_is_small(spark)).selectExpr(_FILE_NAME, _BODY)
+    return small.unionByName(arriving().where(f"NOT {_is_small(spark)}").select("path"), allowMissingColumns=True)
+
+
+def parse_arrivals(batch: DataFrame) -> DataFrame:
+    """`parse_export` for a batch of `stream_export_files`, or of plain ``(file_name, body)`` rows."""
+    if "path" not in batch.columns:
+        return parse_bodies(batch)
+    parsed = parse_bodies(batch.where("path IS NULL").drop("path"))
+    # The bound on a batch's bytes also bounds the number of its files.
+    if paths := [as_pattern(row.path) for row in batch.where("path IS NOT NULL").select("path").collect()]:
+        parsed = parsed.unionByName(_parse_in_pieces(batch.sparkSession, paths))
+    return parsed
+
+
+def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``(file_name, file_status)`` of a folder's files that no scan or stream yields a row for."""
+    return _passed_over(_binary_files(spark, [folder]), [folder])
+
+
+def _is_small(spark: SparkSession) -> str:
+    return f"(_metadata.file_size <= {limits.PIECE_BYTES.of(spark)} AND NOT {_IS_COMPRESSED})"
+
+
+def _binary_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+
+
+def _passed_over(found: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Files of no bytes are invalid, and hidden ones are skipped. A writer's success marker is no export file."""
+    spark = found.sparkSession
+    blank = listed_files(found).join(found.selectExpr(_FILE_NAME), "file_name", "left_anti")
+    hidden = {name for path in paths for name in hidden_paths(spark, path) if not name.endswith("/_SUCCESS")}
+    skipped = small_frame(spark, ((name, "skipped") for name in hidden), REJECTED_SCHEMA)
+    return blank.selectExpr("file_name", "'invalid' AS file_status").unionByName(skipped)
 
 
-def _files_of_no_bytes(found: DataFrame) -> DataFrame:
-    """A scan lists these but passes over them, and they must be reported like any other invalid file."""
-    names = (uri.replace(":///", ":/", 1) for uri in found.inputFiles())
-    listed = small_frame(found.sparkSession, ((name, "") for name in names), EXPORT_FILES.schema)
-    return listed.join(found.selectExpr(_FILE_NAME), "file_name", "left_anti")
+def _parse_in_pieces(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Parse the files that are not small. Read as lines that end at a closing brace, they split like any text."""
 
+    def chunks(condition: str, size: str, **options: bool) -> DataFrame:
+        lines = spark.read.options(**options).text(list(paths), lineSep="}", recursiveFileLookup=True).where(condition)
+        described = lines.selectExpr(_FILE_NAME, "_metadata.file_block_start", "BINARY(value)", f"{size} AS size")
+        return described.mapInArrow(partial(_join_lines, limits.PIECE_BYTES.of(spark)), CHUNK_SCHEMA)
 
-def _read_chunks(spark: SparkSession, paths: Sequence[str], piece_bytes: int) -> DataFrame:
-    """The large files in chunks. Read as lines that end at a closing brace, a file splits like any text file."""
-    lines = (
-        spark.read.text(list(paths), lineSep="}", recursiveFileLookup=True)
-        .where(f"_metadata.file_size > {piece_bytes}")
-        .selectExpr(_FILE_NAME, "_metadata.file_size", "_metadata.file_block_start", "CAST(value AS BINARY)")
+    # A damaged archive ends early or gives nothing. With a blank first chunk it is still there, and is invalid.
+    compressed = _binary_files(spark, paths).where(_IS_COMPRESSED)
+    parts = (
+        chunks(f"NOT {_is_small(spark)} AND NOT {_IS_COMPRESSED}", "_metadata.file_size"),
+        chunks(_IS_COMPRESSED, "BIGINT(NULL)", ignoreCorruptFiles=True),
+        compressed.selectExpr(_FILE_NAME, "-1L AS place", "BINARY('') AS chunk", "BIGINT(NULL) AS size"),
     )
-    chunks = materialize(lines.mapInArrow(partial(_join_lines, piece_bytes), f"{CHUNK_SCHEMA}, size BIGINT"))
-    # A brace at the very end of a file starts no line, and shows only as a missing byte.
-    ends = summarize(chunks, ["file_name", "size"], "sum(length(chunk)) AS found", "max(place) + 1 AS place")
-    last_braces = ends.where("found < size").selectExpr("file_name", "place", "binary('}') AS chunk")
-    return chunks.drop("size").unionByName(last_braces)
+    return parse_chunks(reduce(DataFrame.unionByName, parts))
 
 
 def _join_lines(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the braces back between the lines of each split, which arrive in order, and pack them into chunks."""
-    lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
-    for (name, size, split_start), split in groupby(lines, itemgetter(0, 1, 2)):
-        texts = (b"}" + text if split_start or number else text for number, (*_, text) in enumerate(split))
-        for place, first in enumerate(texts, split_start):
-            chunk = bytearray(first)
-            while len(chunk) < piece_bytes and (text := next(texts, None)):
-                chunk += text
-            yield pa.record_batch({"file_name": [name], "place": [place], "chunk": [bytes(chunk)], "size": [size]})
+    split, place = None, 0
+    for batch in batches:
+        names, starts, lines, sizes = batch.columns
+        changes = pc.or_(pc.not_equal(names[1:], names[:-1]), pc.not_equal(starts[1:], starts[:-1]))
+        for first, after in pairwise([0, *(np.flatnonzero(changes) + 1), len(lines)]):
+            if split != (names[first], starts[first]):
+                split, place = (names[first], starts[first]), starts[first].as_py()
+            pieces = np.cumsum(pc.binary_length(lines[first:after]).to_numpy() + 1) // piece_bytes
+            bounds = first + np.flatnonzero(np.diff(pieces, prepend=-1, append=-1))
+            for joined in pc.binary_join(pa.ListArray.from_arrays(bounds, lines.cast(pa.binary())), b"}"):
+                chunk = (b"}" if place else b"") + joined.as_py()
+                columns = [names.slice(first, 1), [place], [chunk], sizes.slice(first, 1)]
+                yield pa.record_batch(columns, ["file_name", "place", "chunk", "size"])
+                place += 1

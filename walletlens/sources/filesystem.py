@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from itertools import count
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -11,10 +15,43 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that a path or glob pattern names."""
+def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The files and folders that a path or glob pattern names, fetched one by one."""
     filesystem, path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
+    return (status.getPath().toString() for status in filesystem.globStatus(path) or ())
+
+
+def as_pattern(path: str) -> str:
+    """The glob pattern that names just this path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def hidden_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """What Spark's readers pass over at or below a path, because its name starts with an underscore or a dot."""
+    folder, _, name = pattern.rstrip("/").rpartition("/")
+    if name.startswith(("_", ".")) and name not in (".", ".."):
+        yield from matching_paths(spark, pattern)
+    elif name.startswith("*"):
+        yield from matching_paths(spark, f"{folder or '.'}/[_.]{name}")
+    for depth in count():
+        folders = pattern + "/[^_.]*" * depth
+        if not any(matching_paths(spark, f"{folders}/*")):
+            return
+        yield from matching_paths(spark, f"{folders}/[_.]*")
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``file_name`` of every file under a scan, with or without rows. The list stays in Spark's own process."""
+    spark = scan.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).selectExpr(r"regexp_replace(value, r'^(\w+):///', '$1:/') AS file_name")
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder and below."""
+    filesystem, path = _resolve(spark, folder)
+    return filesystem.getContentSummary(path).getLength()
 
 
 def move_if_present(spark: SparkSession, source: str, destination: str) -> None:

@@ -13,15 +13,17 @@ from walletlens.sources.stored import KeyedTable
 from walletlens.workspace import Sized, materialize
 
 
-def merge_corrections(stored_log: KeyedTable, corrected: CorrectedLog) -> None:
+def merge_corrections(stored_log: KeyedTable, corrected: CorrectedLog, label: str | None = None) -> None:
     """Apply corrections to a stored copy of the log, keyed by ``record_id``. Other records are not rewritten."""
-    stored_log.merge(corrected.upserts_with_origin(), deletes=corrected.corrected_ids)
+    stored_log.merge(corrected.upserts_with_origin(), corrected.corrected_ids, label)
 
 
-def refresh_wallets(stored_wallets: KeyedTable, corrected: CorrectedLog, as_of: datetime) -> Sized:
+def refresh_wallets(
+    stored_wallets: KeyedTable, corrected: CorrectedLog, as_of: datetime, label: str | None = None
+) -> Sized:
     """Work out again the wallets that corrections touch, and return them. One left without rows is deleted."""
     touched = corrected.touched_wallets()
-    stored_wallets.merge(wallet_table(normalize_log(corrected.rows_of(touched)), as_of), deletes=touched.frame)
+    stored_wallets.merge(wallet_table(normalize_log(corrected.rows_of(touched)), as_of), touched.frame, label)
     return touched
 
 

@@ -24,11 +24,13 @@ _FORMAT = {
 def write_csv(rows: DataFrame, output_dir: str, name: str) -> None:
     """Write the output of this name, a folder of CSV parts, in place of whatever is there.
 
-    The folder is the caller's, so nothing in it is deleted: an earlier output is kept under ``_superseded``.
+    It is written under ``_staging`` and then swapped in, so a failed write leaves the earlier output in place. The
+    folder is the caller's, so nothing in it is deleted: an earlier output is kept under ``_superseded``.
     """
-    path, now = f"{output_dir}/{name}", datetime.now(timezone.utc)
-    move_if_present(rows.sparkSession, path, f"{output_dir}/_superseded/{name}-{now:%Y%m%dT%H%M%S%f}")
-    rows.write.options(**_FORMAT).csv(path)
+    path, version = f"{output_dir}/{name}", f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    rows.write.options(**_FORMAT).csv(f"{output_dir}/_staging/{version}")
+    move_if_present(rows.sparkSession, path, f"{output_dir}/_superseded/{version}")
+    move_if_present(rows.sparkSession, f"{output_dir}/_staging/{version}", path)
 
 
 def write_scores(scores: DataFrame, output_dir: str, algorithm: str) -> None:

@@ -4,6 +4,8 @@ Each write goes to a new ``commit=...`` subfolder, and counts only once Spark ha
 there. So a reader sees a write entirely or not at all, and nothing is ever overwritten or removed. A write may
 carry a label, such as a batch number; one whose label is already committed is skipped.
 
+Small writes are rolled up in tiers, so a read opens few folders and a row is rewritten only a few times.
+
 A table expects one writer at a time. With a table format such as Delta Lake or Iceberg at hand, the three writes
 here are its append, overwrite and ``MERGE``.
 """
@@ -19,9 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlens import limits
-from walletlens.sources.filesystem import matching_paths
+from walletlens.operators.joins import broadcast_if_small
+from walletlens.sources.filesystem import folder_bytes, matching_paths
+from walletlens.workspace import Sized
+
+# A commit holds the whole table, a whole table that waits for its first changes, or changes. One that stands for a
+# run of earlier changes has the kind rollup-<tier>-<number of the first of them>.
+_SNAPSHOT, _BASE, _CHANGES, _ROLLUP = "snapshot", "base", "changes", "rollup"
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_BUCKETS, _BUCKETS_PER_RUN = 16_384, 16
 
 
 class _Commit(NamedTuple):
@@ -30,12 +38,27 @@ class _Commit(NamedTuple):
     label: str
     path: str
 
+    @property
+    def tier(self) -> int:
+        return int(self.kind.split("-")[1]) if self.kind.startswith(_ROLLUP) else 0
+
+    @property
+    def replaces_from(self) -> int:
+        """The number from which on this commit stands for all commits up to itself."""
+        if self.kind.startswith(_ROLLUP):
+            return int(self.kind.split("-")[2])
+        return self.number if self.kind == _CHANGES else 0
+
 
 class _CommittedFolder:
-    """The commits under a path. ``schema``, in DDL, saves reading it from the files and allows for none."""
+    """The commits under a path. ``schema``, in DDL, saves reading it from the files and allows for none.
+
+    Rows are stored in order of a hash of the column ``found_by``, if there is one. Reading the rows of a few of its
+    values then skips the files, row groups and pages of all others.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, found_by: str | None = None) -> None:
+        self.spark, self.path, self.schema, self.found_by = spark, path, schema, found_by
         self._known_to_writer: list[_Commit] = []
 
     def exists(self) -> bool:
@@ -57,42 +80,92 @@ class _CommittedFolder:
             commits.append(_Commit(int(number), kind, label, folder))
         return sorted(commits)
 
+    def _live_commits(self) -> list[_Commit]:
+        """The commits that no later one stands for."""
+        commits, live = list(self._commits()), []
+        while len(commits) > 1 and commits[-1].kind == _BASE:
+            commits.pop()
+        for commit in reversed(commits):
+            if not live or commit.number < live[-1].replaces_from:
+                live.append(commit)
+        return live[::-1]
+
     def _commit(self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()) -> None:
         if label is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-', unlike {label!r}")
         earlier = self._commits()
         number = earlier[-1].number + 1 if earlier else 1
         folder = f"{self.path}/commit={number:010d}.{kind}.{label or ''}.{uuid.uuid4().hex[:12]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*partition_by).parquet(folder)
+        writer = self._laid_out(rows, partition_by).write.partitionBy(*partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         self._known_to_writer = [*earlier, _Commit(number, kind, label or "", folder)]
         self.schema = self.schema or rows.drop("_deleted").schema.toNullable().toDDL()
 
-    def _load(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Rebalancing makes few files per value or run of buckets, and splits a hot one."""
+        if partition_by:
+            return rows.hint("rebalance", *partition_by)
+        if not self.found_by:
+            return rows
+        bucketed = rows.selectExpr("*", self._bucket, f"_bucket div {_BUCKETS_PER_RUN} AS _run")
+        return bucketed.hint("rebalance", "_run").sortWithinPartitions("_bucket").drop("_run")
+
+    @property
+    def _bucket(self) -> str:
+        return f"INT(pmod(xxhash64({self.found_by}), {_BUCKETS})) AS _bucket"
+
+    def _load(self, commits: Sequence[_Commit], condition: str = "true") -> DataFrame:
         """The rows of some commits, with the columns ``commit`` and ``_deleted``."""
         if self.schema is None:
             if not commits:
                 raise FileNotFoundError(f"Nothing has been committed to {self.path}")
-            self.schema = self.spark.read.parquet(commits[-1].path).drop("_deleted").schema.toDDL()
-        reader = self.spark.read.schema(f"{self.schema}, _deleted BOOLEAN, commit STRING")
-        return (reader.option("basePath", self.path) if commits else reader).parquet(*(c.path for c in commits))
+            self.schema = self.spark.read.parquet(commits[-1].path).drop("_deleted", "_bucket").schema.toDDL()
+        reader = self.spark.read.schema(f"{self.schema}, _bucket INT, _deleted BOOLEAN, commit STRING")
+        rows = (reader.option("basePath", self.path) if commits else reader).parquet(*(c.path for c in commits))
+        return rows.where(condition).drop("_bucket")
+
+    def _current(self, condition: str) -> DataFrame:
+        return self._load(self._live_commits(), condition).drop("commit", "_deleted")
+
+    def read(self, only: Sized | None = None) -> DataFrame:
+        """All rows, or those whose ``found_by`` value occurs in a frame."""
+        if only is None:
+            return self._current("true")
+        condition = "true"
+        if only.rows < _BUCKETS:
+            buckets = {row[0] for row in only.frame.selectExpr(self._bucket).collect()}
+            condition = f"_bucket IN ({', '.join(map(str, buckets or [-1]))})"
+        return self._current(condition).join(broadcast_if_small(only.select(self.found_by)), self.found_by, "left_semi")
+
+    def written_as(self, label: str) -> DataFrame:
+        """The rows that a labelled write added."""
+        own = [commit for commit in self._commits() if commit.label == label]
+        return self._load(own, "_deleted IS NOT TRUE").drop("commit", "_deleted")
+
+    def _full_tier(self, changes: Sequence[_Commit]) -> Sequence[_Commit]:
+        """The latest changes, if so many of them are of one tier that they are due to be rolled up."""
+        most = max(2, limits.TABLE_CHANGE_SETS.of(self.spark))
+        run = changes[-most:]
+        return run if len(run) == most and len({commit.tier for commit in run}) == 1 else []
+
+    def _roll_up(self, run: Sequence[_Commit], rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        kind = f"{_ROLLUP}-{run[0].tier + 1}-{run[0].replaces_from}"
+        self._commit(rows if partition_by or self.found_by else rows.hint("rebalance"), kind, None, partition_by)
+
+    def _bytes(self, commits: Sequence[_Commit]) -> int:
+        return sum(folder_bytes(self.spark, commit.path) for commit in commits)
 
 
 class AppendTable(_CommittedFolder):
     """A table that only gains rows."""
 
     def append(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> None:
-        """Add the rows, once per label. A partitioned write makes few files per value and splits a hot one."""
+        """Add the rows, once per label."""
         if label in self.labels():
             return
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
         self._commit(rows, _CHANGES, label, partition_by)
-
-    def read(self, label: str | None = None) -> DataFrame:
-        """All rows, or those that were added under a label."""
-        commits = [commit for commit in self._commits() if label in (None, commit.label)]
-        return self._load(commits).drop("commit", "_deleted")
+        while (run := self._full_tier(self._live_commits())) and self._bytes(run) <= limits.ROLLUP_BYTES.of(self.spark):
+            self._roll_up(run, self._load(run).drop("commit", "_deleted"), partition_by)
 
 
 class SnapshotTable(_CommittedFolder):
@@ -101,27 +174,36 @@ class SnapshotTable(_CommittedFolder):
     def replace(self, rows: DataFrame) -> None:
         self._commit(rows, _SNAPSHOT, None)
 
-    def read(self) -> DataFrame:
-        return self._load(self._commits()[-1:]).drop("commit", "_deleted")
-
 
 class KeyedTable(SnapshotTable):
     """A table with upserts and deletes by non-null ``keys``, at a cost that follows the change and not the table.
 
-    Changes are stored beside the latest snapshot and applied on reading. Every so often they are folded into a
-    new snapshot, which keeps reading cheap.
+    Changes are stored beside the latest snapshot and applied on reading. They are folded into a new snapshot only
+    once they have grown to half its size. ``found_by`` must be one of the keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> None:
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None, found_by: str | None = None
+    ) -> None:
+        super().__init__(spark, path, schema, found_by)
         self.keys = list(keys)
 
+    def rebase(self, rows: DataFrame, label: str) -> str:
+        """Start anew from these rows, unless the latest start had this label. Returns a name for that start.
+
+        Readers keep the table as it was until the next `merge`, so they never see a start without its changes.
+        """
+        bases = [commit for commit in self._commits() if commit.kind == _BASE]
+        if not bases or bases[-1].label != label:
+            self._commit(rows, _BASE, label)
+            bases = self._commits()
+        return f"on-{bases[-1].number}"
+
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, label: str | None = None) -> None:
         """In one step, remove all rows of the keys in either frame and add the ``upserts``."""
         if label in self.labels():
             return
-        live = self._live_commits()
-        if not live:
+        if not self.exists():
             self._commit(upserts, _SNAPSHOT, label)
             return
         changes = upserts.withColumn("_deleted", F.lit(False))
@@ -129,22 +211,23 @@ class KeyedTable(SnapshotTable):
             removals = deletes.selectExpr(*self.keys, "true AS _deleted")
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._commit(changes, _CHANGES, label)
-        if len(live) >= limits.TABLE_CHANGE_SETS.of(self.spark):
-            self.replace(self.read().hint("rebalance"))
-
-    def read(self) -> DataFrame:
+        while run := self._full_tier((live := self._live_commits())[1:]):
+            if 2 * self._bytes(live[1:]) >= self._bytes(live[:1]):
+                self.replace(self.read() if self.found_by else self.read().hint("rebalance"))
+            else:
+                self._roll_up(run, self._net_changes(run))
+
+    def _net_changes(self, commits: Sequence[_Commit], condition: str = "true") -> DataFrame:
+        """For each key, its rows in the last of the commits that has it."""
+        is_latest = f"commit = max(commit) OVER (PARTITION BY {', '.join(self.keys)})" if len(commits) > 1 else "true"
+        marked = self._load(commits, condition).selectExpr("*", f"{is_latest} AS _latest")
+        return marked.where("_latest").drop("_latest", "commit")
+
+    def _current(self, condition: str) -> DataFrame:
         live = self._live_commits()
-        snapshot = self._load(live[:1]).drop("commit", "_deleted")
+        snapshot = self._load(live[:1], condition).drop("commit", "_deleted")
         if len(live) <= 1:
             return snapshot
-        changes = self._load(live[1:])
-        is_latest = f"commit = max(commit) OVER (PARTITION BY {', '.join(self.keys)})" if len(live) > 2 else "true"
-        upserts = changes.selectExpr("*", f"{is_latest} AS _latest").where("_latest AND NOT _deleted")
-        unchanged = snapshot.join(changes.select(*self.keys), self.keys, "left_anti")
+        unchanged = snapshot.join(self._load(live[1:], condition).select(*self.keys), self.keys, "left_anti")
+        upserts = self._net_changes(live[1:], condition).where("NOT _deleted")
         return upserts.select(*snapshot.columns).unionByName(unchanged)
-
-    def _live_commits(self) -> list[_Commit]:
-        """The latest snapshot and the changes since."""
-        commits = self._commits()
-        snapshots = [place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[snapshots[-1] :] if snapshots else []

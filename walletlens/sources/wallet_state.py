@@ -2,61 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from walletlens.domain import TRANSACTION_SCHEMA
 from walletlens.functions.times import time_literal
 from walletlens.operators.features import WALLET_MEASURES, asset_tallies, features_from_totals, wallet_totals
+from walletlens.operators.frames import small_frame
 from walletlens.operators.grouping import Measure, merge_tallies
-from walletlens.operators.joins import broadcast_if_small
 from walletlens.sources.stored import KeyedTable
-from walletlens.workspace import Sized, sized
+from walletlens.workspace import sized
 
 
 class TallyStore:
-    """Measures per wallet, and optionally per ``split_by`` within it, into which batches are folded."""
+    """Measures per wallet, into which batches of transactions are folded. A batch reads its own wallets only.
+
+    ``tally`` gives a batch's measures per ``user_wallet``, and per any other columns that it returns.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, measures: Sequence[Measure], split_by: Sequence[str] = ()
+        self, spark: SparkSession, path: str, measures: Sequence[Measure], tally: Callable[[DataFrame], DataFrame]
     ) -> None:
-        self.table = KeyedTable(spark, path, ["user_wallet"])
-        self._measures, self._keys = measures, ["user_wallet", *split_by]
-
-    def fold(self, tallies: DataFrame, batch: str) -> Sized:
-        """Merge in a named batch, once however often it is given. Returns its wallets, which alone are written."""
-        new = sized(tallies)
-        merged = new.frame
+        blank = tally(small_frame(spark, [], f"file_name STRING, {TRANSACTION_SCHEMA}"))
+        self.table = KeyedTable(spark, path, ["user_wallet"], blank.schema.toNullable().toDDL(), "user_wallet")
+        self._measures, self._tally = measures, tally
+        self._keys = blank.drop(*(measure.name for measure in measures)).columns
+
+    def add(self, transactions: DataFrame, batch: str) -> None:
+        """Count a named batch, once however often it is given and in any order of batches."""
+        if batch in self.table.labels():
+            return
+        merged = self._tally(transactions)
         if self.table.exists():
-            merged = merge_tallies(self.read(new).unionByName(new.frame), self._keys, self._measures)
+            new = sized(merged)
+            merged = merge_tallies(self.table.read(new).unionByName(new.frame), self._keys, self._measures)
         self.table.merge(merged, label=batch)
-        return new.select("user_wallet")
 
-    def read(self, wallets: Sized | None = None) -> DataFrame:
-        """The tallies of all wallets, or of those that occur in a frame."""
-        if wallets is None:
-            return self.table.read()
-        return self.table.read().join(broadcast_if_small(wallets.select("user_wallet")), "user_wallet", "left_semi")
 
-
-class WalletStore:
+class WalletStore(TallyStore):
     """All that the wallet table needs from past transactions, so that they are never read again.
 
     It holds no as-of time, so recency is right whenever it is asked for.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._tallies = TallyStore(spark, path, WALLET_MEASURES, ["asset_symbol"])
-
-    def batches(self) -> set[str]:
-        """The names of the batches added so far."""
-        return self._tallies.table.labels()
-
-    def add(self, transactions: DataFrame, batch: str) -> Sized:
-        """Count a named batch, once however often it is given and in any order of batches. Returns its wallets."""
-        return self._tallies.fold(asset_tallies(transactions), batch)
+        super().__init__(spark, path, WALLET_MEASURES, asset_tallies)
 
-    def wallet_table(self, as_of: datetime, wallets: Sized | None = None) -> DataFrame:
-        """The wallet table over everything added so far, for all wallets or for those that occur in a frame."""
-        return features_from_totals(wallet_totals(self._tallies.read(wallets)), time_literal(as_of))
+    def wallet_table(self, as_of: datetime, batch: str | None = None) -> DataFrame:
+        """The wallet table over everything added so far, or the rows of a batch's wallets as it left them."""
+        tallies = self.table.read() if batch is None else self.table.written_as(batch)
+        return features_from_totals(wallet_totals(tallies), time_literal(as_of))

@@ -6,19 +6,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.domain import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from walletlens.operators.features import RISK_MEASURES, wallet_measures, with_risk_figures
 from walletlens.operators.grouping import count_of, merge_tallies, tally
-from walletlens.operators.large_files import parse_bodies
-from walletlens.operators.transactions import file_transactions, rejected_files, validate_messages
+from walletlens.operators.transactions import REJECTED_SCHEMA, file_transactions, rejected_files, validate_messages
+from walletlens.sources.exports import parse_arrivals, passed_over_files, stream_export_files
 from walletlens.sources.stored import AppendTable
 from walletlens.sources.tables import FEED_MESSAGES
 from walletlens.sources.wallet_state import TallyStore
 from walletlens.streaming.job import StreamJob
 
 
+class Quarantine(AppendTable):
+    """The table ``quarantine`` of a job's folder: rejected messages as they came, with their verdicts."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, f"{folder}/quarantine", f"{FEED_MESSAGES.schema}, verdict STRING")
+
+    def take_rejects(self, validated: DataFrame, label: str) -> None:
+        self.append(validated.where("verdict != 'accepted'").drop(*TRANSACTION_COLUMNS), label)
+
+
 def feed_ingest(messages: DataFrame, folder: str) -> StreamJob:
     """Append each feed message once: typed to the table ``accepted``, or raw with its verdict to ``quarantine``.
 
@@ -27,18 +37,22 @@ def feed_ingest(messages: DataFrame, folder: str) -> StreamJob:
     """
     spark = messages.sparkSession
     accepted = AppendTable(spark, f"{folder}/accepted", f"message_id BIGINT, {TRANSACTION_SCHEMA}")
-    quarantine = AppendTable(spark, f"{folder}/quarantine", f"{FEED_MESSAGES.schema}, verdict STRING")
+    quarantine = Quarantine(spark, folder)
 
     def store(batch: DataFrame, label: str) -> None:
         accepted.append(batch.where("verdict = 'accepted'").select("message_id", *TRANSACTION_COLUMNS), label)
-        quarantine.append(batch.where("verdict != 'accepted'").drop(*TRANSACTION_COLUMNS), label)
+        quarantine.take_rejects(batch, label)
 
     def all_messages() -> DataFrame:
         typed = accepted.read().selectExpr("message_id", "'accepted' AS verdict", *TRANSACTION_COLUMNS)
         return typed.unionByName(quarantine.read().select("message_id", "verdict"), allowMissingColumns=True)
 
-    first_deliveries = messages.mapInArrow(_drop_nearby_copies, messages.schema).dropDuplicates(["message_id"])
-    return StreamJob(validate_messages(first_deliveries), store, folder, all_messages, stateful=True)
+    return StreamJob(validated_once(messages), store, folder, all_messages, stateful=True)
+
+
+def validated_once(messages: DataFrame) -> DataFrame:
+    """`validate_messages` on a stream, without its redeliveries."""
+    return validate_messages(messages.mapInArrow(_drop_nearby_copies, messages.schema).dropDuplicates(["message_id"]))
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,26 +61,38 @@ def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield batch.take(np.unique(batch["message_id"].to_numpy(), return_index=True)[1])
 
 
-def file_arrivals(files: DataFrame, folder: str) -> StreamJob:
+def watch_exports(spark: SparkSession, inbox: str, folder: str) -> StreamJob:
+    """`file_arrivals` for the JSON files of any size that are moved into a folder."""
+    return file_arrivals(stream_export_files(spark, inbox), folder, inbox)
+
+
+def file_arrivals(files: DataFrame, folder: str, inbox: str | None = None) -> StreamJob:
     """Keep each wallet's risk figures current from a stream of ``(file_name, body)``.
 
-    Missing and invalid files go to the table ``rejected_files`` and do not stop the stream.
+    Missing and invalid files go to the table ``rejected_files`` and do not stop the stream. So do the empty and
+    hidden files of the ``inbox`` folder, if the stream has one.
     """
     spark = files.sparkSession
     measures = [*wallet_measures("total_transactions", "last_tx_time"), *RISK_MEASURES]
     num_files = count_of("num_files")
-    wallets = TallyStore(spark, f"{folder}/wallets", [*measures, num_files])
-    rejected = AppendTable(spark, f"{folder}/rejected_files", "file_name STRING, file_status STRING")
+
+    def per_wallet(records: DataFrame) -> DataFrame:
+        per_file = tally(records.where("user_wallet IS NOT NULL"), ["user_wallet", "file_name"], measures)
+        return merge_tallies(per_file, ["user_wallet"], measures, num_files.over_rows)
+
+    wallets = TallyStore(spark, f"{folder}/wallets", [*measures, num_files], per_wallet)
+    rejected = AppendTable(spark, f"{folder}/rejected_files", REJECTED_SCHEMA)
 
     def store(batch: DataFrame, label: str) -> None:
-        parsed = parse_bodies(batch)
-        rejected.append(rejected_files(parsed), label)
-        records = file_transactions(parsed).where("user_wallet IS NOT NULL")
-        per_file = tally(records, ["user_wallet", "file_name"], measures)
-        wallets.fold(merge_tallies(per_file, ["user_wallet"], measures, num_files.over_rows), label)
+        parsed = parse_arrivals(batch)
+        report = rejected_files(parsed)
+        if inbox:
+            report = report.unionByName(passed_over_files(spark, inbox).subtract(rejected.read()))
+        rejected.append(report, label)
+        wallets.add(file_transactions(parsed), label)
 
     def risk_figures() -> DataFrame:
-        return with_risk_figures(wallets.read()).selectExpr(
+        return with_risk_figures(wallets.table.read()).selectExpr(
             "user_wallet",
             "num_files",
             "total_transactions",

@@ -59,13 +59,14 @@ def liquidation_alerts(log: DataFrame, folder: str, window_seconds: int = ALERT_
     wallets, from their first new event to one window after their last. A join of two streams would instead need a
     watermark, and would emit every pair of a borrow and a liquidation.
     """
-    events = AppendTable(log.sparkSession, f"{folder}/events", _EVENT_SCHEMA)
+    events = AppendTable(log.sparkSession, f"{folder}/events", _EVENT_SCHEMA, found_by="user_wallet")
     alerts = KeyedTable(log.sparkSession, f"{folder}/alerts", ["record_id"], _ALERT_SCHEMA)
 
     def store(batch: DataFrame, label: str) -> None:
         events.append(batch.distinct(), label)
-        spans = _NewSpans.of(events.read(label), "tx_epoch", "tx_epoch")
-        found = quick_liquidations(spans.near(events.read(), "tx_epoch", "tx_epoch", window_seconds), window_seconds)
+        spans = _NewSpans.of(events.written_as(label), "tx_epoch", "tx_epoch")
+        nearby = spans.near(events.read(spans.wallets), "tx_epoch", "tx_epoch", window_seconds)
+        found = quick_liquidations(nearby, window_seconds)
         # An earlier liquidation is unaffected, and was counted here over only a part of its window.
         second = to_epoch("liquidation_time")
         alerts.merge(spans.near(found, f"{second} - {window_seconds}", second, 0), label=label)
@@ -80,14 +81,16 @@ def wallet_sessions(log: DataFrame, folder: str, gap_seconds: int = SESSION_GAP_
     A batch is merged with the stored sessions that it may touch, so a late row can extend a session or join two.
     Spark's session window would need a watermark, and would hold a session back until the watermark passes it.
     """
-    sessions = KeyedTable(log.sparkSession, f"{folder}/sessions", ["user_wallet", "session_start"], _SESSION_SCHEMA)
+    keys = ["user_wallet", "session_start"]
+    sessions = KeyedTable(log.sparkSession, f"{folder}/sessions", keys, _SESSION_SCHEMA, found_by="user_wallet")
     start, end = to_epoch("session_start"), to_epoch("session_end")
 
     def store(batch: DataFrame, label: str) -> None:
         pieces, touched = session_pieces(batch, gap_seconds), None
         if sessions.exists():
             pieces = materialize(pieces)
-            touched = _NewSpans.of(pieces, start, end).near(sessions.read(), start, "end_epoch", gap_seconds)
+            spans = _NewSpans.of(pieces, start, end)
+            touched = spans.near(sessions.read(spans.wallets), start, "end_epoch", gap_seconds)
             touched = materialize(touched.drop("end_epoch"))
             pieces = pieces.unionByName(touched)
         sessions.merge(merge_sessions(pieces, gap_seconds).selectExpr("*", f"{end} AS end_epoch"), touched, label)

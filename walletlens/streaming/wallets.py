@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from walletlens.operators.bands import BAND_COLUMNS, BAND_SCHEMA, apply_bands, with_segments
 from walletlens.operators.features import model_features, wallet_proxies
+from walletlens.operators.joins import broadcast_if_small
 from walletlens.operators.transactions import normalize_log
 from walletlens.sources.stored import KeyedTable, SnapshotTable
 from walletlens.sources.wallet_state import WalletStore
@@ -17,13 +18,14 @@ from walletlens.workspace import Sized, counted
 
 
 def live_features(log: DataFrame, folder: str, as_of: datetime) -> StreamJob:
-    """Keep the table ``features`` at the model features of every wallet. A batch rewrites its own wallets only."""
+    """Keep the table ``features`` at the model features of every wallet. A batch touches its own wallets only."""
     state = WalletStore(log.sparkSession, f"{folder}/tallies")
-    features = KeyedTable(log.sparkSession, f"{folder}/features", ["user_wallet"])
+    schema = model_features(state.wallet_table(as_of)).schema.toNullable().toDDL()
+    features = KeyedTable(log.sparkSession, f"{folder}/features", ["user_wallet"], schema)
 
     def store(batch: DataFrame, label: str) -> None:
-        changed = state.add(normalize_log(batch), label)
-        features.merge(model_features(state.wallet_table(as_of, changed)), label=label)
+        state.add(normalize_log(batch), label)
+        features.merge(model_features(state.wallet_table(as_of, label)), label=label)
 
     return StreamJob(log, store, folder, features.read)
 
@@ -42,7 +44,9 @@ def frozen_scores(log: DataFrame, folder: str, segments: DataFrame, fit_bands: C
     scores = KeyedTable(spark, f"{folder}/scores", ["user_wallet"], schema)
 
     def store(batch: DataFrame, label: str) -> None:
-        scored = apply_bands(with_segments(batch, segments), bands)
+        changed = counted(batch)
+        own_segments = segments.join(broadcast_if_small(changed.select("user_wallet")), "user_wallet", "left_semi")
+        scored = apply_bands(with_segments(changed.frame, own_segments), bands)
         scores.merge(scored.select("user_wallet", "behavior_proxy", "credit_score", "cluster"), label=label)
 
     proxies = wallet_proxies(normalize_log(log)).select("user_wallet", "behavior_proxy")
