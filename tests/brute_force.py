@@ -33,7 +33,7 @@ class Wallets(NamedTuple):
 
 
 @cache
-def _wallets(data_dir: str, transactions: str, features: tuple[str, ...]) -> Wallets:
+def wallets_of(data_dir: str, transactions: str, features: tuple[str, ...] = MODEL_FEATURES) -> Wallets:
     sql = f"SELECT * FROM {inputs_sql.segmented(inputs_sql.wallets(transactions))} ORDER BY user_wallet"
     table = run_sql(sql, data_dir)
     matrix = np.column_stack([table[feature].to_numpy().astype(float) for feature in features])
@@ -43,11 +43,11 @@ def _wallets(data_dir: str, transactions: str, features: tuple[str, ...]) -> Wal
 
 
 def log_wallets(data_dir: str, features: tuple[str, ...] = MODEL_FEATURES) -> Wallets:
-    return _wallets(data_dir, inputs_sql.TRANSACTIONS, features)
+    return wallets_of(data_dir, inputs_sql.TRANSACTIONS, features)
 
 
 def export_wallets(data_dir: str) -> Wallets:
-    return _wallets(data_dir, inputs_sql.FILE_TRANSACTIONS, MODEL_FEATURES)
+    return wallets_of(data_dir, inputs_sql.FILE_TRANSACTIONS)
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -53,7 +53,7 @@ def test_labels_and_placements_equal_brute_force(spark):
         assert found["point_kind"] == brute_force.point_kinds(expected, is_core)
 
         newcomers = vectors + np.random.default_rng(seed).choice([0, 0.25, 0.5], vectors.shape)
-        placed = dbscan.place_wallets(vector_wallets(session, newcomers), labels).orderBy("user_wallet")
+        placed = dbscan.CorePoints.of(labels).place(vector_wallets(session, newcomers)).orderBy("user_wallet")
         near = (brute_force.squared_distances(newcomers, vectors) <= 0.25) & is_core
         assert [row.cluster for row in placed.collect()] == [min(expected[own], default=-1) for own in near]
 
@@ -77,6 +77,14 @@ def test_nearest_wallets_equal_brute_force(spark, settings):
     assert found == pytest.approx(expected, abs=1e-12)
 
 
+def test_slack_skips_blocks_but_keeps_its_promise(spark):
+    vectors = np.random.default_rng(4).random((600, 18)) ** 4
+    rows = nearest_wallets(vector_wallets(session_with(spark, SMALL_BLOCKS), vectors), 18, 5, slack=1.0)
+    found = rows.orderBy("user_wallet", "place").toArrow()["distance"].to_numpy().reshape(-1, 5)
+    exact = np.sqrt(np.sort(brute_force.squared_distances(vectors, vectors), axis=1)[:, :5])
+    assert (found > exact + 1e-9).any() and (found <= 2 * exact + 1e-12).all()
+
+
 def test_too_few_wallets_have_short_lists_and_no_core_distance(spark):
     wallets = vector_wallets(spark, [[0.0], [0.0], [3.0]])
     assert [row.core_distance for row in core_distances(wallets, 1, 5).collect()] == [None] * 3

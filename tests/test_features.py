@@ -110,7 +110,8 @@ def test_scaling_maps_the_fitted_range_onto_the_unit_range(spark):
     schema = "user_wallet STRING, varying INT, constant INT"
     fitted = spark.createDataFrame([("a", 1, 7), ("b", 2, 7), ("c", 5, 7)], schema)
     later = spark.createDataFrame([("d", 9, 8)], schema)
-    scaled = Scaler.fit(fitted, ["varying", "constant"]).columns(fitted.union(later))
+    stored, scaler = Scaler.fit(fitted, ["varying", "constant"])
+    scaled = scaler.columns(stored.union(later))
     assert sorted(map(tuple, scaled.collect())) == [("a", 0, 0), ("b", 0.25, 0), ("c", 1, 0), ("d", 2, 0)]
 
 

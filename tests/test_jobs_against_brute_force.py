@@ -1,6 +1,7 @@
 """Jobs that SQL cannot state are held to a brute-force version, or to the laws that any good fit obeys."""
 
 import math
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -12,8 +13,9 @@ import pytest
 from tests import brute_force
 from tests.brute_force import export_wallets, log_wallets, squared_distances
 from tests.comparing import run_sql
+from walletlens import ModelSettings
 from walletlens.domain import MODEL_FEATURES
-from walletlens.plans import behaviour, density, diagnostics, features, inputs_sql, models, run
+from walletlens.plans import behaviour, density, diagnostics, features, inputs_sql, models, run, streams
 
 CHECKED_JOBS = []
 
@@ -60,6 +62,12 @@ def assert_good_mixture(labels, vectors):
     assert len(np.unique(np.c_[vectors, labels], axis=0)) == len(np.unique(vectors, axis=0))
 
 
+def density_placement(known, new):
+    labels, is_core = brute_force.dbscan(known.vectors)
+    near = squared_distances(known.scale(new.features), known.vectors) <= 0.25
+    return [min(labels[reached & is_core], default=-1) for reached in near]
+
+
 @checks(run.credit_scoring_run)
 def test_the_whole_run_scores_every_wallet_three_times(job, data_dir, result):
     wallets = export_wallets(data_dir)
@@ -72,6 +80,66 @@ def test_the_whole_run_scores_every_wallet_three_times(job, data_dir, result):
     assert_scores_follow_labels(gmm, wallets)
 
 
+@checks(run.tuned_scoring_run)
+def test_a_tuned_run_obeys_every_setting(job, data_dir, result):
+    wallets = log_wallets(data_dir)
+    raw = pd.DataFrame(wallets.features, columns=MODEL_FEATURES)
+    proxies = 500 * raw.repay_to_borrow_ratio_usd - 8000 * raw.liquidation_ratio + raw.deposit_total_amount_usd / 1e10
+    wallets = wallets._replace(proxies=proxies.to_numpy())
+    kmeans, dbscan, gmm = (by_wallet(result, wallets, algorithm=name) for name in ("kmeans", "dbscan", "gmm"))
+    labels = {radius: brute_force.dbscan(wallets.vectors, radius / 100, 4)[0] for radius in (10, 20, 30, 40)}
+    chosen = min((radius for radius, own in labels.items() if 10 * (own < 0).sum() <= len(own)), default=40)
+    assert list(dbscan.cluster) == list(labels[chosen]) and set(dbscan.radius_hundredths) == {chosen}
+    assert_good_kmeans(kmeans, wallets, k=6)
+    assert_good_mixture(gmm.cluster.to_numpy(), wallets.vectors)
+    assert gmm.cluster.max() <= 5 and gmm.radius_hundredths.isna().all()
+    for rows in (kmeans, dbscan, gmm):
+        assert rows.weighted_proxy.to_numpy() == pytest.approx(wallets.proxies)
+        # An exact score can lie closer below a whole number than a double can tell.
+        exact = brute_force.exact_scores(wallets, rows.cluster.to_numpy(), wallets.proxies, rows.cluster)
+        assert all(found in (math.floor(own), math.floor(float(own))) for found, own in zip(rows.credit_score, exact))
+
+
+@checks(run.cleaned_log_scores)
+def test_the_cleaned_log_is_scored_by_its_own_density_clusters(job, data_dir, result):
+    wallets = brute_force.wallets_of(data_dir, inputs_sql.CLEANED_LOG)
+    rows = by_wallet(result, wallets)
+    for name in set(rows.columns) & set(MODEL_FEATURES):
+        assert rows[name].to_numpy() == pytest.approx(wallets.features[:, MODEL_FEATURES.index(name)], rel=1e-9)
+    assert rows.behavior_proxy.to_numpy() == pytest.approx(wallets.proxies, rel=1e-9)
+    assert list(rows.cluster) == list(brute_force.dbscan(wallets.vectors)[0])
+    assert_scores_follow_labels(rows, wallets._replace(proxies=rows.behavior_proxy.to_numpy()))
+
+
+@checks(models.saved_dbscan_gmm_scores)
+def test_saved_density_and_mixture_models_score_both_populations(job, data_dir, result):
+    known, new = log_wallets(data_dir), export_wallets(data_dir)
+    for algorithm in ("dbscan", "gmm"):
+        trained = by_wallet(result, known, algorithm=algorithm, population="train")
+        placed, labels = by_wallet(result, new, algorithm=algorithm, population="new"), trained.cluster.to_numpy()
+        assert_scores_follow_labels(trained, known)
+        assert_scores_follow_labels(placed, new, known, labels)
+        if algorithm == "dbscan":
+            assert list(labels) == list(brute_force.dbscan(known.vectors)[0])
+            assert list(placed.cluster) == density_placement(known, new)
+        else:
+            assert_good_mixture(labels, known.vectors)
+            chances, _ = brute_force.mixture_step(known.vectors, brute_force.one_hot(labels), known.scale(new.features))
+            assert (np.unique(labels)[chances.argmax(axis=1)] == placed.cluster).mean() >= 0.95
+
+
+@checks(streams.stream_live_scoring)
+def test_live_scores_place_the_updated_wallets_in_the_frozen_clusters(job, data_dir, result):
+    known, current = log_wallets(data_dir), brute_force.wallets_of(data_dir, inputs_sql.LOG_AND_FEED)
+    rows, (labels, _) = by_wallet(result, current), brute_force.dbscan(known.vectors)
+    assert list(rows.cluster) == density_placement(known, current)
+    assert_scores_follow_labels(rows, current, known, labels)
+    first_scores = map(math.floor, brute_force.exact_scores(known, labels, known.proxies, labels))
+    assert rows.set_index("user_wallet").initial_score.dropna().to_dict() == dict(zip(known.names, first_scores))
+    accepted = run_sql(f"SELECT user_wallet FROM {inputs_sql.MESSAGES} WHERE verdict = 'accepted'", data_dir)
+    assert Counter(dict(zip(rows.user_wallet, rows.feed_records))) == Counter(accepted["user_wallet"].to_pylist())
+
+
 @checks(density.dbscan_radius_sweep)
 def test_radius_sweep_counts_each_clustering(job, data_dir, result):
     expected = []
@@ -86,11 +154,9 @@ def test_radius_sweep_counts_each_clustering(job, data_dir, result):
 @checks(density.dbscan_place_new_wallets)
 def test_new_wallets_take_the_lowest_cluster_in_reach(job, data_dir, result):
     known, new = log_wallets(data_dir), export_wallets(data_dir)
-    labels, is_core = brute_force.dbscan(known.vectors)
-    near = squared_distances(known.scale(new.features), known.vectors) <= 0.25
     rows = by_wallet(result, new)
-    assert list(rows.cluster) == [min(labels[reached & is_core], default=-1) for reached in near]
-    assert_scores_follow_labels(rows, new, known, labels)
+    assert list(rows.cluster) == density_placement(known, new)
+    assert_scores_follow_labels(rows, new, known, brute_force.dbscan(known.vectors)[0])
 
 
 @checks(models.model_agreement)
@@ -124,6 +190,14 @@ def test_density_scores_follow_the_exact_clusters(job, data_dir, result):
     assert_scores_follow_labels(rows, wallets)
 
 
+def test_density_scores_take_another_radius(spark, data_dirs):
+    wallets = log_wallets(data_dirs["sample"])
+    scores = density.dbscan_scores(spark, data_dirs["sample"], settings=ModelSettings(radii=[0.2]))
+    rows = by_wallet(scores.toArrow(), wallets)
+    assert list(rows.cluster) == list(brute_force.dbscan(wallets.vectors, 0.2)[0])
+    assert_scores_follow_labels(rows, wallets)
+
+
 @checks(density.dbscan_cluster_profiles)
 def test_density_profiles_average_each_cluster(job, data_dir, result):
     wallets = log_wallets(data_dir)

@@ -10,7 +10,9 @@ from tests import made_up
 from tests.comparing import assert_same_table
 from walletlens import (
     ALGORITHMS,
+    ModelSettings,
     Population,
+    ProxyWeights,
     ScoringModel,
     cli,
     credit_scores,
@@ -125,11 +127,36 @@ def test_a_loaded_model_scores_like_the_saved_one(spark, four_wallets, tmp_path)
     model = ScoringModel.fit(Population.of(four_wallets, ["wallet_age_days", "deposit_total_amount_usd"]), 2)
     model.save(spark, str(tmp_path))
     loaded = ScoringModel.load(spark, str(tmp_path))
-    assert (loaded.scaler, loaded.bands) == (model.scaler, model.bands)
+    assert (loaded.scaler, loaded.bands.frame.collect()) == (model.scaler, model.bands.frame.collect())
     assert_same_table(loaded.score(four_wallets).toArrow(), model.score(four_wallets).toArrow())
     assert scores_of(loaded.score(four_wallets)) == [0, 0, 500, 750]
 
 
+@pytest.mark.parametrize("algorithm", ALGORITHMS)
+def test_any_model_keeps_its_settings_in_another_session(spark, four_wallets, tmp_path, algorithm):
+    settings = ModelSettings(radii=[0.3], min_wallets=2, weights=ProxyWeights(1, 2, -3))
+    ScoringModel.fit(Population.of(four_wallets), 2, "proxy_mean", algorithm, settings).save(spark, str(tmp_path))
+    later = spark.newSession()
+    same_wallets = later.createDataFrame(four_wallets.toArrow())
+    expected = credit_scores(four_wallets, algorithm=algorithm, num_clusters=2, band_order="proxy_mean", settings=settings)
+    assert_same_table(ScoringModel.load(later, str(tmp_path)).score(same_wallets).toArrow(), expected.toArrow())
+
+
+@pytest.mark.parametrize("setting", [{"starts": 0}, {"radii": []}, {"radii": [0.1, 0]}, {"weights": ProxyWeights(1, 1, 0)}])
+def test_impossible_settings_are_rejected(setting):
+    with pytest.raises(ValueError):
+        ModelSettings(**setting)
+
+
+def test_the_command_line_imports_files_and_passes_settings_on(spark, data_dirs, tmp_path):
+    (tmp_path / "export.json").write_text('[{"userWallet": "a"}, {"userWallet": "b"}]')
+    cli.main(["import", str(tmp_path / "export.json"), "--output", str(tmp_path)])
+    imported = spark.read.parquet(str(tmp_path / "transactions")).select("record_no", "user_wallet")
+    assert sorted(imported.collect()) == [(0, "a"), (1, "b")]
+    cli.main(["job", "dbscan_scores", data_dirs["lone"], "--output", str(tmp_path), "--min-wallets", "1"])
+    assert csv_rows(tmp_path / "scored_wallets_dbscan")[1] == [["", "500", "0"]]
+
+
 def test_the_command_line_writes_all_outputs_and_a_rerun_replaces_them(spark, tmp_path, capsys):
     records = [
         {"userWallet": f"w{n}", "txHash": "h", "timestamp": n % 3 * made_up.DAY, "action": "deposit"} for n in range(30)

@@ -69,6 +69,23 @@ def test_a_resumed_stream_neither_loses_nor_doubles_rows(resumed, job):
     assert_same_table(found, run_sql(getattr(streams_sql, job.__name__.upper()), str(data)))
 
 
+def test_live_scoring_resumes_with_the_same_model_and_counts_each_message_once(spark, tmp_path):
+    def message(number, wallet):
+        body = json.dumps({"userWallet": wallet, "timestamp": 0, "action": "deposit"})
+        return {"message_id": number, "received_at": AS_OF, "body": body}
+
+    log = made_up.log_rows(*((f"w{n}", 0, "deposit") for n in range(5)))
+    data = made_up.write_tables(tmp_path / "data", wallet_txs=log, feed_messages=[message(1, "w0"), message(2, None)])
+    output = tmp_path / "output"
+    streams.stream_live_scoring(spark, data, str(output), cut_offs=())
+    forget_last_batch(output)
+    made_up.add_file(tmp_path / "data", WALLET_TXS, made_up.log_rows(("not in the model", 0, "borrow")))
+    made_up.add_file(tmp_path / "data", FEED_MESSAGES, [message(1, "w0"), message(3, "w0"), message(4, "new")])
+    rows = streams.stream_live_scoring(spark, data, str(output), cut_offs=()).collect()
+    assert sorted(row[:3] for row in rows) == [("new", 1, None), ("w0", 2, 500), *((f"w{n}", 0, 500) for n in range(1, 5))]
+    assert [row.verdict for row in AppendTable(spark, f"{output}/live_scoring/quarantine").read().collect()] == ["no_wallet"]
+
+
 def test_quarantine_keeps_the_raw_body(spark, resumed):
     _, _, output = resumed[streams.stream_feed_ingest].result()
     quarantined = AppendTable(spark, str(output / "feed_ingest" / "quarantine")).read()

@@ -12,15 +12,18 @@ import sys
 from pyspark import cloudpickle
 
 from walletlens.clustering.population import Population
-from walletlens.clustering.scoring import ALGORITHMS, ScoringModel, credit_scores
+from walletlens.clustering.saved import ScoringModel
+from walletlens.clustering.scoring import ALGORITHMS, credit_scores
+from walletlens.clustering.settings import ModelSettings
 from walletlens.domain import ACTIONS, MODEL_FEATURES
+from walletlens.functions.scores import ProxyWeights
 from walletlens.operators.features import wallet_table
 from walletlens.operators.reports import histogram, preview
 from walletlens.operators.scaling import NonFiniteFeatureError
 from walletlens.operators.transactions import normalize_log
 from walletlens.plans.run import ScoringRun, run_scoring
 from walletlens.session import build_session
-from walletlens.sources.exports import InvalidExportError, load_export
+from walletlens.sources.exports import InvalidExportError, import_export, load_export
 from walletlens.sources.score_csv import read_scores, write_scores
 
 __all__ = [
@@ -28,13 +31,16 @@ __all__ = [
     "ALGORITHMS",
     "MODEL_FEATURES",
     "InvalidExportError",
+    "ModelSettings",
     "NonFiniteFeatureError",
     "Population",
+    "ProxyWeights",
     "ScoringModel",
     "ScoringRun",
     "build_session",
     "credit_scores",
     "histogram",
+    "import_export",
     "load_export",
     "normalize_log",
     "preview",

@@ -1,17 +1,22 @@
-"""The command line: the whole scoring run, or any one job by name."""
+"""The command line: the whole scoring run, an import, or any one job by name."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from walletlens.clustering.settings import STANDARD, ModelSettings
+from walletlens.domain import NUM_CLUSTERS
+from walletlens.functions.scores import ProxyWeights
 from walletlens.operators.bands import BAND_ORDERS
 from walletlens.plans import behaviour, density, diagnostics, features, ingest, models, run, segments, streams, upkeep
 from walletlens.session import build_session
+from walletlens.sources.exports import import_export
 from walletlens.sources.stored import SnapshotTable
 
 _BAR_WIDTH = 50
@@ -29,6 +34,24 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _add_model_options(parser: argparse.ArgumentParser) -> None:
+    options = parser.add_argument_group("model settings")
+    options.add_argument("--clusters", type=int, help="for K-Means and the mixture")
+    options.add_argument("--seed", type=int, help="for K-Means and the mixture")
+    options.add_argument("--starts", type=int, help="for K-Means")
+    options.add_argument("--radius", dest="radii", type=float, nargs="+", help="for DBSCAN, or several to choose from")
+    options.add_argument("--noise-limit", type=float, help="take the smallest radius with at most this share of noise")
+    options.add_argument("--min-wallets", type=int, help="within the radius of a core wallet, itself included")
+    options.add_argument("--weights", type=float, nargs=3, metavar=("REPAY", "LIQUIDATION", "USD_PER_POINT"))
+
+
+def _settings(arguments: argparse.Namespace, defaults: ModelSettings) -> ModelSettings:
+    given = {field.name: getattr(arguments, field.name) for field in fields(ModelSettings)}
+    if arguments.weights:
+        given["weights"] = ProxyWeights(*arguments.weights)
+    return replace(defaults, **{name: value for name, value in given.items() if value is not None})
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="walletlens", description="Credit scores for lending-protocol wallets.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -37,15 +60,22 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("inputs", nargs="+", help="JSON files, folders or glob patterns")
     score.add_argument("--output", required=True, help="folder for the CSV outputs")
     score.add_argument("--as-of", type=datetime.fromisoformat, help="count recency up to this UTC time (default: now)")
-    score.add_argument("--clusters", type=int, default=run.NUM_CLUSTERS, help="for K-Means and the mixture")
     score.add_argument("--band-order", choices=BAND_ORDERS, default="first_seen")
-    score.add_argument("--strict", action="store_true", help="fail if any file is missing or invalid")
+    score.add_argument("--strict", action="store_true", help="fail if any file is rejected")
+    _add_model_options(score)
+    score.set_defaults(clusters=NUM_CLUSTERS)
+
+    load = commands.add_parser("import", help="store the records of JSON exports as a typed table")
+    load.add_argument("inputs", nargs="+", help="JSON files, folders or glob patterns")
+    load.add_argument("--output", required=True, help="folder for the table and the report of rejected files")
+    load.add_argument("--strict", action="store_true", help="fail if any file is rejected")
 
     job = commands.add_parser("job", help="run one job over a data folder")
     job.add_argument("name", choices=available_jobs(), metavar="name", help="one of those that `jobs` lists")
     job.add_argument("data_dir")
     job.add_argument("--output", help="folder for the job's tables and its result (default: show the first rows)")
     job.add_argument("--as-of", type=datetime.fromisoformat, help="for jobs that count recency")
+    _add_model_options(job)
 
     commands.add_parser("jobs", help="list the jobs")
     return parser
@@ -60,6 +90,7 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
         arguments.clusters,
         arguments.band_order,
         arguments.strict,
+        _settings(arguments, STANDARD),
     )
     outcome.preview.show(truncate=False)
     bins = outcome.histogram.collect()
@@ -72,8 +103,13 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = available_jobs()[arguments.name]
-    given = {"output_dir": arguments.output, "as_of": arguments.as_of}
-    options = {name: value for name, value in given.items() if value and name in inspect.signature(job).parameters}
+    parameters = inspect.signature(job).parameters
+    given = {"output_dir": arguments.output, "as_of": arguments.as_of, "num_clusters": arguments.clusters}
+    options = {name: value for name, value in given.items() if value is not None and name in parameters}
+    if "settings" in parameters:
+        options["settings"] = _settings(arguments, parameters["settings"].default)
+    elif _settings(arguments, STANDARD) != STANDARD or arguments.clusters is not None:
+        raise SystemExit(f"{arguments.name} takes no model settings")
     result = job(spark, arguments.data_dir, **options)
     if arguments.output:
         SnapshotTable(spark, f"{arguments.output}/results/{arguments.name}").replace(result)
@@ -89,5 +125,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:<29} {inspect.getdoc(job).splitlines()[0]}")
     elif arguments.command == "score":
         _score(build_session(), arguments)
+    elif arguments.command == "import":
+        import_export(build_session(), arguments.inputs, arguments.output, arguments.strict)
     else:
         _run_job(build_session(), arguments)

@@ -26,8 +26,7 @@ def component_roots(edges: DataFrame) -> Sized:
         if contracted.rows == links.rows and contracted.frame.subtract(links.frame).isEmpty():
             return contracted
         links = contracted
-    # Each node that is no root accounts for one edge of a spanning forest.
-    return Sized(links.frame.groupBy().applyInArrow(_roots, links.frame.schema), links.rows)
+    return sized(links.frame.coalesce(1).groupBy().applyInArrow(_roots, links.frame.schema)) if links.rows else links
 
 
 def _downward(edges: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ radius: along that gap, step 4 compares every point with every block in its reac
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -31,9 +32,9 @@ from walletlens.clustering.visits import Comparison, Matches
 from walletlens.domain import NOISE
 from walletlens.functions.numbers import double_literal
 from walletlens.operators.grouping import count_of, first_per_group, summarize
-from walletlens.operators.joins import lookup_join
+from walletlens.operators.joins import broadcast_if_small, lookup_join
 from walletlens.operators.running import with_running
-from walletlens.workspace import materialize, sized, write_out
+from walletlens.workspace import Sized, materialize, measured, sized, write_out
 
 # The standard density: the radius of a neighbourhood, and the wallets it must hold, its own included.
 RADIUS = 0.5
@@ -42,7 +43,7 @@ MIN_WALLETS = 5
 # Children followed per node by a first look, ahead of the full search.
 _FIRST_LOOK_WIDTH = 2
 
-_SCANNED = "node BIGINT, point_id STRING, vector ARRAY<DOUBLE>, fragment STRING, is_leader BOOLEAN"
+_SCANNED = "node BIGINT, point_id STRING, vector ARRAY<DOUBLE>, fragment STRING, is_leader BOOLEAN, is_crowded BOOLEAN"
 
 
 def label_points(index: BlockIndex, radius: float = RADIUS, min_wallets: int = MIN_WALLETS) -> BlockIndex:
@@ -53,19 +54,22 @@ def label_points(index: BlockIndex, radius: float = RADIUS, min_wallets: int = M
     """
     if not radius > 0 or min_wallets < 1:
         raise ValueError("DBSCAN needs a positive radius and a neighbourhood of at least one wallet")
-    scanned = _scan_blocks(index, radius, min_wallets)
+    scanned, crowded = _scan_blocks(index, radius, min_wallets)
     doubtful = _with_neighbours(scanned.where("fragment IS NULL"), index, radius, min_wallets)
     late_cores = doubtful.where("is_core").selectExpr(
         "node", "point_id", "vector", "point_id AS fragment", "true AS is_leader"
     )
-    cores = _join_fragments(index.over(scanned.where("fragment IS NOT NULL").unionByName(late_cores)), radius)
+    fragments = index.over(scanned.where("fragment IS NOT NULL").unionByName(late_cores))
+    cores, (clusters,) = measured(_join_fragments(fragments, radius, crowded), "count_if(point_id = fragment)")
 
-    numbers = with_running(sized(cores.select("fragment").distinct()), [], ["fragment"], [count_of("place")])
+    names = Sized(cores.where("point_id = fragment").select("fragment"), clusters)
+    numbers = with_running(names, [], ["fragment"], [count_of("place")])
     cores = lookup_join(cores, numbers.select("fragment", "CAST(place AS INT) AS cluster"), ["fragment"], "point_id")
+    core_clusters = Sized(cores.selectExpr("point_id AS neighbour", "cluster"), index.points.rows)
     adjacent = (
         doubtful.where("NOT is_core")
         .selectExpr("node", "point_id", "vector", "explode(neighbours) AS neighbour")
-        .join(cores.selectExpr("point_id AS neighbour", "cluster"), "neighbour")
+        .join(broadcast_if_small(core_clusters), "neighbour")
     )
     columns = ["node", "point_id", "vector"]
     borders = summarize(adjacent, columns, "min(cluster) AS cluster", "'border' AS point_kind")
@@ -78,30 +82,51 @@ def label_wallets(wallets: DataFrame, labels: BlockIndex) -> DataFrame:
     return joined.fillna({"cluster": NOISE, "point_kind": "noise"})
 
 
-def place_wallets(wallets: DataFrame, labels: BlockIndex, radius: float = RADIUS) -> DataFrame:
-    """Add to other wallets the lowest ``cluster`` among the core points within the radius, or noise."""
-    cores = labels.points.frame.where("point_kind = 'core'")
-    index = labels.over(materialize(cores.selectExpr("node", "vector", "CAST(cluster AS BIGINT) AS rank")))
-    lower_ranks = Comparison(partial(_lower_ranks_in_reach, radius, "rank"), "found BIGINT")
-    # The first look usually finds the answer, and the full search then has no lower number left to look for.
-    placed = wallets.withColumn("cluster", F.lit(None).cast("int"))
-    for width in (_FIRST_LOOK_WIDTH, None):
-        placed = materialize(placed)
-        probes = placed.selectExpr(
-            "user_wallet AS point_id",
-            "vector",
-            f"{double_literal(radius)} AS reach",
-            f"coalesce(cluster, {2**31}) AS below_rank",
-        )
-        sightings = index.search(probes, lower_ranks, ["point_id"], width)
-        lowest = summarize(sightings, ["point_id AS user_wallet"], "CAST(min(found) AS INT) AS found")
-        placed = placed.join(lowest, "user_wallet", "left")
-        placed = placed.withColumn("cluster", F.least("cluster", "found")).drop("found")
-    return placed.fillna({"cluster": NOISE})
+@dataclass(frozen=True)
+class CorePoints:
+    """All that it takes to place further wallets: the indexed core points, ranked by cluster, and the radius."""
+
+    index: BlockIndex
+    radius: float
+
+    SCHEMA = "node BIGINT, vector ARRAY<DOUBLE>, rank BIGINT"
+
+    @classmethod
+    def of(cls, labels: BlockIndex, radius: float = RADIUS) -> CorePoints:
+        """The core points among the result of `label_points`."""
+        cores = labels.points.frame.where("point_kind = 'core'")
+        return cls(labels.over(materialize(cores.selectExpr("node", "vector", "BIGINT(cluster) AS rank"))), radius)
+
+    def place(self, wallets: DataFrame) -> DataFrame:
+        """Add to wallets the lowest ``cluster`` among the core points within the radius, or noise."""
+        lowest_rank = Comparison(partial(_lowest_rank_in_reach, self.radius), "found BIGINT")
+        placed = wallets.withColumn("cluster", F.lit(None).cast("int"))
+        for width in _looks(self.index):
+            placed, count = sized(placed)
+            probes = placed.selectExpr(
+                "user_wallet AS point_id",
+                "vector",
+                f"{double_literal(self.radius)} AS reach",
+                f"coalesce(cluster, {2**31}) AS below_rank",
+            )
+            sightings = self.index.search(probes, lowest_rank, ["point_id"], width)
+            lowest = summarize(sightings, ["point_id AS user_wallet"], "CAST(min(found) AS INT) AS found")
+            placed = placed.join(broadcast_if_small(Sized(lowest, count)), "user_wallet", "left")
+            placed = placed.withColumn("cluster", F.least("cluster", "found")).drop("found")
+        return placed.fillna({"cluster": NOISE})
 
 
-def _scan_blocks(index: BlockIndex, radius: float, min_wallets: int) -> DataFrame:
-    """Cluster each block on its own. A point gets a fragment only if its block alone makes it a core point."""
+def _looks(index: BlockIndex) -> tuple[int | None, ...]:
+    """The widths of a search. Among many blocks, a first look usually leaves the full one nothing to look for."""
+    return (_FIRST_LOOK_WIDTH, None) if index.depth > 1 else (None,)
+
+
+def _scan_blocks(index: BlockIndex, radius: float, min_wallets: int) -> tuple[DataFrame, bool]:
+    """Cluster each block on its own. A point gets a fragment only if its block alone makes it a core point.
+
+    Also says whether thinning out removes most points of some sizeable block. If not, searching directly is cheap.
+    """
+    sizeable = limits.BLOCK_POINTS.of(index.points.frame.sparkSession) // 4
 
     def scan(block: pa.Table) -> pa.Table:
         block = block.sort_by("point_id")
@@ -109,17 +134,20 @@ def _scan_blocks(index: BlockIndex, radius: float, min_wallets: int) -> DataFram
         near = within_radius(vectors, vectors, radius)
         is_core = np.einsum("ij,j->i", near, block["weight"].to_numpy()) >= min_wallets
         first_members = pa.array(_first_connected(near, is_core), mask=~is_core)
+        is_leader = _thin_out(vectors, is_core, radius / 2)
         return pa.table(
             {
                 "node": block["node"],
                 "point_id": block["point_id"],
                 "vector": block["vector"].cast(pa.list_(pa.float64())),
                 "fragment": block["point_id"].take(first_members),
-                "is_leader": _thin_out(vectors, is_core, radius / 2),
+                "is_leader": is_leader,
+                "is_crowded": np.full(len(vectors), is_core.sum() > max(sizeable, 4 * is_leader.sum())),
             }
         )
 
-    return materialize(index.points.frame.groupBy("node").applyInArrow(scan, _SCANNED))
+    scanned, (crowded,) = measured(index.points.frame.groupBy("node").applyInArrow(scan, _SCANNED), "max(is_crowded)")
+    return scanned.drop("is_crowded"), bool(crowded)
 
 
 def _first_connected(near: np.ndarray, is_core: np.ndarray) -> np.ndarray:
@@ -175,35 +203,31 @@ def _some_neighbours(radius: float, enough: int, probes: pa.Table, block: pa.Tab
     return rows, {"neighbour": block["point_id"].take(columns), "weight": block["weight"].take(columns)}
 
 
-def _join_fragments(cores: BlockIndex, radius: float) -> DataFrame:
+def _join_fragments(cores: BlockIndex, radius: float, crowded: bool) -> DataFrame:
     """The core points, with ``fragment`` now naming the smallest point of the whole cluster."""
     points = cores.points.frame
     if cores.depth == 0:
         return points
-    if _has_crowded_block(points):
+    if crowded:
         leaders = sized(points.where("is_leader").selectExpr("point_id", "vector", "1L AS weight", "fragment"))
         coarse = BlockIndex.build(leaders, cores.dimensions)
-        joined = _join_fragments(coarse.over(_scan_blocks(coarse, radius, 1)), radius)
-        links = leaders.frame.join(joined.selectExpr("point_id", "fragment AS found"), "point_id")
-        points = _merge_fragments(points, links)
-
-    by_size = points.groupBy("fragment").count().orderBy(F.desc("count"), "fragment")
-    ranks = sized(by_size.select("fragment", F.monotonically_increasing_id().alias("rank")))
-    if ranks.rows <= 1:
-        return points
-    ranked = write_out(lookup_join(points, ranks, ["fragment"], "point_id"))
-    probes = ranked.where("rank > 0").selectExpr(
-        "point_id", "vector", "fragment", f"{double_literal(radius)} AS reach", "rank AS below_rank"
-    )
-    larger_fragments = Comparison(partial(_lower_ranks_in_reach, radius, "fragment"), "found STRING")
-    return _merge_fragments(ranked.drop("rank"), cores.over(ranked).search(probes, larger_fragments, ["fragment"]))
-
-
-def _has_crowded_block(points: DataFrame) -> bool:
-    """Whether thinning out removes most points of some sizeable block. If not, searching directly is cheap."""
-    sizeable = limits.BLOCK_POINTS.of(points.sparkSession) // 4
-    blocks = summarize(points, ["node"], "count(*) AS cores", "count_if(is_leader) AS leaders")
-    return not blocks.where(f"cores > {sizeable} AND cores > 4 * leaders").isEmpty()
+        scanned, still_crowded = _scan_blocks(coarse, radius, 1)
+        joined = _join_fragments(coarse.over(scanned), radius, still_crowded).selectExpr("point_id", "fragment AS found")
+        points = _merge_fragments(points, joined.join(broadcast_if_small(leaders), "point_id"))
+
+    larger_fragments = Comparison(partial(_larger_fragments_in_reach, radius), "found STRING")
+    for width in _looks(cores):
+        sizes = sized(points.groupBy("fragment").count())
+        if sizes.rows <= 1:
+            break
+        ranks = with_running(sizes, [], ["-count", "fragment"], [count_of("rank")]).select("fragment", "rank")
+        ranked = write_out(lookup_join(points, ranks, ["fragment"], "point_id"))
+        probes = ranked.where("rank > 0").selectExpr(
+            "point_id", "vector", "fragment", f"{double_literal(radius)} AS reach", "rank AS below_rank"
+        )
+        links = cores.over(ranked).search(probes, larger_fragments, ["fragment"], width)
+        points = _merge_fragments(ranked.drop("rank"), links)
+    return points
 
 
 def _merge_fragments(points: DataFrame, links: DataFrame) -> DataFrame:
@@ -215,11 +239,24 @@ def _merge_fragments(points: DataFrame, links: DataFrame) -> DataFrame:
     return renamed.withColumn("fragment", F.coalesce("root", "fragment")).drop("root")
 
 
-def _lower_ranks_in_reach(radius: float, label: str, probes: pa.Table, block: pa.Table) -> Matches:
-    """For each probe and each rank below its own that has a point within the radius, that rank's ``label``."""
-    block = block.sort_by("rank")
-    ranks, starts = np.unique(block["rank"].to_numpy(), return_index=True)
-    near = within_radius(to_matrix(probes["vector"]), to_matrix(block["vector"]), radius)
+def _lower_ranks_in_reach(radius: float, probes: pa.Table, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Each probe with each rank below its own that has a point within the radius: its row, and a row of that rank."""
+    order = np.argsort(block["rank"].to_numpy(), kind="stable")
+    ranks, starts = np.unique(block["rank"].to_numpy()[order], return_index=True)
+    near = within_radius(to_matrix(probes["vector"]), to_matrix(block["vector"])[order], radius)
     reached = np.logical_or.reduceat(near, starts, axis=1) & (ranks < probes["below_rank"].to_numpy()[:, None])
     rows, groups = np.nonzero(reached)
-    return rows, {"found": block[label].take(starts[groups])}
+    return rows, order[starts[groups]]
+
+
+def _lowest_rank_in_reach(radius: float, probes: pa.Table, block: pa.Table) -> Matches:
+    rows, found = _lower_ranks_in_reach(radius, probes, block)
+    rows, first = np.unique(rows, return_index=True)
+    return rows, {"found": block["rank"].take(found[first])}
+
+
+def _larger_fragments_in_reach(radius: float, probes: pa.Table, block: pa.Table) -> Matches:
+    """One link per two fragments that touch, however many of their points do."""
+    rows, found = _lower_ranks_in_reach(radius, probes, block)
+    _, first = np.unique(probes["below_rank"].to_numpy()[rows] * block.num_rows + found, return_index=True)
+    return rows[first], {"found": block["fragment"].take(found[first])}

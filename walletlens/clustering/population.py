@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from walletlens.clustering.blocks import BlockIndex
 from walletlens.domain import MODEL_FEATURES
 from walletlens.functions.numbers import double_literal
+from walletlens.functions.scores import PROXY_INPUTS
 from walletlens.operators.features import present_features, with_proxy
 from walletlens.operators.grouping import summarize
 from walletlens.operators.scaling import Scaler
-from walletlens.workspace import Sized, materialize, sized
+from walletlens.workspace import Sized, sized
 
 # Keys for grouping by vector. With the hash in front, a sort compares one number and not two arrays.
 BY_VECTOR = ("xxhash64(vector)", "vector")
@@ -29,9 +30,8 @@ def scale_wallets(wallets: DataFrame, features: Sequence[str] = MODEL_FEATURES)
     chosen = present_features(wallets, features)
     if not chosen:
         raise ValueError(f"None of the features {list(features)} is a column of the wallet table")
-    columns = (f"`{name}`" for name in ("user_wallet", *chosen, "behavior_proxy"))
-    stored = materialize(with_proxy(wallets).selectExpr(*dict.fromkeys(columns)))
-    scaler = Scaler.fit(stored, chosen)
+    columns = (f"`{name}`" for name in ("user_wallet", *chosen, *PROXY_INPUTS, "behavior_proxy"))
+    stored, scaler = Scaler.fit(with_proxy(wallets).selectExpr(*dict.fromkeys(columns)), chosen)
     return scaler.with_vector(stored), scaler
 
 

@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from walletlens.clustering import dbscan
-from walletlens.clustering.kmeans import KMeans, fit_kmeans
+from walletlens.clustering.blocks import BlockIndex
+from walletlens.clustering.kmeans import fit_kmeans
 from walletlens.clustering.mixture import fit_mixture
 from walletlens.clustering.population import Population
-from walletlens.domain import MODEL_FEATURES, SCORE_COLUMNS
-from walletlens.operators.bands import BAND_COLUMNS, BAND_SCHEMA, apply_bands, check_band_order, fit_bands, with_scores
+from walletlens.clustering.settings import STANDARD, ModelSettings
+from walletlens.domain import MODEL_FEATURES, NOISE, SCORE_COLUMNS
+from walletlens.operators.bands import check_band_order, with_scores
 from walletlens.operators.features import with_proxy
-from walletlens.operators.frames import small_frame
-from walletlens.operators.scaling import FeatureRange, Scaler
-from walletlens.sources.stored import SnapshotTable
-from walletlens.workspace import Sized
 
 ALGORITHMS = ("kmeans", "dbscan", "gmm")
 
@@ -29,19 +26,41 @@ def check_algorithm(algorithm: str) -> None:
         raise ValueError(f"Unknown algorithm {algorithm!r}; expected one of {', '.join(ALGORITHMS)}")
 
 
-def cluster_wallets(population: Population, algorithm: str, num_clusters: int) -> DataFrame:
-    """The population's wallets with a ``cluster``. DBSCAN finds its own number of clusters."""
+def fit_density(population: Population, settings: ModelSettings = STANDARD) -> tuple[float, BlockIndex]:
+    """The radius that the settings lead to, and the points' labels at it. All radii tried share one index."""
+    index, (*smaller, largest) = population.index(), sorted(settings.radii)
+    for radius in smaller:
+        labels = dbscan.label_points(index, radius, settings.min_wallets)
+        (noise,) = dbscan.label_wallets(population.wallets, labels).selectExpr(f"avg(INT(cluster = {NOISE}))").first()
+        if (noise or 0) <= settings.noise_limit:
+            return radius, labels
+    return largest, dbscan.label_points(index, largest, settings.min_wallets)
+
+
+def cluster_wallets(
+    population: Population, algorithm: str, num_clusters: int, settings: ModelSettings = STANDARD
+) -> DataFrame:
+    """The population's wallets with a ``cluster``, the proxy of the settings, and DBSCAN's ``radius`` or null.
+
+    DBSCAN finds its own number of clusters.
+    """
     check_algorithm(algorithm)
+    wallets, radius = with_proxy(population.wallets, settings.weights), None
     if algorithm == "dbscan":
-        return dbscan.label_wallets(population.wallets, dbscan.label_points(population.index()))
-    fit = fit_kmeans if algorithm == "kmeans" else fit_mixture
-    return population.wallets.withColumn("cluster", fit(population.points, num_clusters).cluster())
+        radius, labels = fit_density(population, settings)
+        labelled = dbscan.label_wallets(wallets, labels)
+    elif algorithm == "kmeans":
+        kmeans = fit_kmeans(population.points, num_clusters, settings.seed, settings.starts)
+        labelled = wallets.withColumn("cluster", kmeans.cluster())
+    else:
+        labelled = wallets.withColumn("cluster", fit_mixture(population.points, num_clusters, settings.seed).cluster())
+    return labelled.withColumn("radius", F.lit(radius).cast("double"))
 
 
-def scores_from_labels(labelled: DataFrame, band_order: str = "first_seen") -> DataFrame:
+def scores_from_labels(labelled: DataFrame, band_order: str = "first_seen", *further_columns: str) -> DataFrame:
     """The score table for wallets that have a ``cluster`` and a ``behavior_proxy``."""
-    narrow = labelled.select("user_wallet", "cluster", "behavior_proxy")
-    return with_scores(narrow, band_order).select(*SCORE_COLUMNS)
+    narrow = labelled.select(*dict.fromkeys(["user_wallet", "cluster", "behavior_proxy", *further_columns]))
+    return with_scores(narrow, band_order).select(*SCORE_COLUMNS, *further_columns)
 
 
 def credit_scores(
@@ -50,6 +69,7 @@ def credit_scores(
     algorithm: str = "kmeans",
     num_clusters: int = 5,
     band_order: str = "first_seen",
+    settings: ModelSettings = STANDARD,
 ) -> DataFrame:
     """Score each wallet of a wallet table from 0 to 1000: ``(user_wallet, credit_score, cluster)``.
 
@@ -61,50 +81,5 @@ def credit_scores(
     """
     check_algorithm(algorithm)
     check_band_order(band_order)
-    return scores_from_labels(cluster_wallets(Population.of(wallets, features), algorithm, num_clusters), band_order)
-
-
-@dataclass(frozen=True)
-class ScoringModel:
-    """Everything needed to score further wallets on the scale of one K-Means fit."""
-
-    scaler: Scaler
-    kmeans: KMeans
-    bands: tuple[tuple, ...]
-
-    _SCHEMA = (
-        "ranges ARRAY<STRUCT<feature STRING, low DOUBLE, high DOUBLE>>, "
-        f"centres ARRAY<ARRAY<DOUBLE>>, bands ARRAY<STRUCT<{BAND_SCHEMA}>>"
-    )
-
-    @classmethod
-    def fit(cls, population: Population, num_clusters: int, band_order: str = "first_seen") -> ScoringModel:
-        """Fit K-Means to a population, and bands to its clusters."""
-        check_band_order(band_order)
-        kmeans = fit_kmeans(population.points, num_clusters)
-        bands = fit_bands(population.wallets.withColumn("cluster", kmeans.cluster()), band_order)
-        # There are at most `num_clusters` bands.
-        return cls(population.scaler, kmeans, tuple(map(tuple, bands.frame.select(*BAND_COLUMNS).collect())))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as one Parquet row. An earlier model stays in force until the new one is complete."""
-        row = (list(map(tuple, self.scaler.ranges)), self.kmeans.centres.tolist(), list(self.bands))
-        SnapshotTable(spark, path).replace(small_frame(spark, [row], self._SCHEMA))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> ScoringModel:
-        """The model that was last saved at a path."""
-        ranges, centres, bands = SnapshotTable(spark, path, cls._SCHEMA).read().first()
-        return cls(
-            Scaler(tuple(FeatureRange(*fields) for fields in ranges)),
-            KMeans(np.array(centres), np.arange(len(centres))),
-            tuple(map(tuple, bands)),
-        )
-
-    def score(self, wallets: DataFrame) -> DataFrame:
-        """Score a wallet table without fitting again. No wallet affects the model or another wallet."""
-        if "behavior_proxy" not in wallets.columns:
-            wallets = with_proxy(wallets)
-        labelled = self.scaler.with_vector(wallets.drop("vector")).withColumn("cluster", self.kmeans.cluster())
-        bands = Sized(small_frame(wallets.sparkSession, self.bands, BAND_SCHEMA), len(self.bands))
-        return apply_bands(labelled, bands).select(*SCORE_COLUMNS)
+    labelled = cluster_wallets(Population.of(wallets, features), algorithm, num_clusters, settings)
+    return scores_from_labels(labelled, band_order)

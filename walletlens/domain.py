@@ -45,5 +45,8 @@ SCORE_COLUMNS = ("user_wallet", "credit_score", "cluster")
 MAX_SCORE = 1000
 SCORE_BINS = 10
 
+# Clusters of the standard K-Means fit, and components of the standard mixture.
+NUM_CLUSTERS = 10
+
 # The label of a wallet that belongs to no cluster.
 NOISE = -1

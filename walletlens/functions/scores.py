@@ -2,29 +2,39 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from walletlens.domain import MAX_SCORE, SCORE_BINS
 from walletlens.functions.numbers import double_literal
 
-# The weights of the behaviour proxy: points per unit of each ratio, and deposited USD per point.
-REPAY_WEIGHT = 1000
-LIQUIDATION_WEIGHT = 5000
-DEPOSIT_USD_PER_POINT = 1e9
-
 BIN_WIDTH = MAX_SCORE // SCORE_BINS
 
 
-def proxy_terms() -> dict[str, str]:
-    """The three parts of the behaviour proxy, over the unscaled columns of the wallet table."""
+class ProxyWeights(NamedTuple):
+    """The weights of the behaviour proxy: points per unit of each ratio, and deposited USD per point."""
+
+    repay: float = 1000
+    liquidation: float = 5000
+    deposit_usd_per_point: float = 1e9
+
+
+# The unscaled columns of the wallet table that the proxy is made of.
+PROXY_INPUTS = ("repay_to_borrow_ratio_usd", "liquidation_ratio", "deposit_total_amount_usd")
+
+
+def proxy_terms(weights: ProxyWeights = ProxyWeights()) -> dict[str, str]:
+    """The three parts of the behaviour proxy."""
+    repay_ratio, liquidation_ratio, deposited = PROXY_INPUTS
     return {
-        "repay_term": f"repay_to_borrow_ratio_usd * {REPAY_WEIGHT}",
-        "liquidation_term": f"liquidation_ratio * {LIQUIDATION_WEIGHT}",
-        "deposit_term": f"deposit_total_amount_usd / {double_literal(DEPOSIT_USD_PER_POINT)}",
+        "repay_term": f"{repay_ratio} * {double_literal(weights.repay)}",
+        "liquidation_term": f"{liquidation_ratio} * {double_literal(weights.liquidation)}",
+        "deposit_term": f"{deposited} / {double_literal(weights.deposit_usd_per_point)}",
     }
 
 
-def proxy() -> str:
+def proxy(weights: ProxyWeights = ProxyWeights()) -> str:
     """One number for how well a wallet behaves: repaying and depositing raise it, liquidations lower it."""
-    return "{repay_term} - {liquidation_term} + {deposit_term}".format(**proxy_terms())
+    return "{repay_term} - {liquidation_term} + {deposit_term}".format(**proxy_terms(weights))
 
 
 def band_score(value: str, lowest: str, highest: str, band: str, bands: str) -> str:

@@ -51,6 +51,11 @@ class CorrectedLog:
         wallets = self._superseded().select("user_wallet").union(self.upserts.select("user_wallet"))
         return sized(wallets.where("user_wallet IS NOT NULL").distinct())
 
+    def rows(self) -> DataFrame:
+        """The whole log once the corrections are applied."""
+        kept = self.log.join(broadcast_if_small(self.latest.select("record_id")), "record_id", "left_anti")
+        return kept.unionByName(self.upserts)
+
     def rows_of(self, wallets: Sized) -> DataFrame:
         """All rows that some wallets have once the corrections are applied."""
         theirs = lookup_join(self.log, wallets, ["user_wallet"], "record_id", "inner")

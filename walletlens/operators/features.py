@@ -131,9 +131,9 @@ def present_features(wallets: DataFrame, names: Iterable[str]) -> tuple[str, ...
     return tuple(name for name in dict.fromkeys(names) if name in columns)
 
 
-def with_proxy(wallets: DataFrame) -> DataFrame:
+def with_proxy(wallets: DataFrame, weights: scores.ProxyWeights = scores.ProxyWeights()) -> DataFrame:
     """Add ``behavior_proxy`` to a wallet table."""
-    return wallets.withColumn("behavior_proxy", F.expr(scores.proxy()))
+    return wallets.withColumn("behavior_proxy", F.expr(scores.proxy(weights)))
 
 
 def with_risk_figures(totals: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def with_running(
     needed = math.ceil(rows.rows / limits.TASK_ROWS.of(rows.frame.sparkSession))
     ranges = min(max(needed, least_ranges), _MOST_RANGES)
     if ranges <= 1:
-        scanned = rows.frame.selectExpr(
+        scanned = (rows.frame if keys else rows.frame.coalesce(1)).selectExpr(
             "*",
             *(_continued(m, "NULL", _preceding(keys, order)) for m in earlier),
             *(f"{m.combine}({m.value}) OVER ({_group(keys)}) AS {m.name}" for m in overall),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from walletlens.functions.numbers import double_literal
+from walletlens.workspace import measured
 
 
 class NonFiniteFeatureError(ValueError):
@@ -43,20 +44,21 @@ class Scaler:
     ranges: tuple[FeatureRange, ...]
 
     @classmethod
-    def fit(cls, wallets: DataFrame, features: Sequence[str]) -> Scaler:
-        """Find the range of each feature in one pass."""
+    def fit(cls, wallets: DataFrame, features: Sequence[str]) -> tuple[DataFrame, Scaler]:
+        """Materialize the wallets, and find the range of each feature in the same pass."""
         schema = wallets.schema
         if others := [name for name in features if not isinstance(schema[name].dataType, NumericType)]:
             raise ValueError(f"Cannot scale features that are not numbers: {', '.join(others)}")
         values = [f"coalesce(CAST(`{feature}` AS DOUBLE), 0D)" for feature in features]
-        extremes = wallets.selectExpr(*(f"array(min({value}), max({value}))" for value in values)).first()
+        stored, extremes = measured(wallets, *(f"{end}({value})" for value in values for end in ("min", "max")))
         ranges = tuple(
-            FeatureRange(feature, low or 0.0, high or 0.0) for feature, (low, high) in zip(features, extremes)
+            FeatureRange(feature, low or 0.0, high or 0.0)
+            for feature, low, high in zip(features, extremes[::2], extremes[1::2])
         )
         unscalable = [r.feature for r in ranges if not math.isfinite(r.high - r.low)]
         if unscalable:
             raise NonFiniteFeatureError(f"Cannot scale features that are not finite: {', '.join(unscalable)}")
-        return cls(ranges)
+        return stored, cls(ranges)
 
     @property
     def features(self) -> tuple[str, ...]:

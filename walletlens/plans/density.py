@@ -9,37 +9,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.clustering import dbscan, neighbours, selection
 from walletlens.clustering.population import Population, scale_wallets
-from walletlens.clustering.scoring import scores_from_labels
-from walletlens.domain import MODEL_FEATURES, SCORE_COLUMNS
+from walletlens.clustering.saved import ScoringModel
+from walletlens.clustering.scoring import fit_density, scores_from_labels
+from walletlens.clustering.settings import STANDARD, ModelSettings
+from walletlens.domain import MODEL_FEATURES
 from walletlens.operators import reports
-from walletlens.operators.bands import apply_bands, fit_bands, with_scores
-from walletlens.operators.features import with_proxy
+from walletlens.operators.bands import with_scores
 from walletlens.plans.inputs import AS_OF, export_wallets, log_population, log_wallets
 from walletlens.plans.run import export_scores
 from walletlens.workspace import output_folder
 
 
-def _density_labels(population: Population, radius: float = dbscan.RADIUS) -> DataFrame:
-    return dbscan.label_wallets(population.wallets, dbscan.label_points(population.index(), radius))
+def _density_labels(population: Population, settings: ModelSettings) -> DataFrame:
+    _, labels = fit_density(population, settings)
+    return dbscan.label_wallets(population.wallets, labels)
 
 
-def dbscan_clusters(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def dbscan_clusters(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: ModelSettings = STANDARD
+) -> DataFrame:
     """Label every wallet by exact DBSCAN.
 
     A wallet with five wallets within 0.5 of its vector, itself included, is ``core``; another within 0.5 of a core
     wallet is ``border``; the rest are ``noise``, in cluster -1.
     """
-    return _density_labels(log_population(spark, data_dir, as_of)).select("user_wallet", "cluster", "point_kind")
+    labelled = _density_labels(log_population(spark, data_dir, as_of), settings)
+    return labelled.select("user_wallet", "cluster", "point_kind")
 
 
 def dbscan_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    settings: ModelSettings = STANDARD,
 ) -> DataFrame:
     """Score every wallet by DBSCAN, and write the CSV output ``scored_wallets_dbscan``.
 
     One row per wallet. Noise scores 0 even if it is unusually good; its cluster of -1 tells it from a bad wallet.
     """
-    return export_scores(log_population(spark, data_dir, as_of), "dbscan", output_folder(spark, output_dir))
+    population = log_population(spark, data_dir, as_of)
+    return export_scores(population, "dbscan", output_folder(spark, output_dir), settings=settings)
 
 
 def dbscan_cluster_profiles(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -47,7 +57,7 @@ def dbscan_cluster_profiles(spark: SparkSession, data_dir: str, as_of: datetime
 
     One row per cluster and one for the noise, with its wallets, score range, mean unscaled features and mean proxy.
     """
-    labelled = _density_labels(log_population(spark, data_dir, as_of))
+    labelled = _density_labels(log_population(spark, data_dir, as_of), STANDARD)
     return reports.cluster_profiles(with_scores(labelled.drop("vector")))
 
 
@@ -62,18 +72,21 @@ def dbscan_radius_sweep(
     return selection.radius_sweep(log_population(spark, data_dir, as_of), radius_hundredths)
 
 
-def dbscan_place_new_wallets(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def dbscan_place_new_wallets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    settings: ModelSettings = STANDARD,
+) -> DataFrame:
     """Score a new export against the log's density clusters, leaving those as they are.
 
     One row per wallet of the export, scaled like the log. It joins the lowest cluster that has a core wallet within
-    the radius, and is otherwise noise.
+    the radius, and is otherwise noise. Bad export files are listed in the CSV output ``rejected_files``. To score
+    many exports from one fit, save a `ScoringModel`.
     """
-    population = log_population(spark, data_dir, as_of)
-    labels = dbscan.label_points(population.index())
-    bands = fit_bands(dbscan.label_wallets(population.wallets, labels))
-    newcomers = population.scaler.with_vector(with_proxy(export_wallets(spark, data_dir, as_of)))
-    placed = dbscan.place_wallets(newcomers.select("user_wallet", "behavior_proxy", "vector"), labels)
-    return apply_bands(placed, bands).select(*SCORE_COLUMNS)
+    model = ScoringModel.fit(log_population(spark, data_dir, as_of), algorithm="dbscan", settings=settings)
+    return model.score(export_wallets(spark, data_dir, as_of, output_dir))
 
 
 def approx_dbscan_scores(spark: SparkSession, data_dir: str, slack: float = 0.1, as_of: datetime = AS_OF) -> DataFrame:
@@ -84,7 +97,7 @@ def approx_dbscan_scores(spark: SparkSession, data_dir: str, slack: float = 0.1,
     """
     error = dbscan.RADIUS * slack / 2
     population = Population.coarsened(log_wallets(spark, data_dir, as_of), error)
-    return scores_from_labels(_density_labels(population, dbscan.RADIUS + error))
+    return scores_from_labels(_density_labels(population, ModelSettings(radii=[dbscan.RADIUS + error])))
 
 
 def core_distances(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

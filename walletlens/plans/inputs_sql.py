@@ -94,6 +94,27 @@ CORRECTED_LOG = """(
           WHERE correction_id IN (SELECT max(correction_id) FROM tx_corrections GROUP BY record_id))
     WHERE change_kind <> 'delete')"""
 
+LOG_AND_FEED = f"""(
+    SELECT {TRANSACTION_LIST} FROM {TRANSACTIONS}
+    UNION ALL SELECT {TRANSACTION_LIST} FROM {MESSAGES} WHERE verdict = 'accepted')"""
+
+_CORRECTED_EVENTS = f"""(
+    SELECT min(record_id) AS record_id, user_wallet, tx_hash, tx_epoch, action_name, action_data
+    FROM {CORRECTED_LOG} GROUP BY ALL)"""
+
+CLEANED_LOG = f"""(
+    WITH events AS MATERIALIZED (SELECT * FROM {typed_log(_CORRECTED_EVENTS)}),
+         prices AS (
+             SELECT own.record_id, arg_max(priced.price_usd, (priced.tx_time, priced.record_id)) AS filled
+             FROM events AS own JOIN events AS priced
+               ON priced.asset_symbol = own.asset_symbol AND priced.tx_time <= own.tx_time
+             WHERE coalesce(own.price_usd, 0) = 0 AND own.asset_symbol <> ''
+               AND priced.price_usd > 0 AND isfinite(priced.price_usd)
+             GROUP BY own.record_id)
+    SELECT * REPLACE (
+        nullif(amount * coalesce(filled, price_usd), 'nan'::DOUBLE) / pow(10, token_decimals) AS amount_usd)
+    FROM events LEFT JOIN prices USING (record_id) LEFT JOIN reserve_assets USING (asset_symbol))"""
+
 
 def action_columns(prefix: str, condition: str, as_of: str) -> str:
     """The seven aggregates of one action."""

@@ -11,14 +11,17 @@ from walletlens.clustering import existing, selection
 from walletlens.clustering.kmeans import SEED
 from walletlens.clustering.mixture import fit_mixture
 from walletlens.clustering.population import scale_wallets
-from walletlens.clustering.scoring import ALGORITHMS, ScoringModel, cluster_wallets, credit_scores, scores_from_labels
+from walletlens.clustering.saved import ScoringModel
+from walletlens.clustering.scoring import ALGORITHMS, cluster_wallets, credit_scores, scores_from_labels
+from walletlens.clustering.settings import STANDARD, ModelSettings
+from walletlens.domain import NUM_CLUSTERS
 from walletlens.operators.bands import with_segments
 from walletlens.operators.frames import stacked
 from walletlens.operators.reports import histogram
 from walletlens.plans.inputs import AS_OF, export_wallets, log_population, log_wallets
-from walletlens.plans.run import NUM_CLUSTERS, export_scores
+from walletlens.plans.run import export_scores
 from walletlens.sources.tables import WALLET_SEGMENTS
-from walletlens.workspace import output_folder, side_by_side
+from walletlens.workspace import materialize, output_folder, side_by_side
 
 # A view of conduct that ignores amounts. The wallet table has no flash-loan column, so that name is dropped.
 CONDUCT_FEATURES = (
@@ -32,13 +35,19 @@ CONDUCT_FEATURES = (
 
 
 def kmeans_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    num_clusters: int = NUM_CLUSTERS,
+    settings: ModelSettings = STANDARD,
 ) -> DataFrame:
     """Score every wallet by K-Means, and write the CSV output ``scored_wallets_kmeans``.
 
     One row per wallet, with its score and one of ten clusters, from the cheapest of ten starts.
     """
-    return export_scores(log_population(spark, data_dir, as_of), "kmeans", output_folder(spark, output_dir))
+    population = log_population(spark, data_dir, as_of)
+    return export_scores(population, "kmeans", output_folder(spark, output_dir), num_clusters, settings=settings)
 
 
 def kmeans_score_distribution(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -52,14 +61,20 @@ def ranked_kmeans_scores(spark: SparkSession, data_dir: str, as_of: datetime = A
 
 
 def gmm_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    num_clusters: int = NUM_CLUSTERS,
+    settings: ModelSettings = STANDARD,
 ) -> DataFrame:
     """Score every wallet by a Gaussian mixture, and write the CSV output ``scored_wallets_gmm``.
 
     One row per wallet, whose cluster is the likeliest of ten components. Only components that win a wallet get a
     band.
     """
-    return export_scores(log_population(spark, data_dir, as_of), "gmm", output_folder(spark, output_dir))
+    population = log_population(spark, data_dir, as_of)
+    return export_scores(population, "gmm", output_folder(spark, output_dir), num_clusters, settings=settings)
 
 
 def custom_feature_scores(
@@ -69,29 +84,66 @@ def custom_feature_scores(
     algorithm: str = "kmeans",
     num_clusters: int = 5,
     as_of: datetime = AS_OF,
+    settings: ModelSettings = STANDARD,
 ) -> DataFrame:
     """Score every wallet by features, an algorithm and a number of clusters of the caller's choice.
 
     Any numeric column of the wallet table may be a feature, and unknown names are dropped. The features decide the
-    clusters only; the proxy is always the same.
+    clusters only, and not the proxy.
     """
-    return credit_scores(log_wallets(spark, data_dir, as_of), features, algorithm, num_clusters)
+    return credit_scores(log_wallets(spark, data_dir, as_of), features, algorithm, num_clusters, settings=settings)
 
 
 def saved_model_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    num_clusters: int = NUM_CLUSTERS,
+    settings: ModelSettings = STANDARD,
 ) -> DataFrame:
     """Score a new export on the scale of a K-Means model that was fitted to the log.
 
-    The model is saved as ``model`` and loaded again. One row per ``population`` (``train`` for the log, ``new`` for
-    the export) and wallet.
+    The model is saved as ``model_kmeans`` and loaded again. One row per ``population`` (``train`` for the log,
+    ``new`` for the export) and wallet. Bad export files are listed in the CSV output ``rejected_files``.
     """
-    path = f"{output_folder(spark, output_dir)}/model"
-    population = log_population(spark, data_dir, as_of)
-    ScoringModel.fit(population, NUM_CLUSTERS).save(spark, path)
-    model = ScoringModel.load(spark, path)
-    wallets = {"train": population.wallets, "new": export_wallets(spark, data_dir, as_of)}
-    return stacked({name: model.score(table) for name, table in wallets.items()}, "population")
+    return _saved_scores(spark, data_dir, output_dir, as_of, ["kmeans"], num_clusters, settings).drop("algorithm")
+
+
+def saved_dbscan_gmm_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    num_clusters: int = NUM_CLUSTERS,
+    settings: ModelSettings = STANDARD,
+) -> DataFrame:
+    """Score a new export on the scales of a density model and a mixture that were fitted to the log.
+
+    As `saved_model_scores`, with the models ``model_dbscan`` and ``model_gmm`` and a row per ``algorithm`` too.
+    """
+    return _saved_scores(spark, data_dir, output_dir, as_of, ["dbscan", "gmm"], num_clusters, settings)
+
+
+def _saved_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    as_of: datetime,
+    algorithms: Sequence[str],
+    num_clusters: int,
+    settings: ModelSettings,
+) -> DataFrame:
+    folder, population = output_folder(spark, output_dir), log_population(spark, data_dir, as_of)
+    wallets = {"train": population.wallets, "new": materialize(export_wallets(spark, data_dir, as_of, folder))}
+
+    def score(algorithm: str) -> DataFrame:
+        path = f"{folder}/model_{algorithm}"
+        ScoringModel.fit(population, num_clusters, algorithm=algorithm, settings=settings).save(spark, path)
+        model = ScoringModel.load(spark, path)
+        return stacked({name: model.score(table) for name, table in wallets.items()}, "population")
+
+    return stacked(dict(zip(algorithms, side_by_side(spark, score, algorithms))), "algorithm")
 
 
 def gmm_memberships(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The whole scoring run: raw JSON files to three score tables and a histogram."""
+"""Whole scoring runs, from raw input to CSV score tables."""
 
 from __future__ import annotations
 
@@ -10,18 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.clustering.population import Population
 from walletlens.clustering.scoring import ALGORITHMS, cluster_wallets, scores_from_labels
+from walletlens.clustering.settings import STANDARD, ModelSettings
+from walletlens.domain import NUM_CLUSTERS, SCORE_COLUMNS
+from walletlens.functions.scores import ProxyWeights
 from walletlens.operators import reports
 from walletlens.operators.bands import check_band_order
+from walletlens.operators.cleaning import clean_log
 from walletlens.operators.features import wallet_table
 from walletlens.operators.frames import stacked
-from walletlens.plans.inputs import AS_OF
+from walletlens.plans.inputs import AS_OF, log_population
 from walletlens.sources.exports import load_export
 from walletlens.sources.score_csv import read_scores, write_csv, write_scores
-from walletlens.sources.tables import EXPORT_FILES
+from walletlens.sources.stored import SnapshotTable
+from walletlens.sources.tables import EXPORT_FILES, RESERVE_ASSETS, TX_CORRECTIONS, WALLET_TXS
 from walletlens.workspace import output_folder, side_by_side
 
-# Clusters of the standard K-Means fit, and components of the standard mixture.
-NUM_CLUSTERS = 10
+# A stricter view: finer density clusters, and a proxy in which liquidations weigh more and wealth less.
+TUNED = ModelSettings(
+    seed=7, starts=15, radii=(0.1, 0.2, 0.3, 0.4), min_wallets=4, weights=ProxyWeights(500, 8000, 1e10)
+)
 
 
 class ScoringRun(NamedTuple):
@@ -39,9 +46,12 @@ def export_scores(
     output_dir: str,
     num_clusters: int = NUM_CLUSTERS,
     band_order: str = "first_seen",
+    settings: ModelSettings = STANDARD,
+    further_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Score a population by one algorithm, and write the CSV output ``scored_wallets_<algorithm>``."""
-    scores = scores_from_labels(cluster_wallets(population, algorithm, num_clusters), band_order)
+    labelled = cluster_wallets(population, algorithm, num_clusters, settings)
+    scores = scores_from_labels(labelled, band_order, *further_columns)
     write_scores(scores, output_dir, algorithm)
     return scores
 
@@ -54,6 +64,7 @@ def run_scoring(
     num_clusters: int = NUM_CLUSTERS,
     band_order: str = "first_seen",
     strict: bool = False,
+    settings: ModelSettings = STANDARD,
 ) -> ScoringRun:
     """Load an export, build its wallet table once, and score it by K-Means, DBSCAN and a Gaussian mixture.
 
@@ -66,7 +77,7 @@ def run_scoring(
     population = Population.of(wallet_table(export.transactions, as_of))
 
     def score(algorithm: str) -> DataFrame:
-        export_scores(population, algorithm, output_dir, num_clusters, band_order)
+        export_scores(population, algorithm, output_dir, num_clusters, band_order, settings)
         return read_scores(spark, output_dir, algorithm)
 
     scores = dict(zip(ALGORITHMS, side_by_side(spark, score, ALGORITHMS)))
@@ -78,11 +89,62 @@ def run_scoring(
 
 
 def credit_scoring_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    num_clusters: int = NUM_CLUSTERS,
+    settings: ModelSettings = STANDARD,
 ) -> DataFrame:
     """Run everything from the export files to the CSV outputs.
 
     Returns the three score outputs of `run_scoring`, read back: one row per ``algorithm`` and wallet.
     """
-    run = run_scoring(spark, EXPORT_FILES.path(data_dir), output_folder(spark, output_dir), as_of)
+    folder = output_folder(spark, output_dir)
+    run = run_scoring(spark, EXPORT_FILES.path(data_dir), folder, as_of, num_clusters, settings=settings)
     return stacked(run.scores, "algorithm")
+
+
+def tuned_scoring_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    num_clusters: int = 6,
+    settings: ModelSettings = TUNED,
+) -> DataFrame:
+    """Score the log by all three algorithms under settings of one's own, and write the three CSV outputs.
+
+    One row per ``algorithm`` and wallet, with the proxy under the given weights and the radius that DBSCAN chose.
+    """
+    population, folder = log_population(spark, data_dir, as_of), output_folder(spark, output_dir)
+
+    def score(algorithm: str) -> DataFrame:
+        explained = ("behavior_proxy", "radius")
+        return export_scores(population, algorithm, folder, num_clusters, settings=settings, further_columns=explained)
+
+    return stacked(dict(zip(ALGORITHMS, side_by_side(spark, score, ALGORITHMS))), "algorithm").selectExpr(
+        "algorithm", *SCORE_COLUMNS, "behavior_proxy AS weighted_proxy", "INT(round(100 * radius)) AS radius_hundredths"
+    )
+
+
+def cleaned_log_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    settings: ModelSettings = STANDARD,
+) -> DataFrame:
+    """Repair the log, store it as ``cleaned_log``, and score its wallets by DBSCAN.
+
+    Corrections are applied, repeats collapsed, missing prices filled and amounts valued in true dollars. One row per
+    wallet, with its totals, proxy, score and cluster. The scores also go to the CSV output ``scored_wallets_dbscan``.
+    """
+    folder = output_folder(spark, output_dir)
+    cleaned = SnapshotTable(spark, f"{folder}/cleaned_log")
+    cleaned.replace(clean_log(*(table.read(spark, data_dir) for table in (WALLET_TXS, TX_CORRECTIONS, RESERVE_ASSETS))))
+    totals = (f"{action}_total_amount_usd" for action in ("deposit", "borrow", "repay"))
+    figures = ("total_transactions", *totals, "behavior_proxy")
+    population = Population.of(wallet_table(cleaned.read(), as_of))
+    scores = export_scores(population, "dbscan", folder, settings=settings, further_columns=figures)
+    return scores.select("user_wallet", *figures, "credit_score", "cluster")

@@ -6,16 +6,24 @@ from there. To keep one running instead, build it from `walletlens.streaming` an
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from walletlens.clustering.settings import STANDARD, ModelSettings
 from walletlens.operators.bands import fit_bands
-from walletlens.plans.inputs import AS_OF, FOURTH_QUARTER, by_segment, log_proxies
-from walletlens.sources.tables import EXPORT_FILES, FEED_MESSAGES, WALLET_SEGMENTS, WALLET_TXS
+from walletlens.plans.inputs import AS_OF, FOURTH_QUARTER, by_segment, log_proxies, log_transactions
+from walletlens.sources.deliveries import new_deliveries
+from walletlens.sources.stored import AppendTable
+from walletlens.sources.tables import EXPORT_FILES, FEED_MESSAGES, WALLET_SEGMENTS, WALLET_TXS, arriving_files
 from walletlens.streaming import ingest, monitoring, wallets
+from walletlens.streaming.live_scores import LiveScores
 from walletlens.workspace import output_folder
 
+# The days on which the feed's second and third deliveries begin.
+FEED_CUT_OFFS = (date(2024, 1, 4), date(2024, 1, 8))
+
 
 def _job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_folder(spark, output_dir)}/{name}"
@@ -69,6 +77,31 @@ def stream_frozen_scores(
     return job.catch_up()
 
 
+def stream_live_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    cut_offs: Sequence[date] = FEED_CUT_OFFS,
+    settings: ModelSettings = STANDARD,
+) -> DataFrame:
+    """Keep every wallet's density score current from the live feed, without clustering again.
+
+    The log gives the model and the first scores. The feed is then passed to the stream's inbox in deliveries, split at
+    the ``cut_offs`` by arrival time, and the scores are published after each. One row per wallet, with its accepted
+    messages, its first score and its present proxy, score and cluster.
+    """
+    folder = _job_folder(spark, output_dir, "live_scoring")
+    scores, inbox = LiveScores(spark, folder, as_of), AppendTable(spark, f"{folder}/inbox")
+    scores.freeze(log_transactions(spark, data_dir), settings=settings)
+    job = scores.follow(arriving_files(spark, FEED_MESSAGES.schema).parquet(inbox.appended_folders))
+    for messages, name in new_deliveries(FEED_MESSAGES.read(spark, data_dir), f"{folder}/feed", inbox.labels(), cut_offs):
+        if inbox.exists():
+            job.catch_up()
+        inbox.append(messages, name)
+    return job.catch_up()
+
+
 def stream_hourly_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the volume of each action by the hour, and the delay of the log.
 

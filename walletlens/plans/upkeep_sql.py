@@ -3,8 +3,7 @@
 from walletlens.plans.inputs_sql import (
     CORRECTED_LOG,
     FEATURE_LIST,
-    MESSAGES,
-    TRANSACTION_LIST,
+    LOG_AND_FEED,
     TRANSACTIONS,
     WALLETS,
     number_or_zero,
@@ -28,11 +27,7 @@ CORRECTED_FEATURE_REFRESH = f"""
         WHERE user_wallet IS NOT NULL AND record_id IN (SELECT record_id FROM tx_corrections)) AS touched
     FROM {_CORRECTED_WALLETS}"""
 
-INCREMENTAL_FEATURE_MERGE = f"""
-    WITH everything AS (
-        SELECT {TRANSACTION_LIST} FROM {TRANSACTIONS}
-        UNION ALL SELECT {TRANSACTION_LIST} FROM {MESSAGES} WHERE verdict = 'accepted')
-    SELECT user_wallet, {FEATURE_LIST} FROM {wallets('everything')}"""
+INCREMENTAL_FEATURE_MERGE = f"SELECT user_wallet, {FEATURE_LIST} FROM {wallets(LOG_AND_FEED)}"
 
 SCORE_TABLE_UPSERT = f"""
     SELECT user_wallet, old_score, new_score,

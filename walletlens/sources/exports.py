@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletlens import limits
 from walletlens.operators.frames import small_frame
-from walletlens.operators.large_files import CHUNK_SCHEMA, parse_bodies, parse_chunks
+from walletlens.operators.large_files import CHUNK_SCHEMA, numbered_records, parse_bodies, parse_chunks
 from walletlens.operators.transactions import REJECTED_SCHEMA, file_transactions, rejected_files
 from walletlens.sources.filesystem import as_pattern, hidden_paths, listed_files, matching_paths
 from walletlens.sources.score_csv import write_csv
+from walletlens.sources.stored import SnapshotTable
 from walletlens.sources.tables import EXPORT_FILES, arriving_files
 from walletlens.workspace import output_folder
 
@@ -80,6 +81,16 @@ def load_export(
     return export
 
 
+def import_export(spark: SparkSession, paths: str | Sequence[str], output_dir: str, strict: bool = False) -> DataFrame:
+    """`load_export` into the table ``transactions`` of a folder, in place of an earlier import. Returns the table.
+
+    Each record can be traced back by its ``file_name`` and by ``record_no``, its position in that file from 0.
+    """
+    table = SnapshotTable(spark, f"{output_dir}/transactions")
+    table.replace(numbered_records(load_export(spark, paths, output_dir, strict).parsed))
+    return table.read()
+
+
 def parse_export(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The rows of `parse_export_files` for the files at some paths, parsed once and stored.
 

@@ -159,6 +159,11 @@ class _CommittedFolder:
 class AppendTable(_CommittedFolder):
     """A table that only gains rows."""
 
+    @property
+    def appended_folders(self) -> str:
+        """A pattern by which a stream can follow the appends. After a stop it may meet some rows twice."""
+        return f"{self.path}/commit=*.{_CHANGES}.*"
+
     def append(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> None:
         """Add the rows, once per label."""
         if label in self.labels():

@@ -79,7 +79,8 @@ def measured(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
     observation = Observation()
     metrics = (F.expr(aggregate).alias(str(place)) for place, aggregate in enumerate(aggregates))
     stored = materialize(frame.observe(observation, *metrics))
-    return stored, [observation.get[str(place)] for place in range(len(aggregates))]
+    values = observation.get
+    return stored, [values[str(place)] for place in range(len(aggregates))]
 
 
 def sized(frame: DataFrame) -> Sized:
