@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
 from tests.sessions import session_with
+from walletlens.llm import language_model
 from walletlens.llm.jobs import language_model_scores
 from walletlens.llm.language_model import LanguageModel
 from walletlens.llm.log_bilinear import Examples, Weights, nce_gradient
@@ -82,6 +83,16 @@ def test_scores_are_normalised_and_beat_the_unigram_on_new_text(spark, frequent)
     assert rows[1].score > 0.7 * rows[1].base_score
 
 
+def test_a_model_of_several_shards_learns_and_depends_on_no_layout(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_SHARD_TOKENS", 150_000)
+    rows = [(seed, chain_text(seed)) for seed in range(4000)]
+    other = session_with(spark, {"spark.sql.shuffle.partitions": 7, "spark.sql.execution.arrow.maxRecordsPerBatch": 99})
+    one, again = LanguageModel.fit(documents(spark, rows, 1)), LanguageModel.fit(documents(other, rows[::-1], 5))
+    assert np.array_equal(one.weights.flat(), again.weights.flat())
+    new = one.score(documents(spark, [(0, chain_text(10_000))])).first()
+    assert new.score > 0.8 * new.base_score
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS), "score", "token", "count", "found")
     rows = LanguageModel.fit(docs, predicted_words=100).score(docs).collect()

@@ -4,13 +4,15 @@ The network of `walletlens.llm.log_bilinear` predicts each of the most frequent
 That class is shared out by the words' exact add-one counts, with one share for any unknown word. The probabilities
 of all training words and of the unknown word therefore add up to 1 in every context, however large the vocabulary.
 
-Training sees every token. In each round, all tasks start from the same weights and learn from their own part of the
-texts, and their results are averaged on the executors (Zinkevich et al., "Parallelized Stochastic Gradient Descent",
-2010). The weights thus depend somewhat on how the input is split into tasks; counts and unigram scores do not.
+Training sees every token. The texts are dealt to rounds and shards by a hash, as two bytes per token. In each round
+all shards start from the same weights, and their results are averaged on the executors (Zinkevich et al.,
+"Parallelized Stochastic Gradient Descent", 2010). The model thus depends on neither the order of the input nor the
+way it is split into tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,17 +23,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.llm.batches import Words, map_slices, offsets_of, owners_of, slices
+from walletlens.llm.batches import Words, from_bytes, map_slices, offsets_of, owners_of
 from walletlens.llm.log_bilinear import Examples, Trainer, Weights
-from walletlens.llm.rows import column, require_positive, whole_text
+from walletlens.llm.rows import column, require_positive, uniform, whole_text
 from walletlens.llm.token_counts import TokenCounts, tokens_of
 from walletlens.workspace import write_out
 
 # The first rows of the context vectors: before a text begins, and a word without a vector of its own.
 _START, _OTHER, _FIRST_WORD = 0, 1, 2
 
+# A shard is meant to have so many tokens. Beyond the most shards they grow instead, and are still only streamed.
+_SHARD_TOKENS, _MOST_SHARDS = 2_000_000, 20_000
+
+# Bytes of packed texts whose tokens a task shuffles and learns from at a time.
+_RUN_BYTES = 1 << 19
+
 _WEIGHT_BLOCKS = 1024
-_BLOCK_SCHEMA = "block BIGINT, tokens BIGINT, values ARRAY<FLOAT>"
+_BLOCK_SCHEMA = "block BIGINT, shard BIGINT, tokens BIGINT, values ARRAY<FLOAT>"
 
 
 class Vocabulary(NamedTuple):
@@ -44,6 +52,21 @@ class Vocabulary(NamedTuple):
     def context_rows(self) -> tuple[int, ...]:
         return tuple(_FIRST_WORD + count for count in self.context_words)
 
+    @property
+    def _rank_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self.words))
+
+    def packed(self, texts: pa.Array) -> pa.Array:
+        """Each text as the bytes of its tokens' ranks."""
+        tokens = tokens_of(texts)
+        ranks = _ranks(tokens, self.words).astype(self._rank_type)
+        return from_bytes(ranks, tokens.offsets * ranks.itemsize).view(pa.binary())
+
+    def unpacked(self, packed: list[bytes]) -> Examples:
+        """The examples in some results of `packed`."""
+        ranks = np.frombuffer(b"".join(packed), self._rank_type)
+        return self.examples(ranks.astype(np.int64), offsets_of(list(map(len, packed))) // ranks.itemsize)
+
     def examples(self, ranks: np.ndarray, offsets: np.ndarray) -> Examples:
         """The network's view of tokens that are given by their ranks in frequency."""
         place_in_text = np.arange(len(ranks)) - offsets[owners_of(offsets)]
@@ -72,6 +95,7 @@ class LanguageModel(NamedTuple):
         rounds: int = 2,
         learning_rate: float = 0.2,
         seed: int = 42,
+        id_col: str = "doc_id",
         text_col: str = "text",
     ) -> LanguageModel:
         """Learn from every token of every row once, in ``rounds`` parts. A null text counts as an empty one.
@@ -80,8 +104,9 @@ class LanguageModel(NamedTuple):
         as the word before that. After an empty table, every token is the unknown word and has probability 1.
         """
         require_positive(predicted_words=predicted_words, dimensions=dimensions, rounds=rounds)
-        texts = docs.select(whole_text(text_col).alias("text"))
-        counts = TokenCounts.of(texts)
+        draw = F.xxhash64(F.lit(seed), column(id_col), column(text_col))
+        texts = docs.select(draw.alias("draw"), whole_text(text_col).alias("text"))
+        counts = TokenCounts.of(texts.select("text"))
         own = counts.frequent.slice(0, predicted_words)
         near, far = (min(count, len(own)) for count in context_words)
         vocabulary = Vocabulary(pa.array(own["token"].to_pylist(), pa.string()), (near, far))
@@ -89,9 +114,15 @@ class LanguageModel(NamedTuple):
         unigram = np.append(shares, counts.smoothed_total - shares.sum()) / counts.smoothed_total
 
         weights = Weights.initial(len(unigram), max(vocabulary.context_rows), dimensions, seed)
+        shards = min(math.ceil(counts.smoothed_total / rounds / _SHARD_TOKENS), _MOST_SHARDS)
         for turn in range(rounds):
-            part = texts.where(F.pmod(F.xxhash64(F.lit(seed), "text"), rounds) == turn)
-            weights = _train_round(part, vocabulary, unigram, weights, learning_rate, (seed, turn))
+            dealt = texts.where(F.pmod("draw", rounds) == turn).select(
+                (uniform(F.col("draw")) * shards).cast("int").alias("shard"),
+                "draw",
+                map_slices(F.col("text"), vocabulary.packed, "BINARY").alias("packed"),
+            )
+            in_order = dealt.repartitionById(shards, "shard").sortWithinPartitions("draw")
+            weights = _train_round(in_order, vocabulary, unigram, weights, learning_rate, (seed, turn))
         return cls(counts, vocabulary, weights, weights.log_normalisers(unigram, vocabulary.context_rows))
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -163,30 +194,42 @@ class _FrequentScorer(NamedTuple):
 
 
 def _train_round(
-    texts: DataFrame,
+    shards: DataFrame,
     vocabulary: Vocabulary,
     unigram: np.ndarray,
     start: Weights,
     learning_rate: float,
     seed: tuple[int, int],
 ) -> Weights:
-    """The mean of the weights that the tasks reach from a common start, weighted by their numbers of tokens."""
+    """The mean of the weights that the shards reach from a common start, weighted by their numbers of tokens."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-        trainer, seen = Trainer(start, unigram, learning_rate, random), 0
-        for batch in batches:
-            for tokens in map(tokens_of, slices(batch.column(0))):
-                trainer.learn(vocabulary.examples(_ranks(tokens, vocabulary.words), tokens.offsets))
-                seen += len(tokens.values)
+        shard = TaskContext.get().partitionId()
+        trainer, seen = Trainer(start, unigram, learning_rate, np.random.default_rng([*seed, shard])), 0
+        for examples in map(vocabulary.unpacked, _runs(batches)):
+            trainer.learn(examples)
+            seen += len(examples.targets)
         if seen:
             blocks = np.array_split(trainer.weights.flat(), _WEIGHT_BLOCKS)
-            yield _block_batch({block: (seen, values) for block, values in enumerate(blocks)})
+            yield _block_batch({block: (seen, values) for block, values in enumerate(blocks)}, shard)
 
-    means = texts.mapInArrow(learn, _BLOCK_SCHEMA).repartition("block").mapInArrow(_average, _BLOCK_SCHEMA).toArrow()
+    learnt = shards.mapInArrow(learn, _BLOCK_SCHEMA).repartition("block").sortWithinPartitions("shard")
+    means = learnt.mapInArrow(_average, _BLOCK_SCHEMA).toArrow()
     return start.with_flat(pc.list_flatten(means.sort_by("block")["values"]).to_numpy()) if len(means) else start
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    """Packed texts in runs of bounded size, wherever the batches happen to end."""
+    run, size = [], 0
+    for packed in (packed for batch in batches for packed in batch["packed"].to_pylist()):
+        run.append(packed)
+        if (size := size + len(packed)) >= _RUN_BYTES:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Running weighted means, which take the same memory for any number of contributing tasks."""
     means: dict[int, tuple[int, np.ndarray]] = {}
@@ -198,7 +241,7 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _block_batch(means)
 
 
-def _block_batch(blocks: dict[int, tuple[int, np.ndarray]]) -> pa.RecordBatch:
+def _block_batch(blocks: dict[int, tuple[int, np.ndarray]], shard: int = 0) -> pa.RecordBatch:
     tokens, values = zip(*blocks.values())
     lists = pa.array([part.astype(np.float32) for part in values], pa.list_(pa.float32()))
-    return pa.record_batch({"block": list(blocks), "tokens": list(tokens), "values": lists})
+    return pa.record_batch({"block": list(blocks), "shard": [shard] * len(blocks), "tokens": list(tokens), "values": lists})
