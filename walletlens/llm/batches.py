@@ -16,21 +16,23 @@ from pyspark.sql.types import DataType
 _SLICE_LENGTH = 2 * 1024**2
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive parts of an array of texts or lists, of bounded total length. A row is never split."""
+def slices(values: pa.Array, length: int = _SLICE_LENGTH) -> Iterator[pa.Array]:
+    """Consecutive parts of an array of texts or lists, of about this total length. A row is never split."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
-    parts = np.cumsum(lengths.fill_null(0).to_numpy()) // _SLICE_LENGTH
+    parts = np.cumsum(lengths.fill_null(0).to_numpy()) // length
     for start, stop in pairwise([*np.flatnonzero(np.diff(parts, prepend=-1)), len(values)]):
         yield values.slice(start, stop - start)
 
 
-def map_slices(values: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_slices(
+    values: Column, function: Callable[[pa.Array], pa.Array], result_type: str, length: int = _SLICE_LENGTH
+) -> Column:
     """A column computed by a function that gives one value for each row of a slice."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, slices(batch))
+            yield from map(function, slices(batch, length))
 
     return F.arrow_udf(over_slices, DataType.fromDDL(result_type))(values)
 

@@ -6,11 +6,12 @@ answered by brute force, and the number is set so that the wanted share of their
 data thus gets a short walk, and data without structure gets the long one that it needs.
 
 Queries meet entries in blocks of neighbouring cells. A block that has too many of either is cut into a grid of tasks.
+Of the copies of one vector only those with the smallest ids can ever be returned, so only they are searched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +21,11 @@ from pyspark.sql import functions as F
 
 from walletlens.clustering.arrays import to_matrix
 from walletlens.limits import Limit
-from walletlens.llm.batches import map_slices
+from walletlens.llm.batches import map_slices, offsets_of, owners_of
 from walletlens.llm.multi_index import Codebooks
 from walletlens.llm.reranking import SCORE_SCHEMA, Vectors, best_per_query, rerank
 from walletlens.llm.rows import bounded_sample, column, require_positive
-from walletlens.operators.frames import small_frame
+from walletlens.operators.grouping import first_per_group
 from walletlens.workspace import Sized, write_out, written
 
 # Entries, and likewise queries, that one task reranks together.
@@ -33,6 +34,8 @@ SEARCH_TASK_VECTORS = Limit("searchTaskVectors", 4096)
 # The sizes of all cells are held by every task, and there are this many squared.
 _MOST_CENTROIDS = 1024
 
+_PROBES_AT_ONCE = 1 << 22
+
 
 class Neighbours(NamedTuple):
     """The rows found, the entries reranked per query at least, and the recall on a second sample of the queries."""
@@ -43,11 +46,10 @@ class Neighbours(NamedTuple):
 
 
 class VectorIndex(NamedTuple):
-    """The stored entries (``id``, ``vector``, ``cell``), the codebooks, and the number of entries in each cell."""
+    """The stored entries (``id``, ``vector``, ``cell``) and the codebooks."""
 
     entries: DataFrame
     codebooks: Codebooks
-    cell_sizes: np.ndarray
 
     @classmethod
     def build(
@@ -73,11 +75,7 @@ class VectorIndex(NamedTuple):
         codebooks = Codebooks.fit(Vectors.of(sample).matrix if len(sample) else np.zeros((1, 2)), centroids, seed)
 
         cell = map_slices(F.col("vector"), lambda rows: pa.array(codebooks.cells(to_matrix(rows))), "BIGINT")
-        entries = write_out(usable.frame.withColumn("cell", cell))
-        census = entries.groupBy("cell").count().toArrow()
-        cell_sizes = np.zeros(codebooks.cell_count, np.int64)
-        cell_sizes[census["cell"].to_numpy()] = census["count"].to_numpy()
-        return cls(entries, codebooks, cell_sizes)
+        return cls(write_out(usable.frame.withColumn("cell", cell)), codebooks)
 
     def search(
         self,
@@ -100,56 +98,71 @@ class VectorIndex(NamedTuple):
         asking = _with_length(_usable(queries, id_col, vector_col), 2 * self.codebooks.first.shape[1])
         tuning, testing = (bounded_sample(asking, "id", sample_queries, seed + draw).toArrow() for draw in (0, 1))
 
-        candidates = max(k + 1, self._candidates_for(tuning, k, target_recall))
-        found = write_out(self._walk(asking.frame, k, candidates).select("query_id", "rank", "vec_id", "score"))
+        contenders = first_per_group(self.entries, ["xxhash64(vector)", "vector"], ["id"], k + 1).drop("place")
+        search = _Search(write_out(contenders), self.codebooks, k)
+        candidates = max(k + 1, search.candidates_for(tuning, target_recall))
+        found = write_out(search.walk(asking.frame, candidates).select("query_id", "rank", "vec_id", "score"))
 
         tested = found.where(F.col("query_id").isin(testing["id"].to_pylist())).toArrow()
-        truth = self.brute_force(testing, k).toArrow()
+        truth = search.brute_force(testing)
         missed = truth.join(tested, ["query_id", "vec_id"], join_type="left anti")
         return Neighbours(found, candidates, 1 - len(missed) / max(len(truth), 1))
 
-    def brute_force(self, sample: pa.Table, k: int) -> DataFrame:
-        """The true neighbours of a few queries (``id``, ``vector``), from one pass over all entries."""
-        if not len(sample):
-            return small_frame(self.entries.sparkSession, [], f"{SCORE_SCHEMA}, rank INT")
-        asking = Vectors.of(sample)
+
+class _Search:
+    """The search for ``k`` neighbours among some stored entries."""
+
+    def __init__(self, entries: DataFrame, codebooks: Codebooks, k: int):
+        self._entries, self._codebooks, self._k = entries, codebooks, k
+        census = entries.groupBy("cell").count().toArrow()
+        self._cell_sizes = np.zeros(codebooks.cell_count, np.int64)
+        self._cell_sizes[census["cell"].to_numpy()] = census["count"].to_numpy()
+
+    def brute_force(self, sample: pa.Table) -> pa.Table:
+        """The true neighbours of a few queries, from one pass over all entries."""
+        k = self._k
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from rerank(asking, pa.table(batch), k)
+                yield from rerank(Vectors.of(sample), pa.table(batch), k)
 
-        return best_per_query(self.entries.mapInArrow(scan, SCORE_SCHEMA), k)
+        scanned = self._entries if len(sample) else self._entries.limit(0)
+        return best_per_query(scanned.mapInArrow(scan, SCORE_SCHEMA), k).toArrow()
 
-    def _candidates_for(self, sample: pa.Table, k: int, recall: float) -> int:
-        truth = self.brute_force(sample, k).toArrow()
+    def candidates_for(self, sample: pa.Table, recall: float) -> int:
+        """The entries that a walk must pass to reach this share of the true neighbours of a few queries."""
+        truth = self.brute_force(sample)
         if not len(truth):
             return 0
         query_ids, cells = truth["query_id"].to_numpy(), truth["cell"].to_numpy()
         needed = [
-            self.codebooks.entries_up_to(query, self.cell_sizes, cells[query_ids == query_id])
+            self._codebooks.entries_up_to(query, self._cell_sizes, cells[query_ids == query_id])
             for query_id, query in zip(*Vectors.of(sample))
         ]
         return int(np.quantile(np.concatenate(needed), recall, method="higher"))
 
-    def _walk(self, queries: DataFrame, k: int, candidates: int) -> DataFrame:
-        codebooks, cell_sizes = self.codebooks, self.cell_sizes
+    def walk(self, queries: DataFrame, candidates: int) -> DataFrame:
+        """Each query's best entries within its nearest cells."""
+        codebooks, cell_sizes, k = self._codebooks, self._cell_sizes, self._k
         most = SEARCH_TASK_VECTORS.of(queries.sparkSession)
         cells_per_block = int(np.clip(most // max(cell_sizes.mean(), 1), 1, len(codebooks.second)))
 
         def probe(vectors: pa.Array) -> pa.Array:
-            probed = [codebooks.probed_cells(query, cell_sizes, candidates) for query in to_matrix(vectors).astype(float)]
-            return _by_block(probed, cells_per_block)
+            asking = to_matrix(vectors).astype(float)
+            return _by_block((codebooks.probed_cells(one, cell_sizes, candidates) for one in asking), cells_per_block)
 
         def rerank_block(visitors: pa.Table, entries: pa.Table) -> pa.Table:
             if not (len(visitors) and len(entries)):
                 return pa.table({})
             return pa.Table.from_batches(rerank(Vectors.of(visitors), entries, k, visitors["cells"].combine_chunks()))
 
-        probes = map_slices(F.col("vector"), probe, "ARRAY<STRUCT<block: BIGINT, cells: ARRAY<BIGINT>>>")
+        # A query may probe every cell, so a task takes only as many at once as then fit its memory.
+        values_at_once = 2 * codebooks.first.shape[1] * max(_PROBES_AT_ONCE // codebooks.cell_count, 1)
+        probes = map_slices(F.col("vector"), probe, "ARRAY<STRUCT<block: BIGINT, cells: ARRAY<INT>>>", values_at_once)
         visits = write_out(queries.withColumn("probes", probes)).select("id", "vector", F.inline("probes"))
-        entries = self.entries.withColumn("block", F.floor(F.col("cell") / cells_per_block))
-        visitors, hosts = (side.groupBy("block", "query_part", "entry_part") for side in _in_grid(visits, entries, most))
-        return best_per_query(visitors.cogroup(hosts).applyInArrow(rerank_block, SCORE_SCHEMA), k)
+        entries = self._entries.withColumn("block", F.floor(F.col("cell") / cells_per_block))
+        guests, hosts = (side.groupBy("block", "query_part", "entry_part") for side in _in_grid(visits, entries, most))
+        return best_per_query(guests.cogroup(hosts).applyInArrow(rerank_block, SCORE_SCHEMA), k)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> Sized:
@@ -166,14 +179,15 @@ def _with_length(vectors: Sized, length: int) -> Sized:
     return vectors.select("id", f"slice(vector || array_repeat(0F, {length} - size(vector)), 1, {length}) AS vector")
 
 
-def _by_block(probed: list[list[int]], cells_per_block: int) -> pa.Array:
+def _by_block(probed: Iterable[list[int]], cells_per_block: int) -> pa.Array:
     """Each query's probed cells, as one list for each block that holds some."""
-    cells = np.concatenate([np.sort(np.array(own, np.int64)) for own in probed])
-    owners, blocks = np.repeat(np.arange(len(probed)), list(map(len, probed))), cells // cells_per_block
-    starts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(blocks, prepend=-1))
+    per_query = [np.sort(np.array(own, np.int32)) for own in probed]
+    cells, offsets = np.concatenate(per_query), offsets_of(list(map(len, per_query)))
+    blocks = cells.astype(np.int64) // cells_per_block
+    starts = np.flatnonzero(np.diff(owners_of(offsets), prepend=-1) | np.diff(blocks, prepend=-1))
     lists = pa.ListArray.from_arrays(np.append(starts, len(cells)).astype(np.int32), cells)
     visits = pa.StructArray.from_arrays([blocks[starts], lists], ["block", "cells"])
-    return pa.ListArray.from_arrays(np.searchsorted(owners[starts], np.arange(len(probed) + 1)).astype(np.int32), visits)
+    return pa.ListArray.from_arrays(np.searchsorted(starts, offsets).astype(np.int32), visits)
 
 
 def _in_grid(visits: DataFrame, entries: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
