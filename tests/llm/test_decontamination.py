@@ -54,7 +54,8 @@ def test_exactly_the_matches_within_the_budget_are_found(spark, block_bytes):
     }
 
     session = session_with(spark, {BENCHMARK_BLOCK_BYTES.key: block_bytes})
-    docs, tests = documents(session, enumerate(map(" ".join, texts))), benchmark(session, enumerate(map(" ".join, items)))
+    docs = documents(session, enumerate(map(" ".join, texts)))
+    tests = benchmark(session, enumerate(map(" ".join, items)))
     assert sorted(map(tuple, find_leaks(docs, tests).collect())) == sorted(expected)
     clean = set(range(len(texts))) - {match[0] for match in expected}
     assert clean and {row.doc_id for row in drop_leaks(docs, tests).collect()} == clean

@@ -56,7 +56,8 @@ def chain_text(seed, length=200):
 def test_the_gradient_is_that_of_the_noise_contrastive_objective():
     random = np.random.default_rng(0)
     weights = Weights(*(random.normal(0, 0.4, shape) for shape in ((9, 3), (5, 3), (2, 3, 3))))
-    examples, noise = Examples(random.integers(9, size=8), random.integers(5, size=(2, 8))), random.integers(9, size=(2, 6))
+    examples = Examples(random.integers(9, size=8), random.integers(5, size=(2, 8)))
+    noise = random.integers(9, size=(2, 6))
     direction = Weights(*(random.normal(size=part.shape) for part in weights))
 
     def objective(step):

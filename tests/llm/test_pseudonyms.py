@@ -72,7 +72,8 @@ def test_equal_values_stay_linked_across_notations():
     assert pseudonym("4111 1111 1111 1111").replace(" ", "") == pseudonym("4111111111111111")
     assert re.sub(r"\D", "", pseudonym("+1 (202) 555-0143")) == "1" + pseudonym("202.555.0143").replace(".", "")
     assert pseudonym("JO@EXAMPLE.COM").lower() == pseudonym("jo@example.com")
-    notations = {"2001-03-04": "%Y-%m-%d", "4.3.2001": "%d.%m.%Y", "March 4, 2001": "%B %d, %Y", "04 Mar 2001": "%d %b %Y"}
+    notations = {"2001-03-04": "%Y-%m-%d", "4.3.2001": "%d.%m.%Y"}
+    notations |= {"March 4, 2001": "%B %d, %Y", "04 Mar 2001": "%d %b %Y"}
     assert len({datetime.strptime(pseudonym(text), notation) for text, notation in notations.items()}) == 1
 
 

@@ -60,7 +60,8 @@ def test_a_conjunction_is_recovered_and_compiled(spark):
     ensemble = RuleEnsemble.fit(values, wanted.astype(float), trees=30, depth=2, penalty=0.01, seed=1)
     assert len(ensemble.weights) < 10 and " and " in str(ensemble).splitlines()[1]
 
-    points = small_frame(spark, zip(*(column.tolist() for column in values.values())), "a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE")
+    rows = np.column_stack(list(values.values())).tolist()
+    points = small_frame(spark, rows, "a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE")
     for row in points.withColumn("score", ensemble.probability(F.struct(*"abcd"))).collect():
         applying = [weight for rule, weight in ensemble.weights.items() if all(part.holds(row) for part in rule)]
         assert row.score == pytest.approx(1 / (1 + math.exp(-ensemble.intercept - sum(applying))))
@@ -100,7 +101,8 @@ def test_the_job_is_accurate_on_held_out_documents(spark, corpus_dir, sample_tex
     assert {row.doc_id: row.held_out for row in rows} == {n: zlib.crc32(b"%d" % n) % 3 == 1 for n in sample_texts}
     truth = {row["doc_id"]: row["quality"] for row in read_rows(corpus_dir, "labels")}
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) > 0.85
+        right = [row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean(right) > 0.85
 
 
 def test_held_out_labels_are_not_learnt_from(spark, corpus_dir, tmp_path):

@@ -34,7 +34,9 @@ def test_the_order_is_that_of_a_plain_sort_by_fractional_rank(mixed):
     by_source = defaultdict(list)
     for row in sorted(mixed.select(draw, phase, "doc_id", "source").collect()):
         by_source[row.source].append(row)
-    ranked = sorted(((rank + row[1]) / len(own), row.doc_id) for own in by_source.values() for rank, row in enumerate(own))
+    ranked = sorted(
+        ((rank + row[1]) / len(own), row.doc_id) for own in by_source.values() for rank, row in enumerate(own)
+    )
 
     rows = sorted(interleave(mixed.repartition(7), 7, seed=9).collect(), key=lambda row: (row.shard, row.slot))
     assert [row.doc_id for row in rows] == [doc_id for _, doc_id in ranked]

@@ -50,7 +50,8 @@ def test_any_ids_decode_as_in_the_library(tokenizer, library, lists):
 
 
 def test_ties_and_very_long_words(tokenizer, library):
-    runs = [unit * length + end for unit in (" ", "a", "=", "ab") for length in (*range(1, 40), 257, 5000) for end in ("", "x")]
+    lengths = (*range(1, 40), 257, 5000)
+    runs = [unit * length + end for unit in (" ", "a", "=", "ab") for length in lengths for end in ("", "x")]
     texts = [*runs, prose(1, 20_000).replace(" ", ""), "中文字符" * 20_000]
     assert tokenizer.encode_array(pa.array(texts)).to_pylist() == library.encode(texts)
 

@@ -16,7 +16,8 @@ def day(number):
 
 def entries(spark, rows):
     dated = [(pattern, action, day(start), day(end)) for pattern, action, start, end in rows]
-    return small_frame(spark, dated, "pattern STRING, action STRING, effective_at TIMESTAMP_NTZ, expires_at TIMESTAMP_NTZ")
+    schema = "pattern STRING, action STRING, effective_at TIMESTAMP_NTZ, expires_at TIMESTAMP_NTZ"
+    return small_frame(spark, dated, schema)
 
 
 def captures(spark, rows):
@@ -75,10 +76,11 @@ def test_entries_become_intervals(spark):
 
 
 def test_odd_rows(spark):
-    listed = entries(spark, [("bad.example", "block", 0, None), ("site.test/a b", "block", 0, None), ("[::1]", "block", 0, None)])
+    listed = entries(spark, [(pattern, "block", 0, None) for pattern in ("bad.example", "site.test/a b", "[::1]")])
     blocked = [
         *[(" HTTPS://user:pw@WWW.Bad.Example.:8080/x?y#z", 0), ("bad.example", 1), ("bad.example", 1)],
-        *[("http://site.test//a%20b/c", 1), ("http://[::1]:80/", 1), ("http://" + "a." * 5000 + "bad.example" + "/b" * 50_000, 1)],
+        *[("http://site.test//a%20b/c", 1), ("http://[::1]:80/", 1)],
+        ("http://" + "a." * 5000 + "bad.example" + "/b" * 50_000, 1),
     ]
     passed = [
         *[(None, 1), ("", 1), ("::::", 1), ("bad.example", None), (None, None), ("bad.example", -1)],
@@ -90,4 +92,5 @@ def test_odd_rows(spark):
     )
     assert_clashing_columns_kept(rows)
     assert judge_captures(captures(spark, []), listed).collect() == []
-    assert [row.blocked for row in judge_captures(captures(spark, blocked[:1]), entries(spark, [])).collect()] == [False]
+    unlisted = judge_captures(captures(spark, blocked[:1]), entries(spark, []))
+    assert [row.blocked for row in unlisted.collect()] == [False]

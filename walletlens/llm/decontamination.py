@@ -38,7 +38,7 @@ _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row for each document row and item in it: ``doc_id``, ``item_id``, ``item_words``, ``distance``, ``end_word``.
+    """Per document row and item in it: ``doc_id``, ``item_id``, ``item_words``, ``distance``, ``end_word``.
 
     ``benchmark`` has ``item_id`` and ``text``. An item of n words matches where at most ``floor(error_rate * n)``
     words must be inserted, deleted or replaced. ``distance`` is the least such number anywhere in the whole text,

@@ -45,7 +45,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
     pairs, depths = _task_pairs(keys, max_distance)
     tasks_of_node = written(
-        pairs.select("trie", "depth", F.explode(F.array_distinct(F.array("one", "other"))).alias("node"), "one", "other")
+        pairs.withColumn("node", F.explode(F.array_distinct(F.array("one", "other"))))
         .groupBy("trie", "depth", "node")
         .agg(F.collect_list(F.struct("one", "other")).alias("tasks"))
     )
@@ -147,7 +147,8 @@ def _task_pairs(keys: DataFrame, max_distance: int) -> tuple[DataFrame, list[int
             .where("one_parent != other_parent OR one <= other")
             .where(F.bit_count(differing) <= max_distance)
             .where(F.bit_count(F.shiftrightunsigned(differing, max(depth - _HALF, 0))) <= max_distance // 2)
-            .selectExpr("trie", f"{depth} AS depth", "one", "other", f"greatest(one_size, other_size) <= {most} AS fits")
+            .withColumn("fits", F.greatest("one_size", "other_size") <= most)
+            .select("trie", F.lit(depth).alias("depth"), "one", "other", "fits")
         )
         some_fit, all_fit = pairs.selectExpr("any(fits) IS NOT FALSE", "every(fits) IS NOT FALSE").first()
         if some_fit:

@@ -79,9 +79,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good text. The labels of ``held_out`` documents were not learnt from."""
     scored = score_quality(DOCUMENTS.read(spark, data_dir), quality_rules(spark, data_dir))
-    return scored.select(
-        "doc_id", _held_out_of_quality().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
-    )
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", _held_out_of_quality().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +127,8 @@ def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> RuleEnsemble:
     """The rules learnt from two thirds of a data folder's labels."""
-    return fit_quality_rules(DOCUMENTS.read(spark, data_dir), LABELS.read(spark, data_dir).where(~_held_out_of_quality()))
+    labels = LABELS.read(spark, data_dir).where(~_held_out_of_quality())
+    return fit_quality_rules(DOCUMENTS.read(spark, data_dir), labels)
 
 
 def load_tokenizer(model_path: str | None = None) -> PieceTokenizer:

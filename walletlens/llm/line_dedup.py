@@ -131,9 +131,8 @@ def _suspects(chunked: DataFrame) -> DataFrame:
     occurrences = write_out(
         chunked.select("id", "digest", F.posexplode_outer(hashes).alias("chunk", "hash")).where("hash IS NOT NULL")
     )
-    recurring = written(
-        occurrences.groupBy("hash").agg(F.count("*").alias("copies"), F.min(_place()).alias("first")).where("copies > 1")
-    )
+    census = occurrences.groupBy("hash").agg(F.count("*").alias("copies"), F.min(_place()).alias("first"))
+    recurring = written(census.where("copies > 1"))
     groups = F.least(F.ceil(F.col("copies") / _COPIES_PER_GROUP), F.lit(shuffle_partitions(chunked.sparkSession)))
     own_group, is_first = F.pmod(F.xxhash64("digest", "chunk"), groups), _place() == F.col("first")
     suspect = F.struct(

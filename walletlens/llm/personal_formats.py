@@ -12,6 +12,7 @@ from walletlens.llm.feistel import Feistel
 
 _MONTHS = "January February March April May June July August September October November December".split()
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
+_DAYS = (_LAST_DAY - _FIRST_DAY).days + 1
 
 # The values of an IPv4 octet with one, two and three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
@@ -129,7 +130,7 @@ def _date(match: re.Match, cipher: Feistel, least_day: int = 1) -> str | None:
         return None
 
     def permuted(old: date) -> date:
-        return _FIRST_DAY + timedelta(cipher.permute((old - _FIRST_DAY).days, (_LAST_DAY - _FIRST_DAY).days + 1, "date"))
+        return _FIRST_DAY + timedelta(cipher.permute((old - _FIRST_DAY).days, _DAYS, "date"))
 
     day = permuted(day)
     while day.day < least_day:

@@ -109,7 +109,8 @@ def _boosted_rules(
                     nodes.append(((*path, side), rows[side.holds(columns)]))
                     yield tuple(sorted((*path, side)))
             elif path:
-                log_odds[_applies(path, statistics)] += _SHRINKAGE * residuals[rows].sum() / (curvatures[rows].sum() + 1)
+                newton_step = residuals[rows].sum() / (curvatures[rows].sum() + 1)
+                log_odds[_applies(path, statistics)] += _SHRINKAGE * newton_step
 
 
 def _best_split(columns: dict[str, np.ndarray], residuals: np.ndarray, curvatures: np.ndarray) -> Condition | None:
@@ -146,7 +147,8 @@ def lasso_logistic(design: np.ndarray, labels: np.ndarray, penalty: float) -> np
         excess = np.where(weights != 0, np.abs(slopes + penalties * np.sign(weights)), np.abs(slopes) - penalties)
         if excess.max() < _TOLERANCE:
             break
-        active = np.union1d([0, *np.flatnonzero(weights)], np.argsort(-excess, kind="stable")[:_RULES_ADMITTED_PER_STEP])
+        entering = np.argsort(-excess, kind="stable")[:_RULES_ADMITTED_PER_STEP]
+        active = np.union1d([0, *np.flatnonzero(weights)], entering)
         terms = design[active].astype(float)
         hessian = (terms * (chance * (1 - chance) + _TOLERANCE)) @ terms.T / len(labels)
         step = np.zeros(len(design))

@@ -38,13 +38,14 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """
     strength = F.array_position(F.lit(list(ACTIONS)), F.lower(F.trim("action")))
     expiry = F.col("expires_at").cast("timestamp_ntz")
+    entry = F.struct(strength.alias("strength"), expiry.isNull().alias("lasts"), expiry.alias("end"))
     changes = (
         entries.where((strength > 0) & F.col("effective_at").isNotNull() & (F.size(_labels(F.col("pattern"))) > 0))
         .groupBy(
             _pattern(_labels(F.col("pattern")), _segments(F.col("pattern"))).alias("pattern"),
             F.col("effective_at").cast("timestamp_ntz").alias("valid_from"),
         )
-        .agg(F.max(F.struct(strength.alias("strength"), expiry.isNull().alias("lasts"), expiry.alias("end"))).alias("entry"))
+        .agg(F.max(entry).alias("entry"))
     )
     latest_first = "TIMESTAMP_NTZ '1970-01-01' - valid_from"
     return (
@@ -92,10 +93,11 @@ def _deciding_entries(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
     covering = _covering_patterns(F.col("fetch.url"), deepest_host or 1, deepest_path or 0)
     probes = fetches.where("fetch.time IS NOT NULL").select("fetch", "fetch.time", F.explode(covering).alias("pattern"))
 
-    timeline = lookup_join(probes, listed, ["pattern"], "fetch", "inner").unionByName(
-        intervals.selectExpr("pattern", "valid_from AS time", "struct(valid_from, valid_to, action, pattern) AS opened"),
-        allowMissingColumns=True,
+    openings = intervals.selectExpr(
+        "pattern", "valid_from AS time", "struct(valid_from, valid_to, action, pattern) AS opened"
     )
+    listed_probes = lookup_join(probes, listed, ["pattern"], "fetch", "inner")
+    timeline = listed_probes.unionByName(openings, allowMissingColumns=True)
     # An interval has no URL, so it sorts before the fetches of its first instant.
     return (
         _running(written(timeline), ["time", "fetch.url"], Measure("latest", "max", "opened"))
@@ -130,8 +132,7 @@ def _covering_patterns(url: Column, deepest_host: int, deepest_path: int) -> Col
     def combine(labels: Column, segments: Column) -> Column:
         hosts = F.transform(F.slice(labels, 1, deepest_host), lambda _, at: F.slice(labels, -at - 1, at + 1))
         depths = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(deepest_path)))
-        return F.flatten(
-            F.transform(hosts, lambda host: F.transform(depths, lambda depth: _pattern(host, F.slice(segments, 1, depth))))
-        )
+        paths = F.transform(depths, lambda depth: F.slice(segments, 1, depth))
+        return F.flatten(F.transform(hosts, lambda host: F.transform(paths, lambda path: _pattern(host, path))))
 
     return let(_labels(url), lambda labels: let(_segments(url), lambda segments: combine(labels, segments)))
