@@ -49,6 +49,8 @@ def any_spark(request: pytest.FixtureRequest, spark: SparkSession) -> SparkSessi
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return {
         "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
         "odd": made_up.write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables()),

@@ -72,7 +72,8 @@ def test_large_files_are_read_in_splits(spark, tmp_path, piece_bytes, split_byte
 
 @pytest.mark.parametrize("piece_bytes", [40, 10**6])
 def test_a_repeated_key_changes_no_other_record(spark, piece_bytes):
-    records = '{"timestamp":1700000000.0,"actionData":{"amount":null,"assetSymbol":5.0}},{"timestamp":7},{"actionData":1}'
+    records = '{"timestamp":1700000000.0,"actionData":{"amount":null,"assetSymbol":5.0}}'
+    records += ',{"timestamp":7},{"actionData":1}'
     bodies = {"plain": f"[{records}]", "repeated": f'[{records},{{"x":1,"x":2}}]'}
     files = arrow_table(EXPORT_FILES, [{"file_name": name, "body": body} for name, body in bodies.items()])
     parsed = parse_bodies(session_with(spark, {limits.PIECE_BYTES.key: piece_bytes}).createDataFrame(files))

@@ -10,6 +10,7 @@ from tests import made_up
 from tests.comparing import assert_same_table
 from walletlens import (
     ALGORITHMS,
+    MODEL_FEATURES,
     ModelSettings,
     Population,
     ProxyWeights,
@@ -138,11 +139,13 @@ def test_any_model_keeps_its_settings_in_another_session(spark, four_wallets, tm
     ScoringModel.fit(Population.of(four_wallets), 2, "proxy_mean", algorithm, settings).save(spark, str(tmp_path))
     later = spark.newSession()
     same_wallets = later.createDataFrame(four_wallets.toArrow())
-    expected = credit_scores(four_wallets, algorithm=algorithm, num_clusters=2, band_order="proxy_mean", settings=settings)
+    expected = credit_scores(four_wallets, MODEL_FEATURES, algorithm, 2, "proxy_mean", settings)
     assert_same_table(ScoringModel.load(later, str(tmp_path)).score(same_wallets).toArrow(), expected.toArrow())
 
 
-@pytest.mark.parametrize("setting", [{"starts": 0}, {"radii": []}, {"radii": [0.1, 0]}, {"weights": ProxyWeights(1, 1, 0)}])
+@pytest.mark.parametrize(
+    "setting", [{"starts": 0}, {"radii": []}, {"radii": [0.1, 0]}, {"weights": ProxyWeights(1, 1, 0)}]
+)
 def test_impossible_settings_are_rejected(setting):
     with pytest.raises(ValueError):
         ModelSettings(**setting)

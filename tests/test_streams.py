@@ -82,8 +82,10 @@ def test_live_scoring_resumes_with_the_same_model_and_counts_each_message_once(s
     made_up.add_file(tmp_path / "data", WALLET_TXS, made_up.log_rows(("not in the model", 0, "borrow")))
     made_up.add_file(tmp_path / "data", FEED_MESSAGES, [message(1, "w0"), message(3, "w0"), message(4, "new")])
     rows = streams.stream_live_scoring(spark, data, str(output), cut_offs=()).collect()
-    assert sorted(row[:3] for row in rows) == [("new", 1, None), ("w0", 2, 500), *((f"w{n}", 0, 500) for n in range(1, 5))]
-    assert [row.verdict for row in AppendTable(spark, f"{output}/live_scoring/quarantine").read().collect()] == ["no_wallet"]
+    untouched = [(f"w{n}", 0, 500) for n in range(1, 5)]
+    assert sorted(row[:3] for row in rows) == [("new", 1, None), ("w0", 2, 500), *untouched]
+    quarantined = AppendTable(spark, f"{output}/live_scoring/quarantine").read()
+    assert [row.verdict for row in quarantined.collect()] == ["no_wallet"]
 
 
 def test_quarantine_keeps_the_raw_body(spark, resumed):

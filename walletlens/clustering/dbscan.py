@@ -60,9 +60,9 @@ def label_points(index: BlockIndex, radius: float = RADIUS, min_wallets: int = M
         "node", "point_id", "vector", "point_id AS fragment", "true AS is_leader"
     )
     fragments = index.over(scanned.where("fragment IS NOT NULL").unionByName(late_cores))
-    cores, (clusters,) = measured(_join_fragments(fragments, radius, crowded), "count_if(point_id = fragment)")
+    cores = materialize(_join_fragments(fragments, radius, crowded))
 
-    names = Sized(cores.where("point_id = fragment").select("fragment"), clusters)
+    names = sized(cores.where("point_id = fragment").select("fragment"))
     numbers = with_running(names, [], ["fragment"], [count_of("place")])
     cores = lookup_join(cores, numbers.select("fragment", "CAST(place AS INT) AS cluster"), ["fragment"], "point_id")
     core_clusters = Sized(cores.selectExpr("point_id AS neighbour", "cluster"), index.points.rows)
@@ -212,8 +212,9 @@ def _join_fragments(cores: BlockIndex, radius: float, crowded: bool) -> DataFram
         leaders = sized(points.where("is_leader").selectExpr("point_id", "vector", "1L AS weight", "fragment"))
         coarse = BlockIndex.build(leaders, cores.dimensions)
         scanned, still_crowded = _scan_blocks(coarse, radius, 1)
-        joined = _join_fragments(coarse.over(scanned), radius, still_crowded).selectExpr("point_id", "fragment AS found")
-        points = _merge_fragments(points, joined.join(broadcast_if_small(leaders), "point_id"))
+        joined = _join_fragments(coarse.over(scanned), radius, still_crowded)
+        links = joined.selectExpr("point_id", "fragment AS found").join(broadcast_if_small(leaders), "point_id")
+        points = _merge_fragments(points, links)
 
     larger_fragments = Comparison(partial(_larger_fragments_in_reach, radius), "found STRING")
     for width in _looks(cores):

@@ -183,7 +183,8 @@ def fit_mixtures(points: Sized, component_counts: Sequence[int], seed: int = SEE
     with cached_points(points.frame) as passes:
         cells = seed_kmeans(passes, [Start(count, (seed,)) for count in component_counts])
         moments = passes.totals([on_points(partial(_moments_near, own.centres)) for own in cells])
-        return passes.refine([Mixture.from_moments(own.numbers, own.centres, sums) for own, sums in zip(cells, moments)])
+        starts = [Mixture.from_moments(own.numbers, own.centres, sums) for own, sums in zip(cells, moments)]
+        return passes.refine(starts)
 
 
 def fit_mixture(points: Sized, components: int, seed: int = SEED) -> Mixture:

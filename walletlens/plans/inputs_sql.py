@@ -75,7 +75,8 @@ FILES = """(
           FROM (SELECT *, TRY_CAST(body AS JSON) AS document FROM export_files)))"""
 
 FILE_TRANSACTIONS = _typed_records(
-    f"(SELECT file_name, unnest(records) AS record FROM {FILES} WHERE file_status = 'ok')"
+    f"""(SELECT file_name, unnest(records) AS record, generate_subscripts(records, 1) AS place_in_file
+         FROM {FILES} WHERE file_status = 'ok')"""
 )
 
 MESSAGES = f"""(

@@ -95,7 +95,8 @@ def stream_live_scoring(
     scores, inbox = LiveScores(spark, folder, as_of), AppendTable(spark, f"{folder}/inbox")
     scores.freeze(log_transactions(spark, data_dir), settings=settings)
     job = scores.follow(arriving_files(spark, FEED_MESSAGES.schema).parquet(inbox.appended_folders))
-    for messages, name in new_deliveries(FEED_MESSAGES.read(spark, data_dir), f"{folder}/feed", inbox.labels(), cut_offs):
+    feed = FEED_MESSAGES.read(spark, data_dir)
+    for messages, name in new_deliveries(feed, f"{folder}/feed", inbox.labels(), cut_offs):
         if inbox.exists():
             job.catch_up()
         inbox.append(messages, name)

@@ -188,7 +188,12 @@ class KeyedTable(SnapshotTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None, found_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str | None = None,
+        found_by: str | None = None,
     ) -> None:
         super().__init__(spark, path, schema, found_by)
         self.keys = list(keys)
