@@ -60,7 +60,9 @@ def with_running(
     piece = [*keys, "_range"]
     # Only the first and the last group of a range can reach into another range.
     carried = Sized(_carried_into_ranges(ranged, keys, earlier, overall), 2 * ranges)
-    scanned = ranged.join(broadcast_if_small(carried), piece, "left").selectExpr(
+    # Each range keeps a task of its own. By a hash, several pieces of a hot group could meet in one.
+    joined = ranged.join(broadcast_if_small(carried), piece, "left").repartitionById(ranges, "_range")
+    scanned = joined.selectExpr(
         *rows.frame.columns,
         *(_continued(m, f"_carried_{m.name}", _preceding(piece, order)) for m in earlier),
         *(
