@@ -53,6 +53,12 @@ def test_odd_rows_all_get_a_slot(spark, tmp_path):
     assert_clashing_columns_kept(rows)
 
 
+def test_rows_without_ids_are_mixed_like_all_others(mixed):
+    docs = mixed.selectExpr("IF(source = 'hot', NULL, doc_id) AS doc_id", "source", "STRING(doc_id) AS text")
+    per_shard = Counter(row.shard for row in interleave(docs, 5).collect() if row.doc_id is None)
+    assert all(abs(per_shard[shard] - 200) < 10 for shard in range(5))
+
+
 def test_empty_tables_and_more_shards_than_rows(mixed, tmp_path):
     assert write_shards(interleave(mixed.limit(0), 4), str(tmp_path / "out")).collect() == []
     assert_equal_and_gapless(interleave(mixed.where("doc_id < 3"), 10).collect(), 10)

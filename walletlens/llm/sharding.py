@@ -13,10 +13,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletlens.llm.rows import column, require_positive, uniform
+from walletlens.llm.rows import column, require_positive, row_digest, uniform
 from walletlens.workspace import shuffle_partitions, write_out, written
 
 
@@ -25,18 +25,24 @@ def interleave(
 ) -> DataFrame:
     """Every row with its ``shard``, from 0, and its ``slot`` in the shard's reading order, gapless from 0.
 
-    The row counts of the shards are at most one apart. The result depends on ids, sources and seed only, so texts
-    may be null, empty or of any length. Null is a source like any other. Rows that repeat an id within a source,
-    or lack one, all stay and take consecutive slots. Columns already named ``shard`` or ``slot`` are replaced, and
-    an empty table gives an empty result.
+    The row counts of the shards are at most one apart. A row's place follows from its id, its source and the seed,
+    so texts may be null, empty or of any length. Null is a source like any other, and rows without an id are shuffled
+    by their content. Rows that repeat an id within a source all stay and take consecutive slots. Columns already
+    named ``shard`` or ``slot`` are replaced, and an empty table gives an empty result.
     """
     require_positive(num_shards=num_shards)
     kept = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
-    keyed = docs.select(
-        F.xxhash64(F.lit(seed), column(source_col), column(id_col)).alias("draw"),
-        F.xxhash64(F.lit(seed), column(source_col)).alias("source"),
-        F.struct(*map(column, kept)).alias("row"),
-    )
+
+    def drawn_by(identity: Column, rows: DataFrame) -> DataFrame:
+        return rows.select(
+            F.xxhash64(F.lit(seed), column(source_col), identity).alias("draw"),
+            F.xxhash64(F.lit(seed), column(source_col)).alias("source"),
+            F.struct(*map(column, kept)).alias("row"),
+        )
+
+    # As two filtered scans, ranking reads texts only from files in which an id is missing.
+    nameless = column(id_col).isNull()
+    keyed = drawn_by(column(id_col), docs.where(~nameless)).union(drawn_by(row_digest(docs), docs.where(nameless)))
     positions, total = _positions(keyed)
     return (
         _placed(keyed.drop("source"), positions)
