@@ -37,13 +37,14 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     ``allow``, which beats ``remove``, and then the latest expiry counts.
     """
     strength = F.array_position(F.lit(list(ACTIONS)), F.lower(F.trim("action")))
-    expiry = F.col("expires_at").cast("timestamp_ntz")
+    expiry = F.col("expires_at").try_cast("timestamp_ntz")
+    start = F.col("effective_at").try_cast("timestamp_ntz")
     entry = F.struct(strength.alias("strength"), expiry.isNull().alias("lasts"), expiry.alias("end"))
     changes = (
-        entries.where((strength > 0) & F.col("effective_at").isNotNull() & (F.size(_labels(F.col("pattern"))) > 0))
+        entries.where((strength > 0) & start.isNotNull() & (F.size(_labels(F.col("pattern"))) > 0))
         .groupBy(
             _pattern(_labels(F.col("pattern")), _segments(F.col("pattern"))).alias("pattern"),
-            F.col("effective_at").cast("timestamp_ntz").alias("valid_from"),
+            start.alias("valid_from"),
         )
         .agg(F.max(entry).alias("entry"))
     )
@@ -72,7 +73,7 @@ def judge_captures(
     empty. Other columns are kept, except that one with the name of a result is replaced.
     """
     kept = [name for name in captures.columns if name.lower() not in _RESULT_COLUMNS]
-    fetch = F.struct(column(url_col).alias("url"), column(time_col).cast("timestamp_ntz").alias("time"))
+    fetch = F.struct(column(url_col).alias("url"), column(time_col).try_cast("timestamp_ntz").alias("time"))
     keyed = captures.select(fetch.alias("fetch"), F.struct(*map(column, kept)).alias("row"))
     decisions = written(_deciding_entries(keyed.select("fetch").distinct(), write_out(validity_intervals(entries))))
     return lookup_join(keyed, decisions, ["fetch"], "CAST(row AS STRING)").selectExpr(
