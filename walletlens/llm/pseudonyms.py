@@ -25,9 +25,10 @@ from walletlens.llm.feistel import Feistel
 from walletlens.llm.personal_formats import FORMATS
 from walletlens.llm.rows import column, with_fields
 
-# Every value has a digit or an at sign, and is shorter than this many characters.
-_TELLTALE, _REACH = "[0-9@]", 640
-_STRETCH = re.compile(f"{_TELLTALE}(?:[^0-9@]{{0,{2 * _REACH}}}{_TELLTALE}+)*")
+# Every value has a digit or an at sign. Any but an e-mail address also has no character further than the reach from
+# one of its digits, and at least two of them.
+_TELLTALE, _REACH = "[0-9@]", 48
+_DIGIT_STRETCH = re.compile(f"[0-9](?:[^0-9]{{0,{2 * _REACH}}}[0-9]+)+")
 
 _SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _RESULT = "text STRING, spans ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
@@ -61,10 +62,11 @@ def rewrite_text(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int,
 
 def _replacements(text: str, cipher: Feistel) -> Iterator[tuple[int, int, str, str]]:
     taken = bytearray(len(text))
-    for stretch in _STRETCH.finditer(text):
-        for kind, pattern, permuted in FORMATS:
-            at = max(stretch.start() - _REACH, 0)
-            while match := pattern.search(text, at, stretch.end() + _REACH):
+    near_digits = [(max(found.start() - _REACH, 0), found.end() + _REACH) for found in _DIGIT_STRETCH.finditer(text)]
+    anywhere = [(0, len(text))] if "@" in text else []
+    for kind, pattern, permuted in FORMATS:
+        for at, stop in anywhere if kind == "email" else near_digits:
+            while match := pattern.search(text, at, stop):
                 start, end = match.span()
                 if not any(taken[start:end]) and (pseudonym := permuted(match, cipher)):
                     taken[start:end] = b"\1" * (end - start)
