@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -86,24 +87,32 @@ class MergeTable:
             symbols, opens, places = symbols[kept], opens[kept], places[kept]
         return result
 
+    @cached_property
+    def _rank_and_product(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self._pairs.tolist(), zip(self._ranks.tolist(), self._products.tolist())))
+
     def _merge_by_heap(self, symbols: list[int]) -> list[int]:
         """The same merges in the same order for one very long word, such as a run of a single character."""
         following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols)))
-        heap: list[tuple[int, int, int, int, int]] = []
+        merges, heap = self._rank_and_product, []
+
+        def merge_at(left: int) -> tuple[int, int] | None:
+            has_pair = left >= 0 and following[left] < len(symbols)
+            return merges.get(_pair(symbols[left], symbols[following[left]])) if has_pair else None
 
-        def offer(left: int, right: int) -> None:
-            if left >= 0 and right < len(symbols) and (key := _pair(symbols[left], symbols[right])) in self._pairs:
-                found = self._pairs.get_loc(key)
-                heapq.heappush(heap, (int(self._ranks[found]), left, right, key, int(self._products[found])))
+        def offer(left: int) -> None:
+            if merge := merge_at(left):
+                heapq.heappush(heap, _pair(merge[0], left))
 
         for place in range(len(symbols)):
-            offer(place, place + 1)
+            offer(place)
         while heap:
-            _, left, right, key, product = heapq.heappop(heap)
-            if _pair(symbols[left], symbols[right]) == key:
-                symbols[left], symbols[right] = product, MERGED_AWAY
-                following[left] = following[right]
+            rank, left = divmod(heapq.heappop(heap), 1 << 32)
+            # An entry is out of date if the pair at its place now has another rank, or none.
+            if (merge := merge_at(left)) and merge[0] == rank:
+                right = following[left]
+                symbols[left], symbols[right], following[left] = merge[1], MERGED_AWAY, following[right]
                 preceding[following[left]] = left
-                offer(preceding[left], left)
-                offer(left, following[left])
+                offer(preceding[left])
+                offer(left)
         return symbols
