@@ -165,7 +165,12 @@ class LanguageModel(NamedTuple):
 
 def _ranks(tokens: Words, ranked: pa.Array) -> np.ndarray:
     """Each token's place among the ranked ones, or their number if it is not among them."""
-    return pc.index_in(tokens.values, ranked).fill_null(len(ranked)).to_numpy().astype(np.int64)
+    # The hash table is built over a slice's distinct tokens, which are far fewer than the frequent ones.
+    distinct = tokens.values.dictionary_encode()
+    places = pc.index_in(ranked, distinct.dictionary)
+    ranks = np.full(len(distinct.dictionary), len(ranked))
+    ranks[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+    return ranks[distinct.indices.to_numpy()]
 
 
 class _FrequentScorer(NamedTuple):
