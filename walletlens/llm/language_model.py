@@ -159,7 +159,8 @@ class LanguageModel(NamedTuple):
             .fillna(0, ["n_rare", "rare_log_counts"])
             .withColumns({"n_known": F.col("n_frequent") + F.col("n_rare"), "base_score": base})
             .withColumn("score", F.col("base_score") + F.col("context_gain"))
-            .selectExpr("doc_id", "n_tokens", "n_known", "base_score", "score", "pow(10, -score / n_tokens) AS perplexity")
+            .select("doc_id", "n_tokens", "n_known", "base_score", "score")
+            .withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
         )
 
 
@@ -249,4 +250,5 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _block_batch(blocks: dict[int, tuple[int, np.ndarray]], shard: int = 0) -> pa.RecordBatch:
     tokens, values = zip(*blocks.values())
     lists = pa.array([part.astype(np.float32) for part in values], pa.list_(pa.float32()))
-    return pa.record_batch({"block": list(blocks), "shard": [shard] * len(blocks), "tokens": list(tokens), "values": lists})
+    columns = [list(blocks), [shard] * len(blocks), list(tokens), lists]
+    return pa.record_batch(columns, ["block", "shard", "tokens", "values"])
