@@ -69,9 +69,9 @@ def remove_repeated_chunks(
     with_bytes = let(
         chunks, lambda texts: F.transform(F.col(note).suspects, lambda one: one.withField("bytes", texts[one.chunk]))
     )
-    removals = _confirmed(
-        with_notes(suspects, "inner").select(f"{note}.id", f"{note}.digest", F.inline_outer(with_bytes))
-    )
+    # Projected apart, so that a long document's list of suspects is not copied along with each of them.
+    found = with_notes(suspects, "inner").select(f"{note}.id", f"{note}.digest", with_bytes.alias("suspects"))
+    removals = _confirmed(found.select("id", "digest", F.inline_outer("suspects")))
     removed = F.col(note).removed
     return (
         with_notes(removals, "left")
