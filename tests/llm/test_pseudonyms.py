@@ -22,7 +22,7 @@ VALID = [
     *[("card", "4111111111111111"), ("card", "5555-5555-5555-4444"), ("card", "3782 822463 10005")],
     *[("iban", "DE89 3704 0044 0532 0130 00"), ("iban", "GB82WEST12345698765432"), ("ssn", "078-05-1120")],
     *[("phone", "+1 (202) 555-0143"), ("phone", "202-555-0143"), ("phone", "+44 20 7946 0958")],
-    *[("ip_address", "192.0.2.33"), ("email", "Jo.Doe+7@mail9.example.com")],
+    *[("ip_address", "192.0.2.33"), ("email", "Jo.Doe+7@mail9.example.com"), ("email", "müller@bücher.example")],
     *[("date", "2020-02-29"), ("date", "31.12.1999"), ("date", "07/04/1976"), ("date", "25/12/2001")],
 ]
 INVALID = [

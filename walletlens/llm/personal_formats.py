@@ -22,6 +22,8 @@ _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), ra
 
 # A value neither begins nor ends inside a word or a longer number.
 _OPEN, _CLOSE = r"(?<![A-Za-z0-9_])(?<!\d[./-])", r"(?![A-Za-z0-9_]|[./-]\d)"
+_IN_USER = "[A-Za-zÀ-ɏ0-9_.%+-]"
+_DOMAIN = r"(?P<domain>(?:[A-Za-zÀ-ɏ0-9-]{1,63}\.){1,8})(?P<top>[A-Za-z]{2,24})"
 _MONTH_NAME = "|".join([*_MONTHS, *(name[:3] for name in _MONTHS)])
 
 
@@ -48,7 +50,7 @@ def _permute_digits(number: str, cipher: Feistel, tweak: str) -> str:
 
 
 def _permute_characters(text: str, cipher: Feistel, tweak: str) -> str:
-    """Letters stay letters of the same case, digits stay digits, and all else stays in place."""
+    """A to Z stay letters of the same case, digits stay digits, and all else stays in place."""
     old = re.findall("[A-Za-z0-9]", text)
     alphabets = [digits if character in digits else ascii_lowercase for character in old]
     new = cipher.permute_symbols([character.lower() for character in old], alphabets, tweak)
@@ -152,14 +154,7 @@ def _format(kind: str, pattern: str, pseudonym: Callable[..., str | None], close
 
 # Where valid values overlap, the earlier format wins.
 FORMATS = (
-    Format(
-        "email",
-        re.compile(
-            r"(?<![\w.%+-])(?P<user>[\w.%+-]{1,64})@(?P<domain>(?:[A-Za-z0-9-]{1,63}\.){1,8})(?P<top>[A-Za-z]{2,24})",
-            re.ASCII,
-        ),
-        _email,
-    ),
+    Format("email", re.compile(rf"(?<!{_IN_USER})(?P<user>{_IN_USER}{{1,256}})@{_DOMAIN}"), _email),
     _format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)", _iban),
     _format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", _phone),
     _format("phone", r"\+\d(?:[ .-]?\(?\d\)?){6,13}[ .-]?\d", _phone),

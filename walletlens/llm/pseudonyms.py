@@ -25,8 +25,7 @@ from walletlens.llm.feistel import Feistel
 from walletlens.llm.personal_formats import FORMATS
 from walletlens.llm.rows import column, with_fields
 
-# Every value has a digit or an at sign. Any but an e-mail address also has no character further than the reach from
-# one of its digits, and at least two of them.
+# Every value has an at sign, or else several digits and no character further than the reach from one of them.
 _TELLTALE, _REACH = "[0-9@]", 48
 _DIGIT_STRETCH = re.compile(f"[0-9](?:[^0-9]{{0,{2 * _REACH}}}[0-9]+)+")
 
