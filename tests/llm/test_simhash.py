@@ -12,6 +12,7 @@ from tests.sessions import session_with
 from walletlens.llm.hamming_trie import TRIE_TASK_FINGERPRINTS, near_pairs, spanning_links
 from walletlens.llm.jobs import simhash_groups
 from walletlens.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from walletlens.llm.tables import DOCUMENTS
 from walletlens.operators.frames import small_frame
 
 
@@ -97,6 +98,12 @@ def test_odd_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_dropping_shuffles_the_documents_once(tight_spark, corpus_dir, capsys):
+    drop_near_duplicates(DOCUMENTS.read(tight_spark, corpus_dir)).explain()
+    above_the_documents = capsys.readouterr().out.partition("FileScan parquet [doc_id")[0]
+    assert above_the_documents.count("Exchange") == 1
+
+
 def test_the_job_equals_comparing_all_pairs(spark, corpus_dir, sample_texts):
     found = {row.doc_id: (row.fingerprint, row.component_id) for row in simhash_groups(spark, corpus_dir).collect()}
     assert found == {n: (f"{value:016x}", group) for n, (value, group) in expected_groups(sample_texts).items()}

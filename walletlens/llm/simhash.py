@@ -59,14 +59,16 @@ def drop_near_duplicates(
 
     Rows without an id come last, a hash of the row settles ties between ids, and a repeated row stays once.
     """
-    order = F.struct(column(id_col).isNull().alias("nameless"), column(id_col).alias("id"), row_digest(docs).alias("digest"))
+    doc_id = column(id_col)
+    order = F.struct(doc_id.isNull().alias("nameless"), doc_id.alias("id"), row_digest(docs).alias("digest"))
     _, firsts = _grouped(_fingerprinted(docs, order, text_col, shingle_words), max_distance)
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
+    # The join reuses the window's shuffle. It could not as a semi join, or with keys that differ in nullability.
     return (
-        docs.withColumn(key, order)
+        docs.withColumn(key, order.cast(firsts.frame.schema["first"].dataType))
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(F.col(copy) == 1)
-        .join(firsts.frame.select(F.col("first").alias(key)), key, "semi")
+        .join(firsts.frame.select(F.col("first").alias(key)), key)
         .drop(key, copy)
     )
 
@@ -99,7 +101,7 @@ def _shingle_hashes(words: Words, shingle_words: int) -> tuple[np.ndarray, np.nd
     owners = owners_of(offsets)
     first = np.arange(len(owners)) + (words.offsets - offsets)[owners]
     after = first + np.minimum(word_counts, shingle_words)[owners]
-    shingles = map(spaced.__getitem__, map(slice, word_offsets[first].tolist(), (word_offsets[after] - 1).tolist()))
+    shingles = map(spaced.__getitem__, map(slice, word_offsets[first].data, (word_offsets[after] - 1).data))
     return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8", len(owners)), offsets
 
 
