@@ -8,35 +8,37 @@ from itertools import pairwise
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_kept, documents, lines, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_kept, documents, lines, prose, with_clashing_columns
 from walletlens.llm import line_dedup
 from walletlens.llm.jobs import dedup_line_chunks
-from walletlens.llm.line_dedup import line_chunks, remove_repeated_chunks
+from walletlens.llm.line_dedup import Chunking, remove_repeated_chunks
 
 
-def plain_chunks(text):
-    parts = text.split("\n")
+def plain_chunks(parts):
     hashes = [xxhash.xxh64_intdigest(part.encode(), 42) for part in parts]
     unsigned = [before ^ (after << 1 | after >> 63) % 2**64 for before, after in pairwise([0, *hashes])]
     gaps = [value - (value >> 63 << 64) for value in unsigned]
     cuts = [at for at in range(2, len(parts) - 1) if gaps[at - 1] > gaps[at] <= gaps[at + 1]]
-    return ["\n".join(parts[start:stop]) for start, stop in pairwise([0, *cuts, len(parts)])]
+    between = {(start, stop) for start, stop in pairwise([0, *cuts, len(parts)]) if stop - start > 1}
+    paragraphs = {(at, at + 1) for at, part in enumerate(parts) if len(part.encode().split()) > 50}
+    return sorted(between | paragraphs | {(cut - 2, cut + 2) for cut in cuts})
 
 
 def sequential_dedup(texts):
     seen, result = set(), {}
     for doc_id, text in sorted(texts.items()):
-        chunks, kept = plain_chunks(text), []
-        for chunk in chunks:
-            if chunk not in seen or "\n" not in chunk or chunk.isspace():
-                kept.append(chunk)
+        parts, gone = text.split("\n"), set()
+        for start, stop in plain_chunks(parts):
+            chunk = "\n".join(parts[start:stop])
+            if chunk in seen and not chunk.isspace():
+                gone.update(range(start, stop))
             seen.add(chunk)
-        result[doc_id] = ("\n".join(kept), len(chunks) - len(kept))
+        result[doc_id] = ("\n".join(part for at, part in enumerate(parts) if at not in gone), len(gone))
     return result
 
 
 def results(frame):
-    return {row.doc_id: (row.text, row.removed_chunks) for row in frame.collect()}
+    return {row.doc_id: (row.text, row.removed_lines) for row in frame.collect()}
 
 
 def test_a_passage_in_most_documents_stays_in_the_first_only(any_spark):
@@ -50,15 +52,46 @@ def test_a_passage_in_most_documents_stays_in_the_first_only(any_spark):
     assert found[501][0] == "" and found[502][1] > 0 and found[503] == (texts[503], 0)
 
 
-def test_wider_settings_give_longer_chunks_that_join_to_the_text(spark):
-    text = lines(3, 400)
-    (chunks,) = documents(spark, [(1, text)]).select(line_chunks(F.col("text"), window=4, radius=3)).first()
-    assert "\n".join(chunks) == text
-    assert min(chunk.count("\n") for chunk in chunks) >= 3 and 40 < len(chunks) < 80
+def test_a_repeated_paragraph_goes_and_a_shorter_line_stays(spark):
+    paragraph, shorter, indented = prose(1, 51), prose(2, 50), " " * 200 + "}"
+    texts = {}
+    for doc_id, shared in enumerate([paragraph, shorter, indented] * 3, 1):
+        texts[doc_id] = "\n".join([lines(doc_id, doc_id), shared, lines(100 + doc_id, 2)])
+    texts[10] = paragraph
+    expected = {doc_id: (text, 0) for doc_id, text in texts.items()}
+    expected |= {doc_id: (texts[doc_id].replace(f"{paragraph}\n", ""), 1) for doc_id in (4, 7)} | {10: ("", 1)}
+    assert results(remove_repeated_chunks(documents(spark, texts.items()))) == expected
+
+
+def test_most_of_a_short_passage_goes_and_no_line_is_lost_from_the_corpus(spark):
+    texts = {n: "\n".join([lines(n, 1 + n % 5), lines(1000 + n // 2, 8), lines(2000 + n, 2)]) for n in range(200)}
+    found = results(remove_repeated_chunks(documents(spark, texts.items())))
+    assert all(found[first] == (texts[first], 0) for first in range(0, 200, 2))
+    losses = [found[second][1] for second in range(1, 200, 2)]
+    assert losses.count(0) <= 5 and sum(losses) > 0.65 * 8 * len(losses)
+    assert set("\n".join(text for text, _ in found.values()).split("\n")) == set("\n".join(texts.values()).split("\n"))
+
+
+def test_wider_settings_give_longer_chunks_that_cover_the_text_and_resist_a_shift(spark):
+    text, chunks = lines(3, 400), Chunking(window=4, radius=3).chunks(F.col("lines"))
+    texts = documents(spark, [(0, text), (5, f"{lines(4, 5)}\n{text}")]).withColumn("lines", F.split("text", "\n"))
+    plain, shifted = (
+        {(chunk.start - shift, chunk.length, chunk.hash) for chunk in own}
+        for shift, own in sorted(texts.select("doc_id", chunks).collect())
+    )
+    assert {at for start, length, _ in plain for at in range(start, start + length)} >= set(range(400))
+    assert min(length for _, length, _ in plain) > 3 and 80 < len(plain) < 160
+    assert all(start < 20 for start, _, _ in plain ^ shifted)
+
+
+def test_chunks_end_with_their_text(spark):
+    texts = {n: lines(n // 2, 9) for n in range(40)}
+    found = results(remove_repeated_chunks(documents(spark, texts.items()), Chunking(window=7, radius=1)))
+    assert found == {n: ("", 9) if n % 2 else (text, 0) for n, text in texts.items()}
 
 
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "_chunk_hash", lambda chunk: F.lit(0))
+    monkeypatch.setattr(line_dedup, "_chunk_hash", lambda line_hashes: F.lit(0))
     texts = {1: lines(1, 10), 2: lines(2, 10), 3: lines(2, 10)}
     assert results(remove_repeated_chunks(documents(spark, texts.items()))) == sequential_dedup(texts)
 
@@ -68,7 +101,7 @@ def test_odd_rows(spark):
     untouched = [*ODD_ROWS, (20, twice), (20, twice), (21, shared), (30, "\n\n\n"), (31, "\n\n\n"), (32, "one")]
     tied = [(40, lines(40, 2)), (40, lines(40, 2))]
     docs = documents(spark, [*untouched, (None, shared), tied[0]]).withColumn("lang", F.lit("en"))
-    docs = with_clashing_columns(docs.unionByName(documents(spark, tied[1:]), True), "removed_chunks")
+    docs = with_clashing_columns(docs.unionByName(documents(spark, tied[1:]), True), "removed_lines")
     result = remove_repeated_chunks(docs)
     rows = result.collect()
     assert result.columns == docs.columns

@@ -31,7 +31,7 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, corpus_dir,
 
 def test_odd_rows_and_extra_columns_pass_through(spark, corpus_dir):
     unknown = {field.name: F.lit(None).cast(field.dataType) for field in DOCUMENTS.read(spark, corpus_dir).schema[2:]}
-    results = ("score", "removed_chunks", "fingerprint", "decoded")
+    results = ("score", "removed_lines", "fingerprint", "decoded")
     docs = with_clashing_columns(documents(spark, ODD_ROWS).withColumns(unknown), *results)
     for name, stage in corpus_pipeline.STAGES:
         result = write_out(stage(spark, docs, corpus_dir))

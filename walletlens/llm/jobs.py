@@ -56,7 +56,7 @@ def shard_documents(
 
 
 def dedup_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the multi-line passages that occurred earlier in the corpus."""
+    """Each document's text without the chunks of lines that occurred earlier in the corpus, and the lines lost."""
     return remove_repeated_chunks(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"))
 
 

@@ -1,15 +1,20 @@
-"""Removing passages of several lines that recur in a corpus, by content-defined chunks of lines.
+"""Removing passages that recur in a corpus, by content-defined chunks of lines.
 
 A rolling hash over the line hashes gives every gap between two lines a value, and a text is cut where that value is
 a local minimum (Bjorner, Blass and Gurevich, "Content-dependent chunking for differential compression", 2010). A
 cut depends on the few lines around it alone, so a passage falls into the same chunks wherever it stands.
 
+The chunks from cut to cut lie well inside a passage, and miss a short one altogether. Two more kinds of chunk overlap
+them and are just as independent of their surroundings: the lines that decide a cut, and a line as long as a paragraph.
+
 Chunk hashes find the suspects, and only a suspect's bytes travel to be compared. The documents are shuffled once;
 the comparison and the rewrite both read that shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
 from functools import reduce
 from operator import and_
 
@@ -24,40 +29,84 @@ from walletlens.workspace import shuffle_partitions, write_out, written
 _COPIES_PER_GROUP = 64
 
 
-def line_chunks(text: Column, window: int = 2, radius: int = 1) -> Column:
-    """A text as an array of chunks of whole lines. Joined by line feeds, they give the text again.
+@dataclass(frozen=True)
+class Chunking:
+    """How lines are grouped into chunks.
 
-    The rolling hash covers ``window`` lines, and a cut must beat ``radius`` gaps on either side. Chunks then have
-    ``2 * radius + 1`` lines on average, and more than ``radius`` unless the whole text is shorter.
+    The rolling hash covers ``window`` lines, and a cut must beat ``radius`` gaps on either side. Cuts are then
+    ``2 * radius + 1`` lines apart on average, and each is decided by ``2 * radius + window`` lines. A line of more
+    than ``paragraph_words`` words is a chunk by itself; no shorter line is.
     """
-    require_positive(window=window, radius=radius)
 
-    def cut(lines: Column) -> Column:
-        line_hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        gaps = let(line_hashes, lambda hashes: F.transform(hashes, lambda _, at: _rolling_hash(hashes, at, window)))
-        return let(let(gaps, lambda values: _boundaries(values, radius)), lambda bounds: _between(lines, bounds))
+    window: int = 2
+    radius: int = 1
+    paragraph_words: int = 50
+
+    def __post_init__(self) -> None:
+        require_positive(**asdict(self))
+
+    def chunks(self, lines: Column) -> Column:
+        """The chunks of an array of lines: the ``start`` of each from 0, its ``length`` in lines and its ``hash``."""
+
+        def hashed(line_hashes: Column) -> Column:
+            gaps = F.transform(line_hashes, lambda _, at: self._rolling_hash(line_hashes, at))
+            by_cuts = let(let(gaps, self._cuts), lambda cuts: F.concat(_between(cuts, lines), self._around(cuts)))
+            spans = F.concat(by_cuts, self._paragraphs(lines))
+            return F.transform(spans, lambda span: span.withField("hash", _chunk_hash(_part(line_hashes, span))))
+
+        return let(F.transform(lines, lambda line: F.xxhash64(line)), hashed)
+
+    def _rolling_hash(self, line_hashes: Column, gap: Column) -> Column:
+        """The cyclic polynomial hash of the lines around the gap before line number ``gap``."""
+
+        def rotated(step: int) -> Column:
+            value = F.coalesce(F.get(line_hashes, gap + (step - self.window // 2)), F.lit(0))
+            return F.shiftleft(value, step).bitwiseOR(F.shiftrightunsigned(value, 64 - step))
+
+        return reduce(lambda total, step: total.bitwiseXOR(rotated(step)), range(1, self.window), rotated(0))
+
+    def _cuts(self, gaps: Column) -> Column:
+        """The numbers of the lines before which the text is cut."""
+
+        def is_cut(gap: Column, at: Column) -> Column:
+            beats = ((gap < gaps[at - step]) & (gap <= gaps[at + step]) for step in range(1, self.radius + 1))
+            return F.when((at > self.radius) & (at < F.size(gaps) - self.radius), reduce(and_, beats))
 
-    return let(F.split(text, "\n"), cut)
+        return _places(gaps, is_cut)
+
+    def _around(self, cuts: Column) -> Column:
+        before, length = self.radius + self.window // 2, 2 * self.radius + self.window
+        return F.transform(cuts, lambda cut: _span(F.greatest(cut - before, F.lit(0)), F.lit(length)))
+
+    def _paragraphs(self, lines: Column) -> Column:
+        words = self.paragraph_words
+
+        def is_paragraph(line: Column, _: Column) -> Column:
+            return (F.octet_length(line) > 2 * words) & line.rlike(rf"^\s*+(?:\S++\s++){{{words}}}+\S")
+
+        return F.transform(_places(lines, is_paragraph), lambda at: _span(at, F.lit(1)))
+
+
+STANDARD_CHUNKING = Chunking()
 
 
 def remove_repeated_chunks(
     docs: DataFrame,
-    window: int = 2,
-    radius: int = 1,
+    chunking: Chunking = STANDARD_CHUNKING,
     id_col: str = "doc_id",
     text_col: str = "text",
-    count_col: str = "removed_chunks",
+    count_col: str = "removed_lines",
 ) -> DataFrame:
-    """Every row with its repeated multi-line chunks cut from the text, and their number in ``count_col``.
+    """Every row with its repeated chunks cut from the text, and the number of lines that it lost in ``count_col``.
 
-    Of chunks with equal bytes, the first stays: the earliest in the document of the smallest id. Rows without an id
-    come last, and a hash of the row settles ties between ids. Rows that are equal in every column count as one
-    document and all get its result. Null, empty and one-line texts stay as they are, as do chunks of white space
-    only. A text of any length is read whole, and one that loses every chunk becomes empty. Other columns are kept,
-    one named as ``count_col`` is replaced, and an empty table gives an empty result.
+    Of chunks with equal bytes, the first stays: the earliest in the document of the smallest id. So the first
+    occurrence of a line is never cut. Rows without an id come last, and a hash of the row settles ties between ids.
+    Rows that are equal in every column count as one document and all get its result. Null and empty texts stay as they
+    are, as do chunks of white space only. A text of any length is read whole, and one that loses every line becomes
+    empty. Other columns are kept, one named as ``count_col`` is replaced, and an empty table gives an empty result.
     """
     text = column(text_col)
-    chunks = line_chunks(text, window, radius)
+    lines = F.split(text, "\n")
     note = unused_name(docs, "note")
 
     def with_notes(per_row: DataFrame, how: str) -> DataFrame:
@@ -65,96 +114,92 @@ def remove_repeated_chunks(
         same_row = column(id_col).eqNullSafe(F.col(note).id) & (row_digest(docs) == F.col(note).digest)
         return docs.join(per_row.select(F.struct("*").alias(note)).hint("merge"), same_row, how)
 
-    suspects = _suspects(docs.select(column(id_col).alias("id"), row_digest(docs).alias("digest"), chunks.alias("all")))
-    with_bytes = let(
-        chunks, lambda texts: F.transform(F.col(note).suspects, lambda one: one.withField("bytes", texts[one.chunk]))
-    )
+    def with_bytes(own: Column) -> Column:
+        return F.transform(F.col(note).suspects, lambda one: one.withField("bytes", _joined(_part(own, one))))
+
+    chunks = let(lines, chunking.chunks).alias("chunks")
+    suspects = _suspects(docs.select(column(id_col).alias("id"), row_digest(docs).alias("digest"), chunks))
     # Projected apart, so that a long document's list of suspects is not copied along with each of them.
-    found = with_notes(suspects, "inner").select(f"{note}.id", f"{note}.digest", with_bytes.alias("suspects"))
-    removals = _confirmed(found.select("id", "digest", F.inline_outer("suspects")))
+    found = with_notes(suspects, "inner").select(f"{note}.id", f"{note}.digest", let(lines, with_bytes).alias("all"))
+    removals = _confirmed(found.select("id", "digest", F.inline_outer("all")))
+
     removed = F.col(note).removed
+    rewritten = let(lines, lambda own: _without(own, removed))
     return (
         with_notes(removals, "left")
-        .withColumns(
-            {
-                text_col: F.when(removed.isNull(), text).otherwise(let(chunks, lambda texts: _without(texts, removed))),
-                count_col: F.coalesce(F.array_size(removed), F.lit(0)),
-            }
-        )
+        .withColumn(note, F.when(removed.isNotNull(), rewritten))
+        .withColumns({text_col: F.coalesce(F.col(note).text, text), count_col: F.coalesce(F.col(note).lost, F.lit(0))})
         .drop(note)
     )
 
 
-def _rolling_hash(line_hashes: Column, gap: Column, window: int) -> Column:
-    """The cyclic polynomial hash of the lines around the gap before line number ``gap``."""
+def _span(start: Column, length: Column) -> Column:
+    return F.struct(start.alias("start"), length.alias("length"))
 
-    def rotated(step: int) -> Column:
-        value = F.coalesce(F.get(line_hashes, gap + (step - window // 2)), F.lit(0))
-        return F.shiftleft(value, step).bitwiseOR(F.shiftrightunsigned(value, 64 - step))
 
-    return reduce(lambda total, step: total.bitwiseXOR(rotated(step)), range(1, window), rotated(0))
+def _part(values: Column, span: Column) -> Column:
+    return F.slice(values, span["start"] + 1, span["length"])
 
 
-def _boundaries(gaps: Column, radius: int) -> Column:
-    """The numbers of the lines that open a chunk, followed by the number of lines."""
-    lines = F.size(gaps)
+def _joined(lines: Column) -> Column:
+    return F.array_join(lines, "\n")
 
-    def is_boundary(at: Column) -> Column:
-        beats = ((gaps[at] < gaps[at - step]) & (gaps[at] <= gaps[at + step]) for step in range(1, radius + 1))
-        return F.when((at > radius) & (at < lines - radius), reduce(and_, beats)).otherwise((at == 0) | (at == lines))
 
-    return F.filter(F.sequence(F.lit(0), F.array_size(gaps)), is_boundary)
+def _places(values: Column, condition: Callable[[Column, Column], Column]) -> Column:
+    """The places in an array at which a condition of value and place holds."""
+    return F.array_compact(F.transform(values, lambda value, at: F.when(condition(value, at), at)))
 
 
-def _between(lines: Column, bounds: Column) -> Column:
-    ends = F.slice(bounds, 2, F.size(bounds) - 1)
-    return F.transform(ends, lambda end, at: F.array_join(F.slice(lines, bounds[at] + 1, end - bounds[at]), "\n"))
+def _between(cuts: Column, lines: Column) -> Column:
+    starts, ends = F.array_prepend(cuts, 0), F.array_append(cuts, F.size(lines))
+    return F.filter(F.zip_with(starts, ends, lambda start, end: _span(start, end - start)), lambda s: s["length"] > 1)
 
 
-def _without(chunks: Column, removed: Column) -> Column:
-    kept = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), removed)
-    return F.array_join(F.transform(kept, lambda at: chunks[at]), "\n")
+def _without(lines: Column, spans: Column) -> Column:
+    """The ``text`` of the lines outside all spans, and the number of the others as ``lost``."""
+    gone = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["start"] + span["length"] - 1)))
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda at: lines[at])
+    return let(kept, lambda own: F.struct(_joined(own).alias("text"), (F.size(lines) - F.size(own)).alias("lost")))
 
 
-def _chunk_hash(chunk: Column) -> Column:
-    return F.xxhash64(chunk)
+def _chunk_hash(line_hashes: Column) -> Column:
+    return F.xxhash64(line_hashes)
 
 
 def _place() -> Column:
     """The order in which copies of a chunk claim to be the first."""
-    return F.struct(F.isnull("id").alias("nameless"), "id", "digest", "chunk")
+    return F.struct(F.isnull("id").alias("nameless"), "id", "digest", "start")
 
 
 def _suspects(chunked: DataFrame) -> DataFrame:
-    """Per row, its multi-line chunks whose hash recurs, each with the groups in which it will be compared."""
-    hashes = F.transform("all", lambda chunk: F.when(chunk.contains("\n") & chunk.rlike(r"\S"), _chunk_hash(chunk)))
-    occurrences = write_out(
-        chunked.select("id", "digest", F.posexplode_outer(hashes).alias("chunk", "hash")).where("hash IS NOT NULL")
-    )
+    """Per row, its chunks whose hash recurs, each with the groups in which it will be compared."""
+    occurrences = write_out(chunked.select("id", "digest", F.inline_outer("chunks")).where("hash IS NOT NULL"))
     census = occurrences.groupBy("hash").agg(F.count("*").alias("copies"), F.min(_place()).alias("first"))
     recurring = written(census.where("copies > 1"))
     groups = F.least(F.ceil(F.col("copies") / _COPIES_PER_GROUP), F.lit(shuffle_partitions(chunked.sparkSession)))
-    own_group, is_first = F.pmod(F.xxhash64("digest", "chunk"), groups), _place() == F.col("first")
+    own_group, is_first = F.pmod(F.xxhash64("digest", "start"), groups), _place() == F.col("first")
     suspect = F.struct(
-        "chunk",
+        "start",
+        "length",
         "hash",
         F.when(is_first, 0).otherwise(own_group).alias("from_group"),
         F.when(is_first, groups - 1).otherwise(own_group).alias("to_group"),
     )
     return (
-        lookup_join(occurrences, recurring, ["hash"], "digest, chunk", "inner")
+        lookup_join(occurrences, recurring, ["hash"], "digest, start", "inner")
         .groupBy("id", "digest")
         .agg(F.collect_set(suspect).alias("suspects"))
     )
 
 
 def _confirmed(suspects: DataFrame) -> DataFrame:
-    """Per row, the numbers of the chunks whose bytes equal those of an earlier chunk."""
+    """Per row, the spans of the chunks whose bytes equal those of an earlier chunk."""
     equal_bytes = Window.partitionBy("hash", "group", "bytes").orderBy(_place())
     return (
-        suspects.withColumn("group", F.explode(F.sequence("from_group", "to_group")))
+        suspects.where(F.col("bytes").rlike(r"\S"))
+        .withColumn("group", F.explode(F.sequence("from_group", "to_group")))
         .withColumn("copy", F.dense_rank().over(equal_bytes))
         .where("copy > 1")
         .groupBy("id", "digest")
-        .agg(F.collect_set("chunk").alias("removed"))
+        .agg(F.collect_set(F.struct("start", "length")).alias("removed"))
     )
