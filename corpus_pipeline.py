@@ -26,11 +26,11 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated multi-line chunks, and correct ``n_chars`` where any was cut.
+    """Cut repeated chunks of lines, and correct ``n_chars`` where any was cut.
 
     Every row stays. Repeated rows, and texts that are null or end up empty, are left to the next stage.
     """
-    removed = unused_name(docs, "removed_chunks")
+    removed = unused_name(docs, "removed_lines")
     length = F.when(F.col(removed) > 0, F.length("text")).otherwise(F.col("n_chars"))
     return remove_repeated_chunks(docs, count_col=removed).withColumn("n_chars", length).drop(removed)
 
