@@ -61,6 +61,14 @@ def test_exactly_the_matches_within_the_budget_are_found(spark, block_bytes):
     assert clean and {row.doc_id for row in drop_leaks(docs, tests).collect()} == clean
 
 
+def test_a_stock_phrase_of_all_items_finds_only_the_item_that_follows_it(spark):
+    phrase = "which of the following statements about this topic is the most accurate"
+    items = [(n, f"{phrase} {prose(n, 30)}") for n in range(1500)]
+    texts = [(n, f"{prose(-n, 9)} {phrase} {prose(5000 + n, 40)}") for n in range(1, 300)]
+    found = find_leaks(documents(spark, [*texts, (0, f"{phrase} {items[77][1]}")], 1), benchmark(spark, items))
+    assert found.collect() == [(0, 77, 42, 0, 54)]
+
+
 def test_case_punctuation_and_unicode_forms_do_not_hide_an_item(spark):
     items = [(1, "Wie groß ist l'été, bitte?"), (2, "北京是中国的首都城市")]
     texts = [(1, "x WIE GROSS\nIST L’ÉTÉ — ＢＩＴＴＥ!!"), (2, "问：北京是我国的首都城市吗"), (3, "wie ist es")]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +20,13 @@ def slices(values: pa.Array, length: int = _SLICE_LENGTH) -> Iterator[pa.Array]:
     """Consecutive parts of an array of texts or lists, of about this total length. A row is never split."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
-    parts = np.cumsum(lengths.fill_null(0).to_numpy()) // length
-    for start, stop in pairwise([*np.flatnonzero(np.diff(parts, prepend=-1)), len(values)]):
-        yield values.slice(start, stop - start)
+    return (values[run] for run in bounded_runs(lengths.fill_null(0).to_numpy(), length))
+
+
+def bounded_runs(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Consecutive runs of elements whose sizes add up to about a total. Only a run's first element may exceed it."""
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // total, prepend=-1))
+    return starmap(slice, pairwise([*starts.tolist(), len(sizes)]))
 
 
 def map_slices(
@@ -47,6 +51,13 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def ranges_of(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All members of some ranges of integers, one range after the other: the number of each one's range, and itself."""
+    offsets = offsets_of(lengths)
+    owners = owners_of(offsets)
+    return owners, np.arange(len(owners)) + (starts - offsets[:-1])[owners]
+
+
 def to_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of texts without nulls as one array, and the texts' offsets in it."""
     wide = texts.cast(pa.large_binary())

@@ -2,7 +2,8 @@
 
 An item that may differ by k word edits is split into k + 1 pieces, and k edits must leave one of them intact. Tasks
 look up the pieces in every text, and measure the edit distance only around a hit, with Myers's bit-parallel
-algorithm ("A fast bit-vector algorithm for approximate string matching", 1999). No match is missed.
+algorithm ("A fast bit-vector algorithm for approximate string matching", 1999). A stock phrase may be a piece of
+thousands of items, so a hit is first held to the number of word pairs that k edits must leave. No match is missed.
 
 Words are runs of letters and digits, compared without regard to case or Unicode form. Each Chinese or Japanese
 character is a word. The documents are never shuffled: the benchmark travels to them in blocks of bounded size, and
@@ -15,6 +16,7 @@ import math
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.limits import Limit
-from walletlens.llm.batches import Words, from_bytes, map_slices, offsets_of, owners_of, to_bytes
+from walletlens.llm.batches import Words, bounded_runs, from_bytes, map_slices, offsets_of, ranges_of, to_bytes
 from walletlens.llm.rows import column, whole_text
 from walletlens.workspace import write_out
 
@@ -34,6 +36,9 @@ BENCHMARK_BLOCK_BYTES = Limit("benchmarkBlockBytes", 16 * 1024**2)
 _ASCII_PUNCTUATION_TO_SPACE = np.array([b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)], np.uint8)
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
+# Hits, and likewise words of windows, that a task works on at a time.
+_ELEMENTS_AT_ONCE = 1 << 18
+
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, id_col: str = "doc_id", text_col: str = "text"
@@ -116,6 +121,25 @@ class _Blocks:
         return map_slices(text, index.matches, f"ARRAY<{match}>")
 
 
+class _Windows(NamedTuple):
+    """Stretches of words that may hold an item: the numbers of text and item, and places among all texts' words."""
+
+    text: np.ndarray
+    item: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+
+    def take(self, rows: slice | np.ndarray) -> _Windows:
+        return _Windows(*(values[rows] for values in self))
+
+    def joined(self) -> _Windows:
+        """One window for each run of overlapping windows of an item. Those of different texts never overlap."""
+        ordered = self.take(np.argsort(self.item << 32 | self.start))
+        reach = np.maximum.accumulate(ordered.item << 32 | ordered.stop)
+        firsts = np.flatnonzero(ordered.item << 32 | ordered.start >= np.append(0, reach[:-1]))
+        return ordered.take(firsts)._replace(stop=np.maximum.reduceat(ordered.stop, firsts))
+
+
 class _PieceIndex:
     """Items as sequences of word numbers, and a table from the hash of each piece to its item and place."""
 
@@ -128,8 +152,7 @@ class _PieceIndex:
         self._budgets = np.floor(np.round(self._lengths * error_rate, 9)).astype(np.int64)
 
         counts = np.minimum(self._budgets + 1, self._lengths)
-        item = owners_of(offsets_of(counts))
-        number = np.arange(len(item)) - offsets_of(counts)[item]
+        item, number = ranges_of(np.zeros_like(counts), counts)
         start, end = ((number + step) * self._lengths[item] // counts[item] for step in (0, 1))
         self._piece_lengths = set((end - start).tolist())
         hashes = np.zeros(len(item), np.uint64)
@@ -141,6 +164,9 @@ class _PieceIndex:
         self._hashes, self._piece_offsets = pd.Index(distinct), offsets_of(sharing)
         self._piece_items, self._piece_starts = item[order], start[order]
 
+        item, place = ranges_of(words.offsets[:-1], np.maximum(self._lengths - 1, 0))
+        self._pairs = pd.Index(np.unique(_pair_hashes(item, self._symbols, place)))
+
     def _numbered(self, words: Words) -> np.ndarray:
         """The words' numbers from 1, with 0 for a word that no item has."""
         return (pc.index_in(words.values, self._vocabulary).fill_null(-1).to_numpy() + 1).astype(np.uint64)
@@ -150,7 +176,7 @@ class _PieceIndex:
         words = folded_words(texts)
         symbols = self._numbered(words)
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for text, item, start, stop in self._windows(symbols, words.offsets):
+        for text, item, start, stop in self._candidates(symbols, words.offsets):
             pattern = self._symbols[self._offsets[item] : self._offsets[item + 1]]
             distance, end = best_match(pattern.tolist(), symbols[start:stop].tolist())
             if distance <= self._budgets[item]:
@@ -165,25 +191,27 @@ class _PieceIndex:
         )
         return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32), found)
 
-    def _windows(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """(text, item, start, stop) of the stretches of words that could hold an item, given the hits of its pieces.
-
-        Hits are taken from left to right, and those of one item are joined while their stretches overlap.
-        """
-        places, found = self._hits(symbols)
-        texts = np.searchsorted(offsets, places, "right") - 1
-        growing: dict[int, tuple[int, int, int, int]] = {}
-        for text, place, entry in zip(texts.tolist(), places.tolist(), found.tolist()):
-            pieces = slice(self._piece_offsets[entry], self._piece_offsets[entry + 1])
-            for item, piece_start in zip(self._piece_items[pieces].tolist(), self._piece_starts[pieces].tolist()):
-                start = max(place - piece_start - self._budgets[item], offsets[text])
-                stop = min(place - piece_start + self._lengths[item] + self._budgets[item], offsets[text + 1])
-                if (earlier := growing.get(item)) and earlier[0] == text and start <= earlier[3]:
-                    start, stop = min(start, earlier[2]), max(stop, earlier[3])
-                elif earlier:
-                    yield earlier
-                growing[item] = (text, item, start, stop)
-        yield from growing.values()
+    def _candidates(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The windows that have enough of their item's pairs of neighbouring words. One edit spoils at most two."""
+        for found in self._windows(symbols, offsets):
+            for windows in map(found.take, bounded_runs(found.stop - found.start, _ELEMENTS_AT_ONCE)):
+                window, place = ranges_of(windows.start, windows.stop - windows.start - 1)
+                is_shared = self._pairs.get_indexer(_pair_hashes(windows.item[window], symbols, place)) >= 0
+                shared = np.bincount(window[is_shared], minlength=len(windows.item))
+                needed = self._lengths[windows.item] - 1 - 2 * self._budgets[windows.item]
+                yield from zip(*(values.tolist() for values in windows.take(shared >= needed)))
+
+    def _windows(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[_Windows]:
+        """In batches, the stretches in which an item would have to lie, given the hits of its pieces."""
+        places, entries = self._hits(symbols)
+        sharing = self._piece_offsets[entries + 1] - self._piece_offsets[entries]
+        for run in bounded_runs(sharing, _ELEMENTS_AT_ONCE):
+            hit, piece = ranges_of(self._piece_offsets[entries[run]], sharing[run])
+            text, item = np.searchsorted(offsets, places[run], "right")[hit] - 1, self._piece_items[piece]
+            origin = places[run][hit] - self._piece_starts[piece]
+            start = np.maximum(origin - self._budgets[item], offsets[text])
+            stop = np.minimum(origin + self._lengths[item] + self._budgets[item], offsets[text + 1])
+            yield _Windows(text, item, start, stop).joined()
 
     def _hits(self, symbols: np.ndarray) -> np.ndarray:
         """In two rows: the places at which a piece begins, ascending, and the entries of those pieces' hashes."""
@@ -196,6 +224,11 @@ class _PieceIndex:
         return joined[:, np.argsort(joined[0])]
 
 
+def _pair_hashes(items: np.ndarray, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A hash of each item's number with the two symbols that begin at a place."""
+    return ((items.astype(np.uint64) * _HASH_BASE + symbols[places]) * _HASH_BASE + symbols[places + 1]) * _HASH_BASE
+
+
 def _rolling_hashes(symbols: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each of the lengths, the hash of the symbols that begin at each place."""
     rolled = np.ones(len(symbols) + 1, np.uint64)

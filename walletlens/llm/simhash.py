@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletlens.clustering.components import component_roots
-from walletlens.llm.batches import Words, map_slices, offsets_of, owners_of, to_bytes
+from walletlens.llm.batches import Words, map_slices, offsets_of, owners_of, ranges_of, to_bytes
 from walletlens.llm.hamming_trie import spanning_links
 from walletlens.llm.rows import column, require_positive, row_digest, unused_name, whole_text
 from walletlens.operators.joins import broadcast_if_small, lookup_join
@@ -97,12 +97,12 @@ def _shingle_hashes(words: Words, shingle_words: int) -> tuple[np.ndarray, np.nd
     word_offsets = word_offsets + np.arange(len(word_offsets))
 
     word_counts = np.diff(words.offsets)
-    offsets = offsets_of(np.maximum(word_counts - shingle_words + 1, word_counts > 0))
-    owners = owners_of(offsets)
-    first = np.arange(len(owners)) + (words.offsets - offsets)[owners]
+    counts = np.maximum(word_counts - shingle_words + 1, word_counts > 0)
+    owners, first = ranges_of(words.offsets[:-1], counts)
     after = first + np.minimum(word_counts, shingle_words)[owners]
     shingles = map(spaced.__getitem__, map(slice, word_offsets[first].data, (word_offsets[after] - 1).data))
-    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8", len(owners)), offsets
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8", len(owners))
+    return hashes, offsets_of(counts)
 
 
 def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
