@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_kept, documents, prose, read_rows, with_clashing_columns
 from tests.sessions import session_with
-from walletlens.llm.decontamination import BENCHMARK_BLOCK_BYTES, best_match, drop_leaks, find_leaks
+from walletlens.llm.decontamination import BENCHMARK_BLOCK_BYTES, drop_leaks, find_leaks
+from walletlens.llm.edit_matching import best_match
 from walletlens.llm.jobs import benchmark_leaks
 from walletlens.operators.frames import small_frame
 
@@ -47,7 +48,7 @@ def test_exactly_the_matches_within_the_budget_are_found(spark, block_bytes):
             planted[at : at + draw.randint(0, 1)] = draw.choices([*vocabulary, "zz"], k=draw.randint(0, 2))
         texts.append(draw.choices(vocabulary, k=draw.choice([0, 20])) + planted + ["yy"] * draw.choice([0, 9]))
     expected = {
-        (doc_id, item_id, len(item), *match)
+        (doc_id, item_id, len(item), *match, None)
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
         if (match := table_match(item, text))[0] <= len(item) // 5
@@ -66,7 +67,17 @@ def test_a_stock_phrase_of_all_items_finds_only_the_item_that_follows_it(spark):
     items = [(n, f"{phrase} {prose(n, 30)}") for n in range(1500)]
     texts = [(n, f"{prose(-n, 9)} {phrase} {prose(5000 + n, 40)}") for n in range(1, 300)]
     found = find_leaks(documents(spark, [*texts, (0, f"{phrase} {items[77][1]}")], 1), benchmark(spark, items))
-    assert found.collect() == [(0, 77, 42, 0, 54)]
+    assert found.collect() == [(0, 77, 42, 0, 54, None)]
+
+
+def test_a_long_line_gives_an_item_away_and_a_short_one_does_not(spark):
+    short, middling, long = prose(1, 12), prose(2, 13), prose(3, 20)
+    item, reworded = f"{short}\n{middling}\n{long}", f"{long.rpartition(' ')[0]} changed"
+    texts = [(1, item), (2, f"so {middling}"), (3, f"{middling} {reworded}"), (4, short)]
+    docs, tests = documents(spark, texts), benchmark(spark, [(7, item)])
+    expected = [(1, 7, 45, 0, 45, None), (2, 7, 13, 0, 14, 2), (3, 7, 20, 1, 32, 3)]
+    assert sorted(find_leaks(docs, tests).collect()) == expected
+    assert drop_leaks(docs, tests).collect() == [(4, short)]
 
 
 def test_case_punctuation_and_unicode_forms_do_not_hide_an_item(spark):

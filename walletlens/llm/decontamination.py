@@ -1,9 +1,7 @@
 """Finding benchmark items inside documents, verbatim or with a few words changed, by pigeonhole edit matching.
 
-An item that may differ by k word edits is split into k + 1 pieces, and k edits must leave one of them intact. Tasks
-look up the pieces in every text, and measure the edit distance only around a hit, with Myers's bit-parallel
-algorithm ("A fast bit-vector algorithm for approximate string matching", 1999). A stock phrase may be a piece of
-thousands of items, so a hit is first held to the number of word pairs that k edits must leave. No match is missed.
+An item is looked for as a whole, and each of its longer lines by itself: a page may quote a question without its
+answers, and deduplication may have cut lines out of a copy. `walletlens.llm.edit_matching` does the search.
 
 Words are runs of letters and digits, compared without regard to case or Unicode form. Each Chinese or Japanese
 character is a word. The documents are never shuffled: the benchmark travels to them in blocks of bounded size, and
@@ -14,85 +12,75 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.limits import Limit
-from walletlens.llm.batches import Words, bounded_runs, from_bytes, map_slices, offsets_of, ranges_of, to_bytes
-from walletlens.llm.rows import column, whole_text
+from walletlens.llm.batches import Words, from_bytes, map_slices, ranges_of, to_bytes
+from walletlens.llm.edit_matching import Match, PieceIndex
+from walletlens.llm.rows import column, require_positive, whole_text
 from walletlens.workspace import write_out
 
 # Bytes of benchmark text that are indexed and sent to the tasks at once.
 BENCHMARK_BLOCK_BYTES = Limit("benchmarkBlockBytes", 16 * 1024**2)
 
-_ASCII_PUNCTUATION_TO_SPACE = np.array([b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)], np.uint8)
-_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+# The share of words that may differ, and the words from which a line is evidence by itself.
+ERROR_RATE = 0.2
+EXCERPT_WORDS = 13
 
-# Hits, and likewise words of windows, that a task works on at a time.
-_ELEMENTS_AT_ONCE = 1 << 18
+_ASCII_PUNCTUATION_TO_SPACE = np.array([b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)], np.uint8)
+_FIGURES = ("item_words", "distance", "end_word", "item_line")
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    excerpt_words: int = EXCERPT_WORDS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
-    """Per document row and item in it: ``doc_id``, ``item_id``, ``item_words``, ``distance``, ``end_word``.
+    """Per row and item in it: ``doc_id``, ``item_id``, ``item_words``, ``distance``, ``end_word``, ``item_line``.
 
     ``benchmark`` has ``item_id`` and ``text``. An item of n words matches where at most ``floor(error_rate * n)``
     words must be inserted, deleted or replaced. ``distance`` is the least such number anywhere in the whole text,
-    and ``end_word`` counts the text's words up to the end of the first match that has it.
+    and ``end_word`` counts the text's words up to the end of the first match that has it. ``item_line`` is null then.
+    If only lines of at least ``excerpt_words`` words match, the figures are those of the longest such line, and
+    ``item_line`` is its number from 1.
 
     Null or wordless texts and items match nothing, and either table may be empty. Null ids are passed on. A repeated
     document row is reported again, and a repeated benchmark row once. Other columns are ignored.
     """
-    blocks = _Blocks(benchmark, error_rate)
+    blocks = _Blocks(benchmark, error_rate, excerpt_words)
     texts = docs.select(column(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
 
     def leaks(block: int) -> DataFrame:
-        found = texts.select("doc_id", F.inline_outer(blocks.matches(block, F.col("text"))))
+        found = texts.select("doc_id", F.inline_outer(blocks.leaks(block, F.col("text"))))
         return found.where("distance IS NOT NULL")
 
     earlier = [write_out(leaks(block)) for block in range(1, blocks.count)]
     return reduce(DataFrame.unionByName, earlier, leaks(0))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, text_col: str = "text") -> DataFrame:
+def drop_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    excerpt_words: int = EXCERPT_WORDS,
+    text_col: str = "text",
+) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, unchanged. Rows with null or empty texts stay."""
-    blocks = _Blocks(benchmark, error_rate)
+    blocks = _Blocks(benchmark, error_rate, excerpt_words)
     for block in range(blocks.count):
-        docs = (write_out(docs) if block else docs).where(F.size(blocks.matches(block, whole_text(text_col))) == 0)
+        docs = (write_out(docs) if block else docs).where(F.size(blocks.leaks(block, whole_text(text_col))) == 0)
     return docs
 
 
-def best_match(pattern: Sequence[int], text: Iterable[int]) -> tuple[int, int]:
-    """The least edit distance between a pattern and any part of a text, and where the first such part ends.
-
-    Bit i of ``up`` and ``down`` says whether the column of the distance table rises or falls at row i.
-    """
-    places: dict[int, int] = {}
-    for place, symbol in enumerate(pattern):
-        places[symbol] = places.get(symbol, 0) | 1 << place
-    all_rows, last_row = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
-    up, down, distance = all_rows, 0, len(pattern)
-    best = (distance, 0)
-    for end, symbol in enumerate(text, 1):
-        equal = places.get(symbol, 0)
-        unchanged = (((equal & up) + up) ^ up) | equal | down
-        gains, losses = down | ~(unchanged | up), up & unchanged
-        distance += bool(gains & last_row) - bool(losses & last_row)
-        up, down = (losses << 1 | ~(unchanged | gains << 1)) & all_rows, gains << 1 & unchanged & all_rows
-        if distance < best[0]:
-            best = (distance, end)
-    return best
-
-
 def folded_words(texts: pa.Array) -> Words:
     """The words of texts without nulls, in the form in which they are compared."""
     folded = pa.array([unicodedata.normalize("NFKC", text).casefold() for text in texts.to_pylist()], pa.string())
@@ -104,135 +92,49 @@ def folded_words(texts: pa.Array) -> Words:
 class _Blocks:
     """A benchmark, split by a hash of its rows into as many blocks as its measured size asks for."""
 
-    def __init__(self, benchmark: DataFrame, error_rate: float):
+    def __init__(self, benchmark: DataFrame, error_rate: float, excerpt_words: int):
         if not 0 <= error_rate < 1:
             raise ValueError(f"error_rate must be at least 0 and below 1, not {error_rate}")
-        self._error_rate = error_rate
+        require_positive(excerpt_words=excerpt_words)
+        self._settings = error_rate, excerpt_words
         self._items = benchmark.select("item_id", whole_text("text").alias("text")).where("text != ''").distinct()
         size = self._items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         self.count = math.ceil(size / BENCHMARK_BLOCK_BYTES.of(benchmark.sparkSession))
 
-    def matches(self, block: int, text: Column) -> Column:
+    def leaks(self, block: int, text: Column) -> Column:
         """The array of a block's items that occur in a text."""
         items = self._items.where(F.pmod(F.xxhash64("item_id", "text"), self.count) == block).toArrow()
-        index = _PieceIndex(items["item_id"].combine_chunks(), items["text"].combine_chunks(), self._error_rate)
+        search = _ItemSearch(items["item_id"].combine_chunks(), items["text"].combine_chunks(), *self._settings)
         id_type = self._items.schema["item_id"].dataType.simpleString()
-        match = f"STRUCT<item_id: {id_type}, item_words: BIGINT, distance: BIGINT, end_word: BIGINT>"
-        return map_slices(text, index.matches, f"ARRAY<{match}>")
-
-
-class _Windows(NamedTuple):
-    """Stretches of words that may hold an item: the numbers of text and item, and places among all texts' words."""
-
-    text: np.ndarray
-    item: np.ndarray
-    start: np.ndarray
-    stop: np.ndarray
-
-    def take(self, rows: slice | np.ndarray) -> _Windows:
-        return _Windows(*(values[rows] for values in self))
-
-    def joined(self) -> _Windows:
-        """One window for each run of overlapping windows of an item. Those of different texts never overlap."""
-        ordered = self.take(np.argsort(self.item << 32 | self.start))
-        reach = np.maximum.accumulate(ordered.item << 32 | ordered.stop)
-        firsts = np.flatnonzero(ordered.item << 32 | ordered.start >= np.append(0, reach[:-1]))
-        return ordered.take(firsts)._replace(stop=np.maximum.reduceat(ordered.stop, firsts))
-
-
-class _PieceIndex:
-    """Items as sequences of word numbers, and a table from the hash of each piece to its item and place."""
-
-    def __init__(self, item_ids: pa.Array, texts: pa.Array, error_rate: float):
-        words = folded_words(texts)
-        self._item_ids, self._offsets = item_ids, words.offsets
-        self._vocabulary = words.values.unique()
-        self._symbols = self._numbered(words)
-        self._lengths = np.diff(words.offsets)
-        self._budgets = np.floor(np.round(self._lengths * error_rate, 9)).astype(np.int64)
-
-        counts = np.minimum(self._budgets + 1, self._lengths)
-        item, number = ranges_of(np.zeros_like(counts), counts)
-        start, end = ((number + step) * self._lengths[item] // counts[item] for step in (0, 1))
-        self._piece_lengths = set((end - start).tolist())
-        hashes = np.zeros(len(item), np.uint64)
-        for length, rolled in _rolling_hashes(self._symbols, self._piece_lengths):
-            chosen = end - start == length
-            hashes[chosen] = rolled[(self._offsets[item] + start)[chosen]]
-        order = np.argsort(hashes)
-        distinct, sharing = np.unique(hashes, return_counts=True)
-        self._hashes, self._piece_offsets = pd.Index(distinct), offsets_of(sharing)
-        self._piece_items, self._piece_starts = item[order], start[order]
-
-        item, place = ranges_of(words.offsets[:-1], np.maximum(self._lengths - 1, 0))
-        self._pairs = pd.Index(np.unique(_pair_hashes(item, self._symbols, place)))
-
-    def _numbered(self, words: Words) -> np.ndarray:
-        """The words' numbers from 1, with 0 for a word that no item has."""
-        return (pc.index_in(words.values, self._vocabulary).fill_null(-1).to_numpy() + 1).astype(np.uint64)
-
-    def matches(self, texts: pa.Array) -> pa.Array:
-        """For each text, the list of the items that occur in it."""
-        words = folded_words(texts)
-        symbols = self._numbered(words)
-        best: dict[tuple[int, int], tuple[int, int]] = {}
-        for text, item, start, stop in self._candidates(symbols, words.offsets):
-            pattern = self._symbols[self._offsets[item] : self._offsets[item + 1]]
-            distance, end = best_match(pattern.tolist(), symbols[start:stop].tolist())
-            if distance <= self._budgets[item]:
-                match = (distance, start + end - words.offsets[text])
-                best[text, item] = min(match, best.get((text, item), match))
-
-        rows = np.array([(*key, *match) for key, match in sorted(best.items())], np.int64).reshape(-1, 4)
-        text, item, distance, end = rows.T
-        found = pa.StructArray.from_arrays(
-            [self._item_ids.take(item), self._lengths[item], distance, end],
-            ["item_id", "item_words", "distance", "end_word"],
-        )
+        figures = ", ".join(f"{name}: BIGINT" for name in _FIGURES)
+        return map_slices(text, search, f"ARRAY<STRUCT<item_id: {id_type}, {figures}>>")
+
+
+class _ItemSearch:
+    """Gives each text the list of the items in it. The patterns are the items, followed by their longer lines."""
+
+    def __init__(self, item_ids: pa.Array, texts: pa.Array, error_rate: float, excerpt_words: int):
+        lines = Words.from_lists(pc.split_pattern(texts, "\n"))
+        item, line = ranges_of(np.ones(len(texts), np.int64), np.diff(lines.offsets))
+        line_words = np.diff(folded_words(lines.values).offsets)
+        is_excerpt = (line_words >= excerpt_words) & (line_words < np.bincount(item, line_words)[item])
+
+        self._item_ids = item_ids
+        self._items = np.append(np.arange(len(texts)), item[is_excerpt])
+        self._lines = pa.concat_arrays([pa.nulls(len(texts), pa.int64()), pa.array(line[is_excerpt])])
+        self._index = PieceIndex(folded_words(pa.concat_arrays([texts, lines.values.filter(is_excerpt)])), error_rate)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        best: dict[tuple[int, int], Match] = {}
+        for match in self._index.matches(folded_words(texts)):
+            key = match.text, self._items[match.pattern]
+            best[key] = min(match, best.get(key, match), key=self._preference)
+
+        text, pattern, distance, end = np.array([best[key] for key in sorted(best)], np.int64).reshape(-1, 4).T
+        figures = [self._index.lengths[pattern], distance, end, self._lines.take(pattern)]
+        item_ids = self._item_ids.take(self._items[pattern])
+        found = pa.StructArray.from_arrays([item_ids, *figures], ["item_id", *_FIGURES])
         return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32), found)
 
-    def _candidates(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """The windows that have enough of their item's pairs of neighbouring words. One edit spoils at most two."""
-        for found in self._windows(symbols, offsets):
-            for windows in map(found.take, bounded_runs(found.stop - found.start, _ELEMENTS_AT_ONCE)):
-                window, place = ranges_of(windows.start, windows.stop - windows.start - 1)
-                is_shared = self._pairs.get_indexer(_pair_hashes(windows.item[window], symbols, place)) >= 0
-                shared = np.bincount(window[is_shared], minlength=len(windows.item))
-                needed = self._lengths[windows.item] - 1 - 2 * self._budgets[windows.item]
-                yield from zip(*(values.tolist() for values in windows.take(shared >= needed)))
-
-    def _windows(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[_Windows]:
-        """In batches, the stretches in which an item would have to lie, given the hits of its pieces."""
-        places, entries = self._hits(symbols)
-        sharing = self._piece_offsets[entries + 1] - self._piece_offsets[entries]
-        for run in bounded_runs(sharing, _ELEMENTS_AT_ONCE):
-            hit, piece = ranges_of(self._piece_offsets[entries[run]], sharing[run])
-            text, item = np.searchsorted(offsets, places[run], "right")[hit] - 1, self._piece_items[piece]
-            origin = places[run][hit] - self._piece_starts[piece]
-            start = np.maximum(origin - self._budgets[item], offsets[text])
-            stop = np.minimum(origin + self._lengths[item] + self._budgets[item], offsets[text + 1])
-            yield _Windows(text, item, start, stop).joined()
-
-    def _hits(self, symbols: np.ndarray) -> np.ndarray:
-        """In two rows: the places at which a piece begins, ascending, and the entries of those pieces' hashes."""
-        hits = [np.empty((2, 0), np.int64)]
-        for _, rolled in _rolling_hashes(symbols, self._piece_lengths):
-            entries = self._hashes.get_indexer(rolled)
-            places = np.flatnonzero(entries >= 0)
-            hits.append(np.stack([places, entries[places]]))
-        joined = np.hstack(hits)
-        return joined[:, np.argsort(joined[0])]
-
-
-def _pair_hashes(items: np.ndarray, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """A hash of each item's number with the two symbols that begin at a place."""
-    return ((items.astype(np.uint64) * _HASH_BASE + symbols[places]) * _HASH_BASE + symbols[places + 1]) * _HASH_BASE
-
-
-def _rolling_hashes(symbols: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each of the lengths, the hash of the symbols that begin at each place."""
-    rolled = np.ones(len(symbols) + 1, np.uint64)
-    for length in range(1, max(lengths, default=0) + 1):
-        rolled = (rolled[:-1] + symbols[length - 1 :]) * _HASH_BASE
-        if length in lengths:
-            yield length, rolled
+    def _preference(self, match: Match) -> tuple[int, ...]:
+        return -self._index.lengths[match.pattern], match.distance, match.end_word, match.pattern
