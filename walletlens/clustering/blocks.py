@@ -23,7 +23,7 @@ from walletlens.clustering.visits import Comparison, Matches, visit
 from walletlens.functions.numbers import unit_hash
 from walletlens.operators.grouping import summarize
 from walletlens.operators.joins import lookup_join
-from walletlens.workspace import Sized, materialize, sized, write_out
+from walletlens.workspace import Sized, materialize, measured, sized, write_out
 
 # Cuts are chosen from a sample with this many points per intended block.
 _SAMPLE_PER_BLOCK = 32
@@ -57,8 +57,8 @@ class BlockIndex:
             sample = _sample_per_node(with_node_size, intended, fan_out, seed=depth)
             split = Comparison(partial(_assign_children, fan_out), "node BIGINT", runs_alone=True)
             placed = write_out(visit(placed, sample, split, points.frame.columns))
-            sizes = summarize(placed, ["node"], "count(*) AS size")
-            blocks, largest = sizes.selectExpr("count(*)", "max(size)").first()
+            census = summarize(placed, ["node"], "count(*) AS size")
+            sizes, (blocks, largest) = measured(census, "count(*)", "max(size)")
             with_node_size = lookup_join(placed, Sized(sizes, blocks), ["node"], "point_id")
             depth += 1
         return cls(Sized(placed, points.rows), dimensions, blocks, depth, fan_out)

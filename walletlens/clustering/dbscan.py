@@ -17,7 +17,7 @@ radius: along that gap, step 4 compares every point with every block in its reac
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,7 @@ MIN_WALLETS = 5
 # Children followed per node by a first look, ahead of the full search.
 _FIRST_LOOK_WIDTH = 2
 
-_SCANNED = "node BIGINT, point_id STRING, vector ARRAY<DOUBLE>, fragment STRING, is_leader BOOLEAN, is_crowded BOOLEAN"
+_SCAN_RESULTS = "fragment STRING, is_leader BOOLEAN, is_crowded BOOLEAN"
 
 
 def label_points(index: BlockIndex, radius: float = RADIUS, min_wallets: int = MIN_WALLETS) -> BlockIndex:
@@ -60,11 +60,10 @@ def label_points(index: BlockIndex, radius: float = RADIUS, min_wallets: int = M
         "node", "point_id", "vector", "point_id AS fragment", "true AS is_leader"
     )
     fragments = index.over(scanned.where("fragment IS NOT NULL").unionByName(late_cores))
-    cores = materialize(_join_fragments(fragments, radius, crowded))
+    clusters = _join_fragments(fragments, radius, crowded)
 
-    names = sized(cores.where("point_id = fragment").select("fragment"))
-    numbers = with_running(names, [], ["fragment"], [count_of("place")])
-    cores = lookup_join(cores, numbers.select("fragment", "CAST(place AS INT) AS cluster"), ["fragment"], "point_id")
+    numbers = with_running(clusters.sizes, [], ["fragment"], [count_of("place")])
+    cores = clusters.points_with(numbers.select("fragment", "CAST(place AS INT) AS cluster"))
     core_clusters = Sized(cores.selectExpr("point_id AS neighbour", "cluster"), index.points.rows)
     adjacent = (
         doubtful.where("NOT is_core")
@@ -121,12 +120,13 @@ def _looks(index: BlockIndex) -> tuple[int | None, ...]:
     return (_FIRST_LOOK_WIDTH, None) if index.depth > 1 else (None,)
 
 
-def _scan_blocks(index: BlockIndex, radius: float, min_wallets: int) -> tuple[DataFrame, bool]:
+def _scan_blocks(index: BlockIndex, radius: float, min_wallets: int, *carried: str) -> tuple[DataFrame, bool]:
     """Cluster each block on its own. A point gets a fragment only if its block alone makes it a core point.
 
     Also says whether thinning out removes most points of some sizeable block. If not, searching directly is cheap.
     """
-    sizeable = limits.BLOCK_POINTS.of(index.points.frame.sparkSession) // 4
+    points, kept = index.points.frame, ["node", "point_id", "vector", *carried]
+    sizeable = limits.BLOCK_POINTS.of(points.sparkSession) // 4
 
     def scan(block: pa.Table) -> pa.Table:
         block = block.sort_by("point_id")
@@ -137,8 +137,7 @@ def _scan_blocks(index: BlockIndex, radius: float, min_wallets: int) -> tuple[Da
         is_leader = _thin_out(vectors, is_core, radius / 2)
         return pa.table(
             {
-                "node": block["node"],
-                "point_id": block["point_id"],
+                **{name: block[name] for name in kept},
                 "vector": block["vector"].cast(pa.list_(pa.float64())),
                 "fragment": block["point_id"].take(first_members),
                 "is_leader": is_leader,
@@ -146,7 +145,8 @@ def _scan_blocks(index: BlockIndex, radius: float, min_wallets: int) -> tuple[Da
             }
         )
 
-    scanned, (crowded,) = measured(index.points.frame.groupBy("node").applyInArrow(scan, _SCANNED), "max(is_crowded)")
+    schema = f"{points.select(*kept).schema.toNullable().toDDL()}, {_SCAN_RESULTS}"
+    scanned, (crowded,) = measured(points.groupBy("node").applyInArrow(scan, schema), "max(is_crowded)")
     return scanned.drop("is_crowded"), bool(crowded)
 
 
@@ -203,41 +203,71 @@ def _some_neighbours(radius: float, enough: int, probes: pa.Table, block: pa.Tab
     return rows, {"neighbour": block["point_id"].take(columns), "weight": block["weight"].take(columns)}
 
 
-def _join_fragments(cores: BlockIndex, radius: float, crowded: bool) -> DataFrame:
-    """The core points, with ``fragment`` now naming the smallest point of the whole cluster."""
-    points = cores.points.frame
+@dataclass(frozen=True)
+class _Fragments:
+    """Stored core points, and the ``root`` of each fragment (``node``) that has been merged into another since."""
+
+    points: DataFrame
+    roots: Sized | None = None
+
+    @classmethod
+    def linked(cls, points: DataFrame, links: DataFrame) -> _Fragments:
+        """Merge the fragments that two-column links connect, under the smallest of their names."""
+        roots = component_roots(links)
+        return cls(points, roots if roots.rows else None)
+
+    def renamed(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Bring the ``fragment`` of some rows up to date."""
+        if self.roots is None:
+            return rows
+        found = lookup_join(rows, self.roots.select("node AS fragment", "root"), ["fragment"], spread_by)
+        return found.withColumn("fragment", F.coalesce("root", "fragment")).drop("root")
+
+    @cached_property
+    def sizes(self) -> Sized:
+        """Each merged ``fragment`` with the ``count`` of its points."""
+        return sized(self.renamed(self.points, "point_id").groupBy("fragment").count())
+
+    def points_with(self, per_fragment: Sized) -> DataFrame:
+        """The points with their merged fragment's columns. The merges are looked up per fragment, not per point."""
+        lookup = per_fragment.select("fragment AS stored_as", "*")
+        if self.roots is not None:
+            merged = self.roots.frame.selectExpr("node AS stored_as", "root AS fragment")
+            inherited = lookup_join(merged, per_fragment, ["fragment"], "stored_as")
+            lookup = Sized(lookup.frame.unionByName(inherited), lookup.rows + self.roots.rows)
+        points = self.points.withColumnRenamed("fragment", "stored_as")
+        return lookup_join(points, lookup, ["stored_as"], "point_id").drop("stored_as")
+
+
+def _join_fragments(cores: BlockIndex, radius: float, crowded: bool) -> _Fragments:
+    """Merge the fragments until each is a whole cluster, named after its smallest point."""
+    fragments = _Fragments(cores.points.frame)
     if cores.depth == 0:
-        return points
+        return fragments
     if crowded:
-        leaders = sized(points.where("is_leader").selectExpr("point_id", "vector", "1L AS weight", "fragment"))
-        coarse = BlockIndex.build(leaders, cores.dimensions)
-        scanned, still_crowded = _scan_blocks(coarse, radius, 1)
+        leaders = fragments.points.where("is_leader")
+        coarse = BlockIndex.build(
+            sized(leaders.selectExpr("point_id", "vector", "1L AS weight", "fragment AS origin")), cores.dimensions
+        )
+        scanned, still_crowded = _scan_blocks(coarse, radius, 1, "origin")
         joined = _join_fragments(coarse.over(scanned), radius, still_crowded)
-        links = joined.selectExpr("point_id", "fragment AS found").join(broadcast_if_small(leaders), "point_id")
-        points = _merge_fragments(points, links)
+        links = joined.renamed(joined.points.select("origin", "fragment"), "origin")
+        fragments = _Fragments.linked(fragments.points, links)
 
     larger_fragments = Comparison(partial(_larger_fragments_in_reach, radius), "found STRING")
     for width in _looks(cores):
-        sizes = sized(points.groupBy("fragment").count())
-        if sizes.rows <= 1:
+        if fragments.sizes.rows <= 1:
             break
-        ranks = with_running(sizes, [], ["-count", "fragment"], [count_of("rank")]).select("fragment", "rank")
-        ranked = write_out(lookup_join(points, ranks, ["fragment"], "point_id"))
+        ranks = with_running(fragments.sizes, [], ["-count", "fragment"], [count_of("rank")])
+        ranked = write_out(fragments.points_with(ranks.select("fragment", "rank")))
         probes = ranked.where("rank > 0").selectExpr(
             "point_id", "vector", "fragment", f"{double_literal(radius)} AS reach", "rank AS below_rank"
         )
         links = cores.over(ranked).search(probes, larger_fragments, ["fragment"], width)
-        points = _merge_fragments(ranked.drop("rank"), links)
-    return points
-
-
-def _merge_fragments(points: DataFrame, links: DataFrame) -> DataFrame:
-    """Rename the fragments that ``(fragment, found)`` links connect after the smallest of them."""
-    roots = component_roots(links.select("fragment", "found"))
-    if not roots.rows:
-        return points
-    renamed = lookup_join(points, roots.select("node AS fragment", "root"), ["fragment"], "point_id")
-    return renamed.withColumn("fragment", F.coalesce("root", "fragment")).drop("root")
+        merged = _Fragments.linked(ranked.drop("rank"), links)
+        if merged.roots is not None:
+            fragments = merged
+    return fragments
 
 
 def _lower_ranks_in_reach(radius: float, probes: pa.Table, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
