@@ -59,6 +59,15 @@ def test_rows_without_ids_are_mixed_like_all_others(mixed):
     assert all(abs(per_shard[shard] - 200) < 10 for shard in range(5))
 
 
+def test_a_flood_of_one_row_is_mixed_in_alike_in_any_layout(mixed):
+    docs = mixed.selectExpr("IF(source = 'hot', 0, doc_id) AS doc_id", "source")
+    rows = interleave(docs, 5).collect()
+    assert_equal_and_gapless(rows, 5)
+    per_shard = Counter(row.shard for row in rows if row.source == "hot")
+    assert all(abs(per_shard[shard] - 200) < 10 for shard in range(5))
+    assert sorted(rows) == sorted(interleave(docs.repartition(3), 5).collect())
+
+
 def test_empty_tables_and_more_shards_than_rows(mixed, tmp_path):
     assert write_shards(interleave(mixed.limit(0), 4), str(tmp_path / "out")).collect() == []
     assert_equal_and_gapless(interleave(mixed.where("doc_id < 3"), 10).collect(), 10)

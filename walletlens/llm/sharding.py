@@ -17,7 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletlens.llm.rows import column, require_positive, row_digest, uniform
-from walletlens.workspace import shuffle_partitions, write_out, written
+from walletlens.workspace import Sized, shuffle_partitions, write_out, written
+
+# A repeated id is a flood if more than one in so many of all rows have it. So there are fewer floods than this.
+_MOST_FLOODS = 50_000
 
 
 def interleave(
@@ -27,8 +30,9 @@ def interleave(
 
     The row counts of the shards are at most one apart. A row's place follows from its id, its source and the seed,
     so texts may be null, empty or of any length. Null is a source like any other, and rows without an id are shuffled
-    by their content. Rows that repeat an id within a source all stay and take consecutive slots. Columns already
-    named ``shard`` or ``slot`` are replaced, and an empty table gives an empty result.
+    by their content. Rows that repeat an id within a source all stay. They take consecutive slots if they are at most
+    one in 50,000 of all rows, and are otherwise shuffled one by one. Columns already named ``shard`` or ``slot`` are
+    replaced, and an empty table gives an empty result.
     """
     require_positive(num_shards=num_shards)
     kept = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
@@ -43,9 +47,13 @@ def interleave(
     # As two filtered scans, ranking reads texts only from files in which an id is missing.
     nameless = column(id_col).isNull()
     keyed = drawn_by(column(id_col), docs.where(~nameless)).union(drawn_by(row_digest(docs), docs.where(nameless)))
-    positions, total = _positions(keyed)
+    draws = _distinct_draws(keyed)
+    total, most_copies = draws.frame.selectExpr("coalesce(sum(copies), 0)", "coalesce(max(copies), 0)").first()
+    if most_copies > (tolerated := max(total // _MOST_FLOODS, 1)):
+        keyed = _drawn_apart(keyed, F.broadcast(draws.frame.where(F.col("copies") > tolerated).select("draw")))
+        draws = _distinct_draws(keyed)
     return (
-        _placed(keyed.drop("source"), positions)
+        _placed(keyed.drop("source"), _positions(draws))
         .withColumn("shard", F.expr(f"position * {num_shards} DIV {max(total, 1)}L"))
         .selectExpr(
             "row.*", "INT(shard) AS shard", f"position - (shard * {total}L + {num_shards - 1}) DIV {num_shards} AS slot"
@@ -62,16 +70,34 @@ def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     return sharded.sparkSession.read.schema(sharded.schema).parquet(path).select(*map(column, sharded.columns))
 
 
-def _positions(keyed: DataFrame) -> tuple[DataFrame, int]:
-    """Where the rows of each draw begin in the interleaved order, and the number of all rows."""
-    draws = written(keyed.groupBy("draw").agg(F.min("source").alias("source"), F.count("*").alias("copies")))
+def _distinct_draws(keyed: DataFrame) -> Sized:
+    return written(keyed.groupBy("draw").agg(F.min("source").alias("source"), F.count("*").alias("copies")))
+
+
+def _drawn_apart(keyed: DataFrame, floods: DataFrame) -> DataFrame:
+    """Draw again for each row of the floods, by its content and its number among equal rows.
+
+    Those are numbered part by part. Which of them gets which number makes no difference, since they are equal.
+    """
+    by_content = {"draw": F.xxhash64("draw", F.col("row").cast("string")), "part": F.spark_partition_id()}
+    flooded, part = write_out(keyed.join(floods, "draw", "semi").withColumns(by_content)), ["draw", "part"]
+    earlier = F.sum("count").over(Window.partitionBy("draw").orderBy("part")) - F.col("count")
+    number = F.col("earlier") + F.row_number().over(Window.partitionBy(*part).orderBy("part"))
+    return (
+        flooded.join(flooded.groupBy(*part).count().select(*part, earlier.alias("earlier")), part)
+        .select(F.xxhash64("draw", number).alias("draw"), "source", "row")
+        .unionByName(keyed.join(floods, "draw", "anti"))
+    )
+
+
+def _positions(draws: Sized) -> DataFrame:
+    """Where the rows of each draw begin in the interleaved order."""
     blocks = math.isqrt(draws.rows) + 1
     ranked = _with_rank(draws.frame.withColumn("fraction", uniform(F.col("draw"))), ["source"], blocks)
     # Each source starts at a phase of its own. With a common one, all tiny sources would meet in one shard.
     fraction = (F.col("rank") + uniform(F.col("source"))) / F.col("total")
     spread = write_out(ranked.select("draw", "copies", fraction.alias("fraction")))
-    total = draws.frame.agg(F.sum("copies")).first()[0] or 0
-    return _with_rank(spread, [], blocks).select("draw", F.col("rank").alias("start")), total
+    return _with_rank(spread, [], blocks).select("draw", F.col("rank").alias("start"))
 
 
 def _with_rank(draws: DataFrame, group: Sequence[str], blocks: int) -> DataFrame:
