@@ -6,19 +6,21 @@ wallets that never borrowed, before anything is sorted, and `with_running` sorts
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from walletlens.domain import MAX_SCORE, MODEL_FEATURES
-from walletlens.operators.frames import stacked, with_every_key
+from walletlens.functions.numbers import double_literal
+from walletlens.operators.frames import small_frame, stacked, with_every_key
 from walletlens.operators.grouping import Measure, count_of, summarize, tally
 from walletlens.operators.joins import lookup_join
 from walletlens.operators.running import with_running
-from walletlens.workspace import Sized, materialize, sized
+from walletlens.workspace import Sized, materialize, measured, sized
 
 _DRIFT_BINS = 10
 
@@ -64,22 +66,27 @@ def feature_profiles(wallets: DataFrame, features: Sequence[str] = MODEL_FEATURE
 
 
 def correlations(wallets: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """The Pearson correlation of each two features, in one pass; null where either is constant."""
-    places = ", ".join(f"({a}, {b})" for a, b in combinations(range(len(features)), 2))
-    values = ", ".join(f"CAST({feature} AS DOUBLE)" for feature in features)
-    names = "array(" + ", ".join(f"'{feature}'" for feature in features) + ")"
-    found = summarize(
-        wallets.selectExpr(f"array({values}) AS v").selectExpr("v", f"inline(array({places})) AS (a, b)"),
-        ["a", "b"],
-        "nanvl(try_divide(covar_pop(v[a], v[b]), stddev_pop(v[a]) * stddev_pop(v[b])), NULL) AS estimate",
-        # Merging partial aggregates leaves rounding noise in the deviation of a constant.
-        "min(v[a]) = max(v[a]) OR min(v[b]) = max(v[b]) AS has_constant",
-    ).selectExpr(
-        f"{names}[a] AS feature_a",
-        f"{names}[b] AS feature_b",
-        "IF(has_constant, NULL, IF(abs(estimate) > 1, sign(estimate), estimate)) AS correlation",
-    )
-    return with_every_key(found, combinations(features, 2), "feature_a STRING, feature_b STRING")
+    """The Pearson correlation of each two features; null where either is constant or not finite.
+
+    The features are centred and scaled first, so that one aggregate of plain sums of products loses no accuracy.
+    """
+    figures = [f"{kind}(DOUBLE({name}))" for name in features for kind in ("min", "avg", "max")]
+    stored, found = measured(wallets.select(*features), *figures)
+    centred = {
+        name: f"({name} - {double_literal(mean)}) / {double_literal(high - low)} AS {name}"
+        for name, low, mean, high in zip(features, found[::3], found[1::3], found[2::3])
+        if low != high and math.isfinite(high - low + mean)
+    }
+    pairs, sums = list(combinations_with_replacement(centred, 2)), {}
+    if pairs:
+        products = stored.selectExpr(*centred.values()).selectExpr(*(f"sum({a} * {b})" for a, b in pairs))
+        sums = dict(zip(pairs, products.first()))
+
+    def correlation(a: str, b: str) -> float | None:
+        return max(-1.0, min(sums[a, b] / math.sqrt(sums[a, a] * sums[b, b]), 1.0)) if (a, b) in sums else None
+
+    rows = [(a, b, correlation(a, b)) for a, b in combinations(features, 2)]
+    return small_frame(wallets.sparkSession, rows, "feature_a STRING, feature_b STRING, correlation DOUBLE")
 
 
 def percentile_scores(wallets: DataFrame) -> DataFrame:
