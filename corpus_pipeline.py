@@ -7,6 +7,9 @@ stage, texts of any length are read whole, and each stage says what becomes of n
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from walletlens.llm.quality import drop_low_quality
 from walletlens.llm.rows import unused_name
 from walletlens.llm.simhash import drop_near_duplicates
 from walletlens.llm.tables import BENCHMARK, DOCUMENTS
+from walletlens.session import build_session
 from walletlens.workspace import output_folder
 
 
@@ -70,7 +74,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take the folder's documents through all stages. Each stage's result is stored as Parquet under its name."""
+    """Take the folder's documents through all stages. Each result is stored as Parquet in a new folder of its name."""
     folder = output_folder(spark, output_dir)
     docs = DOCUMENTS.read(spark, sf_dir)
     for name, stage in STAGES:
@@ -78,3 +82,18 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and print how many documents each stage left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the results of the stages")
+    options, spark = parser.parse_args(arguments), build_session()
+    run(spark, options.data_dir, options.output_dir)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.output_dir}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()
