@@ -42,7 +42,9 @@ def test_odd_rows_and_extra_columns_pass_through(spark, corpus_dir):
         assert_clashing_columns_kept(rows)
 
 
-def test_empty_tables(spark, tmp_path):
+def test_empty_tables(spark, tmp_path, capsys):
     for table in (DOCUMENTS, LABELS, BENCHMARK):
         small_frame(spark, [], table.schema).write.parquet(table.path(str(tmp_path)))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "out")])
+    assert capsys.readouterr().out.splitlines() == [f"{name} 0" for name, _ in corpus_pipeline.STAGES]
