@@ -96,6 +96,12 @@ def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     assert results(remove_repeated_chunks(documents(spark, texts.items()))) == sequential_dedup(texts)
 
 
+def test_a_flood_of_one_row_counts_as_one_document(spark):
+    flood = spark.range(0, 30_000, 1, 3).select(F.lit(2).alias("doc_id"), F.lit(lines(1, 9)).alias("text"))
+    found = remove_repeated_chunks(flood.union(documents(spark, [(3, lines(1, 9))])))
+    assert sorted(found.groupBy(*found.columns).count().collect()) == [(2, lines(1, 9), 0, 30_000), (3, "", 9, 1)]
+
+
 def test_odd_rows(spark):
     twice, shared = lines(20, 8), lines(21, 8)
     untouched = [*ODD_ROWS, (20, twice), (20, twice), (21, shared), (30, "\n\n\n"), (31, "\n\n\n"), (32, "one")]

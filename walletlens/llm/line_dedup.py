@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.llm.rows import column, let, require_positive, row_digest, unused_name
@@ -173,7 +173,10 @@ def _place() -> Column:
 
 def _suspects(chunked: DataFrame) -> DataFrame:
     """Per row, its chunks whose hash recurs, each with the groups in which it will be compared."""
-    occurrences = write_out(chunked.select("id", "digest", F.inline_outer("chunks")).where("hash IS NOT NULL"))
+    chunks = write_out(chunked.select("id", "digest", F.inline_outer("chunks")).where("hash IS NOT NULL"))
+    # A bare count rules out most chunks. Among the rest, any number of equal rows then counts as one.
+    repeated = written(chunks.groupBy("hash").count().where("count > 1").select("hash"))
+    occurrences = write_out(lookup_join(chunks, repeated, ["hash"], "digest, start", "inner").distinct())
     census = occurrences.groupBy("hash").agg(F.count("*").alias("copies"), F.min(_place()).alias("first"))
     recurring = written(census.where("copies > 1"))
     groups = F.least(F.ceil(F.col("copies") / _COPIES_PER_GROUP), F.lit(shuffle_partitions(chunked.sparkSession)))
@@ -194,12 +197,12 @@ def _suspects(chunked: DataFrame) -> DataFrame:
 
 def _confirmed(suspects: DataFrame) -> DataFrame:
     """Per row, the spans of the chunks whose bytes equal those of an earlier chunk."""
-    equal_bytes = Window.partitionBy("hash", "group", "bytes").orderBy(_place())
     return (
         suspects.where(F.col("bytes").rlike(r"\S"))
         .withColumn("group", F.explode(F.sequence("from_group", "to_group")))
-        .withColumn("copy", F.dense_rank().over(equal_bytes))
-        .where("copy > 1")
+        .groupBy("hash", "group", "length", "bytes")
+        .agg(F.sort_array(F.collect_set(_place())).alias("places"))
+        .select("length", F.inline(F.slice("places", 2, F.size("places"))))
         .groupBy("id", "digest")
         .agg(F.collect_set(F.struct("start", "length")).alias("removed"))
     )
