@@ -21,9 +21,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walletlens import limits
 from walletlens.llm.rows import column, let, require_positive, row_digest, unused_name
-from walletlens.operators.joins import lookup_join
-from walletlens.workspace import shuffle_partitions, write_out, written
+from walletlens.workspace import Sized, shuffle_partitions, write_out, written
 
 # The copies of one chunk are compared in groups of about this many, each with its own copy of the first.
 _COPIES_PER_GROUP = 64
@@ -171,14 +171,23 @@ def _place() -> Column:
     return F.struct(F.isnull("id").alias("nameless"), "id", "digest", "start")
 
 
+def _recurring(chunks: Sized, *aggregates: Column) -> DataFrame:
+    """The chunks whose hash recurs, with its number of ``copies`` and further aggregates over them.
+
+    Fewer than n hashes can each have over an n-th of all chunks. Those are broadcast, so the shuffle has no hot key.
+    """
+    rows = chunks.frame
+    census = write_out(rows.groupBy("hash").agg(F.count("*").alias("copies"), *aggregates).where("copies > 1"))
+    is_hot = F.col("copies") > chunks.rows / limits.BROADCAST_ROWS.of(rows.sparkSession)
+    hot = F.broadcast(census.where(is_hot))
+    return rows.join(hot, "hash", "anti").join(census.where(~is_hot), "hash").unionByName(rows.join(hot, "hash"))
+
+
 def _suspects(chunked: DataFrame) -> DataFrame:
     """Per row, its chunks whose hash recurs, each with the groups in which it will be compared."""
-    chunks = write_out(chunked.select("id", "digest", F.inline_outer("chunks")).where("hash IS NOT NULL"))
+    chunks = written(chunked.select("id", "digest", F.inline_outer("chunks")).where("hash IS NOT NULL"))
     # A bare count rules out most chunks. Among the rest, any number of equal rows then counts as one.
-    repeated = written(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-    occurrences = write_out(lookup_join(chunks, repeated, ["hash"], "digest, start", "inner").distinct())
-    census = occurrences.groupBy("hash").agg(F.count("*").alias("copies"), F.min(_place()).alias("first"))
-    recurring = written(census.where("copies > 1"))
+    occurrences = written(_recurring(chunks).drop("copies").distinct())
     groups = F.least(F.ceil(F.col("copies") / _COPIES_PER_GROUP), F.lit(shuffle_partitions(chunked.sparkSession)))
     own_group, is_first = F.pmod(F.xxhash64("digest", "start"), groups), _place() == F.col("first")
     suspect = F.struct(
@@ -189,7 +198,7 @@ def _suspects(chunked: DataFrame) -> DataFrame:
         F.when(is_first, groups - 1).otherwise(own_group).alias("to_group"),
     )
     return (
-        lookup_join(occurrences, recurring, ["hash"], "digest, start", "inner")
+        _recurring(occurrences, F.min(_place()).alias("first"))
         .groupBy("id", "digest")
         .agg(F.collect_set(suspect).alias("suspects"))
     )
