@@ -37,10 +37,16 @@ def map_slices(
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch, length))
+        release_memory()
 
     return F.arrow_udf(over_slices, DataType.fromDDL(result_type))(values)
 
 
+def release_memory() -> None:
+    """Give back what a task has freed. Its worker process stays for later tasks, and would hold on to it while idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

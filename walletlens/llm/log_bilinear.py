@@ -54,7 +54,12 @@ class Weights(NamedTuple):
 
     def affinities(self, examples: Examples) -> np.ndarray:
         """What each token's context adds to its log unigram probability, before normalising."""
-        return np.einsum("ij,ij->i", self.predictions(examples.contexts), self.words.take(examples.targets, axis=0))
+        found = np.empty(len(examples.targets), self.words.dtype)
+        for start in range(0, len(found), _BATCH_TOKENS):
+            batch = slice(start, start + _BATCH_TOKENS)
+            own_vectors = self.words.take(examples.targets[batch], axis=0)
+            found[batch] = np.einsum("ij,ij->i", self.predictions(examples.contexts[:, batch]), own_vectors)
+        return found
 
     def log_normalisers(self, unigram: np.ndarray, context_rows: tuple[int, int]) -> np.ndarray:
         """The log of the sum over all words of exp(score), for every pair of context rows.

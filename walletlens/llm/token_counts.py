@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.limits import Limit
-from walletlens.llm.batches import Words, slices
+from walletlens.llm.batches import Words, release_memory, slices
 from walletlens.workspace import write_out
 
 # Tokens whose counts travel to every task. The counts of all others are found by a join.
@@ -65,6 +65,10 @@ class TokenCounts(NamedTuple):
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tokens = pa.chunked_array([tokens_of(texts).values for texts in slices(batch.column(0))], pa.string())
-        yield pa.record_batch(pc.value_counts(tokens).flatten(), ["token", "count"])
+    yield from map(_counted, batches)
+    release_memory()
+
+
+def _counted(batch: pa.RecordBatch) -> pa.RecordBatch:
+    tokens = pa.chunked_array([tokens_of(texts).values for texts in slices(batch.column(0))], pa.string())
+    return pa.record_batch(pc.value_counts(tokens).flatten(), ["token", "count"])
