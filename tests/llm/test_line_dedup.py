@@ -14,14 +14,25 @@ from walletlens.llm.jobs import dedup_line_chunks
 from walletlens.llm.line_dedup import Chunking, remove_repeated_chunks
 
 
+def plain_paragraphs(parts):
+    counts, found = [len(part.encode().split()) for part in parts], set()
+    for at in (at for at, count in enumerate(counts) if count):
+        for onwards in (range(at, len(parts)), range(at, -1, -1)):
+            words = 0
+            for other in onwards:
+                if (words := words + counts[other]) > 50:
+                    found.add((min(at, other), max(at, other) + 1))
+                    break
+    return found
+
+
 def plain_chunks(parts):
     hashes = [xxhash.xxh64_intdigest(part.encode(), 42) for part in parts]
     unsigned = [before ^ (after << 1 | after >> 63) % 2**64 for before, after in pairwise([0, *hashes])]
     gaps = [value - (value >> 63 << 64) for value in unsigned]
     cuts = [at for at in range(2, len(parts) - 1) if gaps[at - 1] > gaps[at] <= gaps[at + 1]]
     between = {(start, stop) for start, stop in pairwise([0, *cuts, len(parts)]) if stop - start > 1}
-    paragraphs = {(at, at + 1) for at, part in enumerate(parts) if len(part.encode().split()) > 50}
-    return sorted(between | paragraphs | {(cut - 2, cut + 2) for cut in cuts})
+    return sorted(between | plain_paragraphs(parts) | {(cut - 2, cut + 2) for cut in cuts})
 
 
 def sequential_dedup(texts):
@@ -63,6 +74,20 @@ def test_a_repeated_paragraph_goes_and_a_shorter_line_stays(spark):
     assert results(remove_repeated_chunks(documents(spark, texts.items()))) == expected
 
 
+def test_a_paragraph_of_several_lines_leaves_every_copy_but_the_first(spark):
+    even = [[30] * count for count in range(2, 7)]
+    uneven = [[50, 1], [1, 50], [45, 10, 3, 2], [2, 3, 60, 3, 2], [9, 9, 9, 8, 8, 8], [26, 0, 0, 25], [1] * 51]
+    texts, expected = {}, {}
+    for kind, shape in enumerate(even + uneven, 1):
+        passage = [prose(1000 * kind + at, words) for at, words in enumerate(shape)]
+        for copy in range(20):
+            doc_id = 100 * kind + copy
+            before, after = lines(doc_id, 1 + copy % 4), lines(10_000 + doc_id, 1 + copy % 3)
+            texts[doc_id] = "\n".join([before, *passage, after])
+            expected[doc_id] = (f"{before}\n{after}", len(shape)) if copy else (texts[doc_id], 0)
+    assert results(remove_repeated_chunks(documents(spark, texts.items()))) == expected
+
+
 def test_most_of_a_short_passage_goes_and_no_line_is_lost_from_the_corpus(spark):
     texts = {n: "\n".join([lines(n, 1 + n % 5), lines(1000 + n // 2, 8), lines(2000 + n, 2)]) for n in range(200)}
     found = results(remove_repeated_chunks(documents(spark, texts.items())))

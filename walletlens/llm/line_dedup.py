@@ -5,7 +5,8 @@ a local minimum (Bjorner, Blass and Gurevich, "Content-dependent chunking for di
 cut depends on the few lines around it alone, so a passage falls into the same chunks wherever it stands.
 
 The chunks from cut to cut lie well inside a passage, and miss a short one altogether. Two more kinds of chunk overlap
-them and are just as independent of their surroundings: the lines that decide a cut, and a line as long as a paragraph.
+them and are just as independent of their surroundings: the lines that decide a cut, and the shortest runs of lines
+that are as long as a paragraph. Those runs cover every line with words of any passage of that length.
 
 Chunk hashes find the suspects, and only a suspect's bytes travel to be compared. The documents are shuffled once;
 the comparison and the rewrite both read that shuffle.
@@ -34,8 +35,8 @@ class Chunking:
     """How lines are grouped into chunks.
 
     The rolling hash covers ``window`` lines, and a cut must beat ``radius`` gaps on either side. Cuts are then
-    ``2 * radius + 1`` lines apart on average, and each is decided by ``2 * radius + window`` lines. A line of more
-    than ``paragraph_words`` words is a chunk by itself; no shorter line is.
+    ``2 * radius + 1`` lines apart on average, and each is decided by ``2 * radius + window`` lines. A passage of whole
+    lines with more than ``paragraph_words`` words is found wherever the cuts fall. No shorter line is a chunk alone.
     """
 
     window: int = 2
@@ -51,10 +52,23 @@ class Chunking:
         def hashed(line_hashes: Column) -> Column:
             gaps = F.transform(line_hashes, lambda _, at: self._rolling_hash(line_hashes, at))
             by_cuts = let(let(gaps, self._cuts), lambda cuts: F.concat(_between(cuts, lines), self._around(cuts)))
-            spans = F.concat(by_cuts, self._paragraphs(lines))
-            return F.transform(spans, lambda span: span.withField("hash", _chunk_hash(_part(line_hashes, span))))
+            return _with_hashes(by_cuts, line_hashes)
 
-        return let(F.transform(lines, lambda line: F.xxhash64(line)), hashed)
+        return let(_line_hashes(lines), hashed)
+
+    def paragraphs(self, lines: Column) -> Column:
+        """As further chunks, the shortest runs of over ``paragraph_words`` words from and up to each line with words.
+
+        The runs from a passage's last lines reach beyond it, so those lines are covered by the runs up to them.
+        """
+        least = self.paragraph_words + 1
+
+        def once_per_word(line: Column, at: Column) -> Column:
+            # A line that fills a run by itself bounds the same runs however many more words it has.
+            return F.array_repeat(at, F.size(F.split(line, r"\S+", least + 1)) - 1)
+
+        spans = let(F.flatten(F.transform(lines, once_per_word)), lambda word_lines: _runs(word_lines, least))
+        return let(_line_hashes(lines), lambda line_hashes: _with_hashes(spans, line_hashes))
 
     def _rolling_hash(self, line_hashes: Column, gap: Column) -> Column:
         """The cyclic polynomial hash of the lines around the gap before line number ``gap``."""
@@ -78,14 +92,6 @@ class Chunking:
         before, length = self.radius + self.window // 2, 2 * self.radius + self.window
         return F.transform(cuts, lambda cut: _span(F.greatest(cut - before, F.lit(0)), F.lit(length)))
 
-    def _paragraphs(self, lines: Column) -> Column:
-        words = self.paragraph_words
-
-        def is_paragraph(line: Column, _: Column) -> Column:
-            return (F.octet_length(line) > 2 * words) & line.rlike(rf"^\s*+(?:\S++\s++){{{words}}}+\S")
-
-        return F.transform(_places(lines, is_paragraph), lambda at: _span(at, F.lit(1)))
-
 
 STANDARD_CHUNKING = Chunking()
 
@@ -117,7 +123,7 @@ def remove_repeated_chunks(
     def with_bytes(own: Column) -> Column:
         return F.transform(F.col(note).suspects, lambda one: one.withField("bytes", _joined(_part(own, one))))
 
-    chunks = let(lines, chunking.chunks).alias("chunks")
+    chunks = let(lines, lambda own: F.concat(chunking.chunks(own), chunking.paragraphs(own))).alias("chunks")
     suspects = _suspects(docs.select(column(id_col).alias("id"), row_digest(docs).alias("digest"), chunks))
     # Projected apart, so that a long document's list of suspects is not copied along with each of them.
     found = with_notes(suspects, "inner").select(f"{note}.id", f"{note}.digest", let(lines, with_bytes).alias("all"))
@@ -155,6 +161,23 @@ def _between(cuts: Column, lines: Column) -> Column:
     return F.filter(F.zip_with(starts, ends, lambda start, end: _span(start, end - start)), lambda s: s["length"] > 1)
 
 
+def _runs(word_lines: Column, words: int) -> Column:
+    """The spans that hold so many words from a line's start or up to a line's end, given the line of each word."""
+
+    def packed(first: Column) -> Column:
+        # Length and start in one number, since an array of structs takes quadratic time to be made distinct.
+        start, last = F.get(word_lines, first), F.get(word_lines, first + (words - 1))
+        return F.shiftleft((last - start + 1).cast("bigint"), 32) + start
+
+    def as_span(run: Column) -> Column:
+        return _span(run.bitwiseAND(2**32 - 1).cast("int"), F.shiftright(run, 32).cast("int"))
+
+    gaps = F.sequence(F.lit(0), F.size(word_lines))
+    breaks = F.filter(gaps, lambda at: ~F.get(word_lines, at - 1).eqNullSafe(F.get(word_lines, at)))
+    runs = F.flatten(F.transform(breaks, lambda at: F.array(packed(at - words), packed(at))))
+    return F.transform(F.array_distinct(F.array_compact(runs)), as_span)
+
+
 def _without(lines: Column, spans: Column) -> Column:
     """The ``text`` of the lines outside all spans, and the number of the others as ``lost``."""
     gone = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["start"] + span["length"] - 1)))
@@ -162,6 +185,14 @@ def _without(lines: Column, spans: Column) -> Column:
     return let(kept, lambda own: F.struct(_joined(own).alias("text"), (F.size(lines) - F.size(own)).alias("lost")))
 
 
+def _line_hashes(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.xxhash64(line))
+
+
+def _with_hashes(spans: Column, line_hashes: Column) -> Column:
+    return F.transform(spans, lambda span: span.withField("hash", _chunk_hash(_part(line_hashes, span))))
+
+
 def _chunk_hash(line_hashes: Column) -> Column:
     return F.xxhash64(line_hashes)
 
