@@ -84,6 +84,18 @@ def test_scores_are_normalised_and_beat_the_unigram_on_new_text(spark, frequent)
     assert rows[1].score > 0.7 * rows[1].base_score
 
 
+def test_every_predicted_word_is_a_context_at_both_positions(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_BAND_TASK_TOKENS", 50)
+    words = [f"w{number:04d}" for number in range(4200)]
+    training = [" ".join(words)] * 40
+    model = LanguageModel.fit(documents(spark, enumerate(training)))
+    assert model.vocabulary.context_words == (4201, 4201)
+    counts = Counter(token for text in training for token in tokens(text))
+    new = [" ".join(words[4150:]), " ".join(words[::300]), "w4199 unseen w0600 w4100", ""]
+    scores = [row.score for row in sorted(model.score(documents(spark, enumerate(new))).collect())]
+    assert scores == pytest.approx([softmax_score(model, counts, text) for text in new], rel=1e-6)
+
+
 def test_a_model_of_several_shards_learns_and_depends_on_no_layout(spark, monkeypatch):
     monkeypatch.setattr(language_model, "_SHARD_TOKENS", 150_000)
     rows = [(seed, chain_text(seed)) for seed in range(4000)]

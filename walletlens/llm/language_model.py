@@ -8,6 +8,9 @@ Training sees every token. The texts are dealt to rounds and shards by a hash, a
 all shards start from the same weights, and their results are averaged on the executors (Zinkevich et al.,
 "Parallelized Stochastic Gradient Descent", 2010). The model thus depends on neither the order of the input nor the
 way it is split into tasks.
+
+A table of the normalisers of all context pairs would be too large to send to every task. So the previous words are
+dealt to bands, and each text's context pairs travel to the tasks that normalise their bands.
 """
 
 from __future__ import annotations
@@ -23,8 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.llm.batches import Words, from_bytes, map_slices, offsets_of, owners_of
-from walletlens.llm.log_bilinear import Examples, Trainer, Weights
+from walletlens.llm.batches import Words, from_bytes, map_slices, offsets_of, owners_of, release_memory, to_bytes
+from walletlens.llm.log_bilinear import Examples, Normalisers, Trainer, Weights
 from walletlens.llm.rows import column, require_positive, uniform, whole_text
 from walletlens.llm.token_counts import TokenCounts, tokens_of
 from walletlens.workspace import write_out
@@ -38,6 +41,9 @@ _SHARD_TOKENS, _MOST_SHARDS = 2_000_000, 20_000
 # Bytes of packed texts whose tokens a task shuffles and learns from at a time.
 _RUN_BYTES = 1 << 19
 
+# A band has so many previous words, and one task for every so many tokens that are scored in all.
+_BAND_ROWS, _BAND_TASK_TOKENS = 256, 500_000_000
+
 _WEIGHT_BLOCKS = 1024
 _BLOCK_SCHEMA = "block BIGINT, shard BIGINT, tokens BIGINT, values ARRAY<FLOAT>"
 
@@ -56,6 +62,14 @@ class Vocabulary(NamedTuple):
     def _rank_type(self) -> np.dtype:
         return np.min_scalar_type(len(self.words))
 
+    @property
+    def bands(self) -> int:
+        return math.ceil(self.context_rows[0] / _BAND_ROWS)
+
+    @property
+    def _pair_type(self) -> np.dtype:
+        return np.min_scalar_type(math.prod(self.context_rows))
+
     def packed(self, texts: pa.Array) -> pa.Array:
         """Each text as the bytes of its tokens' ranks."""
         tokens = tokens_of(texts)
@@ -76,6 +90,22 @@ class Vocabulary(NamedTuple):
         ]
         return Examples(np.minimum(ranks, len(self.words)), np.stack(contexts))
 
+    def banded(self, contexts: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """Per text, each ``band`` that its previous words fall into, with the bytes of those context ``pairs``."""
+        places, bands = np.divmod(contexts[0], self.bands)
+        groups = owners_of(offsets) * self.bands + bands
+        order = np.argsort(groups, kind="stable")
+        pairs = (places * self.context_rows[1] + contexts[1]).astype(self._pair_type)[order]
+        bounds = np.flatnonzero(np.diff(groups[order], prepend=-1, append=-1))
+        columns = [bands[order[bounds[:-1]]], from_bytes(pairs, bounds * pairs.itemsize).view(pa.binary())]
+        entries = pa.StructArray.from_arrays(columns, ["band", "pairs"])
+        return pa.ListArray.from_arrays(np.searchsorted(bounds, offsets).astype(np.int32), entries)
+
+    def unbanded(self, pairs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of some ``pairs`` from `banded`: the near rows' places in their band, the far rows, and the offsets."""
+        data, offsets = to_bytes(pairs)
+        return *np.divmod(data.view(self._pair_type), self.context_rows[1]), offsets // self._pair_type.itemsize
+
 
 class LanguageModel(NamedTuple):
     """Token counts and a trained network. Get one from `fit`."""
@@ -83,14 +113,14 @@ class LanguageModel(NamedTuple):
     counts: TokenCounts
     vocabulary: Vocabulary
     weights: Weights
-    log_normalisers: np.ndarray
+    unigram: np.ndarray
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
         predicted_words: int = 16_384,
-        context_words: tuple[int, int] = (4096, 512),
+        context_words: tuple[int, int] | None = None,
         dimensions: int = 16,
         rounds: int = 2,
         learning_rate: float = 0.2,
@@ -100,15 +130,16 @@ class LanguageModel(NamedTuple):
     ) -> LanguageModel:
         """Learn from every token of every row once, in ``rounds`` parts. A null text counts as an empty one.
 
-        ``predicted_words`` tokens get a vector of their own, and ``context_words`` have one as the previous word and
-        as the word before that. After an empty table, every token is the unknown word and has probability 1.
+        ``predicted_words`` tokens get a vector of their own, also as the previous word and as the word before that,
+        unless ``context_words`` asks for fewer in those two places.
+        After an empty table, every token is the unknown word and has probability 1.
         """
         require_positive(predicted_words=predicted_words, dimensions=dimensions, rounds=rounds)
         draw = F.xxhash64(F.lit(seed), column(id_col), column(text_col))
         texts = docs.select(draw.alias("draw"), whole_text(text_col).alias("text"))
         counts = TokenCounts.of(texts.select("text"))
         own = counts.frequent.slice(0, predicted_words)
-        near, far = (min(count, len(own)) for count in context_words)
+        near, far = (min(count, len(own)) for count in context_words or (predicted_words, predicted_words))
         vocabulary = Vocabulary(pa.array(own["token"].to_pylist(), pa.string()), (near, far))
         shares = own["count"].to_numpy() + 1
         unigram = np.append(shares, counts.smoothed_total - shares.sum()) / counts.smoothed_total
@@ -123,7 +154,7 @@ class LanguageModel(NamedTuple):
             )
             in_order = dealt.repartitionById(shards, "shard").sortWithinPartitions("draw")
             weights = _train_round(in_order, vocabulary, unigram, weights, learning_rate, (seed, turn))
-        return cls(counts, vocabulary, weights, weights.log_normalisers(unigram, vocabulary.context_rows))
+        return cls(counts, vocabulary, weights, unigram)
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
@@ -138,9 +169,11 @@ class LanguageModel(NamedTuple):
             np.log10(self.counts.frequent["count"].to_numpy() + 1),
             self.vocabulary,
             self.weights,
-            self.log_normalisers,
         )
-        fields = "n_tokens BIGINT, log_counts DOUBLE, context_gain DOUBLE, rare_tokens ARRAY<STRING>"
+        fields = (
+            "n_tokens BIGINT, log_counts DOUBLE, affinity DOUBLE, rare_tokens ARRAY<STRING>, "
+            "contexts ARRAY<STRUCT<band: BIGINT, pairs: BINARY>>"
+        )
         partial = write_out(
             docs.select(column(id_col).alias("doc_id"), map_slices(whole_text(text_col), scorer, fields).alias("found"))
             .select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*")
@@ -155,14 +188,37 @@ class LanguageModel(NamedTuple):
         )
         base = F.col("log_counts") + F.col("rare_log_counts") - F.col("n_tokens") * np.log10(self.counts.smoothed_total)
         return (
-            partial.join(rare, "row", "left")
+            partial.join(self._log_normalisers(partial), "row")
+            .join(rare, "row", "left")
             .fillna(0, ["n_rare", "rare_log_counts"])
             .withColumns({"n_known": F.col("n_frequent") + F.col("n_rare"), "base_score": base})
-            .withColumn("score", F.col("base_score") + F.col("context_gain"))
+            .withColumn("score", F.col("base_score") + (F.col("affinity") - F.col("log_normaliser")) / math.log(10))
             .select("doc_id", "n_tokens", "n_known", "base_score", "score")
             .withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
         )
 
+    def _log_normalisers(self, scored: DataFrame) -> DataFrame:
+        """Per ``row``, the sum of the log normalisers of its tokens' ``contexts``."""
+        vocabulary, weights, unigram, bands = self.vocabulary, self.weights, self.unigram, self.vocabulary.bands
+
+        def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            normalisers = Normalisers(weights, unigram, slice(TaskContext.get().partitionId() % bands, None, bands))
+            for batch in batches:
+                near_places, far_rows, offsets = vocabulary.unbanded(batch["pairs"])
+                sums = np.add.reduceat(normalisers.of(near_places, far_rows), offsets[:-1], dtype=float)
+                yield pa.record_batch([batch["row"], sums], ["row", "log_normaliser"])
+            release_memory()
+
+        tasks_per_band = math.ceil((scored.agg(F.sum("n_tokens")).first()[0] or 1) / _BAND_TASK_TOKENS)
+        task = F.pmod(F.xxhash64("row"), F.lit(tasks_per_band)) * bands + F.col("band")
+        return (
+            scored.select("row", F.inline("contexts"))
+            .repartitionById(tasks_per_band * bands, task.cast("int"))
+            .mapInArrow(normalise, "row BIGINT, log_normaliser DOUBLE")
+            .groupBy("row")
+            .agg(F.sum("log_normaliser").alias("log_normaliser"))
+        )
+
 
 def _ranks(tokens: Words, ranked: pa.Array) -> np.ndarray:
     """Each token's place among the ranked ones, or their number if it is not among them."""
@@ -175,26 +231,25 @@ def _ranks(tokens: Words, ranked: pa.Array) -> np.ndarray:
 
 
 class _FrequentScorer(NamedTuple):
-    """Does all of a text's scoring but for looking up the counts of its rare tokens, which it lists."""
+    """Scores a text but for the counts of its rare tokens and the normalisers of its contexts, and lists both."""
 
     tokens: pa.Array
     log_counts: np.ndarray
     vocabulary: Vocabulary
     weights: Weights
-    log_normalisers: np.ndarray
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         tokens = tokens_of(texts)
         ranks, starts = _ranks(tokens, self.tokens), tokens.offsets[:-1]
         examples = self.vocabulary.examples(ranks, tokens.offsets)
-        gains = self.weights.affinities(examples) - self.log_normalisers[tuple(examples.contexts)]
         is_rare = ranks == len(self.tokens)
         rare_offsets = offsets_of(is_rare)[tokens.offsets].astype(np.int32)
         found = {
             "n_tokens": np.diff(tokens.offsets),
             "log_counts": np.add.reduceat(np.append(self.log_counts, 0)[ranks], starts),
-            "context_gain": np.add.reduceat(gains, starts, dtype=float) / np.log(10),
+            "affinity": np.add.reduceat(self.weights.affinities(examples), starts, dtype=float),
             "rare_tokens": pa.ListArray.from_arrays(rare_offsets, tokens.values.filter(is_rare)),
+            "contexts": self.vocabulary.banded(examples.contexts, tokens.offsets),
         }
         return pa.StructArray.from_arrays(list(found.values()), list(found))
 

@@ -16,7 +16,7 @@ _NOISE_WORDS = 8
 _TOKENS_SHARING_NOISE = 32
 _BATCH_TOKENS = 16_384
 _ADAGRAD_DAMPING = 10.0
-_WORDS_PER_PRODUCT = 2048
+_CONTEXTS_PER_PRODUCT, _WORDS_PER_PRODUCT = 512, 512
 
 
 class Examples(NamedTuple):
@@ -61,19 +61,34 @@ class Weights(NamedTuple):
             found[batch] = np.einsum("ij,ij->i", self.predictions(examples.contexts[:, batch]), own_vectors)
         return found
 
-    def log_normalisers(self, unigram: np.ndarray, context_rows: tuple[int, int]) -> np.ndarray:
-        """The log of the sum over all words of exp(score), for every pair of context rows.
-
-        exp(score) is a factor from one context word times a factor from the other. So a matrix product sums over
-        the vocabulary for all pairs at once, and scoring needs no softmax per token.
-        """
-        near, far = (self.contexts[:rows] @ matrix for rows, matrix in zip(context_rows, self.positions))
-        sums = np.zeros(context_rows)
-        for start in range(0, len(self.words), _WORDS_PER_PRODUCT):
-            part = slice(start, start + _WORDS_PER_PRODUCT)
-            weighted = np.exp(self.words[part] @ far.T) * unigram[part, None].astype(np.float32)
-            sums += np.exp(near @ self.words[part].T) @ weighted
-        return np.log(sums).astype(np.float32)
+
+class Normalisers:
+    """The log of the sum over all words of exp(score), for some rows of the previous word and any row before them.
+
+    exp(score) is a factor from one context word times a factor from the other. So a matrix product sums over the
+    vocabulary for many pairs at once, and scoring needs no softmax per token. A far row's sums are worked out when
+    it is first asked for.
+    """
+
+    def __init__(self, weights: Weights, unigram: np.ndarray, near_rows: slice):
+        near, self._far = weights.contexts @ weights.positions
+        self._words = weights.words
+        self._near_factors = np.exp(self._words @ near[near_rows].T) * unigram[:, None].astype(np.float32)
+        self._sums = np.zeros((len(self._far), self._near_factors.shape[1]), np.float32)
+        self._is_known = np.zeros(len(self._far), bool)
+
+    def of(self, near_places: np.ndarray, far_rows: np.ndarray) -> np.ndarray:
+        """The value for each pair of a place among the near rows and a far row."""
+        missing = np.unique(far_rows[~self._is_known[far_rows]])
+        for start in range(0, len(missing), _CONTEXTS_PER_PRODUCT):
+            rows = missing[start : start + _CONTEXTS_PER_PRODUCT]
+            self._sums[rows] = self._summed(self._far[rows])
+        self._is_known[missing] = True
+        return np.log(self._sums[far_rows, near_places])
+
+    def _summed(self, far: np.ndarray) -> np.ndarray:
+        parts = (slice(start, start + _WORDS_PER_PRODUCT) for start in range(0, len(self._words), _WORDS_PER_PRODUCT))
+        return sum(np.exp(far @ self._words[part].T) @ self._near_factors[part] for part in parts)
 
 
 class Trainer:
