@@ -20,7 +20,7 @@ from walletlens.clustering.selection import agreement
 from walletlens.operators.distributions import correlations
 from walletlens.operators.frames import small_frame
 from walletlens.operators.risk import liquidation_risk
-from walletlens.workspace import Sized
+from walletlens.workspace import Sized, sized
 
 RANDOM = np.random.default_rng(0)
 GROUPS = np.repeat([[0.1, 0.1], [0.5, 0.9], [0.9, 0.1]], 100, axis=0) + RANDOM.uniform(-0.02, 0.02, (300, 2))
@@ -154,3 +154,11 @@ def test_risk_without_both_outcomes_is_constant(spark, outcomes, risk):
     training = small_frame(spark, enumerate(outcomes), "debt DOUBLE, liquidated BOOLEAN")
     wallets = small_frame(spark, [("a", 1), ("b", 5)], "user_wallet STRING, debt DOUBLE")
     assert dict(liquidation_risk(training, wallets, ["debt"]).collect()) == {"a": risk, "b": risk}
+
+
+def test_risk_is_predicted_in_a_session_that_has_observed_metrics(spark):
+    rows = [(f"w{debt:02d}", debt, debt >= 30) for debt in range(40)]
+    wallets = sized(small_frame(session_with(spark, {}), rows, "user_wallet STRING, debt DOUBLE, liquidated BOOLEAN"))
+    risks = [risk for _, risk in sorted(liquidation_risk(wallets.frame, wallets.frame, ["debt"]).collect())]
+    assert len(risks) == 40 and (np.diff([0, *risks, 1]) > 0).all()
+    assert np.mean(risks) == pytest.approx(0.25, abs=1e-3)

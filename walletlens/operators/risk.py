@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.domain import MODEL_FEATURES
+from walletlens.functions.numbers import double_literal
 from walletlens.workspace import materialize
 
 # Several features say nearly the same, and liquidations are rare, so the coefficients need some shrinking.
@@ -22,12 +23,15 @@ def liquidation_risk(training: DataFrame, wallets: DataFrame, features: Sequence
     Amounts span twenty orders of magnitude, so the model takes each feature's signed logarithm. If training has
     one outcome only, every wallet gets that outcome; if it has no wallets, 0.
     """
-    logarithms = ", ".join(f"sign({feature}) * log1p(least(abs({feature}), 1e300D))" for feature in features)
-    inputs = array_to_vector(F.expr(f"array({logarithms})")).alias("features")
+    logarithms = [f"sign({feature}) * log1p(least(abs({feature}), 1e300D))" for feature in features]
+    inputs = array_to_vector(F.array(*map(F.expr, logarithms))).alias("features")
     examples = materialize(training.select(inputs, F.col("liquidated").cast("double").alias("label")))
     lowest, highest = examples.selectExpr("min(label)", "max(label)").first()
     if lowest == highest:
         return wallets.select("user_wallet", F.lit(highest or 0.0).alias("liquidation_risk"))
     model = LogisticRegression(regParam=_RIDGE, tol=1e-5).fit(examples)
-    predictions = model.transform(wallets.select("user_wallet", inputs))
-    return predictions.select("user_wallet", vector_to_array("probability")[1].alias("liquidation_risk"))
+    # Only the coefficients go to the tasks. The model's training summary holds the session, and a session that has
+    # observed any metric cannot be serialized.
+    terms = (f"{double_literal(weight)} * ({value})" for weight, value in zip(model.coefficients.toArray(), logarithms))
+    margin = " + ".join([*terms, double_literal(model.intercept)])
+    return wallets.selectExpr("user_wallet", f"1D - 1D / (1D + exp({margin})) AS liquidation_risk")
