@@ -36,6 +36,19 @@ def label(spark, vectors):
     return labels, dbscan.label_wallets(wallets, labels).orderBy("user_wallet").toArrow().to_pydict()
 
 
+def place_and_count_visits(spark, monkeypatch, labels, vectors):
+    """The clusters that new wallets take, and how often any of them was compared with a block."""
+    visits, compare = spark.sparkContext.accumulator(0), dbscan._lowest_rank_in_reach
+
+    def counting(radius, probes, block):
+        visits.add(probes.num_rows)
+        return compare(radius, probes, block)
+
+    monkeypatch.setattr(dbscan, "_lowest_rank_in_reach", counting)
+    placed = dbscan.CorePoints.of(labels).place(vector_wallets(spark, vectors)).select("user_wallet", "cluster")
+    return [cluster for _, cluster in sorted(placed.collect())], visits.value
+
+
 def test_a_shared_border_point_does_not_link_two_clusters(spark):
     _, found = label(spark, [[2.0]] * 4 + [[1.5], [1.0], [0.5]] + [[0.0]] * 4 + [[5.0]])
     assert found["cluster"] == [0] * 6 + [1] * 5 + [-1]
@@ -60,6 +73,14 @@ def test_labels_and_placements_equal_brute_force(spark):
     side_by_side(spark, check, [(0, NO_BROADCASTS), (1, SMALL_BLOCKS), (2, SMALL_BLOCKS)])
 
 
+def test_a_wallet_in_a_dense_cluster_is_placed_by_one_block(spark, monkeypatch):
+    session = session_with(spark, {limits.BLOCK_POINTS.key: 16})
+    vectors = np.random.default_rng(0).uniform(0, 0.3, (300, 2))
+    labels, _ = label(session, vectors)
+    assert labels.depth == 1 and labels.blocks > 10
+    assert place_and_count_visits(session, monkeypatch, labels, vectors + 0.01) == ([0] * 300, 300)
+
+
 def test_dense_clusters_are_linked_by_a_single_pair_at_the_radius(spark):
     random = np.random.default_rng(0)
     slab = np.vstack([random.uniform(0.01, 0.24, (200, 2)), [[0, 0], [0.25, 0]]])

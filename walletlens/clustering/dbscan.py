@@ -97,12 +97,16 @@ class CorePoints:
         return cls(labels.over(materialize(cores.selectExpr("node", "vector", "BIGINT(cluster) AS rank"))), radius)
 
     def place(self, wallets: DataFrame) -> DataFrame:
-        """Add to wallets the lowest ``cluster`` among the core points within the radius, or noise."""
+        """Add to wallets the lowest ``cluster`` among the core points within the radius, or noise.
+
+        A wallet in a dense region has a large share of all blocks in reach. So it takes a cluster from one near
+        block first, and then looks only into the blocks that may offer it a lower one.
+        """
         lowest_rank = Comparison(partial(_lowest_rank_in_reach, self.radius), "found BIGINT")
         placed = wallets.withColumn("cluster", F.lit(None).cast("int"))
-        for width in _looks(self.index):
+        for width in (1, None) if self.index.depth else (None,):
             placed, count = sized(placed)
-            probes = placed.selectExpr(
+            probes = placed.where("cluster IS DISTINCT FROM 0").selectExpr(
                 "user_wallet AS point_id",
                 "vector",
                 f"{double_literal(self.radius)} AS reach",
