@@ -14,7 +14,7 @@ from walletlens.clustering.components import component_roots
 from walletlens.clustering.neighbours import core_distances, nearest_wallets, similar_wallets
 from walletlens.clustering.population import distinct_points
 from walletlens.operators.frames import small_frame
-from walletlens.workspace import side_by_side
+from walletlens.workspace import Sized, side_by_side
 
 SMALL_BLOCKS = {limits.BLOCK_POINTS.key: 16, limits.BLOCK_FAN_OUT.key: 6}
 NO_BROADCASTS = {**SMALL_BLOCKS, limits.BROADCAST_ROWS.key: 3, limits.TASK_ROWS.key: 150}
@@ -36,6 +36,12 @@ def label(spark, vectors):
     return labels, dbscan.label_wallets(wallets, labels).orderBy("user_wallet").toArrow().to_pydict()
 
 
+def labelled_cores(spark, rows, blocks):
+    """An index of two levels over core points in the plane, given as ``(block, vector, cluster)``."""
+    cores = small_frame(spark, rows, "node BIGINT, vector ARRAY<DOUBLE>, cluster INT")
+    return BlockIndex(Sized(cores.selectExpr("*", "'core' AS point_kind"), len(rows)), 2, blocks, depth=2, fan_out=4)
+
+
 def place_and_count_visits(spark, monkeypatch, labels, vectors):
     """The clusters that new wallets take, and how often any of them was compared with a block."""
     visits, compare = spark.sparkContext.accumulator(0), dbscan._lowest_rank_in_reach
@@ -81,6 +87,20 @@ def test_a_wallet_in_a_dense_cluster_is_placed_by_one_block(spark, monkeypatch):
     assert place_and_count_visits(session, monkeypatch, labels, vectors + 0.01) == ([0] * 300, 300)
 
 
+def test_a_lower_cluster_out_of_reach_draws_no_wallets_into_the_blocks_it_shares(spark, monkeypatch):
+    dense = np.random.default_rng(0).uniform(0, 0.3, (200, 2))
+    rows = [(place % 10, vector, 1) for place, vector in enumerate(dense.tolist())]
+    rows += [(block, [5.0, block / 100], 0) for block in range(10)]
+    labels = labelled_cores(spark, rows, blocks=10)
+    assert place_and_count_visits(spark, monkeypatch, labels, dense) == ([1] * 200, 200)
+
+
+def test_a_block_with_more_clusters_than_boxes_gives_the_lowest_in_reach(spark, monkeypatch):
+    labels = labelled_cores(spark, [(cluster % 2, [float(cluster), 0.0], cluster) for cluster in range(40)], blocks=2)
+    clusters, _ = place_and_count_visits(spark, monkeypatch, labels, [[step + 0.5, 0.0] for step in range(41)])
+    assert clusters == [*range(40), -1]
+
+
 def test_dense_clusters_are_linked_by_a_single_pair_at_the_radius(spark):
     random = np.random.default_rng(0)
     slab = np.vstack([random.uniform(0.01, 0.24, (200, 2)), [[0, 0], [0.25, 0]]])

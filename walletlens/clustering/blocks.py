@@ -23,7 +23,7 @@ from walletlens.clustering.visits import Comparison, Matches, visit
 from walletlens.functions.numbers import unit_hash
 from walletlens.operators.grouping import summarize
 from walletlens.operators.joins import lookup_join
-from walletlens.workspace import Sized, materialize, measured, sized, write_out
+from walletlens.workspace import Sized, measured, sized, write_out
 
 # Cuts are chosen from a sample with this many points per intended block.
 _SAMPLE_PER_BLOCK = 32
@@ -31,6 +31,9 @@ _SAMPLE_PER_BLOCK = 32
 # A block may exceed the intended size by this factor before another level is added.
 _OVERSIZE = 4
 
+# The lowest ranks in a node each have a bounding box of their own. The last box takes in all further ranks.
+_BOXES_PER_NODE = 8
+
 
 @dataclass(frozen=True)
 class BlockIndex:
@@ -72,8 +75,8 @@ class BlockIndex:
     ) -> DataFrame:
         """Compare each probe ``(point_id, vector, reach)`` with every block that may hold a point in its reach.
 
-        If the points have a ``rank``, a probe also has ``below_rank`` and skips the blocks with no lower rank.
-        With a ``width``, it follows only that many nearest children per node: a cheap first look, which callers
+        If the points have a ``rank``, a probe also has ``below_rank`` and heeds only the boxes of lower ranks.
+        With a ``width``, it follows only that many nearest boxes per node: a cheap first look, which callers
         use to narrow down the full search.
         """
         probes = probes.selectExpr("*", "0L AS node")
@@ -84,22 +87,27 @@ class BlockIndex:
 
     @cached_property
     def _boxes(self) -> list[Sized]:
-        """Per level from the root down, the bounding box and lowest rank of each ``child`` of a ``node``."""
-        rank = "rank" if "rank" in self.points.frame.columns else "0L"
+        """Per level from the root down, the bounding boxes of each ``child`` of a ``node``, with their lowest ranks.
+
+        One box around several ranks would span the gaps between them, and draw in probes that can find nothing.
+        """
+        is_ranked = "rank" in self.points.frame.columns
+        rank = "rank" if is_ranked else "0L"
         below = self.points.frame.selectExpr("node", "vector AS low", "vector AS high", f"{rank} AS rank")
         axes = range(self.dimensions)
+        corners = (
+            f"array({', '.join(f'min(low[{axis}])' for axis in axes)}) AS low",
+            f"array({', '.join(f'max(high[{axis}])' for axis in axes)}) AS high",
+        )
+        box = f"least(row_number() OVER (PARTITION BY child ORDER BY rank), {_BOXES_PER_NODE}) AS box"
         levels = []
-        for level in range(self.depth, 0, -1):
-            below = summarize(
-                below,
-                ["node AS child"],
-                f"array({', '.join(f'min(low[{axis}])' for axis in axes)}) AS low",
-                f"array({', '.join(f'max(high[{axis}])' for axis in axes)}) AS high",
-                "min(rank) AS rank",
-            ).selectExpr("*", f"child div {self.fan_out} AS node")
-            if level > 1:
-                below = materialize(below)
-            levels.insert(0, Sized(below, min(self.blocks, self.fan_out**level)))
+        for _ in range(self.depth):
+            boxes = summarize(below, ["node AS child", "rank"], *corners)
+            if is_ranked:
+                boxes = summarize(boxes.selectExpr("*", box), ["child", "box"], "min(rank) AS rank", *corners)
+            level = sized(boxes.selectExpr("child", "low", "high", "rank", f"child div {self.fan_out} AS node"))
+            levels.insert(0, level)
+            below = level.frame
         return levels
 
 
@@ -109,11 +117,16 @@ def _children_in_reach(width: int | None, probes: pa.Table, boxes: pa.Table) ->
     if "below_rank" in probes.column_names:
         allowed = boxes["rank"].to_numpy() < probes["below_rank"].to_numpy()[:, None]
     vectors, reach = to_matrix(probes["vector"]), probes["reach"].to_numpy()
-    rows, children, gaps = boxes_in_reach(vectors, reach, to_matrix(boxes["low"]), to_matrix(boxes["high"]), allowed)
+    rows, reached, gaps = boxes_in_reach(vectors, reach, to_matrix(boxes["low"]), to_matrix(boxes["high"]), allowed)
     if width is not None:
         nearest = np.lexsort((gaps, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < width]
-        rows, children = rows[nearest], children[nearest]
-    return rows, {"node": boxes["child"].take(children)}
+        rows, reached = rows[nearest], reached[nearest]
+    # A probe enters a child once, however many of its boxes it reaches.
+    children, owners = np.unique(boxes["child"].to_numpy(), return_inverse=True)
+    entered = np.zeros((probes.num_rows, len(children)), dtype=bool)
+    entered[rows, owners[reached]] = True
+    rows, chosen = np.nonzero(entered)
+    return rows, {"node": children[chosen]}
 
 
 def _sample_per_node(points: DataFrame, intended: int, fan_out: int, seed: int) -> Sized:
