@@ -1,6 +1,7 @@
 """DBSCAN and nearest neighbours against brute force, with blocks so small that the index is several levels deep."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
@@ -13,6 +14,7 @@ from walletlens.clustering.blocks import BlockIndex
 from walletlens.clustering.components import component_roots
 from walletlens.clustering.neighbours import core_distances, nearest_wallets, similar_wallets
 from walletlens.clustering.population import distinct_points
+from walletlens.clustering.visits import Comparison, visit
 from walletlens.operators.frames import small_frame
 from walletlens.workspace import Sized, side_by_side
 
@@ -143,6 +145,23 @@ def test_blocks_stay_bounded_when_most_values_tie(spark):
     assert max(sizes) <= 4 * 64
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 1], ids=["broadcast", "shuffled"])
+def test_a_task_stays_small_when_each_visitor_gives_hundreds_of_rows(spark, broadcast_rows):
+    session = session_with(spark, {limits.BROADCAST_ROWS.key: broadcast_rows})
+    columns = ["0L AS node", "id AS point_id", "array_repeat(DOUBLE(id), 18) AS vector"]
+    visitors = session.range(5000, numPartitions=1).selectExpr(*columns)
+
+    def meet_everyone(guests, hosts):
+        rows = np.repeat(np.arange(guests.num_rows), hosts.num_rows)
+        return rows, {"pairs": np.full(len(rows), len(rows)), "held": np.full(len(rows), pa.total_allocated_bytes())}
+
+    comparison = Comparison(meet_everyone, "pairs BIGINT, held BIGINT", fan_out=256)
+    met = visit(visitors, Sized(session.range(256).selectExpr(*columns), 256), comparison, ["point_id", "vector"])
+    rows, total, pairs, held = met.selectExpr("count(*)", "sum(vector[17])", "max(pairs)", "max(held)").first()
+    assert (rows, total) == (256 * 5000, 256 * sum(range(5000)))
+    assert pairs < 600_000 and held < 60e6
+
+
 def test_components_of_a_path_and_a_star(any_spark):
     path = np.random.default_rng(0).permutation(40).tolist()
     edges = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 220)), (7, 7), (900, 900), (500, 100)]

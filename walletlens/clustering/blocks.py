@@ -58,7 +58,7 @@ class BlockIndex:
         blocks, largest, depth = 1, points.rows, 0
         while largest > _OVERSIZE * intended and fan_out ** (depth + 1) < 2**63:
             sample = _sample_per_node(with_node_size, intended, fan_out, seed=depth)
-            split = Comparison(partial(_assign_children, fan_out), "node BIGINT", runs_alone=True)
+            split = Comparison(partial(_assign_children, fan_out), "node BIGINT", runs_alone=True, pairwise=False)
             placed = write_out(visit(placed, sample, split, points.frame.columns))
             census = summarize(placed, ["node"], "count(*) AS size")
             sizes, (blocks, largest) = measured(census, "count(*)", "max(size)")
@@ -80,7 +80,7 @@ class BlockIndex:
         use to narrow down the full search.
         """
         probes = probes.selectExpr("*", "0L AS node")
-        descend = Comparison(partial(_children_in_reach, width), "node BIGINT")
+        descend = Comparison(partial(_children_in_reach, width), "node BIGINT", fan_out=self.fan_out)
         for boxes in self._boxes:
             probes = visit(probes, boxes, descend, [name for name in probes.columns if name != "node"])
         return visit(probes, self.points, comparison, keep)

@@ -16,25 +16,34 @@ from walletlens.operators.grouping import summarize
 from walletlens.operators.joins import broadcast_if_small, fits_broadcast, lookup_join
 from walletlens.workspace import Sized, sized, write_out
 
-# A task holds one slice of visitors and their results at a time, and a visitor may give hundreds of rows.
+# After a shuffle, a task holds one slice of visitors and all their results at a time.
 _SLICE_ROWS = 20_000
+_SLICE_RESULTS = 200_000
+
+# Pairs of a visitor and a resident that are compared at once.
+_PAIRS_AT_ONCE = 1 << 19
+
+# Output rows that are put together at once. Each holds a copy of its visitor's columns.
+_BATCH_ROWS = 10_000
 
 # The position of the visitor behind each output row, and the rows' new columns by name.
 Matches = tuple[np.ndarray, Mapping[str, Any]]
 
-_Compare = Callable[[pa.Table, pa.Table], pa.Table]
-
 
 class Comparison(NamedTuple):
     """What happens when visitors meet the residents of a node. A visitor may give any number of rows.
 
     ``run`` takes the visitors and the residents, and ``adds`` declares the new columns that it returns. Visitors
-    who find no residents give no rows, unless the comparison ``runs_alone``.
+    who find no residents give no rows, unless the comparison ``runs_alone``. If its memory grows with the pairs of
+    a visitor and a resident, it is ``pairwise`` and gets a few visitors at a time. If a visitor may give many rows,
+    ``fan_out`` says how many, and a task holds the results of fewer visitors.
     """
 
     run: Callable[[pa.Table, pa.Table], Matches]
     adds: str
     runs_alone: bool = False
+    pairwise: bool = True
+    fan_out: int = 1
 
 
 def visit(visitors: DataFrame, residents: Sized, comparison: Comparison, keep: Sequence[str]) -> DataFrame:
@@ -45,18 +54,32 @@ def visit(visitors: DataFrame, residents: Sized, comparison: Comparison, keep: S
     each get a copy of its residents.
     """
     schema = StructType([*(visitors.schema[name] for name in keep), *StructType.fromDDL(comparison.adds)])
-    arrow_schema = to_arrow_schema(schema)
-    run, _, runs_alone = comparison
+    meet = _meet_by_broadcast if fits_broadcast(residents) else _meet_by_shuffle
+    return meet(visitors, residents, comparison, schema)
 
-    def compare(guests: pa.Table, hosts: pa.Table) -> pa.Table:
-        if not guests.num_rows or not (hosts.num_rows or runs_alone):
-            return arrow_schema.empty_table()
-        positions, added = run(guests, hosts)
-        kept = {name: guests[name].take(positions) for name in keep}
-        return pa.table({**kept, **added}, schema=arrow_schema)
 
-    meet = _meet_by_broadcast if fits_broadcast(residents) else _meet_by_shuffle
-    return meet(visitors, residents, compare, schema)
+def _compare(comparison: Comparison, schema: pa.Schema, guests: pa.Table, hosts: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The rows that the guests of one node give, in batches of bounded size."""
+    if not guests.num_rows or not (hosts.num_rows or comparison.runs_alone):
+        return
+    step = max(1, _PAIRS_AT_ONCE // max(1, hosts.num_rows)) if comparison.pairwise else guests.num_rows
+    pending, count = [], 0
+    for start in range(0, guests.num_rows, step):
+        positions, added = comparison.run(guests.slice(start, step), hosts)
+        if len(positions):
+            pending.append(pa.table({"_guest": positions + start, **added}))
+            count += len(positions)
+        if count >= _BATCH_ROWS or (count and start + step >= guests.num_rows):
+            yield from _with_guests(pa.concat_tables(pending), guests, schema)
+            pending, count = [], 0
+
+
+def _with_guests(matches: pa.Table, guests: pa.Table, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Fill in the columns that the matches lack from the row of their ``_guest``."""
+    for part in matches.combine_chunks().to_batches(_BATCH_ROWS):
+        added = part.column_names
+        columns = {name: part[name] if name in added else guests[name].take(part["_guest"]) for name in schema.names}
+        yield from pa.table(columns, schema=schema).to_batches()
 
 
 def _by_node(table: pa.Table) -> dict[int, pa.Table]:
@@ -66,21 +89,27 @@ def _by_node(table: pa.Table) -> dict[int, pa.Table]:
     return {int(name): table.take(rows) for name, rows in zip(names, np.split(order, starts[1:]))}
 
 
-def _meet_by_broadcast(visitors: DataFrame, residents: Sized, compare: _Compare, schema: StructType) -> DataFrame:
-    table = residents.frame.toArrow()
+def _meet_by_broadcast(visitors: DataFrame, residents: Sized, comparison: Comparison, schema: StructType) -> DataFrame:
+    table, arrow_schema = residents.frame.toArrow(), to_arrow_schema(schema)
     hosts, nobody = visitors.sparkSession.sparkContext.broadcast(_by_node(table)), table.schema.empty_table()
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for node, guests in _by_node(pa.Table.from_batches([batch])).items():
-                yield from compare(guests, hosts.value.get(node, nobody)).to_batches()
+                yield from _compare(comparison, arrow_schema, guests, hosts.value.get(node, nobody))
 
     return visitors.mapInArrow(meet, schema)
 
 
-def _meet_by_shuffle(visitors: DataFrame, residents: Sized, compare: _Compare, schema: StructType) -> DataFrame:
+def _meet_by_shuffle(visitors: DataFrame, residents: Sized, comparison: Comparison, schema: StructType) -> DataFrame:
+    arrow_schema = to_arrow_schema(schema)
+
+    def compare(guests: pa.Table, hosts: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_compare(comparison, arrow_schema, guests, hosts), arrow_schema)
+
     visitors = write_out(visitors)
-    slice_rows = min(limits.TASK_ROWS.of(visitors.sparkSession), _SLICE_ROWS)
+    most = min(_SLICE_ROWS, max(1, _SLICE_RESULTS // comparison.fan_out))
+    slice_rows = min(limits.TASK_ROWS.of(visitors.sparkSession), most)
     visited = sized(summarize(visitors, ["node"], f"ceil(count(*) / {slice_rows}) AS slices"))
     busy = visited if fits_broadcast(visited) else sized(visited.frame.where("slices > 1"))
     guests = lookup_join(visitors, busy, ["node"], "point_id").selectExpr(
