@@ -120,6 +120,11 @@ def test_nearest_wallets_equal_brute_force(spark, settings):
     assert found == pytest.approx(expected, abs=1e-12)
 
 
+def test_a_deep_index_takes_no_more_python_workers_per_task(spark, capsys):
+    nearest_wallets(vector_wallets(session_with(spark, SMALL_BLOCKS), varied_vectors(3)), 3, 5).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 2
+
+
 def test_slack_skips_blocks_but_keeps_its_promise(spark):
     vectors = np.random.default_rng(4).random((600, 18)) ** 4
     rows = nearest_wallets(vector_wallets(session_with(spark, SMALL_BLOCKS), vectors), 18, 5, slack=1.0)

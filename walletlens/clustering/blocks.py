@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from walletlens import limits
 from walletlens.clustering.arrays import boxes_in_reach, to_matrix
-from walletlens.clustering.visits import Comparison, Matches, visit
+from walletlens.clustering.visits import Comparison, Matches, visit, visit_in_turn
 from walletlens.functions.numbers import unit_hash
 from walletlens.operators.grouping import summarize
 from walletlens.operators.joins import lookup_join
@@ -81,8 +81,7 @@ class BlockIndex:
         """
         probes = probes.selectExpr("*", "0L AS node")
         descend = Comparison(partial(_children_in_reach, width), "node BIGINT", fan_out=self.fan_out)
-        for boxes in self._boxes:
-            probes = visit(probes, boxes, descend, [name for name in probes.columns if name != "node"])
+        probes = visit_in_turn(probes, self._boxes, descend, [name for name in probes.columns if name != "node"])
         return visit(probes, self.points, comparison, keep)
 
     @cached_property

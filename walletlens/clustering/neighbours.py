@@ -14,7 +14,7 @@ from walletlens.clustering.population import BY_VECTOR
 from walletlens.clustering.visits import Comparison, Matches
 from walletlens.functions.numbers import double_literal
 from walletlens.operators.grouping import first_per_group, summarize
-from walletlens.workspace import sized
+from walletlens.workspace import sized, write_out
 
 
 def nearest_wallets(wallets: DataFrame, dimensions: int, count: int, slack: float = 0.0) -> DataFrame:
@@ -36,9 +36,10 @@ def nearest_wallets(wallets: DataFrame, dimensions: int, count: int, slack: floa
         points.columns,
         width=1,
     )
+    # Stored, so that a task does not keep the Python workers of both searches at once.
     found = index.search(
-        bounded.selectExpr("*", f"bound / {double_literal(1 + slack)} AS reach"),
-        Comparison(partial(_nearest_within_bound, count), "neighbour STRING, distance DOUBLE"),
+        write_out(bounded).selectExpr("*", f"bound / {double_literal(1 + slack)} AS reach"),
+        Comparison(partial(_nearest_within_bound, count), "neighbour STRING, distance DOUBLE", fan_out=count),
         ["point_id"],
     ).withColumnRenamed("point_id", "user_wallet")
     return first_per_group(found, ["user_wallet"], ["distance", "neighbour"], count)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import takewhile
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -53,9 +55,22 @@ def visit(visitors: DataFrame, residents: Sized, comparison: Comparison, keep: S
     are broadcast. Otherwise both sides are shuffled, and the visitors of a busy node are cut into slices that
     each get a copy of its residents.
     """
+    return visit_in_turn(visitors, [residents], comparison, keep)
+
+
+def visit_in_turn(
+    visitors: DataFrame, levels: Sequence[Sized], comparison: Comparison, keep: Sequence[str]
+) -> DataFrame:
+    """`visit` several levels of residents. The rows that one level gives are the visitors of the next.
+
+    The first levels, as far as they can be broadcast, share one Python worker per task instead of starting one each.
+    """
     schema = StructType([*(visitors.schema[name] for name in keep), *StructType.fromDDL(comparison.adds)])
-    meet = _meet_by_broadcast if fits_broadcast(residents) else _meet_by_shuffle
-    return meet(visitors, residents, comparison, schema)
+    if small := list(takewhile(fits_broadcast, levels)):
+        visitors = _meet_by_broadcast(visitors, small, comparison, schema)
+    for residents in levels[len(small) :]:
+        visitors = _meet_by_shuffle(visitors, residents, comparison, schema)
+    return visitors
 
 
 def _compare(comparison: Comparison, schema: pa.Schema, guests: pa.Table, hosts: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -89,16 +104,19 @@ def _by_node(table: pa.Table) -> dict[int, pa.Table]:
     return {int(name): table.take(rows) for name, rows in zip(names, np.split(order, starts[1:]))}
 
 
-def _meet_by_broadcast(visitors: DataFrame, residents: Sized, comparison: Comparison, schema: StructType) -> DataFrame:
-    table, arrow_schema = residents.frame.toArrow(), to_arrow_schema(schema)
-    hosts, nobody = visitors.sparkSession.sparkContext.broadcast(_by_node(table)), table.schema.empty_table()
+def _meet_by_broadcast(
+    visitors: DataFrame, levels: Sequence[Sized], comparison: Comparison, schema: StructType
+) -> DataFrame:
+    tables, arrow_schema = [residents.frame.toArrow() for residents in levels], to_arrow_schema(schema)
+    hosts = visitors.sparkSession.sparkContext.broadcast([_by_node(table) for table in tables])
+    nobody = [table.schema.empty_table() for table in tables]
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def meet(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for node, guests in _by_node(pa.Table.from_batches([batch])).items():
-                yield from _compare(comparison, arrow_schema, guests, hosts.value.get(node, nobody))
+                yield from _compare(comparison, arrow_schema, guests, hosts.value[level].get(node, nobody[level]))
 
-    return visitors.mapInArrow(meet, schema)
+    return visitors.mapInArrow(lambda batches: reduce(meet, range(len(nobody)), batches), schema)
 
 
 def _meet_by_shuffle(visitors: DataFrame, residents: Sized, comparison: Comparison, schema: StructType) -> DataFrame:
